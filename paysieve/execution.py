@@ -49,6 +49,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size the planner then knows.
+
+    Loops of joins need this. A checkpoint keeps the estimated size of its plan, and those
+    estimates multiply from one iteration to the next until planning takes longer than the work.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. Lost blocks are recomputed."""

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.execution import checkpoint
+from paysieve.execution import checkpoint, written
 from paysieve.functions.moments import exact, scaled_variance
 from paysieve.functions.money import TOTAL, in_cents
+from paysieve.operators.dedup import top_per_key
 from paysieve.operators.joins import join_on, lookup_side
 from paysieve.operators.sequences import Total, look_back
+from paysieve.session import max_group_rows
 
 
 def quartiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,33 +88,66 @@ def user_anomalies(payments: DataFrame, min_history: int = 5, min_z: int = 4) ->
     )
 
 
+def _clip_highest_amounts(histogram: DataFrame, deviations: int) -> DataFrame:
+    """Per currency, run as many clipping passes as its highest amounts allow.
+
+    A pass keeps the amounts up to some level, so each of the highest levels gets the `bound` that
+    would follow if it were the highest one kept. One walk down that list then replays the passes.
+    """
+    cents, count = exact(F.col("cents")), F.col("count")
+    terms = {"n": count, "total": count * cents, "squares": count * cents * cents}
+    sums = histogram.groupBy("currency").agg(
+        *[F.sum(term).alias(f"all_{name}") for name, term in terms.items()]
+    )
+    limit = max_group_rows(histogram.sparkSession)
+    highest = top_per_key(histogram, ["currency"], [F.desc("cents")], limit)
+    from_top = Window.partitionBy("currency").orderBy(F.desc("cents"))
+    up_to_level = {
+        name: F.col(f"all_{name}") - F.sum(term).over(from_top) + term
+        for name, term in terms.items()
+    }
+    bound = (F.col("total").cast("double") + deviations * F.sqrt(_spread())) / F.col("n")
+    walk = """aggregate(
+        levels,
+        struct(levels[0] AS top, 0 AS passes),
+        (state, level) -> IF(
+            level.cents <= state.top.bound AND state.top.bound < state.top.cents,
+            struct(level AS top, state.passes + 1 AS passes),
+            state
+        )
+    )"""
+    return (
+        join_on(highest, sums, ["currency"])
+        .withColumns(up_to_level)
+        .withColumn("level", F.struct("cents", "n", "total", bound.alias("bound")))
+        .groupBy("currency", "rounds")
+        .agg(F.sort_array(F.collect_list("level"), asc=False).alias("levels"))
+        .withColumn("walk", F.expr(walk))
+        .selectExpr("currency", "walk.top.*", "rounds + walk.passes AS rounds")
+    )
+
+
 def clipped_thresholds(payments: DataFrame, deviations: int = 3) -> DataFrame:
     """A high-amount threshold per currency: the mean plus `deviations` standard deviations.
 
     Amounts above the threshold are removed and it is computed again, until it removes nothing.
-    `rounds` counts the passes that removed any. The passes read a histogram of the amounts.
+    `rounds` counts the passes that removed any. The passes run on a histogram of the amounts,
+    from the top, one task-sized stretch after another.
     """
-    histogram = checkpoint(payments.groupBy("currency", in_cents("amount").alias("cents")).count())
-    cents, count = exact(F.col("cents")), F.col("count")
-    kept = F.when(F.expr("bound IS NULL OR cents <= bound"), count)
-    bounded = histogram.withColumn("bound", F.lit(None).cast("double"))
+    whole = written(payments.groupBy("currency", in_cents("amount").alias("cents")).count())
+    histogram = whole.withColumn("rounds", F.lit(0))
     settled = []
-    for passes in itertools.count():
-        sums = bounded.groupBy("currency").agg(
-            F.sum(count).alias("payments"),
-            F.sum(kept).alias("n"),
-            F.sum(kept * cents).alias("total"),
-            F.sum(kept * cents * cents).alias("squares"),
-            F.max(F.when(kept.isNotNull(), F.col("cents"))).alias("highest"),
+    while True:
+        state = written(_clip_highest_amounts(histogram, deviations))
+        settled.append(state.where("cents <= bound"))
+        unsettled = state.where("cents > bound").selectExpr(
+            "currency", "bound AS ceiling", "rounds + 1 AS rounds"
         )
-        bound = (F.col("total").cast("double") + deviations * F.sqrt(_spread())) / F.col("n")
-        state = lookup_side(sums.withColumn("bound", bound))
-        settled.append(state.where("highest <= bound").withColumn("rounds", F.lit(passes)))
-        unsettled = state.where("highest > bound").select("currency", "bound")
         if unsettled.isEmpty():
             break
-        bounded = join_on(histogram, unsettled, ["currency"])
-    return reduce(DataFrame.unionByName, settled).selectExpr(
+        histogram = join_on(whole, unsettled, ["currency"]).where("cents <= ceiling")
+    sizes = whole.groupBy("currency").agg(F.sum("count").alias("payments"))
+    return join_on(reduce(DataFrame.unionByName, settled), sizes, ["currency"]).selectExpr(
         "currency",
         "n AS kept",
         "payments - n AS removed",

@@ -1,21 +1,16 @@
 """Graph algorithms as joins and aggregations. Node ids are 64-bit integers.
 
-Every iteration ends in a checkpoint, which keeps plans short and survives the loss of executors.
+Every iteration ends in a written table, which keeps plans short and outlives any executor.
 """
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.execution import checkpoint
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+from paysieve.execution import written
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -33,19 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on average, so even a long chain needs only logarithmically many steps, on ever fewer edges.
     A component is named after an arbitrary member.
     """
-    edges = checkpoint(edges)
+    edges = written(edges)
     contractions = []
-    for step in itertools.count():
-        candidates = _both_ways(edges).selectExpr("node", "stack(2, node, neighbour) AS candidate")
-        leader = F.min_by("candidate", F.xxhash64(F.lit(step), "candidate"))
-        leaders = checkpoint(candidates.groupBy("node").agg(leader.alias("leader")))
+    while not contractions or not edges.isEmpty():
+        candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
+        leader = F.min_by("candidate", F.xxhash64(F.lit(len(contractions)), "candidate"))
+        leaders = written(candidates.groupBy("node").agg(leader.alias("leader")))
         contractions.append(leaders)
-        between_leaders = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = checkpoint(between_leaders.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        if edges.isEmpty():
-            break
-    final = reduce(lambda later, earlier: _renamed(earlier, "leader", later), reversed(contractions))
-    return final.withColumnRenamed("leader", "component")
+        contracted = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
+        edges = written(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    components = contractions.pop()
+    while contractions:
+        components = _renamed(contractions.pop(), "leader", components)
+    return components.withColumnRenamed("leader", "component")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -55,14 +50,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     the smallest of the nearest sources. The search passes through each group instead of along the
     pairs of its members.
     """
-    memberships = checkpoint(memberships)
-    levels = [checkpoint(sources.selectExpr("node", "0 AS hops", "node AS source"))]
+    memberships = written(memberships)
+    levels = [written(sources.selectExpr("node", "0 AS hops", "node AS source"))]
+    fewest_hops, smallest_source = F.min("hops").alias("hops"), F.min("source").alias("source")
     while not levels[-1].isEmpty():
-        groups = levels[-1].join(memberships, "node").groupBy("group").agg(F.min("source").alias("source"))
-        offers = groups.join(memberships, "group").selectExpr("node", f"{len(levels)} AS hops", "source")
-        # A neighbour of this level that was reached before lies in this level or the previous one.
-        reached = reduce(DataFrame.unionByName, levels[-2:], offers).groupBy("node").agg(
-            F.min("hops").alias("hops"), F.min("source").alias("source")
-        )
-        levels.append(checkpoint(reached.where(F.col("hops") == len(levels))))
+        hops = len(levels)
+        groups = levels[-1].join(memberships, "node").groupBy("group").agg(smallest_source)
+        offers = groups.join(memberships, "group").selectExpr("node", f"{hops} AS hops", "source")
+        # A neighbour that was reached before lies in one of the last two levels.
+        reached = reduce(DataFrame.unionByName, levels[-2:], offers)
+        nearest = reached.groupBy("node").agg(fewest_hops, smallest_source)
+        levels.append(written(nearest.where(F.col("hops") == hops)))
     return reduce(DataFrame.unionByName, levels)

@@ -141,7 +141,7 @@ def _scan_in_slices(
             for name, measure in step.items()
         }
         rows = join_on(scanned, carried, slice_keys).withColumns(combined).drop("_carried")
-    return rows
+    return rows.drop("_slice")
 
 
 def _carried_into_slices(

@@ -7,7 +7,6 @@ or from scratch. The result shows that the stored tables came out right.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +92,13 @@ def publish_to_database(
         published.publish(warehouse, before_time_key=cutover)
         published.publish(warehouse)
         published.publish(warehouse)
-        keyed = [dimension for dimension in model.DIMENSIONS if dimension.surrogate_key]
-        facts = reports.facts_with(published, *keyed).select(
+        facts = reports.facts_with(published, *model.KEYED_DIMENSIONS).select(
             "transaction_id",
             "time_key",
-            *[name for dimension in keyed for name in dimension.natural_key],
+            "user_id",
+            "merchant_id",
+            "payment_method",
+            "payment_provider",
             "amount",
             "status",
             "response_code",

@@ -27,8 +27,13 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    versions = raw.select(*TRANSACTION_COLUMNS).join(repeated, "transaction_id").distinct()
-    return versions.groupBy(*repeated.columns).count().selectExpr(
+    # Grouping by the row as one value, not by the join key, leaves adaptive execution free to
+    # split the join for an id with very many copies.
+    summary = [name for name in repeated.columns if name != "transaction_id"]
+    version = F.struct(*TRANSACTION_COLUMNS).alias("version")
+    versions = raw.join(repeated, "transaction_id").select(version, *summary).distinct()
+    counted = versions.groupBy("version.transaction_id", *summary).count()
+    return counted.selectExpr(
         "transaction_id",
         "copies",
         "batches",

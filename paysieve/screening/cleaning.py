@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from paysieve.functions.dates import parse_date, parse_timestamp
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import ARRIVAL_ORDER, require_columns
-from paysieve.session import max_group_rows
 
 # Text columns whose case is folded, and the values that stand in for missing ones.
 LOWER_CASED = ("status", "payment_method", "category", "device_type")
@@ -41,25 +40,13 @@ def standardize(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: value for name, value in converted.items() if name in present})
 
 
-def batches_are_small(rows: DataFrame) -> bool:
-    """Whether every batch is known to fit one task.
-
-    `row_seq` is unique within a batch, so its range bounds the batch's size. On Parquet the test
-    is answered from file statistics.
-    """
-    return rows.where(f"row_seq NOT BETWEEN 0 AND {max_group_rows(rows.sparkSession)}").isEmpty()
-
-
-def triage(raw: DataFrame, small_batches: bool = False) -> DataFrame:
+def triage(raw: DataFrame) -> DataFrame:
     """The first row of each id in each batch, standardized. Null ids count as one id.
 
     The added column `invalid_timestamp` holds the text of a timestamp that could not be read, and
-    is null in the rows that are clean. With `small_batches` each batch goes to one task, so that
-    later steps by batch need no further shuffle.
+    is null in the rows that are clean.
     """
     require_columns(raw, _REQUIRED, "cleaning")
-    if small_batches:
-        raw = raw.repartition("batch_id")
     kept = first_per_key(raw, ["batch_id", "transaction_id"], ["row_seq"])
     rows = standardize(kept.withColumn(INVALID_TIMESTAMP, F.col("timestamp").cast("string")))
     unread = F.when(F.isnull("timestamp"), F.col(INVALID_TIMESTAMP))

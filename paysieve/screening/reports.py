@@ -11,7 +11,8 @@ from paysieve.functions.moments import exact
 from paysieve.functions.money import money_sum, percentage
 from paysieve.operators.dedup import position_by_count
 from paysieve.screening.cleaning import INVALID_TIMESTAMP
-from paysieve.screening.rules import DEFAULT_RULES, REASONS, USER_FREQUENCY, FraudRules
+from paysieve.screening.frequency import USER_FREQUENCY
+from paysieve.screening.rules import DEFAULT_RULES, REASONS, FraudRules
 
 HOURS_PER_WEEK = 7 * 24
 

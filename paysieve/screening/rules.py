@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.logic import any_of, first_match, holds
 from paysieve.schemas import ARRIVAL_ORDER, require_columns
-from paysieve.screening.cleaning import INVALID_TIMESTAMP, accepted, batches_are_small, triage
-from paysieve.session import max_group_rows
+from paysieve.screening.cleaning import INVALID_TIMESTAMP, accepted, triage
+from paysieve.screening.frequency import USER_FREQUENCY, with_user_frequency
 
 # The label stored for each built-in rule. Where several rules match, the last one wins.
 REASONS = {
@@ -36,8 +36,6 @@ RULE_COLUMNS = (
     "is_international",
 )
 
-USER_FREQUENCY = "user_frequency"
-
 
 class Rule(NamedTuple):
     """A test on a clean row, and the reason stored for the rows that pass it."""
@@ -84,33 +82,10 @@ class FraudRules:
 DEFAULT_RULES = FraudRules()
 
 
-def _with_user_frequency(rows: DataFrame, counted: Column, small_batches: bool) -> DataFrame:
-    """Add the number of `counted` rows that the row's user has in its batch; 0 without a user."""
-    counted = counted & F.isnotnull("user_id")
-    same_user = Window.partitionBy("batch_id", "user_id")
-    if small_batches:
-        return rows.withColumn(USER_FREQUENCY, F.count_if(counted).over(same_user))
-
-    # One user may fill a large batch. Counting and joining by stretches of row_seq bounds the
-    # rows under any one key, and the window sees only a count per stretch.
-    keys = ["batch_id", "user_id", "_stretch"]
-    rows = rows.withColumn("_stretch", F.expr(f"row_seq div {max_group_rows(rows.sparkSession)}"))
-    counts = rows.where(counted).groupBy(*keys).count()
-    totals = counts.select(*keys, F.sum("count").over(same_user).alias(USER_FREQUENCY))
-    columns = [name for name in rows.columns if name != "_stretch"]
-    frequency = F.zeroifnull(USER_FREQUENCY).alias(USER_FREQUENCY)
-    return rows.join(totals, keys, "left").select(*columns, frequency)
-
-
 def assess(raw: DataFrame) -> DataFrame:
-    """Triage raw batches and add `user_frequency`, the one input of the rules that spans rows.
-
-    When all batches are small this takes a single shuffle, by batch.
-    """
+    """Triage raw batches and add `user_frequency`, the one input of the rules that spans rows."""
     require_columns(raw, RULE_COLUMNS, "fraud screening")
-    small_batches = batches_are_small(raw)
-    triaged = triage(raw, small_batches)
-    return _with_user_frequency(triaged, F.isnull(INVALID_TIMESTAMP), small_batches)
+    return with_user_frequency(raw, prepare=triage, counted=f"{INVALID_TIMESTAMP} IS NULL")
 
 
 def with_reason(assessed: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
@@ -126,7 +101,7 @@ def with_rule_flags(assessed: DataFrame, rules: FraudRules = DEFAULT_RULES) -> D
 def label(clean: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Add `suspicion_reason` to rows that are clean already. A missing rule column is an error."""
     require_columns(clean, RULE_COLUMNS, "fraud screening")
-    return with_reason(_with_user_frequency(clean, F.lit(True), batches_are_small(clean)), rules)
+    return with_reason(with_user_frequency(clean), rules)
 
 
 def screen(raw: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.logic import any_of
 from paysieve.functions.money import money_sum
-from paysieve.screening.rules import DEFAULT_RULES, USER_FREQUENCY, FraudRules, with_rule_flags
+from paysieve.screening.frequency import USER_FREQUENCY
+from paysieve.screening.rules import DEFAULT_RULES, FraudRules, with_rule_flags
 
 
 def rule_overlap(assessed: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:

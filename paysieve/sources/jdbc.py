@@ -80,6 +80,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    system.setProperty("derby.storage.pageCacheSize", "50000")
     url = f"jdbc:derby:memory:paysieve_{uuid.uuid4().hex}"
     try:
         yield Database(spark, f"{url};create=true")

@@ -14,28 +14,34 @@ from paysieve.schemas import INT, schema_of
 from paysieve.sources.stored import StoredTable
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Emit each key's first row by `order`, once, in an update-mode stream.
+def _sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """Per key, the first and the last micro-batch that held it.
+
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. Micro-batches are
+    told apart by their start time, which Spark keeps for a retry.
+    """
+    first, last = F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")
+    return stream.withColumn("_seen", F.current_timestamp()).groupBy(*keys).agg(first, last, *also)
+
+
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Emit each different row once, in an update-mode stream."""
+    new = _sightings(stream, stream.columns).where("_first_seen = _last_seen")
+    return new.select(*stream.columns)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Emit each key's first row by `order` once, in an update-mode stream.
 
     Should an earlier row turn up in a later micro-batch, it is emitted with `is_correction` set.
-    Unlike `dropDuplicates`, this is an aggregation, so copies are merged before the shuffle.
-    Micro-batches are told apart by their start time, which Spark keeps for a retry.
     """
     others = [name for name in stream.columns if name not in (*keys, *order)]
-    state = (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-            *([F.min(F.struct(*order, "_seen", *others)).alias("_row")] if order or others else []),
-        )
-        .withColumn("is_correction", F.expr("_first_seen < _last_seen"))
+    return (
+        _sightings(stream, keys, F.min(F.struct(*order, "_seen", *others)).alias("_row"))
+        .where("_row._seen = _last_seen")
+        .selectExpr(*keys, "_row.*", "_first_seen < _last_seen AS is_correction")
+        .drop("_seen")
     )
-    if not (order or others):
-        return state.where("NOT is_correction").select(*keys, "is_correction")
-    fresh = state.where("_row._seen = _last_seen")
-    return fresh.select(*keys, "_row.*", "is_correction").drop("_seen")
 
 
 class ArrivalLog:

@@ -27,7 +27,7 @@ from paysieve.schemas import (
 )
 from paysieve.screening.cleaning import standardize
 from paysieve.sources.stored import KeyedTable, StoredTable
-from paysieve.streaming.arrivals import ArrivalLog, first_arrivals, time_span
+from paysieve.streaming.arrivals import ArrivalLog, distinct_arrivals, first_arrivals, time_span
 from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
 
 _DAY_SECONDS = 24 * 3600
@@ -59,7 +59,7 @@ class VelocityMonitor:
             .select("user_id", self._periods["start"].alias("period_start"), "transaction_id")
         )
         busy = (
-            first_arrivals(sightings, sightings.columns)
+            distinct_arrivals(sightings)
             .groupBy(*self.flagged.keys)
             .agg(F.count("*").alias("transactions"))
             .where(F.col("transactions") > self._more_than)

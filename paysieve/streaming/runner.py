@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# A stream copies the session's settings as it starts; they are restored straight afterwards.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -64,7 +68,7 @@ def start_job(
     After a failure the last micro-batch comes again with the same number and rows.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(**schedule.trigger())
-    with _settings(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, _settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 

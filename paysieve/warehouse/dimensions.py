@@ -70,7 +70,8 @@ def merge_company_register(warehouse: Warehouse, companies: DataFrame) -> DataFr
     newcomers = register.join(stored, "merchant_id", "left_anti").selectExpr(
         "merchant_id", "name AS merchant_name", "category", "'inserted' AS action"
     )
-    merged = checkpoint(kept.unionByName(warehouse.with_unused_keys(DIM_MERCHANTS, newcomers)))
+    keyed = warehouse.with_unused_keys(DIM_MERCHANTS, newcomers, newcomers.count())
+    merged = checkpoint(kept.unionByName(keyed))
     warehouse.replace(DIM_MERCHANTS, merged)
     actions = merged.select("merchant_key", "action")
     return warehouse.read(DIM_MERCHANTS).join(actions, "merchant_key")

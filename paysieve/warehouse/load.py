@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,16 +16,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from paysieve.execution import cached, concurrently
-from paysieve.lake.zones import PROCESSED, Lake
 from paysieve.functions.dates import time_key
+from paysieve.lake.zones import PROCESSED, Lake, Snapshot
 from paysieve.operators.dedup import first_per_key
-from paysieve.operators.joins import broadcast_if_few, join_on
+from paysieve.operators.joins import join_on
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.session import max_broadcast_rows
 from paysieve.warehouse.constraints import IS_LOADABLE, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
-from paysieve.warehouse.model import DIMENSIONS, FACTS, REJECTS, STAR, Table
+from paysieve.warehouse.model import DIM_TIME, FACTS, KEYED_DIMENSIONS, REJECTS, STAR, Table
 from paysieve.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 _STORED_COLUMNS = [f.name for table in STAR for f in table.fields if f.name in TRANSACTION_COLUMNS]
 
 # A table with this many stored bytes for each incoming row dwarfs the increment.
-_MUCH_LARGER = 200
+_DWARFING_BYTES_PER_ROW = 200
 
 
 @dataclass
@@ -45,92 +45,96 @@ class LoadReport:
     unread_rows: int = 0
 
 
-@dataclass(frozen=True)
-class _Increment:
-    """Cached normal rows with an `is_loadable` flag, and their number."""
+class _Load:
+    """One load of cached normal rows, which carry an `is_loadable` flag."""
 
-    rows: DataFrame
-    size: int
+    def __init__(self, rows: DataFrame, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self._loadable = rows.where("is_loadable")
+        self._refused = rows.where("NOT is_loadable")
+        self.row_count, _ = concurrently(warehouse.spark, rows.count, warehouse.create)
 
-    def load(self, warehouse: Warehouse, stop_after: Table) -> dict[str, int]:
-        warehouse.create()
+    def run(self, stop_after: Table = FACTS) -> dict[str, int]:
         tables = [REJECTS, *STAR[: STAR.index(stop_after) + 1]]
-        if not self.size:
+        if not self.row_count:
             return {table.name: 0 for table in tables}
-        loadable = self.rows.where("is_loadable")
-
-        def insert(table: Table) -> int:
-            if table is REJECTS:
-                return warehouse.insert_absent(table, violations(self.rows.where("NOT is_loadable")))
-            rows = self._facts(warehouse, loadable) if table is FACTS else members(table, loadable)
-            return warehouse.insert_absent(table, rows, self._relevant(warehouse, table))
-
-        independent = [partial(insert, table) for table in tables if table is not FACTS]
-        counts = concurrently(warehouse.spark, *independent)
+        independent = [partial(self._insert, table) for table in tables if table is not FACTS]
+        counts = concurrently(self._warehouse.spark, *independent)
         if FACTS in tables:
-            counts.append(insert(FACTS))
+            counts.append(self._insert_facts())
         return {table.name: count for table, count in zip(tables, counts)}
 
-    def _facts(self, warehouse: Warehouse, loadable: DataFrame) -> DataFrame:
-        """The first row of each id, with keys from the stored dimensions.
+    def _insert(self, table: Table) -> int:
+        if table is REJECTS:
+            return self._warehouse.insert_absent(table, violations(self._refused))
+        candidates = members(table, self._loadable)
+        return self._warehouse.insert_absent(table, candidates, self._relevant(table))
+
+    def _insert_facts(self) -> int:
+        """Store the first row of each new id, with keys from the stored dimensions.
 
         Spark broadcasts a dimension whose files are small. For a larger one, adaptive execution
         splits the partition of a dominant user or merchant.
         """
-        facts = first_per_key(loadable, FACTS.natural_key, ARRIVAL_ORDER)
-        for dimension in (each for each in DIMENSIONS if each.surrogate_key):
-            keys = self._relevant(warehouse, dimension).select(dimension.key, *dimension.natural_key)
-            facts = join_on(facts, keys, dimension.natural_key, "left", dimension.nullable)
-        return facts.withColumn("time_key", time_key("timestamp"))
-
-    def _relevant(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        """The stored rows to compare with. A small increment only scans a large table's keys."""
-        stored = warehouse.stored(table)
-        is_small = self.size <= max_broadcast_rows(warehouse.spark)
-        has_keys = set(table.natural_key) <= set(self.rows.columns)
-        if not (is_small and has_keys and stored.size_in_bytes() > self.size * _MUCH_LARGER):
+        firsts = first_per_key(self._loadable, FACTS.natural_key, ARRIVAL_ORDER)
+        facts = self._warehouse.absent(FACTS, firsts, self._relevant(FACTS))
+        for each in KEYED_DIMENSIONS:
+            keys = self._relevant(each).select(each.key, *each.natural_key)
+            facts = join_on(facts, keys, each.natural_key, "left", each.nullable)
+        facts = facts.withColumn("time_key", time_key("timestamp"))
+        return self._warehouse.append(FACTS, facts.sortWithinPartitions("time_key")).count()
+
+    def _relevant(self, table: Table) -> DataFrame:
+        """The stored rows to compare with.
+
+        A small increment picks them out by a broadcast of its own keys, whose length the
+        constraints bound. A table that dwarfs it is then scanned but not shuffled.
+        """
+        stored = self._warehouse.stored(table)
+        is_small = self.row_count <= max_broadcast_rows(self._warehouse.spark)
+        is_dwarfed = stored.size_in_bytes() > self.row_count * _DWARFING_BYTES_PER_ROW
+        if table is DIM_TIME or not (is_small and is_dwarfed):
             return stored.read()
-        wanted = self.rows.where("is_loadable").select(*table.natural_key).distinct()
-        wanted = broadcast_if_few(wanted, self.size)
+        wanted = F.broadcast(self._loadable.select(*table.natural_key).distinct())
         return join_on(stored.read(), wanted, table.natural_key, "left_semi", table.nullable)
 
 
 @contextmanager
-def _increment(normal: DataFrame) -> Iterator[_Increment]:
+def _prepared(normal: DataFrame, warehouse: Warehouse) -> Iterator[_Load]:
     columns = [*ARRIVAL_ORDER, "timestamp", *_STORED_COLUMNS, f"{IS_LOADABLE} AS is_loadable"]
     with cached(normal.selectExpr(*columns)) as rows:
-        yield _Increment(rows, rows.count())
+        yield _Load(rows, warehouse)
 
 
 def load_rows(normal: DataFrame, warehouse: Warehouse) -> LoadReport:
     """Load clean, normal rows. Those that break a constraint are listed in `rejected_rows`."""
-    with _increment(normal) as increment:
-        return LoadReport(increment.load(warehouse, stop_after=FACTS))
+    with _prepared(normal, warehouse) as load:
+        return LoadReport(load.run())
 
 
 def load_processed_zone(lake: Lake, warehouse: Warehouse, stop_after: Table = FACTS) -> LoadReport:
     """Load the lake's whole processed zone, then verify the warehouse's keys.
 
-    A damaged file is reported and skipped whole. The search for such files only starts once the
-    zone has failed to yield the rows that its batch reports count. `stop_after` ends the load
-    early, after that table.
+    A damaged file is reported and skipped whole. `stop_after` ends the load after that table.
     """
-    zones = lake.snapshot()
-    expected = zones.reported_rows(PROCESSED)
-    damaged: list[str] = []
-    with ExitStack() as caches:
-        try:
-            increment = caches.enter_context(_increment(zones.read(PROCESSED)))
-        except Py4JJavaError as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            increment = None
-        if increment is None or increment.size != expected:
-            caches.close()
-            damaged = zones.unreadable_files(PROCESSED)
-            increment = caches.enter_context(_increment(zones.read(PROCESSED, skip_files=damaged)))
-            log.error("%d rows unread; damaged files: %s", expected - increment.size, damaged)
-        inserted = increment.load(warehouse, stop_after)
+    report = _load_readable_files(lake.snapshot(), warehouse, stop_after)
     if stop_after is FACTS:
         verify(warehouse)
-    return LoadReport(inserted, damaged, expected - increment.size)
+    return report
+
+
+def _load_readable_files(zones: Snapshot, warehouse: Warehouse, stop_after: Table) -> LoadReport:
+    """Search for damaged files only if the zone fails to yield the rows that its reports count."""
+    expected = zones.reported_rows(PROCESSED)
+    try:
+        with _prepared(zones.read(PROCESSED), warehouse) as load:
+            if load.row_count == expected:
+                return LoadReport(load.run(stop_after))
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    damaged = zones.unreadable_files(PROCESSED)
+    with _prepared(zones.read(PROCESSED, skip_files=damaged), warehouse) as load:
+        unread = expected - load.row_count
+        log.error("%d processed rows cannot be read; damaged files: %s", unread, damaged)
+        return LoadReport(load.run(stop_after), damaged, unread)

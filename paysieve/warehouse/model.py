@@ -119,7 +119,9 @@ FACTS = Table(
     natural_key=("transaction_id",),
 )
 
-DIMENSIONS = (DIM_TIME, DIM_USERS, DIM_MERCHANTS, DIM_PAYMENT_METHODS)
+# The dimensions whose key must be looked up. A time key follows from the timestamp.
+KEYED_DIMENSIONS = (DIM_USERS, DIM_MERCHANTS, DIM_PAYMENT_METHODS)
+DIMENSIONS = (DIM_TIME, *KEYED_DIMENSIONS)
 
 # In the order of loading: no fact is ever stored before its dimension rows.
 STAR = (*DIMENSIONS, FACTS)

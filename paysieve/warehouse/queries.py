@@ -35,9 +35,9 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the processed zone into the star schema and return the facts with their natural keys."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     load_processed_zone(screened_lake(spark, data_dir), warehouse)
-    keyed = [dimension for dimension in model.DIMENSIONS if dimension.surrogate_key]
-    natural_keys = [name for dimension in keyed for name in dimension.natural_key]
-    return reports.facts_with(warehouse, *keyed).select(*model.FACTS.schema.names, *natural_keys)
+    return reports.facts_with(warehouse, *model.KEYED_DIMENSIONS).select(
+        *model.FACTS.schema.names, "user_id", "merchant_id", "payment_method", "payment_provider"
+    )
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,31 +57,38 @@ class Warehouse:
             self._start_empty(table)
         self.create()
 
-    def insert_absent(
+    def absent(
         self, table: Table, candidates: DataFrame, known: DataFrame | None = None
-    ) -> int:
-        """Store the candidates whose natural key is new, and return how many there were.
+    ) -> DataFrame:
+        """The candidates whose natural key is not stored, null being equal to null.
 
-        Candidates must have different keys, null being equal to null. Stored rows never change.
         `known` may narrow the stored rows to those that a candidate could match.
         """
         stored_keys = (self.read(table) if known is None else known).select(*table.natural_key)
-        new = join_on(candidates, stored_keys, table.natural_key, "left_anti", table.nullable)
-        if table.surrogate_key:
-            new = self.with_unused_keys(table, new)
-        inserted = self.stored(table).append(new).count()
+        return join_on(candidates, stored_keys, table.natural_key, "left_anti", table.nullable)
+
+    def insert_absent(
+        self, table: Table, candidates: DataFrame, known: DataFrame | None = None
+    ) -> int:
+        """Store the `absent` candidates, which must differ in their keys, and count them."""
+        new = checkpoint(self.absent(table, candidates, known))
+        if count := new.count():
+            self.append(table, self.with_unused_keys(table, new, count))
+        return count
+
+    def with_unused_keys(self, table: Table, members: DataFrame, count: int) -> DataFrame:
+        """Give `count` new members surrogate keys that no stored row has, if the table has any."""
+        if not table.surrogate_key:
+            return members
+        (highest,) = self.read(table).groupBy().max(table.key).first()
+        return with_new_keys(members, table.key, table.natural_key, count, highest or 0)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to `table` in one step, and return them as stored."""
+        added = self.stored(table).append(rows)
         if self.database and table in STAR:
             self.spark.catalog.refreshTable(self.sql_name(table))
-        return inserted
-
-    def with_unused_keys(self, dimension: Table, members: DataFrame) -> DataFrame:
-        """Give new `members` surrogate keys that no stored row has."""
-        members = checkpoint(members)
-        member_count, (highest,) = concurrently(
-            self.spark, members.count, self.read(dimension).groupBy().max(dimension.key).first
-        )
-        identity = dimension.natural_key
-        return with_new_keys(members, dimension.key, identity, member_count, highest or 0)
+        return added
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of `table`, in one step."""
