@@ -1,0 +1,304 @@
+"""The command line: one subcommand per job. Locations may be on any Hadoop file system."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from paysieve import catalog
+from paysieve.lake import deliveries, exports
+from paysieve.lake.zones import Lake
+from paysieve.plans.pipeline import PROCESSED_FILES, load_processed_files, run_pipeline
+from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, USER_ACCOUNT
+from paysieve.screening.rules import DEFAULT_RULES, FraudRules
+from paysieve.session import build_session
+from paysieve.sources.delivered_csv import TRANSACTION_FILES, read_files
+from paysieve.sources.jdbc import JDBC_SETTINGS, configured_database
+from paysieve.sources.tables import read_declared, read_table
+from paysieve.streaming import batches, monitors, subscribers
+from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
+from paysieve.streaming.inbox import Inbox
+from paysieve.streaming.messages import PUBLISHED_MESSAGE
+from paysieve.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Schedule, await_jobs
+from paysieve.warehouse.load import load_processed_zone
+from paysieve.warehouse.publish import PublishedStar
+from paysieve.warehouse.store import Warehouse
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+_OPTIONS = {
+    "name": {"choices": list(catalog.all_queries()), "metavar": "QUERY"},
+    "--data": {"required": True, "help": "folder of input tables, each <name>.parquet"},
+    "--input": {"required": True, "help": "Parquet data with raw transactions"},
+    "--files": {"required": True, "help": "folder of CSV files"},
+    "--pattern": {"help": "pattern of the file names to take"},
+    "--lake": {"required": True, "help": "root folder of the lake"},
+    "--batch": {"action": "append", "help": "take only this batch; may be repeated"},
+    "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--database": {"help": "also keep the star tables in this database of Spark's catalog"},
+    "--drop": {"action": "store_true", "help": "drop the tables first"},
+    "--inbox": {"required": True, "help": "folder in which raw batches arrive"},
+    "--topic": {"required": True, "help": "folder of the alert topic"},
+    "--accounts": {"required": True, "help": "Parquet data with the user accounts"},
+    "--output": {"required": True, "help": "folder for the job's results"},
+    "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--amount-threshold": {"type": Decimal, "default": DEFAULT_RULES.amount_threshold},
+    "--attempt-threshold": {"type": int, "default": DEFAULT_RULES.attempt_threshold},
+    "--frequency-threshold": {"type": int, "default": DEFAULT_RULES.frequency_threshold},
+    "--security-keywords": {"nargs": "*", "default": DEFAULT_RULES.security_keywords},
+    "--interval": {"type": float, "default": EVERY_MINUTE.interval_seconds, "help": "in seconds"},
+    "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+}
+_RULES = "--amount-threshold --attempt-threshold --frequency-threshold --security-keywords"
+_WAREHOUSE = "--warehouse --database"
+_SCHEDULE = "--interval --once"
+
+_COMMANDS: dict[Command, list[str]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[command] = " ".join(options).split()
+        return command
+
+    return register
+
+
+def _rules(args: Namespace) -> FraudRules:
+    thresholds = (args.amount_threshold, args.attempt_threshold, args.frequency_threshold)
+    return FraudRules(*thresholds, security_keywords=tuple(args.security_keywords))
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
+def _show_run(lake: Lake, run: int) -> None:
+    lake.snapshot().report().where(f"run = {run}").orderBy("batch_id").show(truncate=False)
+
+
+@_command("--input --lake")
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Land raw batches in the lake's CSV zone."""
+    Lake(spark, args.lake).raw.land(read_declared(spark, args.input, RAW_TRANSACTION))
+
+
+@_command("--lake --batch", _RULES)
+def screen(spark: SparkSession, args: Namespace) -> None:
+    """Screen landed batches into the zones, replacing their earlier output."""
+    lake = Lake(spark, args.lake)
+    _show_run(lake, lake.screen(lake.raw.read(args.batch), _rules(args)))
+
+
+@_command("--files --pattern --lake", _RULES)
+def screen_files(spark: SparkSession, args: Namespace) -> None:
+    """Screen delivered CSV files into the zones."""
+    lake, pattern = Lake(spark, args.lake), args.pattern or TRANSACTION_FILES
+    files = read_files(spark, args.files, pattern)
+    _show_run(lake, deliveries.screen_files(files, lake, _rules(args), pattern))
+
+
+@_command("--lake")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the lake's zones as one run."""
+    print(f"Folders of runs before {Lake(spark, args.lake).compact()} are no longer needed.")
+
+
+@_command(_WAREHOUSE, "--drop")
+def setup(spark: SparkSession, args: Namespace) -> None:
+    """Create the star schema."""
+    warehouse = _warehouse(spark, args)
+    if args.drop:
+        warehouse.recreate()
+    else:
+        warehouse.create()
+
+
+@_command("--lake", _WAREHOUSE)
+def load(spark: SparkSession, args: Namespace) -> int:
+    """Load the processed zone into the warehouse. Exits with 1 if any row was unreadable."""
+    report = load_processed_zone(Lake(spark, args.lake), _warehouse(spark, args))
+    print(report)
+    return 1 if report.unread_rows or report.unreadable_files else 0
+
+
+@_command("--files --pattern", _WAREHOUSE)
+def load_files(spark: SparkSession, args: Namespace) -> int:
+    """Load CSV files of screened rows into the warehouse. Exits with 1 if any file failed."""
+    pattern = args.pattern or PROCESSED_FILES
+    files = read_files(spark, args.files, pattern)
+    failed = load_processed_files(files, _warehouse(spark, args), pattern).where("outcome <> 'ok'")
+    failed.show(truncate=False)
+    return 0 if failed.isEmpty() else 1
+
+
+@_command("--input --lake", _WAREHOUSE, _RULES)
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Land, screen and load raw batches, and reconcile the counts."""
+    raw = read_declared(spark, args.input, RAW_TRANSACTION)
+    fates = run_pipeline(raw, Lake(spark, args.lake), _warehouse(spark, args), _rules(args))
+    fates.groupBy("fate").count().show()
+
+
+@_command(_WAREHOUSE)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the warehouse to the relational database named in the Spark settings."""
+    database = configured_database(spark)
+    if database is None:
+        raise SystemExit(f"set {JDBC_SETTINGS}.url to the database to publish to")
+    print(PublishedStar(database).publish(_warehouse(spark, args)))
+
+
+@_command("--data --output")
+def export_registers(spark: SparkSession, args: Namespace) -> None:
+    """Export users, companies and payment methods as CSV."""
+    tables = {name: read_table(spark, args.data, name) for name in exports.REGISTERS}
+    exports.export_tables(spark, tables, args.output)
+
+
+@_command("--lake --output")
+def export_zones(spark: SparkSession, args: Namespace) -> None:
+    """Export the processed and suspicious zones as CSV."""
+    exports.export_zones(Lake(spark, args.lake), args.output)
+
+
+@_command("name --data --save")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the queries that `list` shows."""
+    result = catalog.all_queries()[args.name](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=60)
+
+
+@_command("--input --inbox")
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Hand whole raw batches to the streaming jobs."""
+    raw = read_declared(spark, args.input, RAW_TRANSACTION)
+    Inbox(spark, args.inbox, RAW_TRANSACTION).deliver(raw)
+
+
+def _schedule(args: Namespace) -> Schedule:
+    return UNTIL_CAUGHT_UP if args.once else Schedule(args.interval)
+
+
+def _raw_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
+    return Inbox(spark, args.inbox, RAW_TRANSACTION).stream(), _schedule(args)
+
+
+def _alert_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
+    return Inbox(spark, args.topic, ALERT_MESSAGE).stream(), _schedule(args)
+
+
+def _serve(*jobs: StreamingQuery) -> None:
+    with suppress(KeyboardInterrupt):
+        await_jobs(*jobs)
+
+
+@_command("--inbox --lake", _RULES, _SCHEDULE)
+def stream_screen(spark: SparkSession, args: Namespace) -> None:
+    """Screen batches into the lake as they arrive."""
+    job = batches.ContinuousScreening(Lake(spark, args.lake), _rules(args))
+    _serve(job.start(*_raw_stream(spark, args)))
+
+
+@_command("--inbox", _WAREHOUSE, _RULES, _SCHEDULE)
+def stream_load(spark: SparkSession, args: Namespace) -> None:
+    """Load batches into the warehouse as they arrive."""
+    job = batches.ContinuousLoading(_warehouse(spark, args), _rules(args))
+    _serve(job.start(*_raw_stream(spark, args)))
+
+
+@_command("--inbox --topic", _RULES, _SCHEDULE)
+def stream_publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish an alert for each suspicious row as batches arrive."""
+    job = batches.AlertPublisher(Inbox(spark, args.topic, PUBLISHED_MESSAGE), _rules(args))
+    _serve(job.start(*_raw_stream(spark, args)))
+
+
+@_command("--inbox --output", _SCHEDULE)
+def watch_velocity(spark: SparkSession, args: Namespace) -> None:
+    """Flag users with too many transactions within a minute."""
+    _serve(monitors.VelocityMonitor(spark, args.output).start(*_raw_stream(spark, args)))
+
+
+@_command("--inbox --output", _SCHEDULE)
+def watch_recoveries(spark: SparkSession, args: Namespace) -> None:
+    """Pair declines with the approvals that follow them."""
+    _serve(monitors.RecoveryMonitor(spark, args.output).start(*_raw_stream(spark, args)))
+
+
+@_command("--inbox --accounts --output", _SCHEDULE)
+def watch_limits(spark: SparkSession, args: Namespace) -> None:
+    """Report breaches of the accounts' daily limits."""
+    accounts = read_declared(spark, args.accounts, USER_ACCOUNT)
+    job = monitors.DailyLimitMonitor(spark, args.output, accounts)
+    _serve(job.start(*_raw_stream(spark, args)))
+
+
+@_command("--topic --output", _SCHEDULE)
+def alerts(spark: SparkSession, args: Namespace) -> None:
+    """Store each transaction's alert once."""
+    _serve(subscribers.AlertSubscriber(spark, args.output).start(*_alert_stream(spark, args)))
+
+
+@_command("--topic --output", _SCHEDULE)
+def alert_minutes(spark: SparkSession, args: Namespace) -> None:
+    """Keep alert totals per minute, however late an alert comes."""
+    _serve(subscribers.minute_totals(spark, args.output).start(*_alert_stream(spark, args)))
+
+
+@_command("--topic --output", _SCHEDULE)
+def alert_closed_minutes(spark: SparkSession, args: Namespace) -> None:
+    """Emit final alert totals per minute, and divert late alerts."""
+    metrics = ClosedMinuteMetrics(spark, args.output)
+    gate = metrics.start_gate(*_alert_stream(spark, args))
+    if args.once:
+        _serve(gate)
+    _serve(gate, metrics.start_counting(_schedule(args)))
+
+
+@_command("--topic --accounts --output", _SCHEDULE)
+def alert_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep hourly alert totals by reason, country and verification level."""
+    accounts = read_declared(spark, args.accounts, USER_ACCOUNT)
+    job = subscribers.hourly_dashboard(spark, args.output, accounts)
+    _serve(job.start(*_alert_stream(spark, args)))
+
+
+@_command("--topic --output", _SCHEDULE)
+def alert_cases(spark: SparkSession, args: Namespace) -> None:
+    """Keep one case per burst of a user's alerts."""
+    _serve(subscribers.AlertCases(spark, args.output).start(*_alert_stream(spark, args)))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="paysieve", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
+    for command, options in _COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the process's exit code."""
+    args = build_parser().parse_args(argv)
+    if args.command is None:
+        print("\n".join(f"{name:30}{each.__doc__}" for name, each in catalog.all_queries().items()))
+        return 0
+    logging.basicConfig(level=logging.WARNING)
+    return args.command(build_session(), args) or 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.finance import currency, fees, settlement
-from paysieve.screening.queries import read_payments
+from paysieve.plans.inputs import read_payments
 from paysieve.sources.tables import read_table
 
 

@@ -51,7 +51,8 @@ def hops_to_fraud(
     raw: DataFrame, reviews: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS
 ) -> DataFrame:
     """How many shared addresses lie between each user and the nearest one with confirmed fraud."""
-    memberships = shared_addresses(raw, max_users).selectExpr("ip_address AS group", "user_id AS node")
+    shared = shared_addresses(raw, max_users)
+    memberships = shared.selectExpr("ip_address AS group", "user_id AS node")
     sources = users_with_fraud(raw, reviews).selectExpr("user_id AS node")
     return nearest_sources(memberships, sources).selectExpr(
         "node AS user_id", "hops", "source AS source_user_id"
@@ -70,8 +71,9 @@ def _payment_links(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     tainted = users_with_fraud(paid, reviews).withColumn("start", F.lit(1.0))
     marked = links.join(lookup_side(tainted), "user_id", "left").fillna({"start": 0.0})
     for side, other in (("user", "merchant"), ("merchant", "user")):
-        hubs = links.groupBy(f"{side}_id").agg(F.expr(f"int(count(*) div {limit}) + 1 AS shards"))
-        marked = marked.join(lookup_side(hubs.where("shards > 1")), f"{side}_id", "left").selectExpr(
+        nodes = links.groupBy(f"{side}_id").agg(F.expr(f"int(count(*) div {limit}) + 1 AS shards"))
+        hubs = lookup_side(nodes.where("shards > 1"))
+        marked = marked.join(hubs, f"{side}_id", "left").selectExpr(
             "* EXCEPT (shards)",
             f"coalesce(shards, 1) AS {side}_shards",
             f"pmod(hash({other}_id), coalesce(shards, 1)) AS {side}_shard",

@@ -1,4 +1,6 @@
 SELECT transaction_id, is_fraud
 FROM fraud_reviews
 WHERE is_fraud IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id ORDER BY reviewed_at DESC, review_id DESC
+) = 1

@@ -29,6 +29,22 @@ def ingest_files(files: DataFrame, lake: Lake, pattern: str = TRANSACTION_FILES)
     return delivered_csv.well_formed(records)
 
 
+def file_faults(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFrame:
+    """Every reason for which a matching file fails, by record, so that its sender can fix it.
+
+    `text` is the unusable header, the ragged record, or the name of the unreadable column.
+    """
+    headed = delivered_csv.with_headers(files, pattern)
+    records = checkpoint(delivered_csv.split_records(headed))
+    bad_values = delivered_csv.well_formed(records).select(
+        "file_name",
+        "row_seq",
+        F.lit("bad_value").alias("reason"),
+        delivered_csv.first_bad_value().alias("text"),
+    )
+    return delivered_csv.refused(headed, records).union(bad_values.where("text IS NOT NULL"))
+
+
 def file_outcomes(headed: DataFrame, records: DataFrame) -> DataFrame:
     """Each file's `outcome`: the first of bad_header, bad_record and bad_value to apply, or ok."""
     faults = (

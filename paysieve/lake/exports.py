@@ -1,4 +1,4 @@
-"""CSV exports of the user, company and payment-method registers."""
+"""CSV exports of registers and lake zones, with control totals to check them by."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import concurrently
+from paysieve.lake.zones import PROCESSED, SUSPICIOUS, Lake
 from paysieve.schemas import TEXT
 from paysieve.sources.csv_tables import csv_reader, csv_writer
 
@@ -31,6 +32,13 @@ def export_tables(
     return dict(zip(tables, concurrently(spark, *[partial(export, name) for name in tables])))
 
 
+def export_zones(lake: Lake, folder: str) -> dict[str, DataFrame]:
+    """Export the processed and suspicious zones, for consumers that cannot read Parquet."""
+    zones = lake.snapshot()
+    tables = {zone.name: zones.read(zone) for zone in (PROCESSED, SUSPICIOUS)}
+    return export_tables(lake.spark, tables, folder)
+
+
 def _cells(name: str, table: DataFrame) -> DataFrame:
     """One row per value, and a weightless one per column so that empty tables are listed too."""
     heads = {f.name: f"'{name}', '{f.name}', {f.dataType == TEXT}" for f in table.schema}

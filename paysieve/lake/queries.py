@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.execution import scratch_folder
 from paysieve.lake import backfill, deliveries, exports
 from paysieve.lake.zones import Lake
+from paysieve.plans.inputs import screened_lake
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.screening.rules import FraudRules
 from paysieve.sources.tables import read_raw, read_table
 
 
-def screened_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose zones hold all raw batches of `data_dir`."""
-    lake = Lake(spark, scratch_folder(spark))
-    lake.screen(read_raw(spark, data_dir))
-    return lake
-
-
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw batches unchanged in the CSV zone and read them back."""
     raw_zone = Lake(spark, scratch_folder(spark)).raw
@@ -44,6 +38,11 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.ingest_files(files, Lake(spark, scratch_folder(spark)))
 
 
+def csv_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every header, record and value that makes a delivered CSV file fail."""
+    return deliveries.file_faults(read_table(spark, data_dir, "landing_files"))
+
+
 def screen_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen delivered CSV files into the zones and report each file's outcome and counts."""
     lake = Lake(spark, scratch_folder(spark))

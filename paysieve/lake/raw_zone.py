@@ -49,4 +49,5 @@ class RawZone:
         if batch_ids is not None:
             folders = [_folder_name(F.lit(batch_id)) for batch_id in batch_ids]
             rows = rows.where(F.col("batch").isin(folders))
-        return rows.drop("batch")
+        # CSV reads empty text as null, but a batch id is never null.
+        return rows.drop("batch").fillna({"batch_id": ""})

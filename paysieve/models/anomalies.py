@@ -24,6 +24,10 @@ BINS = 64
 _PRIOR_COUNT = 2
 
 
+def _bin(number: str) -> str:
+    return f"pmod(coalesce({number}, -1), {BINS})"
+
+
 @dataclass(frozen=True)
 class Trait:
     """SQL for an integer value, and for the integer context in which it is judged."""
@@ -33,8 +37,7 @@ class Trait:
 
     @property
     def cell(self) -> str:
-        context, value = (f"pmod(coalesce({sql}, -1), {BINS})" for sql in (self.context, self.value))
-        return f"int({context} * {BINS} + {value})"
+        return f"int({_bin(self.context)} * {BINS} + {_bin(self.value)})"
 
 
 TRAITS = {

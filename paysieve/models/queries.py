@@ -11,9 +11,9 @@ from paysieve.execution import checkpoint, scratch_folder
 from paysieve.fraud.reviews import verdicts
 from paysieve.models import anomalies, classifier, segments
 from paysieve.models.context import with_parties
+from paysieve.plans.inputs import read_payments
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.cleaning import payments
-from paysieve.screening.queries import read_payments
 from paysieve.screening.rules import screen, split
 from paysieve.sources.tables import read_raw, read_table
 

@@ -1,4 +1,4 @@
-"""The whole batch pipeline: land, screen, load, and account for every row."""
+"""Whole batch pipelines, from raw rows or from CSV files to the warehouse."""
 
 from __future__ import annotations
 
@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import cached, checkpoint, concurrently
+from paysieve.lake import deliveries
 from paysieve.lake.zones import PROCESSED, QUARANTINE, SUSPICIOUS, Lake
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import ARRIVAL_ORDER
+from paysieve.screening.cleaning import standardize
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules
+from paysieve.sources import delivered_csv
 from paysieve.warehouse.constraints import loadable
-from paysieve.warehouse.integrity import IntegrityError
-from paysieve.warehouse.load import load_processed_zone
+from paysieve.warehouse.integrity import IntegrityError, verify
+from paysieve.warehouse.load import load_processed_zone, load_rows
 from paysieve.warehouse.model import FACTS
 from paysieve.warehouse.store import Warehouse
 
+PROCESSED_FILES = "processed_*.csv"
+
 
 def row_fates(landed: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """What became of each landed row, judged by the furthest stored stage that holds it."""
@@ -85,3 +90,18 @@ def run_pipeline(
         fates = checkpoint(row_fates(landed, lake, warehouse))
     reconcile(raw, fates, lake, warehouse)
     return fates
+
+
+def load_processed_files(
+    files: DataFrame, warehouse: Warehouse, pattern: str = PROCESSED_FILES
+) -> DataFrame:
+    """Load CSV files of rows that were screened elsewhere, and return each file's outcome.
+
+    Files count in the order of their names. A faulty file is skipped whole and stops no other.
+    """
+    headed = delivered_csv.with_headers(files, pattern)
+    with cached(delivered_csv.split_records(headed)) as records:
+        outcomes = checkpoint(deliveries.file_outcomes(headed, records))
+        load_rows(standardize(deliveries.sound_batches(records, outcomes)), warehouse)
+    verify(warehouse)
+    return outcomes

@@ -7,21 +7,23 @@ or from scratch. The result shows that the stored tables came out right.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint, scratch_folder
-from paysieve.lake.queries import screened_lake
+from paysieve.lake.deliveries import screen_files
 from paysieve.lake.zones import Lake
+from paysieve.plans.inputs import loaded_warehouse, screened_lake
 from paysieve.plans.pipeline import run_pipeline
 from paysieve.screening.cleaning import clean
 from paysieve.sources.jdbc import session_database
-from paysieve.sources.tables import read_raw
+from paysieve.sources.tables import read_raw, read_table
 from paysieve.warehouse import audit, model, reports, status
 from paysieve.warehouse.load import load_processed_zone
 from paysieve.warehouse.publish import PublishedStar
-from paysieve.warehouse.queries import loaded_warehouse
 from paysieve.warehouse.store import Warehouse
 
 # Where the rehearsals that take several runs divide their input.
@@ -33,6 +35,16 @@ def _before_and_after(raw: DataFrame, cutover: str) -> list[DataFrame]:
     return [raw.where(F.col("batch_id") < cutover), raw.where(F.col("batch_id") >= cutover)]
 
 
+@contextmanager
+def _catalogued_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A scratch warehouse with a catalog database of its own for the length of the block."""
+    database = f"paysieve_{uuid.uuid4().hex}"
+    try:
+        yield Warehouse(spark, scratch_folder(spark), database)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run landing, screening and the warehouse load, and account for every raw row."""
     lake, warehouse = Lake(spark, scratch_folder(spark)), Warehouse(spark, scratch_folder(spark))
@@ -65,23 +77,32 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the star schema, drop and recreate it, refill it, and count its rows at each point."""
     lake = screened_lake(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark), database=f"paysieve_{uuid.uuid4().hex}")
-    try:
+    with _catalogued_warehouse(spark) as warehouse:
         load_processed_zone(lake, warehouse)
-        before = audit.catalog_listing(warehouse).selectExpr("table_name", "rows AS rows_before")
+        before = audit.catalog_listing(warehouse).alias("before")
         warehouse.recreate()
-        reset = audit.catalog_listing(warehouse).withColumnRenamed("rows", "rows_after_reset")
+        reset = audit.catalog_listing(warehouse).alias("reset")
         load_processed_zone(lake, warehouse)
-        after = audit.catalog_listing(warehouse).selectExpr("table_name", "rows")
-    finally:
-        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
-    return (
-        before.join(reset, "table_name")
-        .join(after.withColumnRenamed("rows", "rows_after_reload"), "table_name")
-        .select("table_name", "column_count", "rows_before", "rows_after_reset", "rows_after_reload")
+        reloaded = audit.catalog_listing(warehouse).alias("reloaded")
+    listings = before.join(reset, "table_name").join(reloaded, "table_name")
+    return listings.selectExpr(
+        "table_name",
+        "reset.column_count",
+        "before.stored_rows AS rows_before",
+        "reset.stored_rows AS rows_after_reset",
+        "reloaded.stored_rows AS rows_after_reload",
     )
 
 
+def csv_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take delivered CSV files through screening into the star schema, and count it with SQL."""
+    lake = Lake(spark, scratch_folder(spark))
+    screen_files(read_table(spark, data_dir, "landing_files"), lake)
+    with _catalogued_warehouse(spark) as warehouse:
+        load_processed_zone(lake, warehouse)
+        return audit.catalog_listing(warehouse)
+
+
 def publish_to_database(
     spark: SparkSession, data_dir: str, cutover: int = CUTOVER_HOUR
 ) -> DataFrame:

@@ -1,5 +1,4 @@
--- uses: first_in_batch, labelled_rows, loadable_rows, fact_rows
--- What the pipeline makes of each row, for rows that are landed already.
+-- uses: land_raw_zone as raw_transactions, first_in_batch, labelled_rows, loadable_rows, fact_rows
 SELECT
     batch_id,
     row_seq,

@@ -75,10 +75,10 @@ def preview_stages(raw: DataFrame, labelled: DataFrame, count: int = 5) -> DataF
     staged = labelled.selectExpr(*shown, "suspicion_reason", f"explode({stages}) AS stage")
     candidates = [
         raw.selectExpr(*shown, "string(NULL) AS suspicion_reason", "'raw' AS stage"),
-        staged.withColumn("suspicion_reason", F.expr("IF(stage = 'clean', NULL, suspicion_reason)")),
+        staged.selectExpr(*shown, "IF(stage = 'clean', NULL, suspicion_reason)", "stage"),
     ]
     heads = [top_per_key(rows, ["batch_id", "stage"], ["row_seq"], count) for rows in candidates]
-    return reduce(DataFrame.unionByName, heads).select(
+    return reduce(DataFrame.union, heads).select(
         "stage", "batch_id", "position", "row_seq", *_PREVIEWED, "suspicion_reason"
     )
 

@@ -20,7 +20,8 @@ FROM (
         ) AS message,
         attempt_number > 1 AND lower(status) IS DISTINCT FROM 'declined' AS retry,
         three_ds_verified IS NOT NULL
-            AND coalesce(lower(payment_method), '') NOT IN ('credit_card', 'debit_card') AS three_ds,
+            AND coalesce(lower(payment_method), '') NOT IN ('credit_card', 'debit_card')
+            AS three_ds,
         raw.installments > 1 AND NOT coalesce(
             lower(status) = 'approved' AND lower(payment_method) = 'credit_card', false
         ) AS installments,

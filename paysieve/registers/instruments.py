@@ -81,7 +81,7 @@ def card_expiry(methods: DataFrame, as_of: date) -> DataFrame:
 def match_payments(payments: DataFrame, methods: DataFrame) -> DataFrame:
     """For each payment, the fitting method that its user had registered most recently by then."""
     keys = ["user_id", "payment_method", "payment_provider"]
-    registrations = methods.where("user_id IS NOT NULL AND payment_type IS NOT NULL").selectExpr(
+    stored = methods.where("user_id IS NOT NULL AND payment_type IS NOT NULL").selectExpr(
         "user_id",
         "lower(payment_type) AS payment_method",
         "provider AS payment_provider",
@@ -90,5 +90,7 @@ def match_payments(payments: DataFrame, methods: DataFrame) -> DataFrame:
         "lower(status) AS instrument_status",
     )
     paid = payments.select("transaction_id", *keys, "timestamp")
-    matched = as_of_join(paid, registrations, keys, "timestamp", "transaction_id", "payment_method_id")
+    matched = as_of_join(
+        paid, stored, keys, "timestamp", event_id="transaction_id", version_id="payment_method_id"
+    )
     return matched.select("transaction_id", "payment_method_id", "instrument_status")

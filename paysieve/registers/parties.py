@@ -85,8 +85,8 @@ def normalized_text(accounts: DataFrame, companies: DataFrame) -> DataFrame:
         address,
         F.expr("upper(left(referral_code, 8)) AS code"),
     )
-    legal_name = F.lower("legal_name")
-    legal_form = first_match((legal_name.endswith(f" {form.lower()}"), form) for form in LEGAL_FORMS)
+    name = F.lower("legal_name")
+    legal_form = first_match((name.endswith(f" {form.lower()}"), form) for form in LEGAL_FORMS)
     digit = F.regexp_substr("subcategory", F.lit(r"[1-9]\z"))
     numbered = F.col("subcategory") == F.concat("category", F.lit("_"), digit)
     merchants = companies.select(

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.plans.inputs import read_payments
 from paysieve.registers import instruments, parties
-from paysieve.screening.queries import read_payments
 from paysieve.sources.tables import read_table
 
 

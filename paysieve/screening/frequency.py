@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.logic import holds
 from paysieve.session import max_group_rows
 
 USER_FREQUENCY = "user_frequency"
@@ -41,7 +42,7 @@ def with_user_frequency(
     large = [row["batch_id"] for row in overflow.distinct().take(_MOST_LISTED_BATCHES + 1)]
     if len(large) > _MOST_LISTED_BATCHES:
         return split(rows)
-    is_large = F.col("batch_id").isin(large)
+    is_large = holds(F.col("batch_id").isin(large))
     return whole(rows.where(~is_large)).unionByName(split(rows.where(is_large)))
 
 

@@ -11,11 +11,6 @@ from paysieve.screening.rules import assess, screen, with_reason
 from paysieve.sources.tables import read_raw, read_table
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments in the raw batches of `data_dir`, which most analyses start from."""
-    return cleaning.payments(read_raw(spark, data_dir))
-
-
 def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.accepted(assess(read_raw(spark, data_dir)))
 
@@ -53,6 +48,11 @@ def detect_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suspicious_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the overall share of suspicious transactions in one row."""
+    return reports.suspicious_rate(screen(read_raw(spark, data_dir)))
+
+
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many transactions are suspicious, and why."""
     return reports.reason_breakdown(screen(read_raw(spark, data_dir)))
@@ -69,6 +69,20 @@ def frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.frequent_users(_assessed(spark, data_dir))
 
 
+def rows_of_frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every row of the users with more than five transactions in its batch."""
+    return reports.rows_of_frequent_users(_assessed(spark, data_dir)).select(
+        *ARRIVAL_ORDER,
+        "user_id",
+        "user_frequency",
+        "transaction_id",
+        "timestamp",
+        "merchant_id",
+        "amount",
+        "status",
+    )
+
+
 def suspicious_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which hours of the week each country's suspicious traffic concentrates."""
     return reports.suspicious_by_hour_of_week(screen(read_raw(spark, data_dir)))

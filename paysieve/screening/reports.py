@@ -45,6 +45,12 @@ def batch_funnel(raw: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
+def suspicious_rate(labelled: DataFrame) -> DataFrame:
+    """One row, also for empty input: all rows, the suspicious ones, and their percentage."""
+    share = percentage("suspicious", "transactions")
+    return labelled.agg(*_traffic()).withColumn("suspicious_pct", share)
+
+
 def reason_breakdown(labelled: DataFrame) -> DataFrame:
     """Suspicious rows per reason, most frequent first, beside the overall suspicious rate."""
     per_reason = labelled.groupBy("suspicion_reason").agg(*_traffic())
@@ -154,10 +160,10 @@ def user_risk_profile(labelled: DataFrame, accounts: DataFrame, methods: DataFra
         F.count("*").alias("stored_methods"),
         F.count_if(F.lower("status") == "blocked").alias("blocked_methods"),
     )
-    counts = ["transactions", "suspicious", "suspicious_amount", "stored_methods", "blocked_methods"]
     return (
         accounts.select("user_id", "risk_score")
         .join(history, "user_id", "left")
+        .fillna(0, ["transactions", "suspicious", "suspicious_amount"])
         .join(stored, "user_id", "left")
-        .fillna(0, counts)
+        .fillna(0, ["stored_methods", "blocked_methods"])
     )

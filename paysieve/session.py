@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,22 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of the block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows that one batch, user or other key may hold before it is split over several tasks.
 

@@ -22,6 +22,7 @@ TRANSACTION_FILES = "transactions_*.csv"
 # quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> DataFrame:
@@ -57,7 +58,7 @@ def with_headers(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFram
     known = F.filter("header", lambda name: F.array_contains(expected, name))
     return (
         files.where(F.col("file_name").like(like))
-        .select("file_name", F.regexp_replace("content", r"\A﻿", "").alias("content"))
+        .select("file_name", F.regexp_replace("content", _BYTE_ORDER_MARK, "").alias("content"))
         .withColumn("header", _fields(F.regexp_extract("content", _RECORD, 0)))
         .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .withColumn("header_ok", F.sort_array(known) == F.sort_array(expected))
@@ -99,7 +100,10 @@ def well_formed(records: DataFrame) -> DataFrame:
 def refused(headed: DataFrame, records: DataFrame) -> DataFrame:
     """Unusable headers, as record 0, and ragged records, each with its `reason` and `text`."""
     headers = headed.where("NOT header_ok").selectExpr(
-        "file_name", "0L AS row_seq", "'bad_header' AS reason", "array_join(header, ',', '') AS text"
+        "file_name",
+        "0L AS row_seq",
+        "'bad_header' AS reason",
+        "array_join(header, ',', '') AS text",
     )
     ragged = records.where("is_ragged").selectExpr(
         "file_name", "row_seq", "'bad_record' AS reason", "ragged_text AS text"

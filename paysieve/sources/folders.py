@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,18 +66,33 @@ def read_folders(
         return no_rows(spark, schema)
     rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
     if skip_files:
-        rows = rows.where(~F.col("_metadata.file_path").isin(list(skip_files)))
+        files = [unquote(file) for file in rows.inputFiles() if file not in skip_files]
+        return read_folders(spark, root, files, schema)
     return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
 def unreadable_files(spark: SparkSession, folders: Sequence[str], schema: StructType) -> list[str]:
-    """The Parquet files in `folders` that do not yield all the rows their footer promises."""
+    """The Parquet files in `folders` that lack a footer or yield fewer rows than it promises."""
     if not folders:
         return []
     lenient = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*folders)
-    by_file = lenient.groupBy(F.col("_metadata.file_path").alias("file"))
-    promised = by_file.count()
-    # Hashing every column makes Spark decode every page; a bare count reads only the footer.
-    decoded = by_file.agg(F.count("*").alias("count"), F.max(F.xxhash64(*schema.names)))
-    sound = {row["file"] for row in decoded.join(promised, ["file", "count"]).toLocalIterator()}
-    return sorted(set(lenient.inputFiles()) - sound)
+    by_file = lenient.groupBy("_metadata.file_path")
+    # A bare count reads only the footers, whereas hashing every column decodes every page.
+    promised = dict(by_file.count().collect())
+    decoded = by_file.agg(F.count("*"), F.max(F.xxhash64(*schema.names))).collect()
+    sound = {file for file, rows, _ in decoded if rows == promised[file]}
+    rowless = sorted(set(lenient.inputFiles()) - set(promised))
+    return sorted([*set(promised) - sound, *_without_footer(spark, rowless)])
+
+
+def _without_footer(spark: SparkSession, files: list[str]) -> list[str]:
+    """Tell broken files from sound, empty ones by halving the list while reading it fails."""
+    if not files:
+        return []
+    try:
+        spark.read.parquet(*map(unquote, files), mergeSchema=True)
+        return []
+    except Py4JJavaError:
+        if len(files) == 1:
+            return files
+    return _without_footer(spark, files[::2]) + _without_footer(spark, files[1::2])

@@ -69,7 +69,8 @@ class Database:
             return java.sql.DriverManager.getConnection(self.url, properties)
         # DriverManager does not see drivers that were added with --jars.
         loader = java.lang.Thread.currentThread().getContextClassLoader()
-        return loader.loadClass(self.properties["driver"]).newInstance().connect(self.url, properties)
+        connector = loader.loadClass(self.properties["driver"]).newInstance()
+        return connector.connect(self.url, properties)
 
 
 @contextmanager

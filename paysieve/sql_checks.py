@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
 Each package keeps its statements in a `sql` folder, one file per result. A file may open with
-`-- uses: a, b` to read the results of other files as tables of those names.
+`-- uses: a, b as c` to read the results of other files as tables, under their own or another name.
 """
 
 from __future__ import annotations
@@ -12,17 +12,23 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _body(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+def _steps(file: str, name: str) -> dict[str, str]:
+    """The SQL of `file` and of all it uses, by table name, each after what it reads."""
+    body = _FILES[file].read_text(encoding="utf-8")
+    steps: dict[str, str] = {}
+    if header := re.match(r"-- uses: (.+)", body):
+        for used in header.group(1).split(", "):
+            used_file, _, alias = used.partition(" as ")
+            steps |= _steps(used_file, alias or used_file)
+    return steps | {name: body}
 
 
-def _needed_by(name: str) -> list[str]:
-    header = re.match(r"-- uses: (.+)", _body(name))
-    used = header.group(1).split(", ") if header else []
-    return list(dict.fromkeys(need for each in used for need in [*_needed_by(each), each]))
+def names() -> list[str]:
+    """The results that have a statement."""
+    return sorted(_FILES)
 
 
 def statement(name: str) -> str:
     """One self-contained statement for the result `name`, over the input tables only."""
-    steps = ",\n".join(f"{step} AS (\n{_body(step)})" for step in [*_needed_by(name), name])
+    steps = ",\n".join(f"{table} AS (\n{body})" for table, body in _steps(name, name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

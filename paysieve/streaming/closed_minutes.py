@@ -53,7 +53,8 @@ class ClosedMinuteMetrics:
         self.minutes = StoredTable(spark, f"{folder}/minutes", minute)
         self.late = StoredTable(spark, f"{folder}/late_alerts", ALERT)
         self._admitted = Inbox(spark, f"{folder}/admitted", ALERT)
-        self._seen = StoredTable(spark, f"{folder}/seen", schema_of(transaction_id=TEXT, clock=TIME))
+        sighting = schema_of(transaction_id=TEXT, clock=TIME)
+        self._seen = StoredTable(spark, f"{folder}/seen", sighting)
 
     def start_gate(self, messages: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
         """Drop repeats, divert late alerts and admit the others."""

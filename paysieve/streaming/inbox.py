@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from paysieve.execution import concurrently, scratch_folder
 from paysieve.sources.folders import hadoop_path, make_folder, matching, write_folder
 from paysieve.sources.tables import conform
-from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_job
+from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_jobs
 
 _SAMPLED_VALUES = 256
 
@@ -96,6 +96,6 @@ def replay(
     parts = _consecutive_parts(rows, order, deliveries)
     for staged in concurrently(spark, *[partial(inbox.stage, part) for part in parts]):
         inbox.release(staged)
-        await_job(start(inbox.stream(), UNTIL_CAUGHT_UP))
+        await_jobs(start(inbox.stream(), UNTIL_CAUGHT_UP))
         if after_each:
             after_each()

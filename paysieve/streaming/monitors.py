@@ -126,8 +126,8 @@ class DailyLimitMonitor:
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame) -> None:
         self.folder = folder
         self._accounts = accounts
-        payment = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
-        self._log = ArrivalLog(spark, f"{folder}/payments", payment, "transaction_id", ARRIVAL_ORDER)
+        row = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
+        self._log = ArrivalLog(spark, f"{folder}/payments", row, "transaction_id", ARRIVAL_ORDER)
         breach = schema_of(
             user_id=LONG,
             day=DATE,

@@ -14,7 +14,7 @@ from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox, replay
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, decode_alerts
 from paysieve.streaming.monitors import DailyLimitMonitor, RecoveryMonitor, VelocityMonitor
-from paysieve.streaming.runner import UNTIL_CAUGHT_UP, await_job
+from paysieve.streaming.runner import UNTIL_CAUGHT_UP, await_jobs
 from paysieve.warehouse.model import DIM_MERCHANTS, DIM_USERS
 from paysieve.warehouse.reports import facts_with
 from paysieve.warehouse.store import Warehouse
@@ -86,7 +86,7 @@ def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFram
         read_table(spark, data_dir, "alert_messages"),
         "message_id",
         metrics.start_gate,
-        after_each=lambda: await_job(metrics.start_counting(UNTIL_CAUGHT_UP)),
+        after_each=lambda: await_jobs(metrics.start_counting(UNTIL_CAUGHT_UP)),
     )
     return metrics.read()
 

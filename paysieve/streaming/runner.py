@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.session import temporary_settings
+
 # Jobs that drop nothing for lateness keep their keys for good, so state lives on disk. They chain
 # stateful steps but use no watermark, which is what Spark's check on such chains is about.
 _STATE_SETTINGS = {
@@ -41,21 +42,6 @@ EVERY_MINUTE = Schedule()
 UNTIL_CAUGHT_UP = Schedule(None)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start_job(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -68,13 +54,16 @@ def start_job(
     After a failure the last micro-batch comes again with the same number and rows.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(**schedule.trigger())
-    with _STARTING, _settings(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, temporary_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 
-def await_job(job: StreamingQuery) -> None:
-    """Wait until the job ends or fails, and stop it cleanly if the wait is interrupted."""
+def await_jobs(*jobs: StreamingQuery) -> None:
+    """Wait until the jobs end. If one fails or the wait is interrupted, stop them all cleanly."""
+    running = list(jobs)
     try:
-        job.awaitTermination()
+        while running:
+            running = [job for job in running if not job.awaitTermination(timeout=1)]
     finally:
-        job.stop()
+        for job in jobs:
+            job.stop()

@@ -46,7 +46,8 @@ class AlertSubscriber:
 
     def handle(self, arrivals: DataFrame, epoch: int) -> None:
         arrivals = checkpoint(arrivals)
-        valid, invalid = arrivals.where("invalid_id IS NULL"), arrivals.where("invalid_id IS NOT NULL")
+        valid = arrivals.where("invalid_id IS NULL")
+        invalid = arrivals.where("invalid_id IS NOT NULL")
         concurrently(
             self.spark,
             lambda: self.dead_letters.append(invalid, epoch),
@@ -172,7 +173,8 @@ class AlertCases(AlertSubscriber):
         """Regroup each touched user's alerts, from the first case that a change can reach."""
         touched = changes.groupBy("user_id").agg(F.min("published_at").alias("since"))
         in_reach = F.col("last_alert_at") >= F.col("since") - seconds(self._gap_seconds)
-        reopened = checkpoint(self.cases.read(before=epoch).join(touched, "user_id").where(in_reach))
+        stored = self.cases.read(before=epoch)
+        reopened = checkpoint(stored.join(touched, "user_id").where(in_reach))
         starts = lookup_side(
             touched.union(reopened.select("user_id", "opened_at"))
             .groupBy("user_id")

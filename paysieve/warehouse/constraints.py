@@ -50,4 +50,5 @@ def violations(normal: DataFrame) -> DataFrame:
     checks = ", ".join(f"'{c.column}', '{c.violation}', {c.broken}" for c in CONSTRAINTS)
     stacked = f"stack({len(CONSTRAINTS)}, {checks}) AS (column_name, violation, broken)"
     refused = normal.where(f"NOT ({IS_LOADABLE})")
-    return refused.selectExpr(*ARRIVAL_ORDER, stacked, "transaction_id").where("broken").drop("broken")
+    checked = refused.selectExpr(*ARRIVAL_ORDER, stacked, "transaction_id")
+    return checked.where("broken").drop("broken")

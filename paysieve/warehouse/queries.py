@@ -5,32 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.execution import scratch_folder
-from paysieve.lake.queries import screened_lake
-from paysieve.screening.rules import screen, split
-from paysieve.sources.tables import read_raw, read_table
+from paysieve.plans.inputs import loaded_warehouse, read_normal_rows, screened_lake
+from paysieve.sources.tables import read_table
 from paysieve.warehouse import constraints, dimensions, model, reports
-from paysieve.warehouse.load import load_processed_zone, load_rows
+from paysieve.warehouse.load import load_processed_zone
 from paysieve.warehouse.store import Warehouse
 
 
-def _normal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split(screen(read_raw(spark, data_dir))).normal
-
-
 def _with_dimension(spark: SparkSession, data_dir: str, dimension: model.Table) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark))
-    loadable = constraints.loadable(_normal_rows(spark, data_dir))
+    loadable = constraints.loadable(read_normal_rows(spark, data_dir))
     warehouse.insert_absent(dimension, dimensions.members(dimension, loadable))
     return warehouse
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that holds the normal rows of all raw batches of `data_dir`."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
-    load_rows(_normal_rows(spark, data_dir), warehouse)
-    return warehouse
-
-
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the processed zone into the star schema and return the facts with their natural keys."""
     warehouse = Warehouse(spark, scratch_folder(spark))
@@ -69,12 +57,12 @@ def merge_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the normal rows that the warehouse must refuse, and say why."""
-    return constraints.violations(_normal_rows(spark, data_dir))
+    return constraints.violations(read_normal_rows(spark, data_dir))
 
 
 def exact_time_lookup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many facts would lose their time key to a look-up by exact timestamp."""
-    return reports.exact_time_lookup_losses(constraints.loadable(_normal_rows(spark, data_dir)))
+    return reports.exact_time_lookup_losses(constraints.loadable(read_normal_rows(spark, data_dir)))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

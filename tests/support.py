@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from paysieve.schemas import INPUT_TABLES, RAW_TRANSACTION
+from paysieve.schemas import INPUT_TABLES, RAW_TRANSACTION, TRANSACTION_COLUMNS
 from paysieve.sql_checks import statement
 
 Record = Mapping[str, Any]
@@ -63,6 +64,16 @@ def raw_records(changes: Iterable[Record]) -> list[dict[str, Any]]:
     ]
 
 
+def csv_text(
+    records: Iterable[Record], header: Sequence[str] = TRANSACTION_COLUMNS, **dialect: Any
+) -> str:
+    text = io.StringIO()
+    writer = csv.DictWriter(text, header, extrasaction="ignore", **dialect)
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue()
+
+
 def arrow_table(schema: StructType, records: Iterable[Record]) -> pa.Table:
     money = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
     typed = [
@@ -93,11 +104,10 @@ def column(rows: DataFrame, name: str, *order: str) -> list[Any]:
 
 
 def _ordered(rows: Iterable[Sequence[Any]]) -> list[tuple[Any, ...]]:
-    def exact_values_first(row: Sequence[Any]) -> list[Any]:
-        values = sorted(row, key=lambda value: isinstance(value, float))
-        return [repr(value) for value in values]
+    def exact_values(row: Sequence[Any]) -> str:
+        return repr([value for value in row if not isinstance(value, float)])
 
-    return sorted(map(tuple, rows), key=exact_values_first)
+    return sorted(map(tuple, rows), key=exact_values)
 
 
 def _arrow_rows(table: pa.Table) -> list[tuple[Any, ...]]:
@@ -132,16 +142,4 @@ def assert_same_table(actual: pa.Table, wanted: pa.Table) -> None:
     assert actual.schema.types == wanted.schema.types
     assert actual.num_rows == wanted.num_rows
     for found, row in zip(_arrow_rows(actual), _arrow_rows(wanted)):
-        assert all(map(_same, found, row)), f"{found} != {row}"
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        assert found == row or all(map(_same, found, row)), f"{found} != {row}"
