@@ -8,9 +8,11 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from decimal import Decimal
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paysieve import catalog
 from paysieve.lake import deliveries, exports
@@ -23,9 +25,11 @@ from paysieve.sources.delivered_csv import TRANSACTION_FILES, read_files
 from paysieve.sources.jdbc import JDBC_SETTINGS, configured_database
 from paysieve.sources.tables import read_declared, read_table
 from paysieve.streaming import batches, monitors, subscribers
+from paysieve.streaming.cases import AlertCases
 from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox
-from paysieve.streaming.messages import PUBLISHED_MESSAGE
+from paysieve.streaming.kafka import KafkaTopic
+from paysieve.streaming.messages import PUBLISHED_MESSAGE, TOPIC
 from paysieve.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Schedule, await_jobs
 from paysieve.warehouse.load import load_processed_zone
 from paysieve.warehouse.publish import PublishedStar
@@ -45,7 +49,8 @@ _OPTIONS = {
     "--database": {"help": "also keep the star tables in this database of Spark's catalog"},
     "--drop": {"action": "store_true", "help": "drop the tables first"},
     "--inbox": {"required": True, "help": "folder in which raw batches arrive"},
-    "--topic": {"required": True, "help": "folder of the alert topic"},
+    "--topic": {"required": True, "help": "folder of the alert topic, or kafka://SERVERS/NAME"},
+    "--progress": {"required": True, "help": "folder in which the job records its progress"},
     "--accounts": {"required": True, "help": "Parquet data with the user accounts"},
     "--output": {"required": True, "help": "folder for the job's results"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -106,11 +111,17 @@ def screen_files(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("--lake")
-def compact(spark: SparkSession, args: Namespace) -> None:
+def compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake's zones as one run."""
     print(f"Folders of runs before {Lake(spark, args.lake).compact()} are no longer needed.")
 
 
+@_command(_WAREHOUSE)
+def compact_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each warehouse table as one version."""
+    _warehouse(spark, args).compact()
+
+
 @_command(_WAREHOUSE, "--drop")
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the star schema."""
@@ -190,12 +201,19 @@ def _schedule(args: Namespace) -> Schedule:
     return UNTIL_CAUGHT_UP if args.once else Schedule(args.interval)
 
 
+def _topic(spark: SparkSession, location: str, schema: StructType) -> Inbox | KafkaTopic:
+    address = urlsplit(location)
+    if address.scheme == "kafka":
+        return KafkaTopic(spark, address.netloc, address.path.strip("/") or TOPIC)
+    return Inbox(spark, location, schema)
+
+
 def _raw_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
     return Inbox(spark, args.inbox, RAW_TRANSACTION).stream(), _schedule(args)
 
 
 def _alert_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
-    return Inbox(spark, args.topic, ALERT_MESSAGE).stream(), _schedule(args)
+    return _topic(spark, args.topic, ALERT_MESSAGE).stream(), _schedule(args)
 
 
 def _serve(*jobs: StreamingQuery) -> None:
@@ -217,10 +235,11 @@ def stream_load(spark: SparkSession, args: Namespace) -> None:
     _serve(job.start(*_raw_stream(spark, args)))
 
 
-@_command("--inbox --topic", _RULES, _SCHEDULE)
+@_command("--inbox --topic --progress", _RULES, _SCHEDULE)
 def stream_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish an alert for each suspicious row as batches arrive."""
-    job = batches.AlertPublisher(Inbox(spark, args.topic, PUBLISHED_MESSAGE), _rules(args))
+    topic = _topic(spark, args.topic, PUBLISHED_MESSAGE)
+    job = batches.AlertPublisher(topic, args.progress, _rules(args))
     _serve(job.start(*_raw_stream(spark, args)))
 
 
@@ -277,7 +296,7 @@ def alert_dashboard(spark: SparkSession, args: Namespace) -> None:
 @_command("--topic --output", _SCHEDULE)
 def alert_cases(spark: SparkSession, args: Namespace) -> None:
     """Keep one case per burst of a user's alerts."""
-    _serve(subscribers.AlertCases(spark, args.output).start(*_alert_stream(spark, args)))
+    _serve(AlertCases(spark, args.output).start(*_alert_stream(spark, args)))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -12,10 +12,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.session import is_local, temporary_settings
 from paysieve.sources.folders import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without this a cache keeps every shuffle partition, however small, and so does each write from it.
+_COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -26,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paysieve-")
     if context.getCheckpointDir() is None:
@@ -52,8 +56,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the planner then knows.
 
-    Loops of joins need this. A checkpoint keeps the estimated size of its plan, and those
-    estimates multiply from one iteration to the next until planning takes longer than the work.
+    A checkpoint keeps the estimated size of its plan. Where a loop joins two of its own results,
+    those estimates square with each iteration, until planning takes longer than the work.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
@@ -63,7 +67,8 @@ def written(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _COALESCE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from paysieve.execution import checkpoint, written
 from paysieve.functions.moments import exact, scaled_variance
 from paysieve.functions.money import TOTAL, in_cents
-from paysieve.operators.dedup import top_per_key
 from paysieve.operators.joins import join_on, lookup_side
 from paysieve.operators.sequences import Total, look_back
 from paysieve.session import max_group_rows
@@ -88,72 +87,73 @@ def user_anomalies(payments: DataFrame, min_history: int = 5, min_z: int = 4) ->
     )
 
 
-def _clip_highest_amounts(histogram: DataFrame, deviations: int) -> DataFrame:
-    """Per currency, run as many clipping passes as its highest amounts allow.
+def _clipping_levels(payments: DataFrame, deviations: int) -> DataFrame:
+    """Each currency's different amounts, cut into task-sized stretches from the lowest up.
 
-    A pass keeps the amounts up to some level, so each of the highest levels gets the `bound` that
-    would follow if it were the highest one kept. One walk down that list then replays the passes.
+    An amount's `level` describes the payments up to and including it: their number `n`, their
+    `total`, and the `bound` that would follow if they were the ones kept.
     """
+    histogram = payments.groupBy("currency", in_cents("amount").alias("cents")).count()
     cents, count = exact(F.col("cents")), F.col("count")
     terms = {"n": count, "total": count * cents, "squares": count * cents * cents}
-    sums = histogram.groupBy("currency").agg(
-        *[F.sum(term).alias(f"all_{name}") for name, term in terms.items()]
-    )
-    limit = max_group_rows(histogram.sparkSession)
-    highest = top_per_key(histogram, ["currency"], [F.desc("cents")], limit)
-    from_top = Window.partitionBy("currency").orderBy(F.desc("cents"))
-    up_to_level = {
-        name: F.col(f"all_{name}") - F.sum(term).over(from_top) + term
-        for name, term in terms.items()
-    }
+    below = {name: Total(term) for name, term in {**terms, "place": F.lit(1)}.items()}
     bound = (F.col("total").cast("double") + deviations * F.sqrt(_spread())) / F.col("n")
-    walk = """aggregate(
-        levels,
-        struct(levels[0] AS top, 0 AS passes),
-        (state, level) -> IF(
-            level.cents <= state.top.bound AND state.top.bound < state.top.cents,
-            struct(level AS top, state.passes + 1 AS passes),
-            state
-        )
-    )"""
+    # The lowest amount is its own bound, whatever rounding says, so clipping always ends.
+    bound = F.when(F.col("place") == 0, F.col("cents")).otherwise(bound)
     return (
-        join_on(highest, sums, ["currency"])
-        .withColumns(up_to_level)
-        .withColumn("level", F.struct("cents", "n", "total", bound.alias("bound")))
-        .groupBy("currency", "rounds")
-        .agg(F.sort_array(F.collect_list("level"), asc=False).alias("levels"))
-        .withColumn("walk", F.expr(walk))
-        .selectExpr("currency", "walk.top.*", "rounds + walk.passes AS rounds")
+        look_back(histogram, ["currency"], ["cents"], below)
+        .withColumns({name: F.col(name) + term for name, term in terms.items()})
+        .select(
+            "currency",
+            F.expr(f"place div {max_group_rows(payments.sparkSession)} AS stretch"),
+            F.struct("cents", "n", "total", bound.alias("bound")).alias("level"),
+        )
     )
 
 
+# Walking down the levels, a clipping pass ends at the first one within the current top's bound.
+_WALK_DOWN = """aggregate(
+    sort_array(collect_list(level), false),
+    struct(top, rounds),
+    (state, next) -> IF(
+        state.top.cents > state.top.bound AND next.cents <= state.top.bound,
+        struct(next AS top, state.rounds + 1 AS rounds),
+        state
+    )
+)"""
+
+
 def clipped_thresholds(payments: DataFrame, deviations: int = 3) -> DataFrame:
     """A high-amount threshold per currency: the mean plus `deviations` standard deviations.
 
     Amounts above the threshold are removed and it is computed again, until it removes nothing.
-    `rounds` counts the passes that removed any. The passes run on a histogram of the amounts,
-    from the top, one task-sized stretch after another.
+    `rounds` counts the passes that removed any. Since a pass always keeps the amounts up to some
+    level, running sums give every possible threshold at once, and the passes are a walk down them.
     """
-    whole = written(payments.groupBy("currency", in_cents("amount").alias("cents")).count())
-    histogram = whole.withColumn("rounds", F.lit(0))
+    levels = written(_clipping_levels(payments, deviations))
+    unsettled = levels.groupBy("currency").agg(
+        F.max("level.n").alias("payments"),
+        F.max("stretch").alias("stretch"),
+        F.max("level").alias("top"),
+        F.lit(0).alias("rounds"),
+    )
     settled = []
-    while True:
-        state = written(_clip_highest_amounts(histogram, deviations))
-        settled.append(state.where("cents <= bound"))
-        unsettled = state.where("cents > bound").selectExpr(
-            "currency", "bound AS ceiling", "rounds + 1 AS rounds"
+    while not settled or not unsettled.isEmpty():
+        walked = checkpoint(
+            join_on(unsettled, levels, ["currency", "stretch"])
+            .groupBy(*unsettled.columns)
+            .agg(F.expr(_WALK_DOWN).alias("walk"))
+            .selectExpr("currency", "payments", "stretch - 1 AS stretch", "walk.*")
         )
-        if unsettled.isEmpty():
-            break
-        histogram = join_on(whole, unsettled, ["currency"]).where("cents <= ceiling")
-    sizes = whole.groupBy("currency").agg(F.sum("count").alias("payments"))
-    return join_on(reduce(DataFrame.unionByName, settled), sizes, ["currency"]).selectExpr(
+        settled.append(walked.where("top.cents <= top.bound"))
+        unsettled = walked.where("top.cents > top.bound")
+    return reduce(DataFrame.unionByName, settled).selectExpr(
         "currency",
-        "n AS kept",
-        "payments - n AS removed",
+        "top.n AS kept",
+        "payments - top.n AS removed",
         "rounds",
-        "double(total) / (100 * n) AS mean_amount",
-        "bound / 100 AS threshold",
+        "double(top.total) / (100 * top.n) AS mean_amount",
+        "top.bound / 100 AS threshold",
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import lookup_side
+
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """`transaction_id` and `is_fraud` from each transaction's latest decided review."""
@@ -17,12 +19,6 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 def users_with_fraud(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """The distinct `user_id` of the rows whose transaction was confirmed as fraud."""
-    confirmed = verdicts(reviews).where("is_fraud").select("transaction_id")
-    # Spreading the aggregate anew gives it a shuffle of its own, which lets adaptive execution
-    # split the join when one id has very many copies.
-    return (
-        transactions.where("user_id IS NOT NULL")
-        .join(confirmed.hint("rebalance"), "transaction_id", "left_semi")
-        .select("user_id")
-        .distinct()
-    )
+    confirmed = lookup_side(verdicts(reviews).where("is_fraud").select("transaction_id"))
+    rows = transactions.where("user_id IS NOT NULL").join(confirmed, "transaction_id", "left_semi")
+    return rows.select("user_id").distinct()

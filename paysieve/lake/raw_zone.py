@@ -7,12 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import lookup_side
 from paysieve.schemas import RAW_TRANSACTION, TEXT, schema_of
 from paysieve.session import max_group_rows
 from paysieve.sources.csv_tables import csv_reader, csv_writer
 from paysieve.sources.folders import make_folder
 from paysieve.sources.tables import conform
 
+_MOST_NAMED_BATCHES = 2_000
+
 
 def _folder_name(batch_id: Column) -> Column:
     """The batch id itself if any file system can hold it as a name, else its digest."""
@@ -47,7 +50,15 @@ class RawZone:
         """All landed rows, or those of `batch_ids`, in which case no other file is opened."""
         rows = csv_reader(self.spark, schema_of(RAW_TRANSACTION, batch=TEXT)).load(self.path)
         if batch_ids is not None:
-            folders = [_folder_name(F.lit(batch_id)) for batch_id in batch_ids]
-            rows = rows.where(F.col("batch").isin(folders))
+            wanted = F.transform(F.lit(list(batch_ids)).cast("array<string>"), _folder_name)
+            rows = rows.where(F.col("batch").isin(self.spark.range(1).select(wanted).first()[0]))
         # CSV reads empty text as null, but a batch id is never null.
         return rows.drop("batch").fillna({"batch_id": ""})
+
+    def read_batches_of(self, rows: DataFrame) -> DataFrame:
+        """The landed rows of the batches that occur in `rows`: by name if few, else by a join."""
+        batches = rows.select("batch_id").distinct()
+        named = [row["batch_id"] for row in batches.take(_MOST_NAMED_BATCHES + 1)]
+        if len(named) <= _MOST_NAMED_BATCHES:
+            return self.read(named)
+        return self.read().join(lookup_side(batches), "batch_id", "left_semi")

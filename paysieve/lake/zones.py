@@ -86,7 +86,8 @@ class Lake:
     def _store(self, sides: Mapping[str, DataFrame], report: DataFrame) -> int:
         for zone in ZONES:
             folders.make_folder(self.spark, f"{self.root}/{zone.name}")
-        started = folders.matching(self.spark, f"{self.root}/*/run=*")
+        names = ",".join([REPORTS, *(zone.name for zone in ZONES)])
+        started = folders.matching(self.spark, f"{self.root}/{{{names}}}/run=*")
         run = max((folders.number_in(folder, "run") for folder in started), default=0) + 1
 
         def write(name: str, rows: DataFrame, schema: T.StructType) -> None:

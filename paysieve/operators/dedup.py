@@ -17,8 +17,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1. Null keys are equal.
 
-    Spark applies the limit before the shuffle too, so a hot key sends at most `count` rows from
-    each task.
+    Spark applies a `count` of up to 1000 before the shuffle too, so a hot key sends at most that
+    many rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(position, place).where(f"{position} <= {count:d}")

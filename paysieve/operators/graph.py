@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations. Node ids are 64-bit integers.
 
-Every iteration ends in a written table, which keeps plans short and outlives any executor.
+Every iteration is stored in shared space, which keeps plans short and outlives any executor.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.execution import written
+from paysieve.execution import checkpoint, written
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on average, so even a long chain needs only logarithmically many steps, on ever fewer edges.
     A component is named after an arbitrary member.
     """
-    edges = written(edges)
+    edges = checkpoint(edges)
     contractions = []
     while not contractions or not edges.isEmpty():
         candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = written(candidates.groupBy("node").agg(leader.alias("leader")))
         contractions.append(leaders)
         contracted = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = written(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = checkpoint(undirected.distinct())
     components = contractions.pop()
     while contractions:
         components = _renamed(contractions.pop(), "leader", components)
@@ -51,7 +52,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     pairs of its members.
     """
     memberships = written(memberships)
-    levels = [written(sources.selectExpr("node", "0 AS hops", "node AS source"))]
+    levels = [checkpoint(sources.selectExpr("node", "0 AS hops", "node AS source"))]
     fewest_hops, smallest_source = F.min("hops").alias("hops"), F.min("source").alias("source")
     while not levels[-1].isEmpty():
         hops = len(levels)
@@ -60,5 +61,5 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         # A neighbour that was reached before lies in one of the last two levels.
         reached = reduce(DataFrame.unionByName, levels[-2:], offers)
         nearest = reached.groupBy("node").agg(fewest_hops, smallest_source)
-        levels.append(written(nearest.where(F.col("hops") == hops)))
+        levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
     return reduce(DataFrame.unionByName, levels)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,46 +44,38 @@ def row_fates(landed: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, sightings)
         .groupBy(*ARRIVAL_ORDER, "transaction_id")
-        .agg(F.get(F.lit(list(stages)), F.max("stage")).alias("fate"))
+        .agg(F.min("stage").alias("first_stage"), F.max("stage").alias("last_stage"))
+        .where("first_stage = 0")
+        .withColumn("fate", F.get(F.lit(list(stages)), "last_stage"))
+        .drop("first_stage", "last_stage")
     )
 
 
 def reconcile(raw: DataFrame, fates: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
-    """Raise `IntegrityError` unless input, batch reports, zones and facts agree in their counts."""
+    """Raise `IntegrityError` unless input, batch reports, zones and facts agree for each batch."""
     zones = lake.snapshot()
-    report = zones.report()
-    incomplete = (
-        raw.groupBy("batch_id")
-        .agg(F.count("*").alias("loaded"))
-        .join(report, ["batch_id", "loaded"], "left_anti")
+    delivered = raw.groupBy("batch_id").agg(F.count("*").alias("loaded"))
+    stored = fates.groupBy("batch_id").agg(
+        F.expr("count(*) AS loaded"),
+        F.expr("count_if(fate = 'duplicate') AS duplicates"),
+        F.expr("count_if(fate = 'bad_timestamp') AS quarantined"),
+        F.expr("count_if(fate = 'suspicious') AS suspicious"),
     )
-    unloaded = loadable(zones.read(PROCESSED)).join(
-        warehouse.read(FACTS), "transaction_id", "left_anti"
-    )
-    reported = report.groupBy().sum("duplicates", "quarantined", "suspicious", "normal")
-    incomplete_batches, unloaded_rows, expected, by_fate = concurrently(
-        lake.spark,
-        incomplete.count,
-        unloaded.count,
-        reported.first,
-        fates.groupBy("fate").count().collect,
-    )
-    found = Counter(dict(by_fate))
-    normal = found["rejected"] + found["already_loaded"] + found["loaded"]
-    stored = [found["duplicate"], found["bad_timestamp"], found["suspicious"], normal]
-    if incomplete_batches or unloaded_rows or stored != [count or 0 for count in expected]:
-        raise IntegrityError(
-            f"{incomplete_batches} batches were not screened whole, {unloaded_rows} loadable rows"
-            f" have no fact; the reports count {expected} and the zones hold {dict(found)}"
-        )
+    balanced = stored.join(zones.report(), stored.columns, "left_semi")
+    unbalanced = delivered.join(balanced, delivered.columns, "left_anti")
+    due = loadable(zones.read(PROCESSED))
+    unloaded = due.join(warehouse.read(FACTS), "transaction_id", "left_anti")
+    batches, rows = concurrently(lake.spark, unbalanced.count, unloaded.count)
+    if batches or rows:
+        raise IntegrityError(f"{batches} batches do not add up; {rows} loadable rows have no fact")
 
 
 def run_pipeline(
     raw: DataFrame, lake: Lake, warehouse: Warehouse, rules: FraudRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Land `raw`, screen the raw zone, load the warehouse, and return each landed row's fate."""
+    """Land `raw`, screen it from the raw zone, load the warehouse, and return each row's fate."""
     lake.raw.land(raw)
-    with cached(lake.raw.read()) as landed:
+    with cached(lake.raw.read_batches_of(raw)) as landed:
         lake.screen(landed, rules)
         load_processed_zone(lake, warehouse)
         fates = checkpoint(row_fates(landed, lake, warehouse))

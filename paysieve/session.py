@@ -1,4 +1,4 @@
-"""Session set-up and the two size limits that steer the library's plans."""
+"""Session set-up and the size limits that steer the library's plans."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.paysieve.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.paysieve.maxBroadcastRows"
+STATE_PARTITIONS = "spark.paysieve.statePartitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,3 +56,19 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """Rows up to which a counted table of keys is broadcast instead of shuffled."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a new stream's state. They are fixed for its life and are never coalesced.
+
+    The default is the session's shuffle partitions, but on one machine no more than its cores.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        default = min(default, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS, str(default)))

@@ -76,7 +76,7 @@ def unreadable_files(spark: SparkSession, folders: Sequence[str], schema: Struct
     if not folders:
         return []
     lenient = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*folders)
-    by_file = lenient.groupBy("_metadata.file_path")
+    by_file = lenient.withColumn("_file", F.input_file_name()).groupBy("_file")
     # A bare count reads only the footers, whereas hashing every column decodes every page.
     promised = dict(by_file.count().collect())
     decoded = by_file.agg(F.count("*"), F.max(F.xxhash64(*schema.names))).collect()

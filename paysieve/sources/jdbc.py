@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.session import is_local
+
 JDBC_SETTINGS = "spark.paysieve.jdbc"
 
 _DERBY_DATABASE_DROPPED = "08006"
@@ -79,6 +81,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It opens no port, so only a session whose tasks run in its own process can reach it.
     """
+    if not is_local(spark):
+        raise RuntimeError(f"executors cannot reach an embedded database; set {JDBC_SETTINGS}.url")
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     system.setProperty("derby.storage.pageCacheSize", "50000")

@@ -17,6 +17,7 @@ from paysieve.operators.keys import with_new_keys
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules, screen, split
 from paysieve.streaming.inbox import Inbox
+from paysieve.streaming.kafka import KafkaTopic
 from paysieve.streaming.messages import encode_alerts
 from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
 from paysieve.warehouse.load import load_rows
@@ -56,16 +57,17 @@ class ContinuousLoading:
 
 @dataclass(frozen=True)
 class AlertPublisher:
-    """Publish one message per suspicious row to a topic folder, which subscribers can stream.
+    """Publish one message per suspicious row to a topic, recording progress in a given folder.
 
-    Deliveries are named after their micro-batch, so a retry does not publish again.
+    Deliveries are named after their micro-batch, so a retry adds nothing to a topic folder.
     """
 
-    topic: Inbox
+    topic: Inbox | KafkaTopic
+    progress: str
     rules: FraudRules = DEFAULT_RULES
 
     def start(self, batches: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        return start_job(batches, self.handle, f"{self.topic.path}/_progress", schedule)
+        return start_job(batches, self.handle, self.progress, schedule)
 
     def handle(self, raw: DataFrame, epoch: int) -> None:
         messages = encode_alerts(split(screen(raw, self.rules)).suspicious)

@@ -10,6 +10,7 @@ from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.sources.tables import read_raw, read_table
 from paysieve.streaming import subscribers
 from paysieve.streaming.batches import AlertPublisher, ContinuousLoading, ContinuousScreening
+from paysieve.streaming.cases import AlertCases
 from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox, replay
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, decode_alerts
@@ -52,7 +53,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a JSON alert for each suspicious row, and return the topic's messages decoded."""
     topic = Inbox(spark, scratch_folder(spark), PUBLISHED_MESSAGE)
-    replay(read_raw(spark, data_dir), "batch_id", AlertPublisher(topic).start)
+    publisher = AlertPublisher(topic, progress=scratch_folder(spark))
+    replay(read_raw(spark, data_dir), "batch_id", publisher.start)
     decoded = ["transaction_id", "amount", "payment_time AS timestamp", "suspicion_reason"]
     return decode_alerts(topic.read()).selectExpr(*ARRIVAL_ORDER, "topic", "payload", *decoded)
 
@@ -76,7 +78,7 @@ def stream_alert_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's bursts of alerts into cases."""
-    return _subscribed(data_dir, subscribers.AlertCases(spark, scratch_folder(spark)))
+    return _subscribed(data_dir, AlertCases(spark, scratch_folder(spark)))
 
 
 def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.session import temporary_settings
+from paysieve.session import state_partitions, temporary_settings
 
 # Jobs that drop nothing for lateness keep their keys for good, so state lives on disk. They chain
 # stateful steps but use no watermark, which is what Spark's check on such chains is about.
@@ -53,8 +53,10 @@ def start_job(
 
     After a failure the last micro-batch comes again with the same number and rows.
     """
+    spark = stream.sparkSession
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": state_partitions(spark)}
     writer = stream.writeStream.foreachBatch(handle).trigger(**schedule.trigger())
-    with _STARTING, temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, temporary_settings(spark, settings):
         return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 

@@ -7,18 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paysieve.execution import checkpoint, concurrently
-from paysieve.functions.dates import floor_time, seconds
+from paysieve.functions.dates import floor_time
 from paysieve.functions.money import money_sum
-from paysieve.operators.joins import lookup_side
 from paysieve.schemas import ALERT_MESSAGE, LONG, MONEY_TOTAL, TEXT, TIME, schema_of
 from paysieve.sources.stored import KeyedTable, StoredTable
-from paysieve.streaming.arrivals import ArrivalLog, first_arrivals, time_span
+from paysieve.streaming.arrivals import ArrivalLog, first_arrivals
 from paysieve.streaming.messages import ALERT, decode_alerts
 from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
 
@@ -118,73 +117,3 @@ def hourly_dashboard(spark: SparkSession, folder: str, accounts: DataFrame) -> A
 
     group = schema_of(hour_start=TIME, suspicion_reason=TEXT, country=TEXT, kyc_level=TEXT)
     return AlertTotals(spark, folder, group, classify)
-
-
-def group_into_cases(alerts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Each user's runs of alerts without a pause of more than `gap_seconds`.
-
-    Alerts in one slot of that length always share a case, so only one summary per slot is put in
-    order, and a user with very many alerts costs no more than the calendar is long.
-    """
-    slotted = alerts.withColumn("slot", floor_time("published_at", gap_seconds))
-    per_reason = slotted.groupBy("user_id", "slot", "suspicion_reason").agg(
-        F.min("published_at").alias("first"),
-        F.max("published_at").alias("last"),
-        F.count("*").alias("alerts"),
-        F.sum("amount").alias("amount"),
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + seconds(gap_seconds)
-    openings = (
-        per_reason.groupBy("user_id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-        .select("user_id", "slot", F.max("opens_at").over(in_order).alias("opened_at"))
-    )
-    return (
-        per_reason.join(openings, ["user_id", "slot"])
-        .groupBy("user_id", "opened_at")
-        .agg(
-            F.max("last").alias("last_alert_at"),
-            F.sum("alerts").alias("alerts"),
-            F.count_distinct("suspicion_reason").alias("reasons"),
-            money_sum("amount").alias("total_amount"),
-        )
-    )
-
-
-class AlertCases(AlertSubscriber):
-    """Keep one case per burst of a user's alerts. A late alert may join two cases into one."""
-
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800) -> None:
-        super().__init__(spark, folder)
-        schema = schema_of(
-            user_id=LONG,
-            opened_at=TIME,
-            last_alert_at=TIME,
-            alerts=LONG,
-            reasons=LONG,
-            total_amount=MONEY_TOTAL,
-        )
-        self.cases = KeyedTable(spark, f"{folder}/cases", schema, ["user_id", "opened_at"])
-        self._gap_seconds = gap_seconds
-
-    def update(self, changes: DataFrame, epoch: int) -> None:
-        """Regroup each touched user's alerts, from the first case that a change can reach."""
-        touched = changes.groupBy("user_id").agg(F.min("published_at").alias("since"))
-        in_reach = F.col("last_alert_at") >= F.col("since") - seconds(self._gap_seconds)
-        stored = self.cases.read(before=epoch)
-        reopened = checkpoint(stored.join(touched, "user_id").where(in_reach))
-        starts = lookup_side(
-            touched.union(reopened.select("user_id", "opened_at"))
-            .groupBy("user_id")
-            .agg(F.min("since").alias("since"))
-        )
-        earliest, _ = time_span(starts, "since")
-        recent = self.log.entries().where(F.col("published_at") >= earliest)
-        entries = recent.join(starts, "user_id").where("published_at >= since")
-        regrouped = group_into_cases(self.log.standing(entries), self._gap_seconds)
-        self.cases.upsert(regrouped, epoch, remove=reopened)
-
-    def read(self) -> DataFrame:
-        return self.cases.read()

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.execution import written
 from paysieve.schemas import DATE, MONEY, TEXT, schema_of
 from paysieve.sources.stored import KeyedTable
 from paysieve.warehouse.store import Warehouse
 
+_FOLLOWED = ("status", "amount", "settlement_date")
 _STATE = schema_of(
     transaction_id=TEXT,
     status=TEXT,
@@ -33,13 +35,15 @@ def merge_payment_states(warehouse: Warehouse, clean: DataFrame) -> None:
     may be repeated or merged in any order. Only rows that change are written.
     """
     states = payment_states(warehouse)
-    incoming = clean.where("transaction_id IS NOT NULL").selectExpr(
+    identified = clean.where("transaction_id IS NOT NULL")
+    rows = written(identified.select("transaction_id", "batch_id", *_FOLLOWED))
+    incoming = rows.selectExpr(
         "transaction_id",
         "struct(status, amount, settlement_date, batch_id AS last_batch) AS latest",
         "struct(status AS first_status, batch_id AS first_batch) AS earliest",
         "false AS is_stored",
     )
-    stored = states.read().selectExpr(
+    stored = states.read(only=rows.select("transaction_id")).selectExpr(
         "transaction_id",
         "struct(status, amount, settlement_date, last_batch) AS latest",
         "struct(first_status, first_batch) AS earliest",

@@ -11,7 +11,7 @@ from paysieve.operators.joins import join_on
 from paysieve.operators.keys import with_new_keys
 from paysieve.sources.stored import StoredTable
 from paysieve.sources.tables import no_rows
-from paysieve.warehouse.model import STAR, Table
+from paysieve.warehouse.model import FACTS, STAR, Table
 
 
 class Warehouse:
@@ -97,6 +97,12 @@ class Warehouse:
             self._unregister(table)
             self._register(table)
 
+    def compact(self) -> None:
+        """Rewrite the small files that many loads leave, with the facts in order of time."""
+        for table in STAR:
+            order = ["time_key", "transaction_id"] if table is FACTS else [table.key]
+            self.replace(table, self.read(table).orderBy(*order))
+
     def _start_empty(self, table: Table) -> None:
         self.stored(table).replace(no_rows(self.spark, table.schema))
 

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from paysieve.lake.zones import Lake
-from paysieve.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, temporary_settings
+from paysieve.session import (
+    MAX_BROADCAST_ROWS,
+    MAX_GROUP_ROWS,
+    STATE_PARTITIONS,
+    temporary_settings,
+)
 from paysieve.warehouse.store import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -22,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(STATE_PARTITIONS, "3")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -65,7 +65,8 @@ def test_csv_files_are_screened_or_loaded_straight_from_a_folder(tmp_path, lake,
 def test_streams_go_from_the_inbox_to_the_minute_totals(spark, data_dir, tmp_path):
     inbox, topic, output = (str(tmp_path / name) for name in ("inbox", "topic", "minutes"))
     assert run("deliver", "--input", f"{data_dir}/raw_transactions.parquet", "--inbox", inbox) == 0
-    assert run("stream-publish", "--inbox", inbox, "--topic", topic, "--once") == 0
+    publishing = ["--inbox", inbox, "--topic", topic, "--progress", tmp_path / "progress"]
+    assert run("stream-publish", *publishing, "--once") == 0
     assert run("alert-minutes", "--topic", topic, "--output", output, "--once") == 0
     totals = subscribers.minute_totals(spark, output).read()
     assert tuples(totals, "alerts", "total_amount") == [(2, 4000)]

@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, TRANSACTION_COLUMNS, USER_ACCOUNT
+from paysieve.screening.rules import screen
 from paysieve.session import temporary_settings
-from paysieve.streaming import batches, monitors, queries, subscribers
+from paysieve.streaming import batches, kafka, monitors, queries, subscribers
+from paysieve.streaming.cases import AlertCases
 from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox, replay
-from paysieve.streaming.messages import PUBLISHED_MESSAGE, decode_alerts
+from paysieve.streaming.messages import PUBLISHED_MESSAGE, decode_alerts, encode_alerts
 from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_jobs, start_job
 from paysieve.warehouse.model import DIM_USERS
 from paysieve.warehouse.reports import facts_with
@@ -106,8 +108,9 @@ def test_a_retried_batch_is_loaded_once(spark, warehouse, feed):
 def test_alerts_are_published_once_and_reach_a_subscriber(spark, tmp_path, folder, feed):
     topic = Inbox(spark, str(tmp_path / "topic"), PUBLISHED_MESSAGE)
     flagged = {"transaction_id": "A", "attempt_number": 4, "currency": None}
-    feed(batches.AlertPublisher(topic), raw_frame(spark, flagged, {}), crash=True)
-    feed(batches.AlertPublisher(topic), raw_frame(spark, {**flagged, "batch_id": "b", "amount": 5}))
+    publisher = batches.AlertPublisher(topic, str(tmp_path / "progress"))
+    feed(publisher, raw_frame(spark, flagged, {}), crash=True)
+    feed(publisher, raw_frame(spark, {**flagged, "batch_id": "b", "amount": 5}))
 
     first, second = map(json.loads, column(topic.read(), "payload", "message_id"))
     assert list(first) == [*TRANSACTION_COLUMNS, "suspicion_reason"]
@@ -122,6 +125,16 @@ def test_alerts_are_published_once_and_reach_a_subscriber(spark, tmp_path, folde
     ]
 
 
+def test_alerts_survive_the_mapping_to_kafka_records_and_back(spark):
+    flagged = raw_frame(spark, {"amount": 2000}, {"attempt_number": 4, "user_id": None})
+    sent = encode_alerts(screen(flagged))
+    # The columns that a broker would add.
+    stored = ["3 AS partition", "7L AS offset", "current_timestamp() AS timestamp"]
+    received = kafka.from_records(kafka.to_records(sent).selectExpr("*", *stored))
+    assert received.dtypes == messages(spark).dtypes
+    assert tuples(received, "user_id", "payload") == tuples(sent, "user_id", "payload")
+
+
 def test_only_one_complete_json_object_is_a_valid_message(spark):
     body = '"transaction_id": "A", "suspicion_reason": "caf\\u00e9"'
     cases = [
@@ -157,7 +170,7 @@ def test_totals_ignore_repeats_and_follow_the_lowest_position(spark, folder, fee
 
 
 def test_a_late_alert_joins_two_cases_and_its_withdrawal_parts_them(spark, folder, feed):
-    cases = subscribers.AlertCases(spark, folder)
+    cases = AlertCases(spark, folder)
 
     def spans():
         return set(tuples(cases.read(), "opened_at", "last_alert_at", "alerts"))

@@ -12,6 +12,7 @@ from paysieve.lake.zones import PROCESSED
 from paysieve.plans import pipeline
 from paysieve.schemas import COMPANY
 from paysieve.screening.cleaning import clean
+from paysieve.screening.rules import FraudRules
 from paysieve.warehouse import audit, integrity, reports, status
 from paysieve.warehouse.dimensions import merge_company_register
 from paysieve.warehouse.load import load_processed_zone, load_rows
@@ -64,6 +65,9 @@ def test_later_loads_add_only_what_is_absent_and_change_nothing(warehouse):
         (1, "MX", 10, "credit_card"),
         (2, "BR", 10, "credit_card"),
     ]
+    warehouse.compact()
+    assert contents(warehouse) == after
+    assert len(warehouse.stored(FACTS).folders()) == 1
 
 
 def test_rows_that_break_a_constraint_are_listed_and_leave_no_trace(warehouse):
@@ -195,5 +199,11 @@ def test_the_pipeline_accounts_for_every_row_and_can_be_repeated(spark, lake, wa
         assert column(fates, "fate") == [fate for _, fate in cases]
         states.append((tuples(lake.snapshot().screened()), contents(warehouse)))
     assert states[0] == states[1]
-    with pytest.raises(integrity.IntegrityError, match="1 batches were not screened whole"):
+
+    stricter = FraudRules(amount_threshold=1)
+    later = pipeline.run_pipeline(raw_frame(spark, {"batch_id": "6"}), lake, warehouse, stricter)
+    assert tuples(later, "batch_id", "fate") == [("6", "suspicious")]
+    assert set(states[0][0]) < set(tuples(lake.snapshot().screened()))
+
+    with pytest.raises(integrity.IntegrityError, match="1 batches do not add up"):
         pipeline.reconcile(raw.union(raw_frame(spark, {"batch_id": "5"})), fates, lake, warehouse)
