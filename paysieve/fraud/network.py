@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint
@@ -16,6 +16,9 @@ from paysieve.session import max_group_rows
 # An address that more users share is a public gateway and says nothing about them.
 MAX_USERS_PER_ADDRESS = 20
 
+_STEPS_PER_CHECKPOINT = 10
+_OTHER_SIDE = {"user": "merchant", "merchant": "user"}
+
 
 def shared_addresses(raw: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) -> DataFrame:
     """`ip_address`, `user_id` and the address's `first_user`, for addresses that link users.
@@ -60,25 +63,42 @@ def hops_to_fraud(
 
 
 def _payment_links(raw: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each user-merchant pair, with the user's `start` value and a shard at either end.
+    """Each user-merchant pair, with the start value and a shard of the node at either end.
 
     A node with very many links gets several shards, and each link is hashed to one of them.
     Joining on node and shard then spreads that node's links over as many tasks.
     """
     paid = raw.where("user_id IS NOT NULL AND merchant_id IS NOT NULL")
-    links = checkpoint(paid.select("user_id", "merchant_id").distinct())
+    pairs = checkpoint(paid.select("user_id", "merchant_id").distinct())
+    tainted = users_with_fraud(paid, reviews).withColumn("user_start", F.lit(1.0))
+    links = pairs.join(lookup_side(tainted), "user_id", "left").fillna({"user_start": 0.0})
     limit = max_group_rows(raw.sparkSession)
-    tainted = users_with_fraud(paid, reviews).withColumn("start", F.lit(1.0))
-    marked = links.join(lookup_side(tainted), "user_id", "left").fillna({"start": 0.0})
-    for side, other in (("user", "merchant"), ("merchant", "user")):
-        nodes = links.groupBy(f"{side}_id").agg(F.expr(f"int(count(*) div {limit}) + 1 AS shards"))
-        hubs = lookup_side(nodes.where("shards > 1"))
-        marked = marked.join(hubs, f"{side}_id", "left").selectExpr(
+    for side, other in _OTHER_SIDE.items():
+        nodes = pairs.groupBy(f"{side}_id").agg(F.expr(f"int(count(*) div {limit}) + 1 AS shards"))
+        links = links.join(lookup_side(nodes.where("shards > 1")), f"{side}_id", "left").selectExpr(
             "* EXCEPT (shards)",
             f"coalesce(shards, 1) AS {side}_shards",
             f"pmod(hash({other}_id), coalesce(shards, 1)) AS {side}_shard",
         )
-    return checkpoint(marked)
+    return checkpoint(links).withColumn("merchant_start", F.lit(0.0))
+
+
+def _by_node(links: DataFrame, side: str, **scores: Column) -> DataFrame:
+    return links.groupBy(f"{side}_id", f"{side}_shards", f"{side}_start").agg(
+        F.count("*").alias("neighbours"), *[score.alias(name) for name, score in scores.items()]
+    )
+
+
+def _pass_on(links: DataFrame, scores: DataFrame, side: str, restart: float) -> DataFrame:
+    """The other side's `score` and `next_score`, each one iteration after those of `side`."""
+    other = _OTHER_SIDE[side]
+    shard = f"explode(sequence(0, {side}_shards - 1)) AS {side}_shard"
+    sent = scores.selectExpr(f"{side}_id", shard, "score", "next_score")
+    blends = {
+        name: restart * F.col(f"{other}_start") + (1 - restart) * F.avg(name)
+        for name in ("score", "next_score")
+    }
+    return _by_node(links.join(sent, [f"{side}_id", f"{side}_shard"]), other, **blends)
 
 
 def propagate_risk(
@@ -87,28 +107,25 @@ def propagate_risk(
     """Spread confirmed fraud over the network of users and the merchants they pay.
 
     Users with confirmed fraud start at 1 and all other nodes at 0. In each iteration a node takes
-    `restart` of its start value and the rest from the mean score of its neighbours. The links are
-    shuffled once and that shuffle is reused; an iteration moves only scores and partial sums.
+    `restart` of its start value and the rest from the mean score of its neighbours.
+
+    Users only depend on merchants and merchants on users. So each step crosses the links in one
+    direction, carrying the scores of two successive iterations, which halves the work.
     """
-    arcs = _payment_links(raw, reviews).selectExpr(
-        """stack(2,
-            true, user_id, user_shards, start, false, merchant_id, merchant_shard,
-            false, merchant_id, merchant_shards, 0D, true, user_id, user_shard
-        ) AS (is_user, node_id, shards, start, from_user, from_id, from_shard)"""
-    )
-    node = ["is_user", "node_id", "shards", "start"]
-    neighbours = F.count("*").alias("neighbours")
-    scores = arcs.groupBy(*node).agg(neighbours, F.col("start").alias("score"))
-    blended = restart * F.col("start") + (1 - restart) * F.avg("sent")
-    for _ in range(iterations):
-        sent = scores.selectExpr(
-            "is_user AS from_user",
-            "node_id AS from_id",
-            "explode(sequence(0, shards - 1)) AS from_shard",
-            "score AS sent",
-        )
-        received = arcs.join(sent.hint("shuffle_hash"), ["from_user", "from_id", "from_shard"])
-        scores = received.groupBy(*node).agg(neighbours, blended.alias("score"))
-    return scores.selectExpr(
-        "IF(is_user, 'user', 'merchant') AS node_type", "node_id", "neighbours", "score"
-    )
+    if iterations < 1:
+        raise ValueError("risk propagation needs at least one iteration")
+    links = _payment_links(raw, reviews)
+    side, start = "user", F.col("user_start")
+    scores = {side: _by_node(links, side, score=start, next_score=restart * start)}
+    for steps_left in reversed(range(iterations)):
+        # This includes the last step, whose input is also half of the result.
+        if steps_left % _STEPS_PER_CHECKPOINT == 0:
+            scores[side] = checkpoint(scores[side])
+        scores[_OTHER_SIDE[side]] = _pass_on(links, scores[side], side, restart)
+        side = _OTHER_SIDE[side]
+
+    def final(side: str, score: str) -> DataFrame:
+        node = [f"'{side}' AS node_type", f"{side}_id AS node_id"]
+        return scores[side].selectExpr(*node, "neighbours", f"{score} AS score")
+
+    return final(side, "score").union(final(_OTHER_SIDE[side], "next_score"))

@@ -3,7 +3,7 @@
 The model is one histogram per trait, each conditioned on a context, such as the size of the
 amount given the category. A trait's surprise is the log of how much rarer its value is than the
 commonest one in that context, and a payment's score is the sum. Training is one aggregation,
-scoring needs no join, and every score names the trait that contributed most.
+the model has a fixed size, and every score names the trait that contributed most.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import lookup_side
 from paysieve.operators.sequences import Total, look_back
 
 # Contexts and values are folded into this many bins each, which fixes the size of the model.
@@ -42,6 +43,8 @@ class Trait:
 
 TRAITS = {
     "amount_for_category": Trait("floor(log2(1 + amount))", "hash(category)"),
+    "amount_for_payer": Trait("bigint(round(log2(1 + amount) - user_usual_amount))"),
+    "amount_for_payee": Trait("bigint(round(log2(1 + amount) - merchant_usual_amount))"),
     "hour_of_day": Trait("hour(timestamp)"),
     "device": Trait("hash(device_type)"),
     "away_from_home": Trait("int(country <> user_country)"),
@@ -54,8 +57,19 @@ TRAITS = {
 }
 
 
+def with_habits(payments: DataFrame) -> DataFrame:
+    """Add the mean log amount of each payment's user and of its merchant."""
+    described = payments
+    for party in ("user", "merchant"):
+        # Summing decimals makes the mean independent of the order of the rows.
+        usual = F.expr(f"avg(CAST(log2(1 + amount) AS decimal(8, 4))) AS {party}_usual_amount")
+        habits = lookup_side(payments.groupBy(f"{party}_id").agg(usual))
+        described = described.join(habits, f"{party}_id", "left")
+    return described
+
+
 def fit(payments: DataFrame) -> DataFrame:
-    """The model, `trait`, `cell` and `count`, of payments with their parties' fields."""
+    """The model, `trait`, `cell` and `count`, of payments with their parties and habits."""
     cells = ", ".join(f"'{name}', {trait.cell}" for name, trait in TRAITS.items())
     observed = payments.selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, cell)")
     return observed.groupBy("trait", "cell").count()

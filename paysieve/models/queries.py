@@ -44,5 +44,5 @@ def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what is usual among the payments that pass all rules, and rank them by rarity."""
     raw = read_raw(spark, data_dir)
     passed = payments(raw).join(split(screen(raw)).suspicious, list(ARRIVAL_ORDER), "left_anti")
-    described = _described(passed, data_dir)
+    described = anomalies.with_habits(_described(passed, data_dir))
     return anomalies.ranked(anomalies.score(described, anomalies.fit(described)))

@@ -38,14 +38,14 @@ def _split(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def _fields(record: Column) -> Column:
-    return _split(F.concat(F.lit(","), record), f",({_FIELD})", 1)
+def _value(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+def _fields(record: Column) -> Column:
+    """A record's values without their quotes. Empty ones are null."""
+    return F.transform(_split(F.concat(F.lit(","), record), f",({_FIELD})", 1), _value)
 
 
 def with_headers(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFrame:
@@ -60,7 +60,6 @@ def with_headers(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFram
         files.where(F.col("file_name").like(like))
         .select("file_name", F.regexp_replace("content", _BYTE_ORDER_MARK, "").alias("content"))
         .withColumn("header", _fields(F.regexp_extract("content", _RECORD, 0)))
-        .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .withColumn("header_ok", F.sort_array(known) == F.sort_array(expected))
     )
 
@@ -82,13 +81,12 @@ def split_records(headed: DataFrame) -> DataFrame:
         .repartition("file_name", F.expr("row_seq div 1000"))
         .withColumn("fields", _fields(F.col("record")))
     )
-    picked = [f"get(fields, places[{i}] - 1) AS {n}" for i, n in enumerate(TRANSACTION_COLUMNS)]
-    return records.selectExpr("*", *picked).selectExpr(
+    return records.selectExpr(
         "file_name",
         "bigint(row_seq) AS row_seq",
         "size(fields) <> width AS is_ragged",
         "IF(size(fields) <> width, record, NULL) AS ragged_text",
-        *[f"{_unquoted(name)} AS {name}" for name in TRANSACTION_COLUMNS],
+        *[f"get(fields, places[{i}] - 1) AS {name}" for i, name in enumerate(TRANSACTION_COLUMNS)],
     )
 
 
