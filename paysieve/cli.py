@@ -21,7 +21,7 @@ from paysieve.plans.pipeline import PROCESSED_FILES, load_processed_files, run_p
 from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, USER_ACCOUNT
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules
 from paysieve.session import build_session
-from paysieve.sources.delivered_csv import TRANSACTION_FILES, read_files
+from paysieve.sources.delivered_csv import TRANSACTION_FILES, read_files, stream_files
 from paysieve.sources.jdbc import JDBC_SETTINGS, configured_database
 from paysieve.sources.tables import read_declared, read_table
 from paysieve.streaming import batches, monitors, subscribers
@@ -228,6 +228,14 @@ def stream_screen(spark: SparkSession, args: Namespace) -> None:
     _serve(job.start(*_raw_stream(spark, args)))
 
 
+@_command("--files --pattern --lake", _RULES, _SCHEDULE)
+def stream_screen_files(spark: SparkSession, args: Namespace) -> None:
+    """Screen CSV files into the lake as they appear in a folder."""
+    files = stream_files(spark, args.files, args.pattern or TRANSACTION_FILES)
+    job = batches.ContinuousFileScreening(Lake(spark, args.lake), _rules(args))
+    _serve(job.start(files, _schedule(args)))
+
+
 @_command("--inbox", _WAREHOUSE, _RULES, _SCHEDULE)
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load batches into the warehouse as they arrive."""

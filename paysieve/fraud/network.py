@@ -53,13 +53,16 @@ def rings(raw: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) -> DataFrame:
 def hops_to_fraud(
     raw: DataFrame, reviews: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS
 ) -> DataFrame:
-    """How many shared addresses lie between each user and the nearest one with confirmed fraud."""
-    shared = shared_addresses(raw, max_users)
-    memberships = shared.selectExpr("ip_address AS group", "user_id AS node")
-    sources = users_with_fraud(raw, reviews).selectExpr("user_id AS node")
-    return nearest_sources(memberships, sources).selectExpr(
-        "node AS user_id", "hops", "source AS source_user_id"
-    )
+    """How many shared addresses lie between each user and the nearest one with confirmed fraud.
+
+    Addresses are nodes too, so their users are never paired, and one hop is two edges.
+    """
+    user = "struct(user_id, '' AS ip_address)"
+    address = "struct(0L AS user_id, ip_address)"
+    edges = shared_addresses(raw, max_users).selectExpr(f"{user} AS a", f"{address} AS b")
+    sources = users_with_fraud(raw, reviews).selectExpr(f"{user} AS node", "user_id AS source")
+    users = nearest_sources(edges, sources).where("node.ip_address = ''")
+    return users.selectExpr("node.user_id", "int(distance / 2) AS hops", "source AS source_user_id")
 
 
 def _payment_links(raw: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Graph algorithms as joins and aggregations. Node ids are 64-bit integers.
+"""Graph algorithms as joins and aggregations.
 
 Every iteration is stored in shared space, which keeps plans short and outlives any executor.
 """
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint, written
 
+# A level shortens chains by a third, so this many serve chains of billions of nodes.
+_MOST_SHORTCUT_LEVELS = 55
+
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace `column` by its `leader` in `names` (`node`, `leader`), where it has one."""
@@ -44,22 +48,73 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.withColumnRenamed("leader", "component")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """`node`, `hops` and `source` for each node within reach of the `sources` (`node`).
+def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 15) -> DataFrame:
+    """`node`, `distance` and `source` for each node within reach of a source.
+
+    `edges` (`a`, `b`) are undirected and `sources` (`node`, `source`) names the starting nodes.
+    Among equally near sources the smallest wins. Each step follows two edges from the nodes that
+    have just improved. A search that outlasts `plain_steps` is on long chains, and goes on with
+    shortcuts along them.
+    """
+    arcs = written(_both_ways(edges.withColumn("length", F.lit(1))))
+    best = checkpoint(sources.selectExpr("node", "0 AS distance", "source", "true AS improved"))
+    for step in itertools.count():
+        frontier = best.where("improved")
+        if frontier.isEmpty():
+            break
+        if step == plain_steps:
+            arcs = written(_with_shortcuts(arcs))
+        one_edge_on = _nearest(_extended(frontier, arcs))
+        known = best.withColumn("improved", F.lit(False))
+        best = checkpoint(_nearest(known.union(one_edge_on).union(_extended(one_edge_on, arcs))))
+    return best.drop("improved")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    arcs = "array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))"
+    return edges.selectExpr(f"inline({arcs})", "length")
+
+
+def _extended(paths: DataFrame, arcs: DataFrame) -> DataFrame:
+    longer = ["neighbour AS node", "distance + length AS distance"]
+    return paths.join(arcs, "node").selectExpr(*longer, "source", "improved")
+
+
+def _nearest(paths: DataFrame) -> DataFrame:
+    """The best path to each node. A known path beats an equal new one."""
+    path = F.min(F.struct("distance", "source", "improved"))
+    return paths.groupBy("node").agg(path.alias("path")).select("node", "path.*")
+
+
+def _with_shortcuts(arcs: DataFrame) -> DataFrame:
+    """Add arcs that skip ever longer pieces of chains, like the upper levels of a skip list.
 
-    Nodes that share a `group` in `memberships` (`group`, `node`) are one hop apart. `source` is
-    the smallest of the nearest sources. The search passes through each group instead of along the
-    pairs of its members.
+    Each level removes the dead ends and some non-adjacent nodes with two neighbours, and links
+    those neighbours directly. Every shortcut is as long as a real path, so no distance changes.
     """
-    memberships = written(memberships)
-    levels = [checkpoint(sources.selectExpr("node", "0 AS hops", "node AS source"))]
-    fewest_hops, smallest_source = F.min("hops").alias("hops"), F.min("source").alias("source")
-    while not levels[-1].isEmpty():
-        hops = len(levels)
-        groups = levels[-1].join(memberships, "node").groupBy("group").agg(smallest_source)
-        offers = groups.join(memberships, "group").selectExpr("node", f"{hops} AS hops", "source")
-        # A neighbour that was reached before lies in one of the last two levels.
-        reached = reduce(DataFrame.unionByName, levels[-2:], offers)
-        nearest = reached.groupBy("node").agg(fewest_hops, smallest_source)
-        levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
-    return reduce(DataFrame.unionByName, levels)
+    levels = [arcs]
+    for level in range(_MOST_SHORTCUT_LEVELS):
+        removed = written(
+            arcs.groupBy("node")
+            .agg(
+                F.count("*").alias("degree"),
+                F.min(F.struct("neighbour", "length")).alias("one"),
+                F.max(F.struct("neighbour", "length")).alias("other"),
+                F.expr(f"xxhash64({level}, node) < min(xxhash64({level}, neighbour)) AS drawn"),
+            )
+            .where("degree = 1 OR degree = 2 AND drawn")
+        )
+        if removed.isEmpty():
+            break
+        bridges = removed.where("degree = 2").selectExpr(
+            "one.neighbour AS a", "other.neighbour AS b", "one.length + other.length AS length"
+        )
+        levels.append(_both_ways(bridges))
+        arcs = checkpoint(
+            arcs.union(levels[-1])
+            .join(removed, "node", "left_anti")
+            .join(removed.selectExpr("node AS neighbour"), "neighbour", "left_anti")
+            .groupBy("node", "neighbour")
+            .agg(F.min("length").alias("length"))
+        )
+    return reduce(DataFrame.union, levels)

@@ -17,8 +17,10 @@ SELECT
     count(is_filled) AS total_rows,
     count(*) FILTER (is_filled) AS non_null_rows,
     count(*) FILTER (NOT is_filled) AS null_rows
-FROM (VALUES ('raw'), ('clean'), ('suspicious')) AS stages (stage)
-JOIN information_schema.columns
-    ON table_name = 'raw_transactions' AND column_name NOT IN ('batch_id', 'row_seq')
+FROM (
+    SELECT unnest(['raw', 'clean', 'suspicious']) AS stage, column_name
+    FROM information_schema.columns
+    WHERE table_name = 'raw_transactions' AND column_name NOT IN ('batch_id', 'row_seq')
+)
 LEFT JOIN cells USING (stage, column_name)
 GROUP BY stage, column_name

@@ -13,12 +13,13 @@ WITH reviewed AS (
 )
 SELECT
     number::INT AS rule_number,
-    count(*) FILTER (hits[number + 1] AND is_fraud) AS true_positives,
-    count(*) FILTER (hits[number + 1] AND NOT is_fraud) AS false_positives,
-    count(*) FILTER (NOT hits[number + 1] AND is_fraud) AS false_negatives,
-    count(*) FILTER (NOT hits[number + 1] AND NOT is_fraud) AS true_negatives,
+    count(*) FILTER (hit AND is_fraud) AS true_positives,
+    count(*) FILTER (hit AND NOT is_fraud) AS false_positives,
+    count(*) FILTER (NOT hit AND is_fraud) AS false_negatives,
+    count(*) FILTER (NOT hit AND NOT is_fraud) AS true_negatives,
     true_positives / nullif(true_positives + false_positives, 0) AS precision_rate,
     true_positives / nullif(true_positives + false_negatives, 0) AS recall_rate
 FROM range(6) AS rules (number)
-LEFT JOIN reviewed ON true
+LEFT JOIN (SELECT unnest(range(6)) AS number, unnest(hits) AS hit, is_fraud FROM reviewed)
+    USING (number)
 GROUP BY number

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from paysieve.functions.dates import parse_timestamp
 from paysieve.functions.logic import first_match
 from paysieve.schemas import FLAG, TRANSACTION, TRANSACTION_COLUMNS
-from paysieve.sources.folders import matching
+from paysieve.sources.folders import make_folder, matching
 
 TRANSACTION_FILES = "transactions_*.csv"
 
@@ -29,7 +29,16 @@ def read_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILE
     """`file_name` and `content` of the non-empty files in `folder` that match `pattern`."""
     if not matching(spark, folder):
         return spark.sql("SELECT '' AS file_name, '' AS content WHERE false")
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    return _named(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
+
+
+def stream_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> DataFrame:
+    """The same as a stream. A file must be complete by the time its name matches."""
+    make_folder(spark, folder)
+    return _named(spark.readStream.text(folder, wholetext=True, pathGlobFilter=pattern))
+
+
+def _named(files: DataFrame) -> DataFrame:
     name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
     return files.selectExpr(name, "value AS content")
 

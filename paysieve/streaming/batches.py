@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.lake.deliveries import screen_files
 from paysieve.lake.zones import Lake
 from paysieve.operators.keys import with_new_keys
 from paysieve.schemas import ARRIVAL_ORDER
@@ -41,6 +42,20 @@ class ContinuousScreening:
         self.lake.screen(raw, self.rules)
 
 
+@dataclass(frozen=True)
+class ContinuousFileScreening:
+    """Screen a stream of delivered CSV files into the lake, each file as one batch."""
+
+    lake: Lake
+    rules: FraudRules = DEFAULT_RULES
+
+    def start(self, files: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        return start_job(files, self.handle, f"{self.lake.root}/_file_progress", schedule)
+
+    def handle(self, files: DataFrame, epoch: int) -> None:
+        screen_files(files, self.lake, self.rules, pattern="*")
+
+
 @dataclass(frozen=True)
 class ContinuousLoading:
     """Screen batches and load their normal rows. A retried batch finds nothing absent."""

@@ -70,3 +70,16 @@ def test_streams_go_from_the_inbox_to_the_minute_totals(spark, data_dir, tmp_pat
     assert run("alert-minutes", "--topic", topic, "--output", output, "--once") == 0
     totals = subscribers.minute_totals(spark, output).read()
     assert tuples(totals, "alerts", "total_amount") == [(2, 4000)]
+
+
+def test_a_stream_of_csv_files_screens_each_file_once(tmp_path, lake):
+    files = tmp_path / "files"
+    files.mkdir()
+    for name in ("transactions_1.csv", "transactions_2.csv"):
+        (files / name).write_text(csv_text(ROWS))
+        (files / f"{name}.tmp").write_text("half a file")
+        assert run("stream-screen-files", "--files", files, "--lake", lake.root, "--once") == 0
+    assert tuples(lake.snapshot().report(), "batch_id", "run", "suspicious") == [
+        ("transactions_1.csv", 1, 2),
+        ("transactions_2.csv", 2, 2),
+    ]

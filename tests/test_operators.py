@@ -56,15 +56,25 @@ def test_components_join_long_chains_and_large_stars(spark):
     assert sorted(members) == sorted(map(sorted, (chain, star, pair)))
 
 
-def test_the_nearest_source_is_found_and_ties_go_to_the_smallest(spark):
-    groups = [(9, 10), (10, 11), (11, 12), (12, 3), (11, 20, 21), (21, 22), (30, 31)]
-    memberships = [(group, node) for group, nodes in enumerate(groups) for node in nodes]
-    sources = numbers(spark, "node", [(9,), (3,), (77,)])
-    reached = nearest_sources(numbers(spark, "group node", memberships), sources)
-    assert {node: (hops, source) for node, hops, source in reached.collect()} == {
-        **{source: (0, source) for source in (3, 9, 77)},
-        **{10: (1, 9), 12: (1, 3), 11: (2, 3), 20: (3, 3), 21: (3, 3), 22: (4, 3)},
-    }
+def test_nearest_sources_equal_a_breadth_first_search_along_long_chains(spark):
+    dice = random.Random(6)
+    chain = [(node, node + 1) for node in range(800)]
+    detours = [(node, node + dice.choice([2, 3])) for node in dice.sample(range(100, 790), 30)]
+    twigs = [(node, -node) for node in dice.sample(range(1, 800), 100)]
+    edges = [*chain, *detours, *twigs, (5000, 5001)]
+
+    frontier = {0: 9, 100: 3, 7000: 7}
+    sources = numbers(spark, "node source", frontier.items())
+    wanted = {}
+    for distance in range(len(edges)):
+        wanted |= {node: (distance, source) for node, source in frontier.items()}
+        arcs = [arc for edge in edges for arc in (edge, edge[::-1]) if arc[0] in frontier]
+        offers = sorted(((frontier[a], b) for a, b in arcs if b not in wanted), reverse=True)
+        frontier = {node: source for source, node in offers}
+
+    reached = nearest_sources(numbers(spark, "a b", edges), sources, plain_steps=2).collect()
+    assert {node: (distance, source) for node, distance, source in reached} == wanted
+    assert wanted[50] == (50, 3)
 
 
 @pytest.mark.usefixtures("either_plan")
