@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from decimal import Decimal
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -266,8 +267,8 @@ def watch_recoveries(spark: SparkSession, args: Namespace) -> None:
 @_command("--inbox --accounts --output", _SCHEDULE)
 def watch_limits(spark: SparkSession, args: Namespace) -> None:
     """Report breaches of the accounts' daily limits."""
-    accounts = read_declared(spark, args.accounts, USER_ACCOUNT)
-    job = monitors.DailyLimitMonitor(spark, args.output, accounts)
+    read_accounts = partial(read_declared, spark, args.accounts, USER_ACCOUNT)
+    job = monitors.DailyLimitMonitor(spark, args.output, read_accounts)
     _serve(job.start(*_raw_stream(spark, args)))
 
 
@@ -296,8 +297,8 @@ def alert_closed_minutes(spark: SparkSession, args: Namespace) -> None:
 @_command("--topic --accounts --output", _SCHEDULE)
 def alert_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly alert totals by reason, country and verification level."""
-    accounts = read_declared(spark, args.accounts, USER_ACCOUNT)
-    job = subscribers.hourly_dashboard(spark, args.output, accounts)
+    read_accounts = partial(read_declared, spark, args.accounts, USER_ACCOUNT)
+    job = subscribers.hourly_dashboard(spark, args.output, read_accounts)
     _serve(job.start(*_alert_stream(spark, args)))
 
 

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import lookup_side
-from paysieve.schemas import RAW_TRANSACTION, TEXT, schema_of
+from paysieve.schemas import RAW_TRANSACTION
 from paysieve.session import max_group_rows
 from paysieve.sources.csv_tables import csv_reader, csv_writer
-from paysieve.sources.folders import make_folder
-from paysieve.sources.tables import conform
+from paysieve.sources.folders import make_folder, matching
+from paysieve.sources.tables import conform, no_rows
 
 _MOST_NAMED_BATCHES = 2_000
 
+# A batch's folder is named by its id if any file system can hold that, else by its digest.
+_PLAIN_NAME = "[A-Za-z0-9_.-]{1,120}"
+_FOLDER_NAME = rf"IF(batch_id RLIKE r'\A{_PLAIN_NAME}\z', batch_id, sha2(batch_id, 256))"
 
-def _folder_name(batch_id: Column) -> Column:
-    """The batch id itself if any file system can hold it as a name, else its digest."""
-    return F.when(batch_id.rlike(r"\A[\w.-]{1,120}\z"), batch_id).otherwise(F.sha2(batch_id, 256))
+
+def _folder_name(batch_id: str) -> str:
+    is_plain = re.fullmatch(_PLAIN_NAME, batch_id)
+    return batch_id if is_plain else hashlib.sha256(batch_id.encode()).hexdigest()
 
 
 class RawZone:
@@ -40,7 +46,7 @@ class RawZone:
         rows = (
             conform(raw, RAW_TRANSACTION)
             .repartition("batch_id", F.expr(f"row_seq div {limit}"))
-            .withColumn("batch", _folder_name(F.col("batch_id")))
+            .withColumn("batch", F.expr(_FOLDER_NAME))
             .sortWithinPartitions("batch", "row_seq")
         )
         writer = csv_writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=limit)
@@ -48,12 +54,15 @@ class RawZone:
 
     def read(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """All landed rows, or those of `batch_ids`, in which case no other file is opened."""
-        rows = csv_reader(self.spark, schema_of(RAW_TRANSACTION, batch=TEXT)).load(self.path)
+        folders = [self.path]
         if batch_ids is not None:
-            wanted = F.transform(F.lit(list(batch_ids)).cast("array<string>"), _folder_name)
-            rows = rows.where(F.col("batch").isin(self.spark.range(1).select(wanted).first()[0]))
+            names = ",".join(map(_folder_name, batch_ids))
+            folders = matching(self.spark, f"{self.path}/batch={{{names}}}")
+        if not folders:
+            return no_rows(self.spark, RAW_TRANSACTION)
+        rows = csv_reader(self.spark, RAW_TRANSACTION).load(folders, recursiveFileLookup=True)
         # CSV reads empty text as null, but a batch id is never null.
-        return rows.drop("batch").fillna({"batch_id": ""})
+        return rows.fillna({"batch_id": ""})
 
     def read_batches_of(self, rows: DataFrame) -> DataFrame:
         """The landed rows of the batches that occur in `rows`: by name if few, else by a join."""

@@ -39,28 +39,32 @@ class StoredTable:
         self.path = path
         self.schema = schema
 
-    def folders(self, before: int | None = None) -> list[str]:
-        """The finished parts of the current version, oldest first."""
-        found = sorted(
-            (number_in(folder, "version"), number_in(folder, "part"), folder)
-            for folder in finished(self.spark, f"{self.path}/version=*/part=*")
-            if before is None or number_in(folder, "part") < before
-        )
-        return [folder for version, _, folder in found if version == found[-1][0]]
+    def location(self, before: int | None = None) -> str | None:
+        """The folder of the current version: the newest whose first part is finished."""
+        for version in sorted(self._numbers(self.path, "version"), reverse=True):
+            folder = f"{self.path}/version={version}"
+            is_earlier = before is None or version < before
+            if is_earlier and finished(self.spark, f"{folder}/part={version}"):
+                return folder
+        return None
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""
-        return bool(self.folders())
+        return self.location() is not None
 
-    def location(self) -> str:
-        """The folder of the current version, for tools that read plain Parquet."""
-        return self.folders()[-1].rpartition("/")[0]
+    def folders(self, before: int | None = None) -> list[str]:
+        """The finished parts of the current version, oldest first."""
+        location = self.location(before)
+        found = finished(self.spark, f"{location}/part=*") if location else []
+        numbered = sorted((number_in(folder, "part"), folder) for folder in found)
+        return [folder for part, folder in numbered if before is None or part < before]
 
     def size_in_bytes(self) -> int:
         """The space that the current version takes."""
-        if not self.exists():
+        location = self.location()
+        if location is None:
             return 0
-        file_system, path = hadoop_path(self.spark, self.location())
+        file_system, path = hadoop_path(self.spark, location)
         return file_system.getContentSummary(path).getLength()
 
     def read(self, before: int | None = None, with_part: bool = False) -> DataFrame:
@@ -70,22 +74,28 @@ class StoredTable:
 
     def append(self, rows: DataFrame, part: int | None = None) -> DataFrame:
         """Add `rows` and return them as stored."""
-        earlier = self.folders(before=part)
-        return self._write(rows, number_in(earlier[-1], "version") if earlier else None, part)
+        return self._write(rows, part, into=self.location(before=part))
 
     def replace(self, rows: DataFrame, part: int | None = None) -> DataFrame:
         """Make `rows`, which may be computed from this table, its whole content."""
-        return self._write(rows, None, part)
-
-    def _write(self, rows: DataFrame, version: int | None, part: int | None) -> DataFrame:
-        mode = "errorifexists" if part is None else "overwrite"
-        if part is None:
-            started = matching(self.spark, f"{self.path}/version=*/part=*")
-            part = max((number_in(folder, "part") for folder in started), default=-1) + 1
-        folder = f"{self.path}/version={part if version is None else version}/part={part}"
-        write_folder(conform(rows, self.schema), folder, mode)
+        return self._write(rows, part, into=None)
+
+    def _write(self, rows: DataFrame, part: int | None, into: str | None) -> DataFrame:
+        number = self._unused_part() if part is None else part
+        version = into or f"{self.path}/version={number}"
+        folder = f"{version}/part={number}"
+        write_folder(conform(rows, self.schema), folder, overwrite=part is not None)
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _unused_part(self) -> int:
+        """A number above every part that was started. A version is named after its first part."""
+        location = self.location()
+        parts = self._numbers(location, "part") if location else []
+        return max([*self._numbers(self.path, "version"), *parts], default=-1) + 1
+
+    def _numbers(self, folder: str, label: str) -> list[int]:
+        return [number_in(each, label) for each in matching(self.spark, f"{folder}/{label}=*")]
+
 
 class KeyedTable:
     """A table with one row per key, kept up to date by storing only the rows that change.
@@ -111,7 +121,7 @@ class KeyedTable:
         """The current rows. `only`, a table of some key columns, selects among them early."""
         changes = self._changes.read(before, with_part=True)
         if only is not None:
-            changes = join_on(changes, only, only.columns, "left_semi")
+            changes = join_on(changes, only.distinct(), only.columns, "left_semi")
         return self._latest(changes).drop("is_removal")
 
     def upsert(

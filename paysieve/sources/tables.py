@@ -13,8 +13,9 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
     Spark alone would fill a missing column with nulls, and a fraud rule never fires on nulls.
     """
-    require_columns(spark.read.parquet(path), schema.names, f"reading {path}")
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path)
+    require_columns(stored, schema.names, f"reading {path}")
+    return stored if stored.schema == schema else spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

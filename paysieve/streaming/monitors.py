@@ -5,6 +5,8 @@ Each keeps its progress and its tables in a folder of its own. `COLUMNS` names t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,13 +121,18 @@ class RecoveryMonitor:
 
 
 class DailyLimitMonitor:
-    """Report the days on which a user's approved payments exceed the account's daily limit."""
+    """Report the days on which a user's approved payments exceed the account's daily limit.
+
+    The accounts are read afresh for each micro-batch.
+    """
 
     COLUMNS = (*ARRIVAL_ORDER, *PAYMENT_ORDER, "user_id", "amount", "status")
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, read_accounts: Callable[[], DataFrame]
+    ) -> None:
         self.folder = folder
-        self._accounts = accounts
+        self._read_accounts = read_accounts
         row = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
         self._log = ArrivalLog(spark, f"{folder}/payments", row, "transaction_id", ARRIVAL_ORDER)
         breach = schema_of(
@@ -151,7 +158,7 @@ class DailyLimitMonitor:
         entries = _spending(self._log.entries()).where(F.col("timestamp").between(*span))
         payments = self._log.standing(entries.join(touched, self.breaches.keys, "left_semi"))
         earlier = self.breaches.read(before=epoch, only=touched)
-        self.breaches.upsert(limit_breaches(payments, self._accounts), epoch, remove=earlier)
+        self.breaches.upsert(limit_breaches(payments, self._read_accounts()), epoch, remove=earlier)
 
     def read(self) -> DataFrame:
         return self.breaches.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.execution import scratch_folder
@@ -71,8 +73,8 @@ def stream_fraud_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly alert totals by reason and by the account's country and verification level."""
-    accounts = read_table(spark, data_dir, "user_accounts")
-    dashboard = subscribers.hourly_dashboard(spark, scratch_folder(spark), accounts)
+    read_accounts = partial(read_table, spark, data_dir, "user_accounts")
+    dashboard = subscribers.hourly_dashboard(spark, scratch_folder(spark), read_accounts)
     return _subscribed(data_dir, dashboard)
 
 
@@ -105,6 +107,6 @@ def stream_decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track approved spending per user and day, and report breaches of the daily limit."""
-    accounts = read_table(spark, data_dir, "user_accounts")
-    monitor = DailyLimitMonitor(spark, scratch_folder(spark), accounts)
+    read_accounts = partial(read_table, spark, data_dir, "user_accounts")
+    monitor = DailyLimitMonitor(spark, scratch_folder(spark), read_accounts)
     return _monitored(read_raw(spark, data_dir), monitor)

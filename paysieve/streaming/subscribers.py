@@ -105,13 +105,18 @@ def minute_totals(spark: SparkSession, folder: str) -> AlertTotals:
     return AlertTotals(spark, folder, schema_of(minute_start=TIME), classify)
 
 
-def hourly_dashboard(spark: SparkSession, folder: str, accounts: DataFrame) -> AlertTotals:
-    """A subscriber that totals alerts by hour, reason, and the account's country and level."""
-    profiles = accounts.selectExpr(
-        "user_id", "upper(country) AS country", "lower(kyc_level) AS kyc_level"
-    )
+def hourly_dashboard(
+    spark: SparkSession, folder: str, read_accounts: Callable[[], DataFrame]
+) -> AlertTotals:
+    """A subscriber that totals alerts by hour, reason, and the account's country and level.
+
+    The accounts are read afresh for each micro-batch.
+    """
 
     def classify(alerts: DataFrame) -> DataFrame:
+        profiles = read_accounts().selectExpr(
+            "user_id", "upper(country) AS country", "lower(kyc_level) AS kyc_level"
+        )
         hourly = alerts.withColumn("hour_start", floor_time("published_at", 3600))
         return hourly.join(profiles, "user_id", "left")
 

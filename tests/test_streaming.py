@@ -234,8 +234,8 @@ def test_a_decline_finds_its_earliest_approval_in_any_arrival_order(spark, folde
 
 
 def test_a_late_payment_moves_the_crossing_of_the_daily_limit(spark, folder, feed):
-    accounts = frame(spark, USER_ACCOUNT, [{"user_id": 1, "transaction_limit_daily": 20}])
-    monitor = monitors.DailyLimitMonitor(spark, folder, accounts)
+    owner = {"user_id": 1, "transaction_limit_daily": 20}
+    monitor = monitors.DailyLimitMonitor(spark, folder, lambda: frame(spark, USER_ACCOUNT, [owner]))
 
     def paid(name, minutes, batch):
         return dict(transaction_id=name, user_id=1, timestamp=str(at(minutes)), batch_id=batch)
@@ -244,3 +244,6 @@ def test_a_late_payment_moves_the_crossing_of_the_daily_limit(spark, folder, fee
     assert tuples(monitor.read(), "payments", "crossing_id") == [(3, "C")]
     feed(monitor, raw_frame(spark, paid("D", 0, "2"), paid("C", -5, "2")), crash=True)
     assert tuples(monitor.read(), "payments", "crossing_id") == [(4, "B")]
+    owner["transaction_limit_daily"] = 50
+    feed(monitor, raw_frame(spark, paid("E", 4, "3")))
+    assert monitor.read().isEmpty()
