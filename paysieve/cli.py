@@ -6,13 +6,11 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from decimal import Decimal
 from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paysieve import catalog
@@ -31,7 +29,7 @@ from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox
 from paysieve.streaming.kafka import KafkaTopic
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, TOPIC
-from paysieve.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Schedule, await_jobs
+from paysieve.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Schedule, serve
 from paysieve.warehouse.load import load_processed_zone
 from paysieve.warehouse.publish import PublishedStar
 from paysieve.warehouse.store import Warehouse
@@ -217,16 +215,11 @@ def _alert_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sche
     return _topic(spark, args.topic, ALERT_MESSAGE).stream(), _schedule(args)
 
 
-def _serve(*jobs: StreamingQuery) -> None:
-    with suppress(KeyboardInterrupt):
-        await_jobs(*jobs)
-
-
 @_command("--inbox --lake", _RULES, _SCHEDULE)
 def stream_screen(spark: SparkSession, args: Namespace) -> None:
     """Screen batches into the lake as they arrive."""
     job = batches.ContinuousScreening(Lake(spark, args.lake), _rules(args))
-    _serve(job.start(*_raw_stream(spark, args)))
+    serve(job.start(*_raw_stream(spark, args)))
 
 
 @_command("--files --pattern --lake", _RULES, _SCHEDULE)
@@ -234,14 +227,14 @@ def stream_screen_files(spark: SparkSession, args: Namespace) -> None:
     """Screen CSV files into the lake as they appear in a folder."""
     files = stream_files(spark, args.files, args.pattern or TRANSACTION_FILES)
     job = batches.ContinuousFileScreening(Lake(spark, args.lake), _rules(args))
-    _serve(job.start(files, _schedule(args)))
+    serve(job.start(files, _schedule(args)))
 
 
 @_command("--inbox", _WAREHOUSE, _RULES, _SCHEDULE)
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load batches into the warehouse as they arrive."""
     job = batches.ContinuousLoading(_warehouse(spark, args), _rules(args))
-    _serve(job.start(*_raw_stream(spark, args)))
+    serve(job.start(*_raw_stream(spark, args)))
 
 
 @_command("--inbox --topic --progress", _RULES, _SCHEDULE)
@@ -249,19 +242,19 @@ def stream_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish an alert for each suspicious row as batches arrive."""
     topic = _topic(spark, args.topic, PUBLISHED_MESSAGE)
     job = batches.AlertPublisher(topic, args.progress, _rules(args))
-    _serve(job.start(*_raw_stream(spark, args)))
+    serve(job.start(*_raw_stream(spark, args)))
 
 
 @_command("--inbox --output", _SCHEDULE)
 def watch_velocity(spark: SparkSession, args: Namespace) -> None:
     """Flag users with too many transactions within a minute."""
-    _serve(monitors.VelocityMonitor(spark, args.output).start(*_raw_stream(spark, args)))
+    serve(monitors.VelocityMonitor(spark, args.output).start(*_raw_stream(spark, args)))
 
 
 @_command("--inbox --output", _SCHEDULE)
 def watch_recoveries(spark: SparkSession, args: Namespace) -> None:
     """Pair declines with the approvals that follow them."""
-    _serve(monitors.RecoveryMonitor(spark, args.output).start(*_raw_stream(spark, args)))
+    serve(monitors.RecoveryMonitor(spark, args.output).start(*_raw_stream(spark, args)))
 
 
 @_command("--inbox --accounts --output", _SCHEDULE)
@@ -269,19 +262,19 @@ def watch_limits(spark: SparkSession, args: Namespace) -> None:
     """Report breaches of the accounts' daily limits."""
     read_accounts = partial(read_declared, spark, args.accounts, USER_ACCOUNT)
     job = monitors.DailyLimitMonitor(spark, args.output, read_accounts)
-    _serve(job.start(*_raw_stream(spark, args)))
+    serve(job.start(*_raw_stream(spark, args)))
 
 
 @_command("--topic --output", _SCHEDULE)
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Store each transaction's alert once."""
-    _serve(subscribers.AlertSubscriber(spark, args.output).start(*_alert_stream(spark, args)))
+    serve(subscribers.AlertSubscriber(spark, args.output).start(*_alert_stream(spark, args)))
 
 
 @_command("--topic --output", _SCHEDULE)
 def alert_minutes(spark: SparkSession, args: Namespace) -> None:
     """Keep alert totals per minute, however late an alert comes."""
-    _serve(subscribers.minute_totals(spark, args.output).start(*_alert_stream(spark, args)))
+    serve(subscribers.minute_totals(spark, args.output).start(*_alert_stream(spark, args)))
 
 
 @_command("--topic --output", _SCHEDULE)
@@ -290,8 +283,8 @@ def alert_closed_minutes(spark: SparkSession, args: Namespace) -> None:
     metrics = ClosedMinuteMetrics(spark, args.output)
     gate = metrics.start_gate(*_alert_stream(spark, args))
     if args.once:
-        _serve(gate)
-    _serve(gate, metrics.start_counting(_schedule(args)))
+        serve(gate)
+    serve(gate, metrics.start_counting(_schedule(args)))
 
 
 @_command("--topic --accounts --output", _SCHEDULE)
@@ -299,13 +292,13 @@ def alert_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly alert totals by reason, country and verification level."""
     read_accounts = partial(read_declared, spark, args.accounts, USER_ACCOUNT)
     job = subscribers.hourly_dashboard(spark, args.output, read_accounts)
-    _serve(job.start(*_alert_stream(spark, args)))
+    serve(job.start(*_alert_stream(spark, args)))
 
 
 @_command("--topic --output", _SCHEDULE)
 def alert_cases(spark: SparkSession, args: Namespace) -> None:
     """Keep one case per burst of a user's alerts."""
-    _serve(AlertCases(spark, args.output).start(*_alert_stream(spark, args)))
+    serve(AlertCases(spark, args.output).start(*_alert_stream(spark, args)))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,22 +10,22 @@ from paysieve.sources.tables import read_table
 
 
 def fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute fees and net amounts, and list the payments that were charged wrongly."""
+    """Payments whose rate, fee or payout is not what the tariff gives, with the right amounts."""
     return fees.fee_audit(read_payments(spark, data_dir))
 
 
 def settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many days payments take to settle, and how much money is off schedule."""
+    """Payments and money by days until settlement, marking what misses the schedule."""
     return settlement.settlement_lag(read_payments(spark, data_dir))
 
 
 def merchant_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare each merchant's payout statement by its settlement frequency."""
+    """What each merchant is owed per currency and payout period, and in all so far."""
     companies = read_table(spark, data_dir, "companies")
     return settlement.merchant_statements(read_payments(spark, data_dir), companies)
 
 
 def convert_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert payments to dollars, so that the amount threshold means the same everywhere."""
+    """Each payment in dollars at the last quoted rate, to compare across currencies."""
     rates = read_table(spark, data_dir, "fx_rates")
     return currency.in_dollars(read_payments(spark, data_dir), rates)

@@ -10,52 +10,52 @@ from paysieve.sources.tables import read_raw, read_table
 
 
 def rolling_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments that complete a burst of more than five by one user within any minute."""
+    """Payments that are at least their user's sixth within a minute, even across batches."""
     return sequences.bursts(read_payments(spark, data_dir))
 
 
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of more than three failed attempts by one user, and what followed them."""
+    """Four or more declines in a row for one user, and whether the next payment got through."""
     return sequences.decline_streaks(read_payments(spark, data_dir))
 
 
 def country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find users who pay from two different countries within an hour."""
+    """Changes of country between a user's payments that are too quick for travel."""
     return sequences.country_hops(read_payments(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find approved payments that repeat another under a new id within a minute."""
+    """Likely double billing: the same approved charge again within a minute, with another id."""
     return sequences.double_charges(read_payments(spark, data_dir))
 
 
 def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of each user's country and device."""
+    """Each user's countries and devices over time, where the warehouse keeps only the first."""
     return sequences.attribute_history(read_payments(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find amounts that are unusually high for their currency and category."""
+    """Payments far beyond the quartiles of others in the same currency and category."""
     return amounts.outliers(read_payments(spark, data_dir))
 
 
 def user_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments far above what the same user has paid before."""
+    """Payments out of line with their own user's past, as after an account takeover."""
     return amounts.user_anomalies(read_payments(spark, data_dir))
 
 
 def clipped_amount_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a high-amount threshold for each currency from its ordinary payments."""
+    """A suggested amount threshold per currency that extreme payments cannot inflate."""
     return amounts.clipped_thresholds(read_payments(spark, data_dir))
 
 
 def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which a merchant's traffic jumps far above its previous week."""
+    """Days with over three times a merchant's recent daily payments, a sign of an attack."""
     return amounts.volume_spikes(read_payments(spark, data_dir))
 
 
 def restricted_party_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find approved payments involving suspended, unverified or unregistered parties."""
+    """Money that moved although its payer or payee was suspended, unverified or unregistered."""
     return parties.restricted_party_payments(
         read_payments(spark, data_dir),
         read_table(spark, data_dir, "user_accounts"),
@@ -64,17 +64,17 @@ def restricted_party_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that shared network addresses connect, directly or through others."""
+    """Clusters of accounts that pay from the same addresses, and so may have one operator."""
     return network.rings(read_raw(spark, data_dir))
 
 
 def hops_to_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely shared network addresses tie each account to confirmed fraud."""
+    """Each account's distance, in shared addresses, from the nearest known fraudster."""
     reviews = read_table(spark, data_dir, "fraud_reviews")
     return network.hops_to_fraud(read_raw(spark, data_dir), reviews)
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the risk of confirmed fraud through the network of users and merchants."""
+    """A guilt-by-association score for users and merchants, from who pays whom."""
     reviews = read_table(spark, data_dir, "fraud_reviews")
     return network.propagate_risk(read_raw(spark, data_dir), reviews)

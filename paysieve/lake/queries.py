@@ -14,37 +14,37 @@ from paysieve.sources.tables import read_raw, read_table
 
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land raw batches unchanged in the CSV zone and read them back."""
+    """The raw CSV zone after landing all batches, which keeps an untouched copy for backfills."""
     raw_zone = Lake(spark, scratch_folder(spark)).raw
     raw_zone.land(read_raw(spark, data_dir))
     return raw_zone.read().selectExpr(*ARRIVAL_ORDER, *TRANSACTION_COLUMNS)
 
 
 def screen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen raw batches into the processed and suspicious zones and read both back."""
+    """The processed and suspicious zones, as stored by one screening run over all batches."""
     screened = screened_lake(spark, data_dir).snapshot().screened()
     return screened.selectExpr(*ARRIVAL_ORDER, "zone", *TRANSACTION_COLUMNS, "suspicion_reason")
 
 
 def rescreen_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the zones under looser thresholds and list the rows whose verdict changed."""
+    """The verdicts that change when stored batches are screened again with looser thresholds."""
     looser = FraudRules(amount_threshold=2000, frequency_threshold=10)
     return backfill.rescreen(screened_lake(spark, data_dir), read_raw(spark, data_dir), looser)
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read delivered CSV files record by record, with header checks and a quarantine."""
+    """The usable records of delivered CSV files as text, each with its file and position."""
     files = read_table(spark, data_dir, "landing_files")
     return deliveries.ingest_files(files, Lake(spark, scratch_folder(spark)))
 
 
 def csv_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every header, record and value that makes a delivered CSV file fail."""
+    """Every header, record and value that makes a delivered file fail, for its sender to fix."""
     return deliveries.file_faults(read_table(spark, data_dir, "landing_files"))
 
 
 def screen_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen delivered CSV files into the zones and report each file's outcome and counts."""
+    """The outcome and row counts of each delivered file after screening it into the lake."""
     lake = Lake(spark, scratch_folder(spark))
     deliveries.screen_files(read_table(spark, data_dir, "landing_files"), lake)
     report = lake.snapshot().report().withColumnRenamed("batch_id", "file_name")
@@ -52,6 +52,6 @@ def screen_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three registers as CSV and give control totals of what was read back."""
+    """Control totals of the three registers' CSV exports, to prove that nothing was lost."""
     registers = {name: read_table(spark, data_dir, name) for name in exports.REGISTERS}
     return exports.control_totals(exports.export_tables(spark, registers, scratch_folder(spark)))

@@ -54,10 +54,10 @@ class RawZone:
 
     def read(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """All landed rows, or those of `batch_ids`, in which case no other file is opened."""
-        folders = [self.path]
+        pattern = self.path
         if batch_ids is not None:
-            names = ",".join(map(_folder_name, batch_ids))
-            folders = matching(self.spark, f"{self.path}/batch={{{names}}}")
+            pattern += "/batch={" + ",".join(map(_folder_name, batch_ids)) + "}"
+        folders = matching(self.spark, pattern)
         if not folders:
             return no_rows(self.spark, RAW_TRANSACTION)
         rows = csv_reader(self.spark, RAW_TRANSACTION).load(folders, recursiveFileLookup=True)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from paysieve.execution import cached, checkpoint, concurrently
 from paysieve.lake.raw_zone import RawZone
-from paysieve.operators.joins import broadcast_if_few
+from paysieve.operators.joins import lookup_side
 from paysieve.schemas import CLEAN_TRANSACTION, LONG, RAW_TRANSACTION, TEXT, schema_of
 from paysieve.screening.cleaning import accepted, set_aside
 from paysieve.screening.reports import batch_funnel
@@ -117,9 +117,9 @@ class Snapshot:
     def read(self, zone: Zone, skip_files: Collection[str] = ()) -> DataFrame:
         """The current rows of one zone, without those in `skip_files`."""
         rows = self._read(zone.name, zone.schema, self._live_runs, skip_files)
-        if replaced_batches := sum(self._live_runs.values()):
+        if any(self._live_runs.values()):
             replaced = self._reports.where(F.col("replaced") & F.col("run").isin(*self._live_runs))
-            replaced = broadcast_if_few(replaced.select("batch_id", "run"), replaced_batches)
+            replaced = lookup_side(replaced.select("batch_id", "run"))
             rows = rows.join(replaced, ["batch_id", "run"], "left_anti")
         return rows.selectExpr(*zone.schema.names)
 

@@ -26,7 +26,7 @@ def _described(paid: DataFrame, data_dir: str) -> DataFrame:
 def fraud_classifier(
     spark: SparkSession, data_dir: str, scored_from: date = date(2026, 1, 1)
 ) -> DataFrame:
-    """Learn a fraud score from earlier reviewed payments, and score all later payments."""
+    """A fraud probability for each later payment, from a model of earlier analysts' verdicts."""
     described = _described(read_payments(spark, data_dir), data_dir)
     is_later = F.col("timestamp").cast("date") >= scored_from
     reviewed = verdicts(read_table(spark, data_dir, "fraud_reviews"))
@@ -36,12 +36,12 @@ def fraud_classifier(
 
 
 def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five peer groups of merchants from their traffic."""
+    """Merchants in five clusters of like traffic, so that each is compared with its peers."""
     return segments.merchant_segments(read_payments(spark, data_dir))
 
 
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what is usual among the payments that pass all rules, and rank them by rarity."""
+    """The payments that no rule flags, ranked from the most unusual, to find new fraud patterns."""
     raw = read_raw(spark, data_dir)
     passed = payments(raw).join(split(screen(raw)).suspicious, list(ARRIVAL_ORDER), "left_anti")
     described = anomalies.with_habits(_described(passed, data_dir))

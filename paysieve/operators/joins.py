@@ -1,4 +1,4 @@
-"""Joins on nullable keys, and broadcasts that are decided by counting."""
+"""Joins on nullable keys, and broadcasts that are decided by measuring."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint
-from paysieve.session import max_broadcast_rows
+from paysieve.session import max_broadcast_bytes
 
 
 def join_on(
@@ -31,17 +31,24 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow `rows` for broadcast if `row_count`, a bound on their number, is small."""
-    return F.broadcast(rows) if row_count <= max_broadcast_rows(rows.sparkSession) else rows
-
-
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow aggregate before it is joined back to the rows it came from.
+    """Compute and measure an aggregate before it is joined back to the rows it came from.
 
     A small one is broadcast, so the large side is not shuffled at all. A large one is joined
     through a shuffle of its own. That matters for hot keys: adaptive execution splits a skewed
     join only if both sides come straight from a shuffle, and an aggregate on the join key does not.
     """
     stored = checkpoint(rows)
-    return broadcast_if_few(stored, stored.count())
+    is_small = _size_in_bytes(stored) <= max_broadcast_bytes(rows.sparkSession)
+    return F.broadcast(stored) if is_small else stored
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes for each row and each value, plus the length of text and nested values."""
+    lengths = [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "struct", "array", "map"))
+    ]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

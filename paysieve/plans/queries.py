@@ -46,7 +46,7 @@ def _catalogued_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 
 
 def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run landing, screening and the warehouse load, and account for every raw row."""
+    """The fate of every raw row after the whole pipeline, so that none goes missing unnoticed."""
     lake, warehouse = Lake(spark, scratch_folder(spark)), Warehouse(spark, scratch_folder(spark))
     return run_pipeline(read_raw(spark, data_dir), lake, warehouse)
 
@@ -54,7 +54,7 @@ def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_incremental(
     spark: SparkSession, data_dir: str, cutover: str = CUTOVER_BATCH
 ) -> DataFrame:
-    """Load a growing processed zone three times and report what each run added or altered."""
+    """What three successive loads did to each table, showing that they only ever add."""
     lake, warehouse = Lake(spark, scratch_folder(spark)), Warehouse(spark, scratch_folder(spark))
     states = []
     for arrivals in (*_before_and_after(read_raw(spark, data_dir), cutover), None):
@@ -66,7 +66,7 @@ def load_warehouse_incremental(
 
 
 def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a warehouse load twice, run it to the end, and total the stored facts by day."""
+    """Daily totals of a warehouse whose load was cut short twice and then run again."""
     lake, warehouse = screened_lake(spark, data_dir), Warehouse(spark, scratch_folder(spark))
     load_processed_zone(lake, warehouse, stop_after=model.DIM_USERS)
     load_processed_zone(lake, warehouse, stop_after=model.DIM_PAYMENT_METHODS)
@@ -75,7 +75,7 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the star schema, drop and recreate it, refill it, and count its rows at each point."""
+    """Row counts before a reset of the star schema, after it, and after loading again."""
     lake = screened_lake(spark, data_dir)
     with _catalogued_warehouse(spark) as warehouse:
         load_processed_zone(lake, warehouse)
@@ -95,7 +95,7 @@ def rebuild_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take delivered CSV files through screening into the star schema, and count it with SQL."""
+    """The star tables' sizes, counted in SQL, after delivered CSV files went all the way in."""
     lake = Lake(spark, scratch_folder(spark))
     screen_files(read_table(spark, data_dir, "landing_files"), lake)
     with _catalogued_warehouse(spark) as warehouse:
@@ -106,7 +106,7 @@ def csv_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(
     spark: SparkSession, data_dir: str, cutover: int = CUTOVER_HOUR
 ) -> DataFrame:
-    """Publish the star schema in part, in full and once more, and read the facts back."""
+    """The facts as a relational database holds them after a partial and two full publications."""
     warehouse = loaded_warehouse(spark, data_dir)
     with session_database(spark) as database:
         published = PublishedStar(database)
@@ -131,7 +131,7 @@ def publish_to_database(
 def upsert_payment_status(
     spark: SparkSession, data_dir: str, cutover: str = CUTOVER_BATCH
 ) -> DataFrame:
-    """Merge the batches into the table of current payment states in two runs, and return it."""
+    """Each payment's latest status beside its first, after merging the batches in two runs."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     for arrivals in _before_and_after(read_raw(spark, data_dir), cutover):
         status.merge_payment_states(warehouse, clean(arrivals))

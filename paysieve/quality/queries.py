@@ -11,55 +11,55 @@ from paysieve.sources.tables import read_raw, read_table
 
 
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the type and completeness of every column in raw, clean and suspicious rows."""
+    """Each column's type and nulls among raw, clean and flagged rows, to see what cleaning did."""
     raw = read_raw(spark, data_dir)
     return profiling.profile_stages(raw, screen(raw))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the columns with missing values in each raw batch."""
+    """Each batch's incomplete columns, worst first, to notice a source that stops sending one."""
     return profiling.nulls_per_batch(read_raw(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first five raw, clean and suspicious rows of each batch."""
+    """A five-row glimpse of every batch as it arrived, as cleaned, and as flagged."""
     raw = read_raw(spark, data_dir)
     return profiling.preview_stages(raw, screen(raw))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after their payment day rows reach the lake."""
+    """How a payment day fills up over the following days, to decide when it can be closed."""
     return profiling.arrival_delays(read_raw(spark, data_dir))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain repeated ids: resent within a batch or across batches, identical or conflicting."""
+    """Every id that arrived more than once, where it did, and whether its copies differ."""
     return identifiers.duplicate_report(read_raw(spark, data_dir))
 
 
 def transaction_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids that are not in the standard form and give their standard spelling."""
+    """Misspelled ids, which slip past deduplication, with the spelling they should have."""
     return identifiers.id_repairs(read_raw(spark, data_dir))
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ranges of transaction numbers that never reached the lake."""
+    """The holes in the sequence of transaction numbers, which point to lost deliveries."""
     return identifiers.id_gaps(read_raw(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find references to users, merchants and transactions that do not exist."""
+    """Ids that one input table uses and the table that should define them lacks."""
     names = {name for r in audits.RELATIONS for name in (r.referring_table, r.referred_table)}
     return audits.dangling_references({name: read_table(spark, data_dir, name) for name in names})
 
 
 def currency_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each row's currency and international flag against its country."""
+    """Rows in a currency that their country does not use, or with a wrong international flag."""
     return audits.currency_flag_audit(read_raw(spark, data_dir))
 
 
 def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows whose fields contradict each other or the provider and response catalogs."""
+    """Rows that cannot be right as they stand, such as instalments on a declined payment."""
     return audits.consistency_audit(
         read_raw(spark, data_dir),
         read_table(spark, data_dir, "provider_catalog"),
@@ -68,7 +68,7 @@ def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = 2025) -> DataFrame:
-    """Blank the currency in exactly 0.5% of the rows and the network address in exactly 1%."""
+    """The raw rows with 0.5% of currencies and 1% of addresses blanked, as rehearsal data."""
     shares = {"currency": 0.005, "ip_address": 0.01}
     rows = read_raw(spark, data_dir).select(*ARRIVAL_ORDER, "transaction_id", *shares)
     blanked = rehearsal.inject_nulls(rows, shares, seed)

@@ -12,54 +12,54 @@ from paysieve.sources.tables import read_table
 
 
 def payment_method_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stored payment methods by type, by status and by country."""
+    """The mix of stored payment methods over types, statuses and countries."""
     return instruments.distribution(read_table(spark, data_dir, "payment_methods"))
 
 
 def providers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the providers within each type of stored payment method."""
+    """Which providers customers store most, for each kind of card, account or wallet."""
     return instruments.providers_by_type(read_table(spark, data_dir, "payment_methods"))
 
 
 def payment_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the stored payment methods in one row."""
+    """The register of stored payment methods in one line of totals."""
     return instruments.totals(read_table(spark, data_dir, "payment_methods"))
 
 
 def mask_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the proper mask for card and account details that are not properly masked."""
+    """Correct masks for the cards and accounts whose stored details could expose a number."""
     return instruments.mask_corrections(read_table(spark, data_dir, "payment_methods"))
 
 
 def card_expiry(spark: SparkSession, data_dir: str, as_of: date = date(2026, 2, 1)) -> DataFrame:
-    """Work out when each stored card expires and whether its status agrees."""
+    """Each card's last valid day, and whether its status has kept up with it."""
     return instruments.card_expiry(read_table(spark, data_dir, "payment_methods"), as_of)
 
 
 def match_payment_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each payment to the stored method that its user had registered at the time."""
+    """The stored card, account or wallet that each payment was most likely made with."""
     methods = read_table(spark, data_dir, "payment_methods")
     return instruments.match_payments(read_payments(spark, data_dir), methods)
 
 
 def kyc_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts whose verified flag or daily limit does not fit their verification level."""
+    """Accounts with more or less freedom than their identity check allows."""
     return parties.kyc_tier_audit(read_table(spark, data_dir, "user_accounts"))
 
 
 def merchant_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find companies whose volume, transaction count or commission does not fit their size."""
+    """Companies whose declared figures or commission lie outside the bands of their size."""
     return parties.merchant_tier_audit(read_table(spark, data_dir, "companies"))
 
 
 def merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each merchant's reported monthly volume, count and average ticket."""
+    """Monthly merchant figures computed from payments, to set against the declared ones."""
     companies = read_table(spark, data_dir, "companies")
     return parties.merchant_activity(read_payments(spark, data_dir), companies)
 
 
 def normalize_master_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize addresses, tax ids, referral codes and name suffixes in both registers."""
+    """Both registers' addresses, codes and legal forms in one spelling, fit for matching."""
     return parties.normalized_text(
         read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "companies")
     )

@@ -16,25 +16,25 @@ def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw batches: drop duplicates, fill defaults, parse dates, fold case, fix signs."""
+    """Each batch's rows after cleaning, typed and unique by id, as the fraud rules see them."""
     clean = cleaning.clean(read_raw(spark, data_dir))
     return clean.selectExpr(*ARRIVAL_ORDER, *TRANSACTION_COLUMNS)
 
 
 def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that cleaning sets aside, with the unreadable timestamp and the reason."""
+    """The rows that cleaning set aside, with their unreadable timestamp, for repair."""
     return cleaning.set_aside(cleaning.triage(read_raw(spark, data_dir))).select(
         *ARRIVAL_ORDER, "transaction_id", "amount", "timestamp", "quarantine_reason"
     )
 
 
 def dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce all batches to one cleaned record per payment, and count its copies."""
+    """One row per payment over all batches, so that resent records are not counted twice."""
     return cleaning.payments_with_copies(read_raw(spark, data_dir))
 
 
 def detect_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each clean row with the last fraud rule that it matches."""
+    """Every clean row with its verdict: the reason it is suspicious, or null."""
     return screen(read_raw(spark, data_dir)).select(
         *ARRIVAL_ORDER,
         "transaction_id",
@@ -49,28 +49,28 @@ def detect_suspicious(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the overall share of suspicious transactions in one row."""
+    """The headline figure of screening: how many of all clean rows were flagged."""
     return reports.suspicious_rate(screen(read_raw(spark, data_dir)))
 
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many transactions are suspicious, and why."""
+    """Flagged rows per reason, to show which rule brings analysts the most work."""
     return reports.reason_breakdown(screen(read_raw(spark, data_dir)))
 
 
 def batch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each batch loaded, dropped, cleaned, flagged and passed."""
+    """Where each batch's rows went, from arrival to verdict, to spot a bad delivery."""
     raw = read_raw(spark, data_dir)
     return reports.batch_funnel(raw, with_reason(assess(raw)))
 
 
 def frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users with more than five transactions in a batch, and what they did there."""
+    """A summary of each user whom the frequency rule caught in a batch."""
     return reports.frequent_users(_assessed(spark, data_dir))
 
 
 def rows_of_frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row of the users with more than five transactions in its batch."""
+    """Every row that the frequency rule caught, for an analyst to go through."""
     return reports.rows_of_frequent_users(_assessed(spark, data_dir)).select(
         *ARRIVAL_ORDER,
         "user_id",
@@ -84,17 +84,17 @@ def rows_of_frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which hours of the week each country's suspicious traffic concentrates."""
+    """A full weekday-by-hour grid of flagged traffic per country, for planning analysts' shifts."""
     return reports.suspicious_by_hour_of_week(screen(read_raw(spark, data_dir)))
 
 
 def high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find merchants and countries with more than twice the overall suspicious share."""
+    """Each merchant's and country's flag rate against the overall one, marking the worst."""
     return reports.high_risk_segments(screen(read_raw(spark, data_dir)))
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one record per account with its screening history and stored payment methods."""
+    """An account's flags, payment methods and own risk score side by side, for case work."""
     return reports.user_risk_profile(
         screen(read_raw(spark, data_dir)),
         read_table(spark, data_dir, "user_accounts"),
@@ -103,16 +103,16 @@ def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fraud rules fire together."""
+    """Traffic per combination of matching rules, which reveals rules that add little."""
     return tuning.rule_overlap(_assessed(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much traffic the fraud rules would flag under other thresholds."""
+    """The alert load under 36 combinations of thresholds, to try a change before making it."""
     return tuning.threshold_sweep(_assessed(spark, data_dir))
 
 
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each fraud rule's catches against its false alarms on reviewed transactions."""
+    """How often each rule agrees with the analysts' verdicts, and how much fraud it misses."""
     reviewed = verdicts(read_table(spark, data_dir, "fraud_reviews"))
     return tuning.rule_precision_recall(_assessed(spark, data_dir), reviewed)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.paysieve.maxGroupRows"
-MAX_BROADCAST_ROWS = "spark.paysieve.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.paysieve.maxBroadcastBytes"
 STATE_PARTITIONS = "spark.paysieve.statePartitions"
 
 RECOMMENDED_SETTINGS = {
@@ -53,9 +53,9 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """Rows up to which a counted table of keys is broadcast instead of shuffled."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """Uncompressed size up to which a measured table is broadcast instead of shuffled."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def is_local(spark: SparkSession) -> bool:

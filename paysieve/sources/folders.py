@@ -26,6 +26,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme and full path."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents if they are missing."""
     file_system, path = hadoop_path(spark, folder)

@@ -36,7 +36,7 @@ def _monitored(
 
 
 def stream_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen each batch as it lands, and return the final content of both zones."""
+    """Both zones after batches were screened on arrival, which equal those of the batch job."""
     lake = Lake(spark, scratch_folder(spark))
     replay(read_raw(spark, data_dir), "batch_id", ContinuousScreening(lake).start)
     shown = ["transaction_id", "user_id", "amount", "status", "timestamp", "suspicion_reason"]
@@ -44,7 +44,7 @@ def stream_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each batch as it arrives, and return the final facts with their user and merchant."""
+    """The facts, with their user and merchant, after batches were loaded on arrival."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     replay(read_raw(spark, data_dir), "batch_id", ContinuousLoading(warehouse).start)
     fact = ["transaction_id", "time_key", "amount", "status"]
@@ -53,7 +53,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a JSON alert for each suspicious row, and return the topic's messages decoded."""
+    """The alert topic after publishing: one JSON message per flagged row, also shown decoded."""
     topic = Inbox(spark, scratch_folder(spark), PUBLISHED_MESSAGE)
     publisher = AlertPublisher(topic, progress=scratch_folder(spark))
     replay(read_raw(spark, data_dir), "batch_id", publisher.start)
@@ -62,29 +62,29 @@ def stream_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the alert topic and raise each transaction's alert once."""
+    """The alerts that a subscriber raised, one per transaction despite redeliveries."""
     return _subscribed(data_dir, subscribers.AlertSubscriber(spark, scratch_folder(spark)))
 
 
 def stream_fraud_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the number and total amount of alerts per minute."""
+    """Running alert totals for each minute, which late messages still correct."""
     return _subscribed(data_dir, subscribers.minute_totals(spark, scratch_folder(spark)))
 
 
 def stream_alert_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly alert totals by reason and by the account's country and verification level."""
+    """Running alert totals per hour, reason, account country and verification level."""
     read_accounts = partial(read_table, spark, data_dir, "user_accounts")
     dashboard = subscribers.hourly_dashboard(spark, scratch_folder(spark), read_accounts)
     return _subscribed(data_dir, dashboard)
 
 
 def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's bursts of alerts into cases."""
+    """A user's alerts bundled until half an hour of quiet, so that one analyst takes them all."""
     return _subscribed(data_dir, AlertCases(spark, scratch_folder(spark)))
 
 
 def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each minute's alert figures once, and show what came too late or is still pending."""
+    """Final alert totals per minute, beside the alerts that came too late or are still pending."""
     metrics = ClosedMinuteMetrics(spark, scratch_folder(spark))
     replay(
         read_table(spark, data_dir, "alert_messages"),
@@ -96,17 +96,17 @@ def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag users with more than five transactions within a minute, across batch borders."""
+    """The sliding minutes in which a user had over five transactions, from any batches."""
     return _monitored(read_raw(spark, data_dir), VelocityMonitor(spark, scratch_folder(spark)))
 
 
 def stream_decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair declined attempts with an approval that follows soon at the same merchant."""
+    """Each decline with the approval that followed within ten minutes, as card testers cause."""
     return _monitored(read_raw(spark, data_dir), RecoveryMonitor(spark, scratch_folder(spark)))
 
 
 def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track approved spending per user and day, and report breaches of the daily limit."""
+    """The days on which an account overspent its limit, and the payment that took it over."""
     read_accounts = partial(read_table, spark, data_dir, "user_accounts")
     monitor = DailyLimitMonitor(spark, scratch_folder(spark), read_accounts)
     return _monitored(read_raw(spark, data_dir), monitor)

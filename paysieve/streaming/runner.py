@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import signal
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -60,12 +61,24 @@ def start_job(
         return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 
-def await_jobs(*jobs: StreamingQuery) -> None:
-    """Wait until the jobs end. If one fails or the wait is interrupted, stop them all cleanly."""
+def await_jobs(*jobs: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until the jobs end, one fails or `stop` is set, and leave none of them running."""
     running = list(jobs)
     try:
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [job for job in running if not job.awaitTermination(timeout=1)]
     finally:
         for job in jobs:
             job.stop()
+
+
+def serve(*jobs: StreamingQuery) -> None:
+    """Wait for the jobs in the main thread, and stop them cleanly on Ctrl-C or SIGTERM."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = [signal.signal(number, lambda *_: stop.set()) for number in signals]
+    try:
+        await_jobs(*jobs, stop=stop)
+    finally:
+        for number, handler in zip(signals, previous):
+            signal.signal(number, handler)

@@ -9,15 +9,15 @@ from paysieve.traffic import sketches
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily and trailing 30-day distinct users per country."""
+    """Each country's audience per day and per 30 days, from mergeable sketches."""
     return sketches.active_users(read_raw(spark, data_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of processing time per provider and day."""
+    """Each provider's typical and worst processing times per day, to catch slowdowns."""
     return sketches.latency_percentiles(read_raw(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the merchants, users and network addresses that hold 1% of the rows or more."""
+    """The merchants, users and addresses behind 1% of the rows or more."""
     return sketches.heavy_hitters(read_raw(spark, data_dir))

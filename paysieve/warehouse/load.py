@@ -22,7 +22,7 @@ from paysieve.lake.zones import PROCESSED, Lake, Snapshot
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.joins import join_on
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
-from paysieve.session import max_broadcast_rows
+from paysieve.session import max_broadcast_bytes
 from paysieve.warehouse.constraints import IS_LOADABLE, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
@@ -92,7 +92,7 @@ class _Load:
         constraints bound. A table that dwarfs it is then scanned but not shuffled.
         """
         stored = self._warehouse.stored(table)
-        is_small = self.row_count <= max_broadcast_rows(self._warehouse.spark)
+        is_small = self.row_count * table.max_key_bytes <= max_broadcast_bytes(stored.spark)
         is_dwarfed = stored.size_in_bytes() > self.row_count * _DWARFING_BYTES_PER_ROW
         if table is DIM_TIME or not (is_small and is_dwarfed):
             return stored.read()

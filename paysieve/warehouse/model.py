@@ -39,6 +39,11 @@ class Table:
         """The column by which facts refer to a dimension."""
         return self.surrogate_key or self.natural_key[0]
 
+    @property
+    def max_key_bytes(self) -> int:
+        """The most space that a natural key can take. A code point needs up to four bytes."""
+        return sum(8 + 4 * (f.max_length or 0) for f in self.fields if f.name in self.natural_key)
+
     @property
     def nullable(self) -> list[str]:
         return [field.name for field in self.fields if not field.required]

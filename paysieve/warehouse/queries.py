@@ -20,7 +20,7 @@ def _with_dimension(spark: SparkSession, data_dir: str, dimension: model.Table)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the processed zone into the star schema and return the facts with their natural keys."""
+    """The fact table after a load from the lake, joined back to its dimensions' natural keys."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     load_processed_zone(screened_lake(spark, data_dir), warehouse)
     return reports.facts_with(warehouse, *model.KEYED_DIMENSIONS).select(
@@ -29,53 +29,53 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the hourly time dimension."""
+    """The stored time dimension: calendar columns for each hour that has loadable rows."""
     return _with_dimension(spark, data_dir, model.DIM_TIME).read(model.DIM_TIME)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the user dimension, with each user's first-seen country and device."""
+    """The stored user dimension, with the country and device of each user's first row."""
     return _with_dimension(spark, data_dir, model.DIM_USERS).read(model.DIM_USERS)
 
 
 def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the merchant dimension, with each merchant's first-seen category."""
+    """The stored merchant dimension, with the category of each merchant's first row."""
     return _with_dimension(spark, data_dir, model.DIM_MERCHANTS).read(model.DIM_MERCHANTS)
 
 
 def dim_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the dimension of payment method and provider pairs."""
+    """The stored dimension of ways to pay: one member for each method and provider."""
     warehouse = _with_dimension(spark, data_dir, model.DIM_PAYMENT_METHODS)
     return warehouse.read(model.DIM_PAYMENT_METHODS)
 
 
 def merge_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the company register into the stored merchant dimension."""
+    """The merchant dimension after it got names from the register, as payments carry none."""
     warehouse = _with_dimension(spark, data_dir, model.DIM_MERCHANTS)
     return dimensions.merge_company_register(warehouse, read_table(spark, data_dir, "companies"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the normal rows that the warehouse must refuse, and say why."""
+    """Each value that keeps a normal row out of the warehouse: missing, too long or too large."""
     return constraints.violations(read_normal_rows(spark, data_dir))
 
 
 def exact_time_lookup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many facts would lose their time key to a look-up by exact timestamp."""
+    """The facts per hour that a warehouse joining on the exact timestamp leaves without a time."""
     return reports.exact_time_lookup_losses(constraints.loadable(read_normal_rows(spark, data_dir)))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report volume and fee revenue with subtotals by period, country and category."""
+    """Approved volume, fees and payouts at every level from month and category up to the total."""
     return reports.revenue_rollup(loaded_warehouse(spark, data_dir))
 
 
 def provider_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare providers each month by approval rate, speed and commonest decline code."""
+    """A monthly scorecard of each provider: approvals, processing time and main decline code."""
     return reports.provider_approval_rates(loaded_warehouse(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest merchants of each category and month."""
+    """Each category's ten biggest merchants per month, and the share of volume that they hold."""
     companies = read_table(spark, data_dir, "companies")
     return reports.top_merchants(loaded_warehouse(spark, data_dir), companies)

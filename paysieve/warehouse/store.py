@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.execution import checkpoint, concurrently
 from paysieve.operators.joins import join_on
 from paysieve.operators.keys import with_new_keys
+from paysieve.sources.folders import absolute
 from paysieve.sources.stored import StoredTable
 from paysieve.sources.tables import no_rows
 from paysieve.warehouse.model import FACTS, STAR, Table
@@ -22,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
-        self.root = root
+        self.root = absolute(spark, root)
         self.database = database
 
     def stored(self, table: Table) -> StoredTable:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from paysieve.lake.zones import Lake
 from paysieve.session import (
-    MAX_BROADCAST_ROWS,
+    MAX_BROADCAST_BYTES,
     MAX_GROUP_ROWS,
     STATE_PARTITIONS,
     temporary_settings,
@@ -19,7 +19,7 @@ from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
 # Limits under which a few rows take the plans that are meant for very large groups.
-TINY_LIMITS = {MAX_GROUP_ROWS: 7, MAX_BROADCAST_ROWS: 3}
+TINY_LIMITS = {MAX_GROUP_ROWS: 7, MAX_BROADCAST_BYTES: 50}
 
 
 @pytest.fixture(scope="session")

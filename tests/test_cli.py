@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import signal
+import threading
+
 import pytest
 
 from paysieve.catalog import all_queries
 from paysieve.cli import main
 from paysieve.session import temporary_settings
 from paysieve.sources.jdbc import JDBC_SETTINGS, embedded_database
-from paysieve.streaming import subscribers
+from paysieve.streaming import runner, subscribers
 from paysieve.warehouse.model import FACTS
 from tests.support import column, csv_text, raw_records, tuples, write_tables
 
@@ -39,7 +43,8 @@ def test_a_query_can_be_saved(spark, data_dir, tmp_path):
 def test_batches_go_from_landing_to_the_database(spark, data_dir, lake, warehouse):
     assert run("land", "--input", f"{data_dir}/raw_transactions.parquet", "--lake", lake.root) == 0
     assert run("screen", "--lake", lake.root, "--amount-threshold", "2000") == 0
-    assert run("load", "--lake", lake.root, "--warehouse", warehouse.root, "--database", "dw") == 0
+    relative = os.path.relpath(warehouse.root.removeprefix("file:"))
+    assert run("load", "--lake", lake.root, "--warehouse", relative, "--database", "dw") == 0
     assert spark.sql("SELECT count(*) FROM dw.fact_transactions").first()[0] == 2
     with embedded_database(spark) as database:
         with temporary_settings(spark, {f"{JDBC_SETTINGS}.url": database.url}):
@@ -83,3 +88,15 @@ def test_a_stream_of_csv_files_screens_each_file_once(tmp_path, lake):
         ("transactions_1.csv", 1, 2),
         ("transactions_2.csv", 2, 2),
     ]
+
+
+def test_an_interrupt_stops_a_stream_cleanly(spark, tmp_path, lake, monkeypatch):
+    await_jobs = runner.await_jobs
+
+    def interrupted_while_waiting(*jobs, stop):
+        threading.Timer(0.5, os.kill, (os.getpid(), signal.SIGINT)).start()
+        await_jobs(*jobs, stop=stop)
+
+    monkeypatch.setattr(runner, "await_jobs", interrupted_while_waiting)
+    assert run("stream-screen", "--inbox", tmp_path / "inbox", "--lake", lake.root) == 0
+    assert not spark.streams.active

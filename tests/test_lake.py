@@ -41,6 +41,7 @@ def test_any_text_survives_the_raw_zone(spark, lake):
 
 
 def test_landing_a_batch_again_replaces_only_that_batch(spark, lake):
+    assert lake.raw.read().isEmpty()
     lake.raw.land(raw_frame(spark, {"batch_id": "a"}, {"batch_id": "a"}, {"batch_id": "b/é"}))
     lake.raw.land(raw_frame(spark, {"batch_id": "a", "row_seq": 9}))
     assert tuples(lake.raw.read(), "batch_id", "row_seq") == [("a", 9), ("b/é", 3)]

@@ -9,7 +9,7 @@ import pytest
 from paysieve.catalog import queries_of
 from paysieve.operators.joins import lookup_side
 from paysieve.screening import queries as screening
-from paysieve.session import MAX_BROADCAST_ROWS, temporary_settings
+from paysieve.session import MAX_BROADCAST_BYTES, temporary_settings
 from tests.support import sample_dir
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -35,10 +35,13 @@ def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, True), (99, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of, limit, is_broadcast):
-    with temporary_settings(spark, {**NO_AUTOMATIC_BROADCAST, MAX_BROADCAST_ROWS: limit}):
-        joined = spark.range(1000).join(lookup_side(spark.range(100)), "id")
+@pytest.mark.parametrize(
+    ("rows", "text_length", "is_broadcast"), [(10, 1, True), (100, 1, False), (1, 1000, False)]
+)
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, plan_of, rows, text_length, is_broadcast):
+    table = spark.range(rows).selectExpr("id", f"struct(repeat('x', {text_length})) AS note")
+    with temporary_settings(spark, {**NO_AUTOMATIC_BROADCAST, MAX_BROADCAST_BYTES: 1000}):
+        joined = spark.range(1000).join(lookup_side(table), "id")
         assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
 
 
