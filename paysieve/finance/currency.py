@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.money import round_to_cents
+from paysieve.operators.joins import lookup_side
 from paysieve.screening.rules import DEFAULT_RULES
 
 
@@ -33,9 +34,9 @@ def in_dollars(
     last_quotes = quotes.groupBy("currency").agg(F.max("rate_date").alias("last_quote"))
     rate = F.when(F.col("currency") == "USD", 1).otherwise(F.col("usd_rate"))
     return (
-        payments.join(last_quotes, "currency", "left")
+        payments.join(lookup_side(last_quotes), "currency", "left")
         .withColumn("rate_day", F.least(F.col("timestamp").cast("date"), "last_quote"))
-        .join(_rate_calendar(quotes), ["currency", "rate_day"], "left")
+        .join(lookup_side(_rate_calendar(quotes)), ["currency", "rate_day"], "left")
         .select("transaction_id", "currency", "amount", "rate_date", "usd_rate")
         .withColumn("usd_rate", rate.cast(rates.schema["usd_rate"].dataType))
         .withColumn("amount_usd", round_to_cents(F.col("amount") * F.col("usd_rate")))

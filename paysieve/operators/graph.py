@@ -64,7 +64,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 15)
             break
         if step == plain_steps:
             arcs = written(_with_shortcuts(arcs))
-        one_edge_on = _nearest(_extended(frontier, arcs))
+        # Without a shuffle after the aggregate, adaptive execution could not split a hub's join.
+        one_edge_on = _nearest(_extended(frontier, arcs)).hint("rebalance")
         known = best.withColumn("improved", F.lit(False))
         best = checkpoint(_nearest(known.union(one_edge_on).union(_extended(one_edge_on, arcs))))
     return best.drop("improved")

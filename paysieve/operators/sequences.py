@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from paysieve.session import max_group_rows
 
 # Each group beyond the largest thousand holds under 0.1% of the rows, so it needs no slicing.
 _MOST_SLICED_GROUPS = 1_000
-_MOST_SLICES = 20_000
+_FEWEST_SLICES, _MOST_SLICES = 8, 20_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 
 
@@ -79,16 +79,16 @@ def look_back(
         steps: new columns by name. A step may use the columns that earlier steps added.
         reverse: walk each group from its end, to measure the rows that follow instead.
     """
-    rows = checkpoint(rows)
-    group = F.xxhash64(*keys) if keys else F.lit(0)
+    rows, scan = checkpoint(rows), _Scan(keys, order, steps, reverse)
+    if not keys:
+        return scan.in_slices(rows, rows.count())
+    group = F.xxhash64(*keys)
     hot = _hot_groups(rows, group)
     if not hot:
-        return _scan_whole(rows, keys, order, steps, reverse)
+        return scan.whole(rows)
     is_hot = group.isin(list(hot))
-    slices = min(math.ceil(sum(hot.values()) / max_group_rows(rows.sparkSession)), _MOST_SLICES)
-    return _scan_whole(rows.where(~is_hot), keys, order, steps, reverse).unionByName(
-        _scan_in_slices(rows.where(is_hot), keys, order, steps, reverse, slices)
-    )
+    sliced = scan.in_slices(rows.where(is_hot), sum(hot.values()))
+    return scan.whole(rows.where(~is_hot)).unionByName(sliced)
 
 
 def _hot_groups(rows: DataFrame, group: Column) -> dict[int, float]:
@@ -100,64 +100,57 @@ def _hot_groups(rows: DataFrame, group: Column) -> dict[int, float]:
     return {row["group"]: row["count"] / fraction for row in largest.take(_MOST_SLICED_GROUPS)}
 
 
-def _directed(order: Sequence[str], reverse: bool) -> list[Column]:
-    return [F.desc(name) if reverse else F.asc(name) for name in order]
-
-
 def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan_whole(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    steps: Sequence[Measures],
-    reverse: bool,
-) -> DataFrame:
-    earlier = _earlier(keys, _directed(order, reverse))
-    for step in steps:
-        rows = rows.withColumns({name: measure.over(earlier) for name, measure in step.items()})
-    return rows
+def _measured(rows: DataFrame, step: Measures, earlier: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: measure.over(earlier) for name, measure in step.items()})
 
 
-def _scan_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    steps: Sequence[Measures],
-    reverse: bool,
-    slices: int,
-) -> DataFrame:
-    # Range borders are sampled anew on each evaluation; the checkpoint fixes them.
-    ranged = rows.repartitionByRange(slices, *keys, *_directed(order, reverse))
-    rows = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_keys = ["_slice", *keys]
-    for step in steps:
-        carried = lookup_side(_carried_into_slices(rows, keys, order, step, reverse))
-        scanned = _scan_whole(rows, slice_keys, order, [step], reverse)
-        combined = {
-            name: measure.combine(F.col(name), F.col("_carried")[name])
-            for name, measure in step.items()
-        }
-        rows = join_on(scanned, carried, slice_keys).withColumns(combined).drop("_carried")
-    return rows.drop("_slice")
-
-
-def _carried_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Measures, reverse: bool
-) -> DataFrame:
-    """For each slice of each group, the step's measures over all slices before it."""
-    place = F.struct(*order)
-    summaries = rows.groupBy("_slice", *keys).agg(
-        *[measure.of_slice(place, reverse).alias(name) for name, measure in step.items()]
-    )
-    earlier_slices = _earlier(keys, ["_slice"])
-    carried = [
-        type(measure)(F.col(name)).over(earlier_slices).alias(name)
-        for name, measure in step.items()
-    ]
-    return summaries.select("_slice", *keys, F.struct(*carried).alias("_carried"))
+@dataclass(frozen=True)
+class _Scan:
+    """The two ways to carry out one `look_back`."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    steps: Sequence[Measures]
+    reverse: bool
+
+    def whole(self, rows: DataFrame) -> DataFrame:
+        for step in self.steps:
+            rows = _measured(rows, step, _earlier(self.keys, self._direction()))
+        return rows
+
+    def in_slices(self, rows: DataFrame, row_count: float) -> DataFrame:
+        needed = math.ceil(row_count / max_group_rows(rows.sparkSession))
+        slices = min(max(needed, _FEWEST_SLICES), _MOST_SLICES)
+        # Range borders are sampled anew on each evaluation; the checkpoint fixes them.
+        ranged = rows.repartitionByRange(slices, *self.keys, *self._direction())
+        rows = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+        slice_keys = ["_slice", *self.keys]
+        for step in self.steps:
+            carried = lookup_side(self._carried_into_slices(rows, step))
+            scanned = _measured(rows, step, _earlier(slice_keys, self._direction()))
+            combined = {
+                name: measure.combine(F.col(name), F.col("_carried")[name])
+                for name, measure in step.items()
+            }
+            rows = join_on(scanned, carried, slice_keys).withColumns(combined).drop("_carried")
+        return rows.drop("_slice")
+
+    def _carried_into_slices(self, rows: DataFrame, step: Measures) -> DataFrame:
+        """For each slice of each group, the step's measures over all slices before it."""
+        place = F.struct(*self.order)
+        summaries = rows.groupBy("_slice", *self.keys).agg(
+            *[measure.of_slice(place, self.reverse).alias(name) for name, measure in step.items()]
+        )
+        over_summaries = {name: replace(each, value=F.col(name)) for name, each in step.items()}
+        carried = _measured(summaries, over_summaries, _earlier(self.keys, ["_slice"]))
+        return carried.select("_slice", *self.keys, F.struct(*step).alias("_carried"))
+
+    def _direction(self) -> list[Column]:
+        return [F.desc(name) if self.reverse else F.asc(name) for name in self.order]
 
 
 def as_of_join(

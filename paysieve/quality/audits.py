@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.domain import API_USER_AGENT, CARD_METHODS, HOME_CURRENCIES
 from paysieve.functions.logic import holds, look_up, names_of_true
+from paysieve.operators.joins import lookup_side
 from paysieve.schemas import ARRIVAL_ORDER
 
 
@@ -36,7 +37,8 @@ def dangling_references(
 ) -> DataFrame:
     """Each value that is referred to but does not exist, with the number of rows that hold it.
 
-    Both sides are reduced to one row per value before they meet, so no value can be hot.
+    Both sides are reduced to one row per value before they meet, so no value can be hot. That
+    takes an outer join, because Spark would move an anti-join in front of the counting.
     """
 
     def dangling(relation: Relation) -> DataFrame:
@@ -83,7 +85,7 @@ def consistency_audit(raw: DataFrame, providers: DataFrame, responses: DataFrame
     rows = raw.withColumns({n: F.lower(n) for n in ("status", "payment_method", "device_type")})
     for rule, pairs in listed_pairs.items():
         listed = pairs.distinct().withColumn(f"{rule}_listed", F.lit(True))
-        rows = rows.join(listed, pairs.columns, "left")
+        rows = rows.join(lookup_side(listed), pairs.columns, "left")
 
     status, method = F.col("status"), F.col("payment_method")
     approved_credit = holds((status == "approved") & (method == "credit_card"))

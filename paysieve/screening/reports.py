@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint
 from paysieve.functions.logic import look_up
 from paysieve.functions.moments import exact
 from paysieve.functions.money import money_sum, percentage
-from paysieve.operators.dedup import position_by_count
 from paysieve.screening.cleaning import INVALID_TIMESTAMP
 from paysieve.screening.frequency import USER_FREQUENCY
 from paysieve.screening.rules import DEFAULT_RULES, REASONS, FraudRules
@@ -54,19 +53,19 @@ def suspicious_rate(labelled: DataFrame) -> DataFrame:
 def reason_breakdown(labelled: DataFrame) -> DataFrame:
     """Suspicious rows per reason, most frequent first, beside the overall suspicious rate."""
     per_reason = labelled.groupBy("suspicion_reason").agg(*_traffic())
-    all_reasons = Window.partitionBy()
-    return (
-        per_reason.withColumn("total_rows", F.sum("transactions").over(all_reasons))
-        .withColumn("suspicious_rows", F.sum("suspicious").over(all_reasons))
-        .where("suspicion_reason IS NOT NULL")
-        .select(
-            "suspicion_reason",
-            "transactions",
-            position_by_count([], "transactions", "suspicion_reason").alias("position"),
-            "total_rows",
-            "suspicious_rows",
-            percentage("suspicious_rows", "total_rows").alias("suspicious_pct"),
-        )
+    line = "IF(suspicious > 0, struct(-suspicious AS rank, suspicion_reason, transactions), NULL)"
+    overall = per_reason.agg(
+        F.sum("transactions").alias("total_rows"),
+        F.sum("suspicious").alias("suspicious_rows"),
+        F.expr(f"sort_array(collect_list({line})) AS line_per_rule"),
+    )
+    return overall.select("*", F.posexplode("line_per_rule").alias("place", "line")).select(
+        "line.suspicion_reason",
+        "line.transactions",
+        F.expr("place + 1 AS position"),
+        "total_rows",
+        "suspicious_rows",
+        percentage("suspicious_rows", "total_rows").alias("suspicious_pct"),
     )
 
 

@@ -21,8 +21,9 @@ TRANSACTION_FILES = "transactions_*.csv"
 # A field is an optional quoted part and then anything up to a comma or line end. Possessive
 # quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
+# A record starts anywhere but at a leading byte-order mark, an empty line or the end of the file.
+_RECORD = r"(?!\A\x{FEFF}|\r?\n|\z)" + f"{_FIELD}(?:,{_FIELD})*+"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> DataFrame:
@@ -67,7 +68,6 @@ def with_headers(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFram
     known = F.filter("header", lambda name: F.array_contains(expected, name))
     return (
         files.where(F.col("file_name").like(like))
-        .select("file_name", F.regexp_replace("content", _BYTE_ORDER_MARK, "").alias("content"))
         .withColumn("header", _fields(F.regexp_extract("content", _RECORD, 0)))
         .withColumn("header_ok", F.sort_array(known) == F.sort_array(expected))
     )

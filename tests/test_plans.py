@@ -46,8 +46,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, plan_of, rows, text_le
 
 
 @pytest.mark.parametrize("area", ["screening", "quality", "registers", "finance", "traffic"])
-def test_reports_use_neither_python_nor_all_pairs_joins(spark, plan_of, area):
+def test_no_report_uses_python_all_pairs_or_a_shuffle_on_few_values(spark, plan_of, area):
     with temporary_settings(spark, NO_AUTOMATIC_BROADCAST):
         for name, query in queries_of(area).items():
             plan = plan_of(query(spark, sample_dir("sf0.001")))
             assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan), name
+            assert not re.search(r"hashpartitioning\((status|currency)#", plan), name
