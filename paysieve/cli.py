@@ -30,7 +30,7 @@ from paysieve.streaming.inbox import Inbox
 from paysieve.streaming.kafka import KafkaTopic
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, TOPIC
 from paysieve.streaming.runner import EVERY_MINUTE, UNTIL_CAUGHT_UP, Schedule, serve
-from paysieve.warehouse.load import load_processed_zone
+from paysieve.warehouse.load import load_new_runs, load_processed_zone
 from paysieve.warehouse.publish import PublishedStar
 from paysieve.warehouse.store import Warehouse
 
@@ -46,6 +46,7 @@ _OPTIONS = {
     "--batch": {"action": "append", "help": "take only this batch; may be repeated"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--database": {"help": "also keep the star tables in this database of Spark's catalog"},
+    "--new-only": {"action": "store_true", "help": "skip the lake's runs loaded this way before"},
     "--drop": {"action": "store_true", "help": "drop the tables first"},
     "--inbox": {"required": True, "help": "folder in which raw batches arrive"},
     "--topic": {"required": True, "help": "folder of the alert topic, or kafka://SERVERS/NAME"},
@@ -131,10 +132,11 @@ def setup(spark: SparkSession, args: Namespace) -> None:
         warehouse.create()
 
 
-@_command("--lake", _WAREHOUSE)
+@_command("--lake --new-only", _WAREHOUSE)
 def load(spark: SparkSession, args: Namespace) -> int:
     """Load the processed zone into the warehouse. Exits with 1 if any row was unreadable."""
-    report = load_processed_zone(Lake(spark, args.lake), _warehouse(spark, args))
+    job = load_new_runs if args.new_only else load_processed_zone
+    report = job(Lake(spark, args.lake), _warehouse(spark, args))
     print(report)
     return 1 if report.unread_rows or report.unreadable_files else 0
 

@@ -72,11 +72,12 @@ class Lake:
             sides = {"processed": normal, "suspicious": suspicious, "quarantine": set_aside(judged)}
             return self._store(sides, report)
 
-    def snapshot(self, as_of: int | None = None) -> Snapshot:
-        """The zones as they are now, or as they were after run `as_of`."""
+    def snapshot(self, as_of: int | None = None, after: int = 0) -> Snapshot:
+        """The zones as they are now or were after run `as_of`, without the runs up to `after`."""
         reports = folders.finished(self.spark, f"{self.root}/{REPORTS}/run=*")
         runs = sorted(folders.number_in(folder, "run") for folder in reports)
-        return Snapshot(self, [run for run in runs if as_of is None or run <= as_of])
+        last = max(runs, default=0) if as_of is None else as_of
+        return Snapshot(self, [run for run in runs if after < run <= last])
 
     def compact(self) -> int:
         """Rewrite the current rows as one run, after which no earlier folder is needed."""

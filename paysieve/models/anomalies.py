@@ -43,8 +43,8 @@ class Trait:
 
 TRAITS = {
     "amount_for_category": Trait("floor(log2(1 + amount))", "hash(category)"),
-    "amount_for_payer": Trait("bigint(round(log2(1 + amount) - user_usual_amount))"),
-    "amount_for_payee": Trait("bigint(round(log2(1 + amount) - merchant_usual_amount))"),
+    "amount_for_payer": Trait("floor(log2(1 + amount) - user_usual_amount + 0.5)"),
+    "amount_for_payee": Trait("floor(log2(1 + amount) - merchant_usual_amount + 0.5)"),
     "hour_of_day": Trait("hour(timestamp)"),
     "device": Trait("hash(device_type)"),
     "away_from_home": Trait("int(country <> user_country)"),
@@ -61,8 +61,8 @@ def with_habits(payments: DataFrame) -> DataFrame:
     """Add the mean log amount of each payment's user and of its merchant."""
     described = payments
     for party in ("user", "merchant"):
-        # Summing decimals makes the mean independent of the order of the rows.
-        usual = F.expr(f"avg(CAST(log2(1 + amount) AS decimal(8, 4))) AS {party}_usual_amount")
+        # Summing whole numbers makes the mean independent of the order of the rows.
+        usual = F.expr(f"avg(floor(100 * log2(1 + amount))) / 100 AS {party}_usual_amount")
         habits = lookup_side(payments.groupBy(f"{party}_id").agg(usual))
         described = described.join(habits, f"{party}_id", "left")
     return described

@@ -12,9 +12,8 @@ from paysieve.fraud.reviews import verdicts
 from paysieve.models import anomalies, classifier, segments
 from paysieve.models.context import with_parties
 from paysieve.plans.inputs import read_payments
-from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.cleaning import payments
-from paysieve.screening.rules import screen, split
+from paysieve.screening.rules import assess, split, with_reason
 from paysieve.sources.tables import read_raw, read_table
 
 
@@ -42,7 +41,6 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that no rule flags, ranked from the most unusual, to find new fraud patterns."""
-    raw = read_raw(spark, data_dir)
-    passed = payments(raw).join(split(screen(raw)).suspicious, list(ARRIVAL_ORDER), "left_anti")
+    passed = split(payments(with_reason(assess(read_raw(spark, data_dir))))).normal
     described = anomalies.with_habits(_described(passed, data_dir))
     return anomalies.ranked(anomalies.score(described, anomalies.fit(described)))

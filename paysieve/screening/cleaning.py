@@ -78,28 +78,13 @@ def payments(raw: DataFrame) -> DataFrame:
 
     A payment whose first row lacks an amount or a valid time is left out; no later copy stands in.
     """
-    return usable(first_per_key(_identified(raw), ["transaction_id"], ARRIVAL_ORDER))
+    require_columns(raw, _REQUIRED, "cleaning")
+    identified = raw.where("transaction_id IS NOT NULL")
+    firsts = standardize(first_per_key(identified, ["transaction_id"], ARRIVAL_ORDER))
+    return firsts.where("amount IS NOT NULL AND timestamp IS NOT NULL")
 
 
 def payments_with_copies(raw: DataFrame) -> DataFrame:
     """`payments` with `copies`, the number of raw rows that carry each id."""
-    others = [name for name in raw.columns if name != "transaction_id"]
-    firsts = (
-        _identified(raw)
-        .groupBy("transaction_id")
-        .agg(
-            F.min_by(F.struct(*others), F.struct(*ARRIVAL_ORDER)).alias("first"),
-            F.count("*").alias("copies"),
-        )
-    )
-    return usable(firsts.select("transaction_id", "first.*", "copies"))
-
-
-def usable(first_rows: DataFrame) -> DataFrame:
-    """Standardize the first rows of payments and keep those with an amount and a valid time."""
-    return standardize(first_rows).where("amount IS NOT NULL AND timestamp IS NOT NULL")
-
-
-def _identified(raw: DataFrame) -> DataFrame:
-    require_columns(raw, _REQUIRED, "cleaning")
-    return raw.where("transaction_id IS NOT NULL")
+    copies = raw.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+    return payments(raw).join(copies, "transaction_id")

@@ -83,6 +83,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {JDBC_SETTINGS}.url")
+    # By default Derby writes a log into the working directory and caches only a thousand pages.
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     system.setProperty("derby.storage.pageCacheSize", "50000")

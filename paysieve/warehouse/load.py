@@ -26,7 +26,15 @@ from paysieve.session import max_broadcast_bytes
 from paysieve.warehouse.constraints import IS_LOADABLE, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
-from paysieve.warehouse.model import DIM_TIME, FACTS, KEYED_DIMENSIONS, REJECTS, STAR, Table
+from paysieve.warehouse.model import (
+    DIM_TIME,
+    FACTS,
+    KEYED_DIMENSIONS,
+    LOADED_RUN,
+    REJECTS,
+    STAR,
+    Table,
+)
 from paysieve.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -124,6 +132,19 @@ def load_processed_zone(lake: Lake, warehouse: Warehouse, stop_after: Table = FA
     return report
 
 
+def load_new_runs(lake: Lake, warehouse: Warehouse) -> LoadReport:
+    """Load only what the lake has screened since the last complete call, for frequent schedules.
+
+    The warehouse remembers one position, so it can follow one lake this way.
+    """
+    (loaded,) = warehouse.read(LOADED_RUN).groupBy().max("run").first()
+    zones = lake.snapshot(after=loaded or 0)
+    report = _load_readable_files(zones, warehouse, stop_after=FACTS)
+    if zones.runs and not report.unread_rows:
+        warehouse.replace(LOADED_RUN, warehouse.spark.sql(f"SELECT {zones.runs[-1]} AS run"))
+    return report
+
+
 def _load_readable_files(zones: Snapshot, warehouse: Warehouse, stop_after: Table) -> LoadReport:
     """Search for damaged files only if the zone fails to yield the rows that its reports count."""
     expected = zones.reported_rows(PROCESSED)

@@ -143,3 +143,6 @@ REJECTS = Table(
     ),
     natural_key=("batch_id", "row_seq", "column_name"),
 )
+
+# The last run of the lake that has been loaded whole.
+LOADED_RUN = Table("loaded_run", (Field("run", LONG, required=True),), natural_key=("run",))

@@ -12,7 +12,7 @@ from paysieve.operators.keys import with_new_keys
 from paysieve.sources.folders import absolute
 from paysieve.sources.stored import StoredTable
 from paysieve.sources.tables import no_rows
-from paysieve.warehouse.model import FACTS, STAR, Table
+from paysieve.warehouse.model import FACTS, LOADED_RUN, REJECTS, STAR, Table
 
 
 class Warehouse:
@@ -49,10 +49,13 @@ class Warehouse:
                 self._register(table)
 
     def recreate(self) -> None:
-        """Drop the five tables, the facts first, and create them empty.
+        """Drop the five tables, the facts first, create them empty, and forget earlier loads.
 
         The dropped rows stay on disk as each table's previous version.
         """
+        for record_of_loads in (LOADED_RUN, REJECTS):
+            if self.stored(record_of_loads).exists():
+                self._start_empty(record_of_loads)
         for table in reversed(STAR):
             self._unregister(table)
             self._start_empty(table)
@@ -94,7 +97,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of `table`, in one step."""
         self.stored(table).replace(rows)
-        if self.database:
+        if self.database and table in STAR:
             self._unregister(table)
             self._register(table)
 

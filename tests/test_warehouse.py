@@ -15,7 +15,7 @@ from paysieve.screening.cleaning import clean
 from paysieve.screening.rules import FraudRules
 from paysieve.warehouse import audit, integrity, reports, status
 from paysieve.warehouse.dimensions import merge_company_register
-from paysieve.warehouse.load import load_processed_zone, load_rows
+from paysieve.warehouse.load import load_new_runs, load_processed_zone, load_rows
 from paysieve.warehouse.model import (
     DIM_MERCHANTS,
     DIM_PAYMENT_METHODS,
@@ -70,6 +70,21 @@ def test_later_loads_add_only_what_is_absent_and_change_nothing(warehouse):
     assert len(warehouse.stored(FACTS).folders()) == 1
 
 
+def test_a_load_of_new_runs_reads_no_earlier_run_until_a_reset(spark, lake, warehouse):
+    lake.screen(raw_frame(spark, {"batch_id": "a", "transaction_id": "A"}))
+    assert load_new_runs(lake, warehouse).inserted[FACTS.name] == 1
+    warehouse.recreate()
+    assert load_new_runs(lake, warehouse).inserted[FACTS.name] == 1
+
+    # Corrupted on purpose: a load that opened these files would report them.
+    for file in Path(lake.root, PROCESSED.name).rglob("*.parquet"):
+        file.write_text("not Parquet")
+    lake.screen(raw_frame(spark, *[{"batch_id": "b", "transaction_id": name} for name in "AB"]))
+    report = load_new_runs(lake, warehouse)
+    assert (report.inserted[FACTS.name], report.unreadable_files) == (1, [])
+    assert set(load_new_runs(lake, warehouse).inserted.values()) == {0}
+
+
 def test_rows_that_break_a_constraint_are_listed_and_leave_no_trace(warehouse):
     load(
         warehouse,
@@ -100,7 +115,7 @@ def test_a_load_that_dies_among_the_facts_is_repaired_by_running_it_again(spark,
     load_processed_zone(lake, warehouse)
     whole = contents(warehouse)
     # Without its marker the part looks as if the job had died while committing its files.
-    *_, marker = sorted(Path(warehouse.root, FACTS.name).rglob("_SUCCESS"))
+    *_, marker = sorted(Path(warehouse.root.removeprefix("file:"), FACTS.name).rglob("_SUCCESS"))
     marker.unlink()
     assert warehouse.read(FACTS).isEmpty()
     load_processed_zone(lake, warehouse)
