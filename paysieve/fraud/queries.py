@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.fraud import amounts, network, parties, sequences
-from paysieve.plans.inputs import read_payments
+from paysieve.plans.inputs import read_parties, read_payments
 from paysieve.sources.tables import read_raw, read_table
 
 
@@ -56,11 +56,8 @@ def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restricted_party_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that moved although its payer or payee was suspended, unverified or unregistered."""
-    return parties.restricted_party_payments(
-        read_payments(spark, data_dir),
-        read_table(spark, data_dir, "user_accounts"),
-        read_table(spark, data_dir, "companies"),
-    )
+    payments = read_payments(spark, data_dir)
+    return parties.restricted_party_payments(payments, *read_parties(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,15 @@ def export_zones(lake: Lake, folder: str) -> dict[str, DataFrame]:
 
 def _cells(name: str, table: DataFrame) -> DataFrame:
     """One row per value, and a weightless one per column so that empty tables are listed too."""
-    heads = {f.name: f"'{name}', '{f.name}', {f.dataType == TEXT}" for f in table.schema}
-    values = ", ".join(f"{head}, string(`{column}`), 1" for column, head in heads.items())
-    blanks = ", ".join(f"{head}, string(NULL), 0" for head in heads.values())
-    stack = f"stack({len(heads)}, {{}}) AS (table_name, column_name, is_text, value, rows)"
-    listing = table.sparkSession.sql(f"SELECT {stack.format(blanks)}")
-    return table.selectExpr(stack.format(values)).unionByName(listing)
+    as_text = table.selectExpr(*[f"string(`{c}`) AS `{c}`" for c in table.columns], "1 AS rows")
+    weightless = table.sparkSession.sql("SELECT 0 AS rows")
+    text_columns = [field.name for field in table.schema if field.dataType == TEXT]
+    return (
+        as_text.unionByName(weightless, allowMissingColumns=True)
+        .unpivot("rows", table.columns, "column_name", "value")
+        .withColumn("table_name", F.lit(name))
+        .withColumn("is_text", F.col("column_name").isin(text_columns))
+    )
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from paysieve.execution import cached
+from paysieve.fraud.reviews import verdicts
 
 # Predictors over a payment and its parties. None reads an id or a review. Each is centred so that
 # 0, which stands in for a missing value, is unremarkable.
@@ -35,8 +36,8 @@ PREDICTORS = {
 }
 
 
-def train(examples: DataFrame, regularization: float = 0.01) -> PipelineModel:
-    """Fit a model to payments that have their parties' fields and a verdict in `is_fraud`.
+def train(payments: DataFrame, reviews: DataFrame, regularization: float = 0.01) -> PipelineModel:
+    """Fit a model to those of the payments, with their parties' fields, that have a verdict.
 
     The model includes the definitions of its predictors. Without both kinds of verdict it gives
     every payment the smoothed share of fraud.
@@ -45,6 +46,7 @@ def train(examples: DataFrame, regularization: float = 0.01) -> PipelineModel:
     derive = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
     assemble = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
     regress = LogisticRegression(family="binomial", regParam=regularization, tol=1e-5)
+    examples = payments.join(verdicts(reviews), "transaction_id")
     with cached(examples.selectExpr("*", "double(is_fraud) AS label")) as labelled:
         total, frauds = labelled.selectExpr("count(*)", "count_if(is_fraud)").first()
         if 0 < frauds < total:

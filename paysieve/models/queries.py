@@ -8,29 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint, scratch_folder
-from paysieve.fraud.reviews import verdicts
 from paysieve.models import anomalies, classifier, segments
 from paysieve.models.context import with_parties
-from paysieve.plans.inputs import read_payments
+from paysieve.plans.inputs import read_parties, read_payments, read_payments_with_parties
 from paysieve.screening.cleaning import payments
 from paysieve.screening.rules import assess, split, with_reason
 from paysieve.sources.tables import read_raw, read_table
 
 
-def _described(paid: DataFrame, data_dir: str) -> DataFrame:
-    registers = (read_table(paid.sparkSession, data_dir, n) for n in ("user_accounts", "companies"))
-    return checkpoint(with_parties(paid, *registers))
-
-
 def fraud_classifier(
     spark: SparkSession, data_dir: str, scored_from: date = date(2026, 1, 1)
 ) -> DataFrame:
     """A fraud probability for each later payment, from a model of earlier analysts' verdicts."""
-    described = _described(read_payments(spark, data_dir), data_dir)
+    described = checkpoint(read_payments_with_parties(spark, data_dir))
     is_later = F.col("timestamp").cast("date") >= scored_from
-    reviewed = verdicts(read_table(spark, data_dir, "fraud_reviews"))
+    reviews = read_table(spark, data_dir, "fraud_reviews")
     model_path = f"{scratch_folder(spark)}/fraud_model"
-    classifier.train(described.where(~is_later).join(reviewed, "transaction_id")).save(model_path)
+    classifier.train(described.where(~is_later), reviews).save(model_path)
     return classifier.score(described.where(is_later), model_path)
 
 
@@ -42,5 +36,6 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that no rule flags, ranked from the most unusual, to find new fraud patterns."""
     passed = split(payments(with_reason(assess(read_raw(spark, data_dir))))).normal
-    described = anomalies.with_habits(_described(passed, data_dir))
+    with_context = checkpoint(with_parties(passed, *read_parties(spark, data_dir)))
+    described = anomalies.with_habits(with_context)
     return anomalies.ranked(anomalies.score(described, anomalies.fit(described)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,23 +22,26 @@ def exact_share(
     win. The last winning ticket is found by counting tickets per leading bits, which narrows the
     search 4096-fold per pass, until at most `finalists` are left to compare.
     """
+    wanted = math.floor(Fraction(str(share)) * rows.count())
+    if not wanted:
+        return F.lit(False)
     ticket = F.xxhash64(F.lit(seed), *identity)
-    place = F.struct(ticket.alias("ticket"), *identity)
-    wanted = None
     for shift in range(_HASH_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         prefix = F.shiftright(ticket, shift)
-        histogram = sorted(rows.groupBy(prefix).count().collect())
-        if wanted is None:
-            wanted = math.floor(Fraction(str(share)) * sum(count for _, count in histogram))
-        if wanted == 0:
-            return F.lit(False)
-        for value, count in histogram:
-            if wanted <= count:
-                break
-            wanted -= count
+        value, wanted, candidates = _bucket_of(wanted, rows.groupBy(prefix).count().collect())
         rows = rows.where(prefix == value)
-        if count <= finalists:
+        if candidates <= finalists:
             break
+    place = F.struct(ticket.alias("ticket"), *identity)
     places = rows.select(place.alias("place"))
     last_winner = places.orderBy("place").take(wanted)[-1]["place"]
     return place <= F.struct(*map(F.lit, last_winner)).cast(places.schema["place"].dataType)
+
+
+def _bucket_of(rank: int, histogram: Iterable[tuple[int, int]]) -> tuple[int, int, int]:
+    """The bucket that holds the item of `rank`, the item's rank within it, and its size."""
+    for bucket, size in sorted(histogram):
+        if rank <= size:
+            return bucket, rank, size
+        rank -= size
+    raise RuntimeError("the rows changed while they were being counted")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.execution import scratch_folder
 from paysieve.lake.zones import Lake
+from paysieve.models.context import with_parties
 from paysieve.screening.cleaning import payments
 from paysieve.screening.rules import screen, split
-from paysieve.sources.tables import read_raw
+from paysieve.sources.tables import read_raw, read_table
 from paysieve.warehouse.load import load_rows
 from paysieve.warehouse.store import Warehouse
 
@@ -18,6 +19,16 @@ def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments(read_raw(spark, data_dir))
 
 
+def read_payments_with_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with what the registers know of their user and merchant, as the models take them."""
+    return with_parties(read_payments(spark, data_dir), *read_parties(spark, data_dir))
+
+
+def read_parties(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The user accounts and the companies."""
+    return read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "companies")
+
+
 def read_normal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows that no fraud rule flags."""
     return split(screen(read_raw(spark, data_dir))).normal

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.plans.inputs import read_payments
+from paysieve.plans.inputs import read_parties, read_payments
 from paysieve.registers import instruments, parties
 from paysieve.sources.tables import read_table
 
@@ -60,6 +60,4 @@ def merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_master_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both registers' addresses, codes and legal forms in one spelling, fit for matching."""
-    return parties.normalized_text(
-        read_table(spark, data_dir, "user_accounts"), read_table(spark, data_dir, "companies")
-    )
+    return parties.normalized_text(*read_parties(spark, data_dir))

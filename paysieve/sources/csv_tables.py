@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysieve.schemas import TIME
+
 # Doubled quotes instead of backslash escapes, no trimming, and a fixed record separator so that
 # carriage returns inside values are left alone.
 _DIALECT = {
@@ -15,13 +18,14 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of `rows` as lossless CSV with a header."""
-    return rows.write.format("csv").options(**_DIALECT, quoteAll="true")
+    """A writer of `rows` as lossless CSV with a header. Whole seconds get no fraction."""
+    times = {f.name: F.col(f.name).cast("string") for f in rows.schema if f.dataType == TIME}
+    return rows.withColumns(times).write.format("csv").options(**_DIALECT, quoteAll="true")
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:

@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint and survives a repeated batch."""
+"""Structured Streaming jobs.
+
+A job is an object whose `start(stream, schedule)` begins or resumes it. Spark calls its
+`handle(rows, epoch)` with each micro-batch and its number, and may do so twice after a failure
+without harm. Where a job keeps a table of its own, `read()` returns it, also while the job runs.
+"""

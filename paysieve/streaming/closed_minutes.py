@@ -23,7 +23,8 @@ from paysieve.streaming.inbox import Inbox
 from paysieve.streaming.messages import ALERT, decode_alerts
 from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
 
-_FORGET_EVERY_EPOCHS = 60
+# How often the gate rewrites its memory of transactions without the old ones.
+FORGET_EVERY_EPOCHS = 60
 
 # Watermarks need instants. These two convert as if in UTC, whatever the session's zone.
 _AS_INSTANT = """timestamp_micros(bigint(
@@ -72,7 +73,7 @@ class ClosedMinuteMetrics:
         is_late = holds(F.col("published_at") < floor_time(clock - seconds(self.delay_seconds), 60))
 
         def remember() -> None:
-            if epoch % _FORGET_EVERY_EPOCHS:
+            if epoch % FORGET_EVERY_EPOCHS:
                 self._seen.append(new, epoch)
             else:
                 recent = seen.where(F.col("clock") >= clock - seconds(self.memory_seconds))

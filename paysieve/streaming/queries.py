@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by a replay of the input tables and stopped once on the way."""
+"""The streaming jobs, fed by a replay of the input tables and restarted on the way."""
 
 from __future__ import annotations
 
@@ -90,6 +90,7 @@ def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFram
         read_table(spark, data_dir, "alert_messages"),
         "message_id",
         metrics.start_gate,
+        deliveries=3,
         after_each=lambda: await_jobs(metrics.start_counting(UNTIL_CAUGHT_UP)),
     )
     return metrics.read()

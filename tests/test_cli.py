@@ -10,11 +10,13 @@ import pytest
 
 from paysieve.catalog import all_queries
 from paysieve.cli import main
+from paysieve.schemas import RAW_TRANSACTION
 from paysieve.session import temporary_settings
 from paysieve.sources.jdbc import JDBC_SETTINGS, embedded_database
 from paysieve.streaming import runner, subscribers
 from paysieve.warehouse.model import FACTS
-from tests.support import column, csv_text, raw_records, tuples, write_tables
+from paysieve.warehouse.status import payment_states
+from tests.support import column, csv_text, frame, raw_records, sample_dir, tuples, write_tables
 
 ROWS = raw_records([{}, {"amount": 1500}, {"amount": 2500}])
 
@@ -41,11 +43,15 @@ def test_a_query_can_be_saved(spark, data_dir, tmp_path):
 
 
 def test_batches_go_from_landing_to_the_database(spark, data_dir, lake, warehouse):
-    assert run("land", "--input", f"{data_dir}/raw_transactions.parquet", "--lake", lake.root) == 0
+    raw = f"{data_dir}/raw_transactions.parquet"
+    assert run("land", "--input", raw, "--lake", lake.root) == 0
     assert run("screen", "--lake", lake.root, "--amount-threshold", "2000") == 0
     relative = os.path.relpath(warehouse.root.removeprefix("file:"))
     assert run("load", "--lake", lake.root, "--warehouse", relative, "--database", "dw") == 0
     assert spark.sql("SELECT count(*) FROM dw.fact_transactions").first()[0] == 2
+    assert run("merge-companies", "--data", data_dir, "--warehouse", warehouse.root) == 0
+    assert run("merge-states", "--input", raw, "--warehouse", warehouse.root) == 0
+    assert payment_states(warehouse).read().count() == 3
     with embedded_database(spark) as database:
         with temporary_settings(spark, {f"{JDBC_SETTINGS}.url": database.url}):
             assert run("publish", "--warehouse", warehouse.root) == 0
@@ -100,3 +106,20 @@ def test_an_interrupt_stops_a_stream_cleanly(spark, tmp_path, lake, monkeypatch)
     monkeypatch.setattr(runner, "await_jobs", interrupted_while_waiting)
     assert run("stream-screen", "--inbox", tmp_path / "inbox", "--lake", lake.root) == 0
     assert not spark.streams.active
+
+
+def test_a_saved_model_scores_in_a_later_run(spark, data_dir, tmp_path):
+    model, scores = tmp_path / "model", tmp_path / "scores"
+    # The smallest sample has no large reviewed payment to learn from.
+    assert run("train", "--data", sample_dir("sf0.01"), "--model", model) == 0
+    assert run("score", "--data", data_dir, "--model", model, "--output", scores) == 0
+    ordinary, *large = column(spark.read.parquet(str(scores)), "fraud_score", "transaction_id")
+    assert ordinary < min(large)
+
+
+def test_an_exported_zone_loads_into_another_warehouse(spark, tmp_path, lake, warehouse):
+    lake.screen(frame(spark, RAW_TRANSACTION, ROWS))
+    assert run("export-zones", "--lake", lake.root, "--output", tmp_path) == 0
+    exported = ["--files", tmp_path / "processed.csv", "--pattern", "*.csv"]
+    assert run("load-files", *exported, "--warehouse", warehouse.root) == 0
+    assert tuples(warehouse.read(FACTS), "time_key", "response_code") == [(2025120112, "00")]

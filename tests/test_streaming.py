@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, TRANSACTION_COLUMNS, USER_ACCOUNT
 from paysieve.screening.rules import screen
 from paysieve.session import temporary_settings
-from paysieve.streaming import batches, kafka, monitors, queries, subscribers
+from paysieve.streaming import batches, closed_minutes, kafka, monitors, queries, subscribers
 from paysieve.streaming.cases import AlertCases
 from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox, replay
@@ -199,6 +199,15 @@ def test_a_closed_minute_is_emitted_once_and_later_alerts_are_diverted(spark, fo
     assert column(metrics.read(), "pending_alerts", "minute_start") == [0, 0, 1, 1]
 
 
+def test_the_gate_forgets_transactions_beyond_its_memory(spark, folder, monkeypatch):
+    monkeypatch.setattr(closed_minutes, "FORGET_EVERY_EPOCHS", 1)
+    metrics = ClosedMinuteMetrics(spark, folder, memory_seconds=3600)
+    metrics.gate(messages(spark, message(1, "old", 0), message(2, "recent", 61)), epoch=0)
+    metrics.gate(messages(spark, message(3, "new", 90)), epoch=1)
+    metrics.gate(messages(spark, message(1, "old", 0), message(2, "recent", 61)), epoch=2)
+    assert tuples(metrics.late.read(), "transaction_id") == [("old",)]
+
+
 def test_closed_minutes_account_for_every_alert(spark, awkward_dir, empty_dir):
     for data_dir in (sample_dir("sf0.01"), awkward_dir, empty_dir):
         minutes = queries.stream_closed_minute_metrics(spark, data_dir).collect()
