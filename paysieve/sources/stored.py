@@ -97,6 +97,37 @@ class StoredTable:
         return [number_in(each, label) for each in matching(self.spark, f"{folder}/{label}=*")]
 
 
+class EventLog:
+    """Rows that a stream appends in every micro-batch and reads back by ranges of `time`.
+
+    After `rewrite_after` micro-batches the log is written out again in order of time, which bounds
+    the folders that a read lists and lets it skip whole files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str,
+        rewrite_after: int = 5_000,
+    ) -> None:
+        self._table = StoredTable(spark, path, schema)
+        self._order = list(dict.fromkeys([time, *schema.names]))
+        self._rewrite_after = rewrite_after
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the micro-batches `before` a given one."""
+        return self._table.read(before)
+
+    def append(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """Add the rows of a micro-batch and return them as stored."""
+        location = self._table.location(before=epoch)
+        if location and epoch - number_in(location, "version") > self._rewrite_after:
+            self._table.replace(self.read(before=epoch).orderBy(*self._order), part=epoch - 1)
+        return self._table.append(rows, epoch)
+
+
 class KeyedTable:
     """A table with one row per key, kept up to date by storing only the rows that change.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from paysieve.functions.dates import seconds
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import INT, schema_of
-from paysieve.sources.stored import StoredTable
+from paysieve.sources.stored import EventLog
 
 
 def _sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
@@ -45,23 +45,23 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 class ArrivalLog:
-    """The output of `first_arrivals`, stored as rows of `weight` 1 and withdrawals of weight -1."""
+    """Transactions' `first_arrivals`, stored with `weight` 1, and withdrawals with weight -1."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, order: Sequence[str]
+        self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str], time: str
     ) -> None:
-        self._entries = StoredTable(spark, path, schema_of(schema, weight=INT))
+        self._entries = EventLog(spark, path, schema_of(schema, weight=INT), time)
         self._columns = schema.names
-        self._key = key
         self._order = order
 
     def record(self, arrivals: DataFrame, epoch: int) -> DataFrame:
         """Store a checkpointed micro-batch, withdraw what it corrects, and return those changes."""
         changes = arrivals.select(*self._columns, F.lit(1).alias("weight"))
-        corrected = arrivals.where("is_correction").select(self._key)
+        corrected = arrivals.where("is_correction").select("transaction_id")
         if corrected.count():
-            earlier = self._entries.read(before=epoch).join(corrected, self._key, "left_semi")
-            outdated = first_per_key(earlier, [self._key], self._order)
+            earlier = self._entries.read(before=epoch)
+            candidates = earlier.join(corrected, "transaction_id", "left_semi")
+            outdated = first_per_key(candidates, ["transaction_id"], self._order)
             changes = changes.unionByName(outdated.withColumn("weight", F.lit(-1)))
         return self._entries.append(changes, epoch)
 

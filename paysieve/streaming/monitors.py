@@ -28,7 +28,7 @@ from paysieve.schemas import (
     subset_of,
 )
 from paysieve.screening.cleaning import standardize
-from paysieve.sources.stored import KeyedTable, StoredTable
+from paysieve.sources.stored import EventLog, KeyedTable
 from paysieve.streaming.arrivals import ArrivalLog, distinct_arrivals, first_arrivals, time_span
 from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
 
@@ -89,7 +89,7 @@ class RecoveryMonitor:
         self.folder = folder
         self._within_seconds = within_seconds
         attempt = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
-        self._attempts = StoredTable(spark, f"{folder}/attempts", attempt)
+        self._attempts = EventLog(spark, f"{folder}/attempts", attempt, time="timestamp")
         decline = schema_of(transaction_id=TEXT, user_id=LONG, merchant_id=LONG, declined_at=TIME)
         pair = schema_of(decline, approved_id=TEXT, approved_at=TIME)
         self.pairs = KeyedTable(spark, f"{folder}/pairs", pair, decline.names)
@@ -134,7 +134,7 @@ class DailyLimitMonitor:
         self.folder = folder
         self._read_accounts = read_accounts
         row = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
-        self._log = ArrivalLog(spark, f"{folder}/payments", row, "transaction_id", ARRIVAL_ORDER)
+        self._log = ArrivalLog(spark, f"{folder}/payments", row, ARRIVAL_ORDER, time="timestamp")
         breach = schema_of(
             user_id=LONG,
             day=DATE,

@@ -31,7 +31,7 @@ class AlertSubscriber:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.log = ArrivalLog(spark, f"{folder}/alerts", ALERT, "transaction_id", ["message_id"])
+        self.log = ArrivalLog(spark, f"{folder}/alerts", ALERT, ["message_id"], time="published_at")
         self.dead_letters = StoredTable(spark, f"{folder}/dead_letters", ALERT_MESSAGE)
 
     def start(self, messages: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:

@@ -12,7 +12,7 @@ from paysieve.operators.keys import with_new_keys
 from paysieve.operators.sampling import exact_share
 from paysieve.operators.sequences import Latest, Total, look_back
 from paysieve.schemas import LONG, TEXT, schema_of
-from paysieve.sources.stored import KeyedTable
+from paysieve.sources.stored import EventLog, KeyedTable
 from tests.support import frame, tuples
 
 
@@ -110,3 +110,13 @@ def test_a_keyed_table_follows_upserts_removals_and_retries_through_rewrites(spa
         wanted = {key: value for key, value in wanted.items() if key not in set(removals)} | upserts
     assert dict(tuples(table.read())) == wanted
     assert all("version=2" in file for file in table.read().inputFiles())
+
+
+def test_an_event_log_keeps_every_row_once_through_rewrites_and_retries(spark, tmp_path):
+    log = EventLog(spark, str(tmp_path), schema_of(time=LONG), "time", rewrite_after=2)
+    for epoch in range(5):
+        for _ in range(2):
+            assert tuples(log.append(numbers(spark, "time", [(epoch,)]), epoch)) == [(epoch,)]
+            assert tuples(log.read(before=epoch)) == [(time,) for time in range(epoch)]
+    assert log.read().count() == 5
+    assert all("version=2" in file for file in log.read().inputFiles())
