@@ -26,7 +26,7 @@ def standardize(rows: DataFrame) -> DataFrame:
     """Parse dates, fill defaults, fold case and make amounts non-negative.
 
     Dates that are not valid become null. Nothing is trimmed, large amounts stay for the fraud
-    rules to judge, and columns that `rows` lacks are skipped.
+    rules to find, and columns that `rows` lacks are skipped.
     """
     converted = {
         "timestamp": parse_timestamp("timestamp"),

@@ -54,10 +54,10 @@ def number_in(folder: str, label: str) -> int:
     return int(re.findall(rf"/{label}=(\d+)", folder)[-1])
 
 
-def write_folder(rows: DataFrame, folder: str, overwrite: bool = False) -> None:
+def write_folder(rows: DataFrame, folder: str) -> None:
     """Write `rows` as Parquet and mark the folder as finished."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(folder, mode="overwrite" if overwrite else "errorifexists")
+    marked.parquet(folder)
 
 
 def read_folders(

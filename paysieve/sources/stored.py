@@ -1,8 +1,8 @@
 """Parquet tables that grow or change between runs without a file being rewritten in place.
 
-A table lives in `<path>/version=V/part=N`. Appending adds a part to the newest version; replacing
-starts a new version. Earlier versions stay until the owner of the storage expires them. Each table
-has one writer at a time.
+A table lives in `<path>/version=V/part=N/attempt=A`. Appending adds a part to the newest version;
+replacing starts a new version. Of each part, the last finished attempt counts. Earlier versions
+stay until the owner of the storage expires them. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class StoredTable:
         for version in sorted(self._numbers(self.path, "version"), reverse=True):
             folder = f"{self.path}/version={version}"
             is_earlier = before is None or version < before
-            if is_earlier and finished(self.spark, f"{folder}/part={version}"):
+            if is_earlier and finished(self.spark, f"{folder}/part={version}/attempt=*"):
                 return folder
         return None
 
@@ -55,9 +55,10 @@ class StoredTable:
     def folders(self, before: int | None = None) -> list[str]:
         """The finished parts of the current version, oldest first."""
         location = self.location(before)
-        found = finished(self.spark, f"{location}/part=*") if location else []
-        numbered = sorted((number_in(folder, "part"), folder) for folder in found)
-        return [folder for part, folder in numbered if before is None or part < before]
+        found = finished(self.spark, f"{location}/part=*/attempt=*") if location else []
+        by_attempt = sorted(found, key=lambda folder: number_in(folder, "attempt"))
+        latest = {number_in(folder, "part"): folder for folder in by_attempt}
+        return [latest[part] for part in sorted(latest) if before is None or part < before]
 
     def size_in_bytes(self) -> int:
         """The space that the current version takes."""
@@ -83,8 +84,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, part: int | None, into: str | None) -> DataFrame:
         number = self._unused_part() if part is None else part
         version = into or f"{self.path}/version={number}"
-        folder = f"{version}/part={number}"
-        write_folder(conform(rows, self.schema), folder, overwrite=part is not None)
+        attempt = max(self._numbers(f"{version}/part={number}", "attempt"), default=0) + 1
+        folder = f"{version}/part={number}/attempt={attempt}"
+        write_folder(conform(rows, self.schema), folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _unused_part(self) -> int:

@@ -151,7 +151,7 @@ class DailyLimitMonitor:
         return start_job(arrivals, self.handle, f"{self.folder}/_progress", schedule)
 
     def handle(self, arrivals: DataFrame, epoch: int) -> None:
-        """Judge again each user and day that the new payments touch."""
+        """Check again each user and day that the new payments touch."""
         changes = _spending(self._log.record(checkpoint(arrivals), epoch))
         touched = lookup_side(changes.select(*self.breaches.keys).distinct())
         span = time_span(changes, "timestamp", _DAY_SECONDS)
