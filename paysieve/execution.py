@@ -7,19 +7,22 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.session import is_local, temporary_settings
-from paysieve.sources.folders import hadoop_path
+from paysieve.sources.folders import hadoop_path, make_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Without this a cache keeps every shuffle partition, however small, and so does each write from it.
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -33,34 +36,69 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paysieve-")
+        file_system, path = hadoop_path(spark, root)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under the shared root. It lasts until the application ends."""
+    """Make a new, empty folder under the shared root.
+
+    It lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
     folder = f"{shared_root(spark)}/paysieve-{uuid.uuid4().hex}"
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    make_folder(spark, folder)
+    _remove_later(spark, folder)
     return folder
 
 
+def _remove_later(spark: SparkSession, folder: str) -> None:
+    if (made := _MADE_IN_SCOPE.get()) is not None:
+        made.append(folder)
+    else:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Remove the scratch folders and checkpoints made inside the block when it ends.
+
+    The block gets a variant of `written` for the results that must outlive it.
+    """
+    outside = copy_context()
+    made: list[str] = []
+    entered = _MADE_IN_SCOPE.set(made)
+    try:
+        yield lambda rows, **options: outside.copy().run(written, rows, **options)
+    finally:
+        _MADE_IN_SCOPE.reset(entered)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared root, so that they outlive any executor."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _remove_later(rows.sparkSession, folder.get())
+    return stored
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **options: str | int) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the planner then knows.
 
     A checkpoint keeps the estimated size of its plan. Where a loop joins two of its own results,
     those estimates square with each iteration, until planning takes longer than the work.
+    `options` go to the Parquet writer.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -81,5 +119,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action ends before the first failure is raised, so no write is left running.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

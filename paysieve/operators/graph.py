@@ -27,21 +27,23 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each end of the undirected `edges` (`a`, `b`).
 
-    In each step every node follows the one with the lowest fresh hash among itself and its
-    neighbours, and the graph contracts to those leaders. That removes a constant share of the nodes
-    on average, so even a long chain needs only logarithmically many steps, on ever fewer edges.
-    A component is named after an arbitrary member.
+    In each step every node follows the one with the lowest fresh hash within two edges of it, and
+    the graph contracts to those leaders. A star of any size takes one step, and even a long chain
+    only logarithmically many, on ever fewer edges. A component is named after an arbitrary member.
     """
-    edges = checkpoint(edges)
+    edges = written(edges)
     contractions = []
     while not contractions or not edges.isEmpty():
-        candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-        leader = F.min_by("candidate", F.xxhash64(F.lit(len(contractions)), "candidate"))
-        leaders = written(candidates.groupBy("node").agg(leader.alias("leader")))
+        lowest = F.min_by("leader", F.xxhash64(F.lit(len(contractions)), "leader")).alias("leader")
+        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)")
+        # Without a shuffle after the aggregate, adaptive execution could not split a hub's join.
+        nearby = around.groupBy("node").agg(lowest).hint("rebalance")
+        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, leader)")
+        leaders = written(_renamed(neighbours, "leader", nearby).groupBy("node").agg(lowest))
         contractions.append(leaders)
         contracted = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
         undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = checkpoint(undirected.distinct())
+        edges = written(undirected.distinct())
     components = contractions.pop()
     while contractions:
         components = _renamed(contractions.pop(), "leader", components)
