@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from paysieve.llm.arrays import members, run_starts, tally
+from paysieve.llm.arrays import members, offsets_of, run_starts, tally
 
 _CHUNK_VALUES = 2**20
+_REBALANCING_ROUNDS = 3
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,12 @@ class CentroidGraph:
         Clusters are numbered along the tree of cuts. Edges that skip 1, 2, 4, ... numbers therefore
         cross the space in few steps, and they make every centroid reachable from every other.
         """
-        centroids = np.stack(_balanced_means(sample, count, np.random.default_rng(0)))
-        norms = (centroids**2).sum(1)
-        nearest = [
-            np.argsort(norms - 2 * some @ centroids.T, kind="stable")[:, : degree + 1].copy()
-            for some in np.array_split(centroids, -(-count * count // _CHUNK_VALUES))
-        ]
+        random = np.random.default_rng(0)
+        centroids = np.stack(_balanced_means(sample, count, random))
+        for _ in range(_REBALANCING_ROUNDS):
+            centroids = _rebalanced(sample, centroids, random)
         skips = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
-        return cls(centroids, np.hstack([np.vstack(nearest), skips]))
+        return cls(centroids, np.hstack([_nearest(centroids, centroids, degree + 1), skips]))
 
     def search(
         self, points: np.ndarray, beam: int, ratio: float = 1.0
@@ -74,6 +73,25 @@ class CentroidGraph:
         return np.sqrt(result)
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """The `count` nearest centroids of each point, in no order, by comparing it with all."""
+    norms, count = (centroids**2).sum(1), min(count, len(centroids))
+    chunks = np.array_split(points, -(-len(points) * len(centroids) // _CHUNK_VALUES))
+    ranked = (np.argpartition(norms - 2 * some @ centroids.T, count - 1) for some in chunks)
+    return np.vstack([order[:, :count].copy() for order in ranked])
+
+
+def _rebalanced(points: np.ndarray, centroids: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Share out the centroids by the points nearest to each: split full lists and drop thin ones."""
+    home = _nearest(points, centroids, 1)[:, 0]
+    sizes = np.bincount(home, minlength=len(centroids))
+    shares, remainders = np.divmod(sizes * len(centroids), len(points))
+    shares[np.argsort(-remainders, kind="stable")[: len(centroids) - shares.sum()]] += 1
+    lists = np.split(points[np.argsort(home, kind="stable")], offsets_of(sizes)[1:-1])
+    means = [_balanced_means(each, share, random) for each, share in zip(lists, shares) if share]
+    return np.vstack(means)
+
+
 def _balanced_means(points: np.ndarray, count: int, random: np.random.Generator) -> list:
     """Halve `points` repeatedly by 2-means with fixed sizes, so dense regions get more means."""
     if count == 1:
