@@ -1,13 +1,13 @@
 -- uses: folded_documents
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT
-        doc_id,
-        unnest([
-            array_to_string(spaced_words[i + 1:i + 5], ' ')
-            FOR i IN range(greatest(len(spaced_words) - 4, 1))
-        ]) AS shingle
-    FROM folded_documents
-    WHERE len(spaced_words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM (
+        SELECT doc_id, len(spaced_words) AS n, unnest(range(n)) AS place, unnest(spaced_words) word
+        FROM folded_documents
+    )
+    QUALIFY place <= greatest(n - 5, 0)
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
