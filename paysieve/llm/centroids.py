@@ -9,7 +9,7 @@ import numpy as np
 from paysieve.llm.arrays import members, offsets_of, run_starts, tally
 
 _CHUNK_VALUES = 2**20
-_REBALANCING_ROUNDS = 3
+_REBALANCING_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class CentroidGraph:
         """
         random = np.random.default_rng(0)
         centroids = np.stack(_balanced_means(sample, count, random))
-        for _ in range(_REBALANCING_ROUNDS):
+        for _ in range(_REBALANCING_STEPS):
             centroids = _rebalanced(sample, centroids, random)
         skips = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
         return cls(centroids, np.hstack([_nearest(centroids, centroids, degree + 1), skips]))
@@ -81,8 +81,10 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     return np.vstack([order[:, :count].copy() for order in ranked])
 
 
-def _rebalanced(points: np.ndarray, centroids: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Share out the centroids by the points nearest to each: split full lists and drop thin ones."""
+def _rebalanced(
+    points: np.ndarray, centroids: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Share out the centroids by the points nearest to each: split full lists, drop thin ones."""
     home = _nearest(points, centroids, 1)[:, 0]
     sizes = np.bincount(home, minlength=len(centroids))
     shares, remainders = np.divmod(sizes * len(centroids), len(points))

@@ -47,6 +47,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return added.drop(*added.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """The `size` rows with the lowest hashes of `key`, the same ones under any partitioning.
+
+    Rows with a far higher hash go first, so that not every task has to hand in `size` of them.
+    """
+    (keys,) = rows.agg(F.approx_count_distinct(key)).first()
+    drawn = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**62))
+    likely = rows.where(drawn / 2**62 <= (2 * size + 100) / max(keys, 1))
+    return likely.orderBy(drawn, *rows.columns).limit(size)
+
+
 def literal_table(spark: SparkSession, records: Sequence[dict[str, Any]], schema: str) -> DataFrame:
     """A small table that the JVM unpacks itself, so that reading it starts no Python worker."""
     parsed = F.from_json(F.lit(dumps(list(records))), f"array<struct<{schema}>>")

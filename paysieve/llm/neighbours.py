@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from paysieve.execution import written
 from paysieve.llm.arrays import members, offsets_of, run_starts, tally
 from paysieve.llm.centroids import CentroidGraph
-from paysieve.llm.frames import literal_table, ship_library
+from paysieve.llm.frames import bounded_sample, literal_table, ship_library
 
 _FOUND_SQL = "query_id long, vec_id long, score double"
 _BEAM = 4
 _CHUNK_ROWS = 256
-_SAMPLE_PER_LIST = 8
+_SAMPLE_PER_LIST, _LEAST_SAMPLE_PER_LIST = 64, 8
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,8 @@ class VectorIndex:
         posted = posted.select("query_id", "rank", "list_id").toArrow()
         if not len(posted):
             return 1.0, 1.0
-        by_id, lists = np.argsort(ids), len(self.router.graph.centroids)
-        query = by_id[np.searchsorted(ids[by_id], posted["query_id"].to_numpy())]
+        lists = len(self.router.graph.centroids)
+        query = np.searchsorted(ids, posted["query_id"].to_numpy())
         _, neighbour = np.unique(query * (k + 1) + posted["rank"].to_numpy(), return_inverse=True)
 
         def ratios_needed(ratio: float) -> np.ndarray:
@@ -160,8 +160,9 @@ def build_index(
         return VectorIndex(vectors.selectExpr("0L AS list_id", "true AS is_first", "*"), 0, None)
     dimensions, count, radius = commonest
     vectors = vectors.where(F.size("vector") == dimensions)
-    sample = _matrix(_sample(vectors, max(1, sample_values // dimensions))["vector"])
-    lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
+    wanted = min(_SAMPLE_PER_LIST * math.isqrt(count), sample_values // dimensions)
+    sample = _matrix(_sample(vectors, max(1, wanted))["vector"])
+    lists = max(1, min(math.isqrt(count), len(sample) // _LEAST_SAMPLE_PER_LIST))
     router = Router(CentroidGraph.fit(_on_sphere(sample, radius), lists), radius)
     shared = spark.sparkContext.broadcast(router)
 
@@ -319,9 +320,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """At most `size` rows with distinct ids, the same ones under any partitioning."""
-    drawn = F.xxhash64("vec_id")
-    ids = vectors.select("vec_id").orderBy(drawn).limit(size)
+    """At most `size` rows with distinct ids, in the order of those."""
+    ids = bounded_sample(vectors.select("vec_id"), "vec_id", size)
     chosen = vectors.join(F.broadcast(ids), "vec_id", "semi").groupBy("vec_id")
     return chosen.agg(F.min("vector").alias("vector")).toArrow().sort_by("vec_id")
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import scratch_scope, written
+from paysieve.llm.frames import bounded_sample
 
 # Each statistic in SQL, over a text, its non-empty `words` and its non-blank `lines`.
 STATISTICS = {
@@ -107,13 +108,12 @@ def fit_rule_ensemble(
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable.select("doc_id", F.col(label).cast("double").alias("label"))
-    drawn = [F.xxhash64(F.lit(seed), "doc_id"), "label"]
-    sample = F.broadcast(usable.orderBy(*drawn).limit(max_examples))
+    sample = F.broadcast(bounded_sample(usable, "doc_id", max_examples, seed))
     measured = _with_statistics(docs.select("doc_id", "text").join(sample, "doc_id"))
     measured = measured.select("row.doc_id", "row.label", *STATISTICS)
     with scratch_scope(docs.sparkSession):
         # One file in a fixed order makes the fit independent of the input's partitioning.
-        examples = written(measured.orderBy(*drawn, *STATISTICS).limit(max_examples))
+        examples = written(measured.orderBy(*measured.columns).limit(max_examples))
         count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         rules = _forest_rules(examples, trees, depth, seed) if 0 < ones < count else []
         if not rules:
