@@ -2,100 +2,101 @@
 
 The model is one histogram per trait, each conditioned on a context, such as the size of the
 amount given the category. A trait's surprise is the log of how much rarer its value is than the
-commonest one in that context, and a payment's score is the sum. Training is one aggregation,
-the model has a fixed size, and every score names the trait that contributed most.
+commonest one in that context, and a payment's score is the sum. Training is one aggregation of
+exact counts, and every score names the trait that contributed most.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import lookup_side
+from paysieve.operators.joins import join_on, lookup_side
 from paysieve.operators.sequences import Total, look_back
 
-# Contexts and values are folded into this many bins each, which fixes the size of the model.
-BINS = 64
-
-# Each bin starts with this count, so that a thinly observed context surprises little.
+# Each value starts with this count, so that a thinly observed context surprises little.
 _PRIOR_COUNT = 2
 
+# Surprises are added as whole numbers of this fraction, so the sum is the same in any order.
+_UNITS = 10**9
 
-def _bin(number: str) -> str:
-    return f"pmod(coalesce({number}, -1), {BINS})"
+_CONTEXT, _CELL = ["trait", "context"], ["trait", "context", "value"]
 
 
 @dataclass(frozen=True)
 class Trait:
-    """SQL for an integer value, and for the integer context in which it is judged."""
+    """SQL for a value, for the context in which it is judged, and for when it can be judged."""
 
     value: str
-    context: str = "0"
+    context: str = "NULL"
+    known: str = "true"
+
 
-    @property
-    def cell(self) -> str:
-        return f"int({_bin(self.context)} * {BINS} + {_bin(self.value)})"
+def _against_habit(party: str) -> Trait:
+    usual = f"{party}_usual_amount"
+    return Trait(f"floor(log2(1 + amount) - {usual} + 0.5)", known=f"{usual} IS NOT NULL")
 
 
 TRAITS = {
-    "amount_for_category": Trait("floor(log2(1 + amount))", "hash(category)"),
-    "amount_for_payer": Trait("floor(log2(1 + amount) - user_usual_amount + 0.5)"),
-    "amount_for_payee": Trait("floor(log2(1 + amount) - merchant_usual_amount + 0.5)"),
+    "category": Trait("category"),
+    "amount_for_category": Trait("floor(log2(1 + amount))", "category"),
+    "amount_for_payer": _against_habit("user"),
+    "amount_for_payee": _against_habit("merchant"),
     "hour_of_day": Trait("hour(timestamp)"),
-    "device": Trait("hash(device_type)"),
-    "away_from_home": Trait("int(country <> user_country)"),
-    "currency_for_country": Trait("hash(currency)", "hash(country)"),
-    "authentication": Trait("int(three_ds_verified)", "hash(payment_method)"),
-    "attempts": Trait("least(attempt_number, 10)"),
+    "device": Trait("device_type"),
+    "away_from_home": Trait("country <> user_country"),
+    "currency_for_country": Trait("currency", "country"),
+    "authentication": Trait("three_ds_verified", "payment_method"),
+    "attempts": Trait("least(attempt_number, 10)", known="attempt_number IS NOT NULL"),
     "payer_standing": Trait("2 * int(user_active) + int(user_verified)"),
     "payee_standing": Trait("2 * int(merchant_active) + int(merchant_verified)"),
-    "payee_chargebacks": Trait("least(floor(chargeback_rate * 2), 20)"),
+    "payee_chargebacks": Trait("floor(chargeback_rate * 2)"),
 }
 
 
 def with_habits(payments: DataFrame) -> DataFrame:
-    """Add the mean log amount of each payment's user and of its merchant."""
-    described = payments
+    """Add the mean log amount of the user's and of the merchant's other payments; null if none."""
+    # Summing whole numbers makes the mean independent of the order of the rows.
+    own, described = "floor(100 * log2(1 + amount))", payments
     for party in ("user", "merchant"):
-        # Summing whole numbers makes the mean independent of the order of the rows.
-        usual = F.expr(f"avg(floor(100 * log2(1 + amount))) / 100 AS {party}_usual_amount")
-        habits = lookup_side(payments.groupBy(f"{party}_id").agg(usual))
-        described = described.join(habits, f"{party}_id", "left")
+        by_party = payments.groupBy(f"{party}_id")
+        sums = by_party.agg(F.expr(f"sum({own}) AS total"), F.expr("count(*) AS n"))
+        usual = F.expr(f"try_divide(total - {own}, 100 * (n - 1))")
+        described = described.join(lookup_side(sums), f"{party}_id", "left")
+        described = described.withColumn(f"{party}_usual_amount", usual).drop("total", "n")
     return described
 
 
-def fit(payments: DataFrame) -> DataFrame:
-    """The model, `trait`, `cell` and `count`, of payments with their parties and habits."""
-    cells = ", ".join(f"'{name}', {trait.cell}" for name, trait in TRAITS.items())
-    observed = payments.selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, cell)")
-    return observed.groupBy("trait", "cell").count()
+def _observed(payments: DataFrame) -> DataFrame:
+    """One row per payment and trait. Null is a value, and a context, of its own."""
+    cells = ", ".join(
+        f"'{name}', string({trait.context}), string({trait.value}), {trait.known}"
+        for name, trait in TRAITS.items()
+    )
+    stacked = f"stack({len(TRAITS)}, {cells}) AS (trait, context, value, is_known)"
+    return payments.selectExpr("transaction_id", stacked).where("is_known").drop("is_known")
 
 
-def _surprises(model: DataFrame) -> dict[str, list[float]]:
-    counts = {name: np.full((BINS, BINS), _PRIOR_COUNT) for name in TRAITS}
-    for name, cell, count in model.select("trait", "cell", "count").collect():
-        counts[name].flat[cell] += count
-    return {
-        name: np.log(table.max(axis=1, keepdims=True) / table).ravel().tolist()
-        for name, table in counts.items()
-    }
+def fit(payments: DataFrame) -> DataFrame:
+    """The model of payments with their parties and habits: `trait`, `context`, `value`, `count`."""
+    return _observed(payments).groupBy(*_CELL).count()
 
 
 def score(payments: DataFrame, model: DataFrame) -> DataFrame:
-    """`transaction_id`, `anomaly_score` and the `main_trait` behind it."""
-    surprises = {
-        name: F.from_json(F.lit(json.dumps(table)), "array<double>")[F.expr(TRAITS[name].cell)]
-        for name, table in _surprises(model).items()
-    }
-    named = ", ".join(f"struct({name} AS surprise, '{name}' AS trait)" for name in TRAITS)
-    return payments.withColumns(surprises).selectExpr(
-        "transaction_id",
-        f"{' + '.join(TRAITS)} AS anomaly_score",
-        f"greatest({named}).trait AS main_trait",
+    """`transaction_id`, `anomaly_score` and the `main_trait` behind it, which is null for 0."""
+    counts = lookup_side(model)
+    modes = lookup_side(counts.groupBy(*_CONTEXT).agg(F.max("count").alias("commonest")))
+    rarity = f"(zeroifnull(commonest) + {_PRIOR_COUNT}) / (zeroifnull(count) + {_PRIOR_COUNT})"
+    return (
+        join_on(join_on(_observed(payments), counts, _CELL, "left"), modes, _CONTEXT, "left")
+        .withColumn("surprise", F.expr(f"floor({_UNITS} * ln({rarity}))"))
+        .groupBy("transaction_id")
+        .agg(
+            F.expr(f"sum(surprise) / {_UNITS} AS anomaly_score"),
+            F.expr("max(IF(surprise > 0, struct(surprise, trait), NULL)).trait AS main_trait"),
+        )
     )
 
 

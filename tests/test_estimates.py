@@ -9,11 +9,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from paysieve.models import anomalies
 from paysieve.models import queries as models
 from paysieve.quality.queries import inject_nulls
 from paysieve.schemas import INPUT_TABLES
 from paysieve.traffic import queries as traffic
-from tests.support import expected, raw_records, run_sql, sample_dir, write_tables
+from tests.support import (
+    column,
+    expected,
+    raw_frame,
+    raw_records,
+    run_sql,
+    sample_dir,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -141,8 +150,26 @@ def test_anomaly_scores_point_to_reviewed_fraud(spark):
     assert area_under_roc(ranked, "anomaly_score", data_dir) > 0.65
 
 
-def test_a_planted_oddity_ranks_first_and_is_explained(spark, tmp_path):
-    raw = raw_records([*[{}] * 200, {"transaction_id": "odd", "timestamp": "2025-12-01 03:00:00"}])
+@pytest.mark.parametrize(
+    ("usual", "odd", "trait"),
+    [
+        ([{}] * 200, {"timestamp": "2025-12-01 03:00:00"}, "hour_of_day"),
+        (
+            [{"country": "PE", "currency": "PEN"}] * 200,
+            {"country": "PE", "currency": "USD"},
+            "currency_for_country",
+        ),
+        ([{"category": f"trade {n % 100}"} for n in range(500)], {"category": "rare"}, "category"),
+    ],
+)
+def test_a_planted_oddity_ranks_first_and_is_explained(spark, tmp_path, usual, odd, trait):
+    raw = raw_records([*usual, {"transaction_id": "odd", **odd}])
     ranked = models.payment_anomaly_model(spark, write_tables(tmp_path, raw_transactions=raw))
-    first = ranked.where("position = 1").first()
-    assert (first.transaction_id, first.main_trait) == ("odd", "hour_of_day")
+    first, second = ranked.orderBy("position").take(2)
+    assert (first.transaction_id, first.main_trait) == ("odd", trait)
+    assert (second.anomaly_score, second.main_trait) == (0, None)
+
+
+def test_a_users_usual_amount_leaves_out_the_payment_itself(spark):
+    paid = raw_frame(spark, {"user_id": 1, "amount": 1}, {"user_id": 1, "amount": 1023}, {})
+    assert column(anomalies.with_habits(paid), "user_usual_amount") == [10, 1, None]
