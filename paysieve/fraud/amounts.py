@@ -131,22 +131,27 @@ def clipped_thresholds(payments: DataFrame, deviations: int = 3) -> DataFrame:
     level, running sums give every possible threshold at once, and the passes are a walk down them.
     """
     levels = written(_clipping_levels(payments, deviations))
-    unsettled = levels.groupBy("currency").agg(
-        F.max("level.n").alias("payments"),
-        F.max("stretch").alias("stretch"),
-        F.max("level").alias("top"),
-        F.lit(0).alias("rounds"),
+    stretches = lookup_side(
+        levels.groupBy("currency", "stretch").agg(F.min("level.cents").alias("lowest"))
     )
-    settled = []
-    while not settled or not unsettled.isEmpty():
-        walked = checkpoint(
-            join_on(unsettled, levels, ["currency", "stretch"])
-            .groupBy(*unsettled.columns)
+    states = checkpoint(
+        levels.groupBy("currency").agg(
+            F.max("level.n").alias("payments"), F.max("level").alias("top"), F.expr("0 AS rounds")
+        )
+    )
+    settled = [states.where("top.cents <= top.bound")]
+    while not (unsettled := states.where("top.cents > top.bound")).isEmpty():
+        # Each currency jumps to the stretch that holds its bound, so every turn completes a pass.
+        below = join_on(unsettled, stretches, ["currency"]).where("lowest <= top.bound")
+        aimed = checkpoint(below.groupBy(*states.columns).agg(F.max("stretch").alias("stretch")))
+        wanted = levels.where(F.col("stretch").isin(aimed.agg(F.collect_set("stretch")).first()[0]))
+        states = checkpoint(
+            join_on(aimed, wanted, ["currency", "stretch"])
+            .groupBy(*aimed.columns)
             .agg(F.expr(_WALK_DOWN).alias("walk"))
-            .selectExpr("currency", "payments", "stretch - 1 AS stretch", "walk.*")
+            .select("currency", "payments", "walk.*")
         )
-        settled.append(walked.where("top.cents <= top.bound"))
-        unsettled = walked.where("top.cents > top.bound")
+        settled.append(states.where("top.cents <= top.bound"))
     return reduce(DataFrame.unionByName, settled).selectExpr(
         "currency",
         "top.n AS kept",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from paysieve.execution import checkpoint
 from paysieve.session import max_broadcast_bytes
 
+_UNPACKED_PER_FILE_BYTE = 100
+
 
 def join_on(
     left: DataFrame,
@@ -37,12 +40,24 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     A small one is broadcast, so the large side is not shuffled at all. A large one is joined
     through a shuffle of its own. That matters for hot keys: adaptive execution splits a skewed
     join only if both sides come straight from a shuffle, and an aggregate on the join key does not.
+
+    Rows that come straight from a few small files are broadcast without being measured.
     """
+    if file_bytes(rows) * _UNPACKED_PER_FILE_BYTE <= max_broadcast_bytes(rows.sparkSession):
+        return F.broadcast(rows)
     stored = checkpoint(rows)
     is_small = _size_in_bytes(stored) <= max_broadcast_bytes(rows.sparkSession)
     return F.broadcast(stored) if is_small else stored
 
 
+def file_bytes(rows: DataFrame) -> float:
+    """The size of the files that `rows` merely select from; infinite for any other plan."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else math.inf
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """Eight bytes for each row and each value, plus the length of text and nested values."""
     lengths = [

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paysieve.execution import checkpoint
+from paysieve.execution import checkpoint, written
 from paysieve.operators.joins import join_on, lookup_side
 from paysieve.session import max_group_rows
 
@@ -73,20 +73,21 @@ def look_back(
     """Add to each row measures of the rows that precede it in its group.
 
     Args:
-        rows: the input. It is computed once, so select only the columns that are needed.
+        rows: the input. Its keys are read once more, to find the oversized groups.
         keys: the columns that form a group; nulls are equal. Without keys there is one group.
         order: columns that order a group without ties.
         steps: new columns by name. A step may use the columns that earlier steps added.
         reverse: walk each group from its end, to measure the rows that follow instead.
     """
-    rows, scan = checkpoint(rows), _Scan(keys, order, steps, reverse)
+    scan = _Scan(keys, order, steps, reverse)
     if not keys:
+        rows = written(rows)
         return scan.in_slices(rows, rows.count())
     group = F.xxhash64(*keys)
     hot = _hot_groups(rows, group)
     if not hot:
         return scan.whole(rows)
-    is_hot = group.isin(list(hot))
+    rows, is_hot = written(rows), group.isin(list(hot))
     sliced = scan.in_slices(rows.where(is_hot), sum(hot.values()))
     return scan.whole(rows.where(~is_hot)).unionByName(sliced)
 

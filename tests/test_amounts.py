@@ -7,6 +7,7 @@ from decimal import Decimal
 from paysieve.finance.fees import with_expected_charges
 from paysieve.fraud import amounts
 from paysieve.screening.cleaning import payments
+from paysieve.session import MAX_GROUP_ROWS, temporary_settings
 from tests.support import raw_frame, tuples
 
 
@@ -32,6 +33,16 @@ def test_an_amount_exactly_three_deviations_up_is_not_clipped(spark):
     }
 
 
+def test_clipping_takes_one_turn_per_round_however_many_amounts_go(spark, monkeypatch):
+    rows = [*[{"amount": 10}] * 2_000, *[{"amount": 9_000 + n} for n in range(60)]]
+    turns, checkpoint = [], amounts.checkpoint
+    monkeypatch.setattr(amounts, "checkpoint", lambda rows: turns.append(rows) or checkpoint(rows))
+    with temporary_settings(spark, {MAX_GROUP_ROWS: 5}):
+        clipped = amounts.clipped_thresholds(payments(raw_frame(spark, *rows)))
+    assert tuples(clipped, "removed", "rounds") == [(60, 1)]
+    assert sum("stretch" in rows.columns for rows in turns) == 1
+
+
 def test_history_is_strictly_earlier_and_the_bound_is_strict(spark):
     # These five amounts have a mean of 0.20 and a sample deviation of 0.10.
     history = [{"amount": amount} for amount in ("0.10", "0.10", "0.20", "0.30", "0.30")]
