@@ -15,17 +15,19 @@ from paysieve.plans.inputs import read_payments_with_parties
 from paysieve.plans.pipeline import PROCESSED_FILES, load_processed_files, run_pipeline
 from paysieve.schemas import RAW_TRANSACTION
 from paysieve.screening.cleaning import clean
-from paysieve.sources.delivered_csv import TRANSACTION_FILES, read_files
+from paysieve.sources.delivered_csv import TRANSACTION_FILES, from_folder
 from paysieve.sources.jdbc import JDBC_SETTINGS, configured_database
 from paysieve.sources.tables import read_declared, read_table
+from paysieve.warehouse import integrity, reports
 from paysieve.warehouse.dimensions import merge_company_register
 from paysieve.warehouse.load import load_new_runs, load_processed_zone
 from paysieve.warehouse.publish import PublishedStar
+from paysieve.warehouse.release import release_cleared
 from paysieve.warehouse.status import merge_payment_states
 
 
 def _show_run(lake: Lake, run: int) -> None:
-    lake.snapshot().report().where(f"run = {run}").orderBy("batch_id").show(truncate=False)
+    lake.snapshot(among=[run]).report().orderBy("batch_id").show(truncate=False)
 
 
 @command("--input --lake")
@@ -45,20 +47,42 @@ def screen(spark: SparkSession, args: Namespace) -> None:
 def screen_files(spark: SparkSession, args: Namespace) -> None:
     """Screen delivered CSV files into the zones."""
     lake, pattern = Lake(spark, args.lake), args.pattern or TRANSACTION_FILES
-    files = read_files(spark, args.files, pattern)
-    _show_run(lake, deliveries.screen_files(files, lake, rules_of(args), pattern))
+    files = from_folder(spark, args.files, pattern)
+    _show_run(lake, deliveries.screen_files(files, lake, rules_of(args)))
 
 
 @command("--lake")
 def compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake's zones as one run."""
-    print(f"Folders of runs before {Lake(spark, args.lake).compact()} are no longer needed.")
+    print(f"The zones are now run {Lake(spark, args.lake).compact()}.")
 
 
 @command(WAREHOUSE)
 def compact_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each warehouse table as one version."""
-    warehouse_of(spark, args).compact()
+    """Rewrite each warehouse table as one part, and list the folders that are no longer needed."""
+    print(*warehouse_of(spark, args).compact(), sep="\n")
+
+
+@command(WAREHOUSE)
+def audit_keys(spark: SparkSession, args: Namespace) -> None:
+    """Check all keys of the warehouse. A load checks only the facts that it adds."""
+    integrity.verify(warehouse_of(spark, args))
+
+
+@command(WAREHOUSE, "--month")
+def revenue(spark: SparkSession, args: Namespace) -> None:
+    """Show the warehouse's volume and fees, with subtotals."""
+    warehouse = warehouse_of(spark, args)
+    reported = warehouse.during(*args.month) if args.month else warehouse
+    reports.revenue_rollup(reported).orderBy("level").show(100)
+
+
+@command("--lake --data", WAREHOUSE)
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Load the suspicious rows that analysts have cleared."""
+    reviews = read_table(spark, args.data, "fraud_reviews")
+    outcomes = release_cleared(Lake(spark, args.lake), warehouse_of(spark, args), reviews)
+    outcomes.groupBy("outcome").count().show()
 
 
 @command(WAREHOUSE, "--drop")
@@ -83,9 +107,8 @@ def load(spark: SparkSession, args: Namespace) -> int:
 @command("--files --pattern", WAREHOUSE)
 def load_files(spark: SparkSession, args: Namespace) -> int:
     """Load CSV files of screened rows into the warehouse. Exits with 1 if any file failed."""
-    pattern = args.pattern or PROCESSED_FILES
-    files = read_files(spark, args.files, pattern)
-    outcomes = load_processed_files(files, warehouse_of(spark, args), pattern)
+    files = from_folder(spark, args.files, args.pattern or PROCESSED_FILES)
+    outcomes = load_processed_files(files, warehouse_of(spark, args))
     failed = outcomes.where("outcome <> 'ok'")
     failed.show(truncate=False)
     return 0 if failed.isEmpty() else 1
@@ -113,13 +136,23 @@ def merge_states(spark: SparkSession, args: Namespace) -> None:
     merge_payment_states(warehouse_of(spark, args), clean(raw))
 
 
+def _published(spark: SparkSession) -> PublishedStar:
+    database = configured_database(spark)
+    if database is None:
+        raise SystemExit(f"set {JDBC_SETTINGS}.url to the relational database")
+    return PublishedStar(database)
+
+
 @command(WAREHOUSE)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the warehouse to the relational database named in the Spark settings."""
-    database = configured_database(spark)
-    if database is None:
-        raise SystemExit(f"set {JDBC_SETTINGS}.url to the database to publish to")
-    print(PublishedStar(database).publish(warehouse_of(spark, args)))
+    print(_published(spark).publish(warehouse_of(spark, args)))
+
+
+@command()
+def reset_database(spark: SparkSession, args: Namespace) -> None:
+    """Drop the star schema in that database and create it empty."""
+    _published(spark).reset()
 
 
 @command("--data --output")
@@ -129,10 +162,10 @@ def export_registers(spark: SparkSession, args: Namespace) -> None:
     exports.export_tables(spark, tables, args.output)
 
 
-@command("--lake --output")
+@command("--lake --output --batch")
 def export_zones(spark: SparkSession, args: Namespace) -> None:
-    """Export the processed and suspicious zones as CSV."""
-    exports.export_zones(Lake(spark, args.lake), args.output)
+    """Export the processed and suspicious zones as one CSV file per batch and side."""
+    exports.export_zones(Lake(spark, args.lake), args.output, args.batch)
 
 
 @command("--data --model")

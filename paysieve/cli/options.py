@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from calendar import monthrange
 from collections.abc import Callable
+from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -16,6 +18,12 @@ from paysieve.warehouse.store import Warehouse
 
 Job = Callable[[SparkSession, Namespace], int | None]
 
+
+def _month(text: str) -> tuple[date, date]:
+    first = date.fromisoformat(f"{text}-01")
+    return first, first.replace(day=monthrange(first.year, first.month)[1])
+
+
 OPTIONS = {
     "name": {"choices": list(catalog.all_queries()), "metavar": "QUERY"},
     "--data": {"required": True, "help": "folder of input tables, each <name>.parquet"},
@@ -28,6 +36,7 @@ OPTIONS = {
     "--database": {"help": "also keep the star tables in this database of Spark's catalog"},
     "--new-only": {"action": "store_true", "help": "skip the lake's runs loaded this way before"},
     "--drop": {"action": "store_true", "help": "drop the tables first"},
+    "--month": {"type": _month, "help": "take only the facts of this month, such as 2025-12"},
     "--inbox": {"required": True, "help": "folder in which raw batches arrive"},
     "--topic": {"required": True, "help": "folder of the alert topic, or kafka://SERVERS/NAME"},
     "--progress": {"required": True, "help": "folder in which the job records its progress"},

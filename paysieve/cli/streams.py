@@ -6,13 +6,13 @@ from argparse import Namespace
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve.cli.options import RULES, SCHEDULE, WAREHOUSE, command, rules_of, warehouse_of
 from paysieve.lake.zones import Lake
 from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, USER_ACCOUNT
-from paysieve.sources.delivered_csv import TRANSACTION_FILES, stream_files
+from paysieve.sources.delivered_csv import TRANSACTION_FILES
 from paysieve.sources.tables import read_declared
 from paysieve.streaming import batches, monitors, subscribers
 from paysieve.streaming.cases import AlertCases
@@ -20,7 +20,7 @@ from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox
 from paysieve.streaming.kafka import KafkaTopic
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, TOPIC
-from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, serve
+from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, Source, serve
 
 
 @command("--input --inbox")
@@ -41,12 +41,12 @@ def _topic(spark: SparkSession, location: str, schema: StructType) -> Inbox | Ka
     return Inbox(spark, location, schema)
 
 
-def _raw_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
-    return Inbox(spark, args.inbox, RAW_TRANSACTION).stream(), _schedule(args)
+def _raw_stream(spark: SparkSession, args: Namespace) -> tuple[Inbox, Schedule]:
+    return Inbox(spark, args.inbox, RAW_TRANSACTION), _schedule(args)
 
 
-def _alert_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
-    return _topic(spark, args.topic, ALERT_MESSAGE).stream(), _schedule(args)
+def _alert_stream(spark: SparkSession, args: Namespace) -> tuple[Source, Schedule]:
+    return _topic(spark, args.topic, ALERT_MESSAGE), _schedule(args)
 
 
 @command("--inbox --lake", RULES, SCHEDULE)
@@ -59,9 +59,9 @@ def stream_screen(spark: SparkSession, args: Namespace) -> None:
 @command("--files --pattern --lake", RULES, SCHEDULE)
 def stream_screen_files(spark: SparkSession, args: Namespace) -> None:
     """Screen CSV files into the lake as they appear in a folder."""
-    files = stream_files(spark, args.files, args.pattern or TRANSACTION_FILES)
-    job = batches.ContinuousFileScreening(Lake(spark, args.lake), rules_of(args))
-    serve(job.start(files, _schedule(args)))
+    lake, pattern = Lake(spark, args.lake), args.pattern or TRANSACTION_FILES
+    job = batches.ContinuousFileScreening(lake, args.files, pattern, rules_of(args))
+    serve(job.start(_schedule(args)))
 
 
 @command("--inbox", WAREHOUSE, RULES, SCHEDULE)
@@ -114,11 +114,7 @@ def alert_minutes(spark: SparkSession, args: Namespace) -> None:
 @command("--topic --output", SCHEDULE)
 def alert_closed_minutes(spark: SparkSession, args: Namespace) -> None:
     """Emit final alert totals per minute, and divert late alerts."""
-    metrics = ClosedMinuteMetrics(spark, args.output)
-    gate = metrics.start_gate(*_alert_stream(spark, args))
-    if args.once:
-        serve(gate)
-    serve(gate, metrics.start_counting(_schedule(args)))
+    serve(ClosedMinuteMetrics(spark, args.output).start(*_alert_stream(spark, args)))
 
 
 @command("--topic --accounts --output", SCHEDULE)

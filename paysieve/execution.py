@@ -21,6 +21,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Without this a cache keeps every shuffle partition, however small, and so does each write from it.
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_MOST_CONCURRENT_ACTIONS = 16
+
 _MADE_IN_SCOPE: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -118,7 +120,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action ends before the first failure is raised, so no write is left running.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

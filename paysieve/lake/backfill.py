@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paysieve.lake.zones import SUSPICIOUS, Lake, Snapshot
+from paysieve.execution import written
+from paysieve.lake.zones import SUSPICIOUS, Lake
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.rules import FraudRules
 
 
-def changed_verdicts(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The rows whose reason differs between two states of a lake; null stands for normal.
+def changed_verdicts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows whose reason differs between two states of the suspicious zone; null is normal.
 
     Such a row is suspicious in at least one state, so the far larger processed zone is not read.
     """
-    old, new = before.read(SUSPICIOUS).alias("old"), after.read(SUSPICIOUS).alias("new")
+    old, new = before.alias("old"), after.alias("new")
     return (
         old.join(new, list(ARRIVAL_ORDER), "full")
         .where("old.suspicion_reason IS DISTINCT FROM new.suspicion_reason")
@@ -30,5 +31,7 @@ def changed_verdicts(before: Snapshot, after: Snapshot) -> DataFrame:
 
 def rescreen(lake: Lake, raw: DataFrame, rules: FraudRules) -> DataFrame:
     """Replace the output of the batches in `raw` under `rules`, and list the changed verdicts."""
-    before = lake.snapshot()
-    return changed_verdicts(before, lake.snapshot(as_of=lake.screen(raw, rules)))
+    verdicts = [*ARRIVAL_ORDER, "transaction_id", "amount", "suspicion_reason"]
+    before = written(lake.snapshot().read(SUSPICIOUS).select(*verdicts))
+    lake.screen(raw, rules)
+    return changed_verdicts(before, lake.snapshot().read(SUSPICIOUS))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.execution import cached, checkpoint
+from paysieve.execution import checkpoint, scratch_scope, written
 from paysieve.lake.zones import Lake
 from paysieve.operators.joins import lookup_side
 from paysieve.schemas import LONG, TEXT, schema_of
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules
 from paysieve.sources import delivered_csv
-from paysieve.sources.delivered_csv import TRANSACTION_FILES
+from paysieve.sources.delivered_csv import CsvFiles
 from paysieve.sources.stored import KeyedTable
 
 
@@ -21,31 +21,29 @@ def refused_records(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, f"{lake.root}/refused_records", schema, ["file_name", "row_seq"])
 
 
-def ingest_files(files: DataFrame, lake: Lake, pattern: str = TRANSACTION_FILES) -> DataFrame:
-    """Return the well-formed records of the matching files as text, and quarantine the rest."""
-    headed = delivered_csv.with_headers(files, pattern)
-    records = checkpoint(delivered_csv.split_records(headed))
-    refused_records(lake).upsert(delivered_csv.refused(headed, records))
+def ingest_files(files: CsvFiles, lake: Lake) -> DataFrame:
+    """Return the well-formed records of the files as text, and quarantine the rest."""
+    records = checkpoint(files.records)
+    refused_records(lake).upsert(delivered_csv.refused(files.headers, records))
     return delivered_csv.well_formed(records)
 
 
-def file_faults(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFrame:
-    """Every reason for which a matching file fails, by record, so that its sender can fix it.
+def file_faults(files: CsvFiles) -> DataFrame:
+    """Every reason for which a file fails, by record, so that its sender can fix it.
 
     `text` is the unusable header, the ragged record, or the name of the unreadable column.
     """
-    headed = delivered_csv.with_headers(files, pattern)
-    records = checkpoint(delivered_csv.split_records(headed))
+    records = checkpoint(files.records)
     bad_values = delivered_csv.well_formed(records).select(
         "file_name",
         "row_seq",
         F.lit("bad_value").alias("reason"),
         delivered_csv.first_bad_value().alias("text"),
     )
-    return delivered_csv.refused(headed, records).union(bad_values.where("text IS NOT NULL"))
+    return delivered_csv.refused(files.headers, records).union(bad_values.where("text IS NOT NULL"))
 
 
-def file_outcomes(headed: DataFrame, records: DataFrame) -> DataFrame:
+def file_outcomes(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Each file's `outcome`: the first of bad_header, bad_record and bad_value to apply, or ok."""
     faults = (
         records.where(F.col("is_ragged") | delivered_csv.first_bad_value().isNotNull())
@@ -53,31 +51,26 @@ def file_outcomes(headed: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.expr("IF(bool_or(is_ragged), 'bad_record', 'bad_value') AS fault"))
     )
     return (
-        headed.select("file_name", "header_ok")
+        headers.select("file_name", "header_ok")
         .join(faults, "file_name", "left")
         .selectExpr("file_name", "IF(header_ok, coalesce(fault, 'ok'), 'bad_header') AS outcome")
     )
 
 
-def sound_batches(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The records of the files whose outcome is ok, as raw batches."""
+def sound_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The records of the files whose outcome is ok."""
     failed = lookup_side(outcomes.where("outcome <> 'ok'").select("file_name"))
-    return delivered_csv.as_raw_batches(records.join(failed, "file_name", "left_anti"))
+    return records.join(failed, "file_name", "left_anti")
 
 
-def screen_files(
-    files: DataFrame,
-    lake: Lake,
-    rules: FraudRules = DEFAULT_RULES,
-    pattern: str = TRANSACTION_FILES,
-) -> int:
-    """Screen each matching file as one batch, and return the number of the run.
+def screen_files(files: CsvFiles, lake: Lake, rules: FraudRules = DEFAULT_RULES) -> int:
+    """Screen each file as one batch, and return the number of the run.
 
     A file with any fault fails whole: the batch report records why, none of its rows reach a zone,
     and the other files go on.
     """
-    headed = delivered_csv.with_headers(files, pattern)
-    with cached(delivered_csv.split_records(headed)) as records:
-        outcomes = checkpoint(file_outcomes(headed, records))
-        by_batch = outcomes.withColumnRenamed("file_name", "batch_id")
-        return lake.screen(sound_batches(records, outcomes), rules, by_batch)
+    with scratch_scope(lake.spark):
+        records = written(files.records)
+        outcomes = checkpoint(file_outcomes(files.headers, records))
+        raw = delivered_csv.as_raw_batches(sound_records(records, outcomes))
+        return lake.screen(raw, rules, outcomes.withColumnRenamed("file_name", "batch_id"))

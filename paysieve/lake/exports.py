@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import concurrently
-from paysieve.lake.zones import PROCESSED, SUSPICIOUS, Lake
+from paysieve.lake.raw_zone import BATCH_NAME
+from paysieve.lake.zones import PROCESSED, SUSPICIOUS, Lake, Zone
 from paysieve.schemas import TEXT
+from paysieve.sources import folders
 from paysieve.sources.csv_tables import csv_reader, csv_writer
 
 REGISTERS = ("user_accounts", "companies", "payment_methods")
@@ -32,11 +35,35 @@ def export_tables(
     return dict(zip(tables, concurrently(spark, *[partial(export, name) for name in tables])))
 
 
-def export_zones(lake: Lake, folder: str) -> dict[str, DataFrame]:
-    """Export the processed and suspicious zones, for consumers that cannot read Parquet."""
-    zones = lake.snapshot()
-    tables = {zone.name: zones.read(zone) for zone in (PROCESSED, SUSPICIOUS)}
-    return export_tables(lake.spark, tables, folder)
+def export_zones(lake: Lake, folder: str, batch_ids: Collection[str] | None = None) -> None:
+    """Export all screened batches, or those named, for consumers that cannot read Parquet.
+
+    A batch's normal rows go to the file `processed_<batch>.csv` and its flagged ones to
+    `suspicious_<batch>.csv`, in their order and with `batch_id` and `row_seq`. An empty side gets
+    no file. Exporting a batch again replaces its files; those that another process wrote are kept
+    under `_replaced`.
+    """
+    spark, zones = lake.spark, lake.snapshot()
+    archive = f"{folder}/_replaced/{uuid.uuid4().hex}"
+    wanted = F.lit(True) if batch_ids is None else F.col("batch_id").isin(list(batch_ids))
+    names = [name for (name,) in zones.report().where(wanted).selectExpr(BATCH_NAME).collect()]
+
+    def export(zone: Zone, staging: str) -> None:
+        rows = zones.read(zone).where(wanted).withColumn("batch", F.expr(BATCH_NAME))
+        rows = rows.repartition("batch").sortWithinPartitions("batch", "row_seq")
+        csv_writer(rows).save(staging, partitionBy="batch", maxRecordsPerFile=0)
+        files = folders.matching(spark, f"{staging}/*/*.csv")
+        staged = {file.split("/")[-2]: file for file in files}
+        for name in names:
+            file = f"{zone.name}_{name}.csv"
+            folders.withdraw(spark, f"{folder}/{file}", f"{archive}/{file}")
+            if source := staged.get(f"batch={name}"):
+                folders.move(spark, source, f"{folder}/{file}")
+                folders.note_as_own(spark, f"{folder}/{file}")
+
+    with folders.staging_folder(spark, folder) as staging:
+        sides = (PROCESSED, SUSPICIOUS)
+        concurrently(spark, *[partial(export, zone, f"{staging}/{zone.name}") for zone in sides])
 
 
 def _cells(name: str, table: DataFrame) -> DataFrame:

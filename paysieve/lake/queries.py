@@ -10,6 +10,7 @@ from paysieve.lake.zones import Lake
 from paysieve.plans.inputs import screened_lake
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.screening.rules import FraudRules
+from paysieve.sources.delivered_csv import from_contents
 from paysieve.sources.tables import read_raw, read_table
 
 
@@ -34,19 +35,19 @@ def rescreen_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of delivered CSV files as text, each with its file and position."""
-    files = read_table(spark, data_dir, "landing_files")
+    files = from_contents(read_table(spark, data_dir, "landing_files"))
     return deliveries.ingest_files(files, Lake(spark, scratch_folder(spark)))
 
 
 def csv_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header, record and value that makes a delivered file fail, for its sender to fix."""
-    return deliveries.file_faults(read_table(spark, data_dir, "landing_files"))
+    return deliveries.file_faults(from_contents(read_table(spark, data_dir, "landing_files")))
 
 
 def screen_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and row counts of each delivered file after screening it into the lake."""
     lake = Lake(spark, scratch_folder(spark))
-    deliveries.screen_files(read_table(spark, data_dir, "landing_files"), lake)
+    deliveries.screen_files(from_contents(read_table(spark, data_dir, "landing_files")), lake)
     report = lake.snapshot().report().withColumnRenamed("batch_id", "file_name")
     return report.select("file_name", "outcome", "loaded", "cleaned", "suspicious", "normal")
 

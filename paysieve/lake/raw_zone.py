@@ -9,8 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import lookup_side
-from paysieve.schemas import RAW_TRANSACTION
+from paysieve.schemas import RAW_TRANSACTION, TEXT, schema_of
 from paysieve.session import max_group_rows
 from paysieve.sources.csv_tables import csv_reader, csv_writer
 from paysieve.sources.folders import make_folder, matching
@@ -20,7 +19,7 @@ _MOST_NAMED_BATCHES = 2_000
 
 # A batch's folder is named by its id if any file system can hold that, else by its digest.
 _PLAIN_NAME = "[A-Za-z0-9_.-]{1,120}"
-_FOLDER_NAME = rf"IF(batch_id RLIKE r'\A{_PLAIN_NAME}\z', batch_id, sha2(batch_id, 256))"
+BATCH_NAME = rf"IF(batch_id RLIKE r'\A{_PLAIN_NAME}\z', batch_id, sha2(batch_id, 256))"
 
 
 def _folder_name(batch_id: str) -> str:
@@ -46,7 +45,7 @@ class RawZone:
         rows = (
             conform(raw, RAW_TRANSACTION)
             .repartition("batch_id", F.expr(f"row_seq div {limit}"))
-            .withColumn("batch", F.expr(_FOLDER_NAME))
+            .withColumn("batch", F.expr(BATCH_NAME))
             .sortWithinPartitions("batch", "row_seq")
         )
         writer = csv_writer(rows).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=limit)
@@ -60,14 +59,21 @@ class RawZone:
         folders = matching(self.spark, pattern)
         if not folders:
             return no_rows(self.spark, RAW_TRANSACTION)
-        rows = csv_reader(self.spark, RAW_TRANSACTION).load(folders, recursiveFileLookup=True)
-        # CSV reads empty text as null, but a batch id is never null.
-        return rows.fillna({"batch_id": ""})
+        reader = csv_reader(self.spark, RAW_TRANSACTION)
+        return _as_landed(reader.load(folders, recursiveFileLookup=True))
 
     def read_batches_of(self, rows: DataFrame) -> DataFrame:
-        """The landed rows of the batches that occur in `rows`: by name if few, else by a join."""
+        """The landed rows of the batches that occur in `rows`. No other batch is opened."""
         batches = rows.select("batch_id").distinct()
         named = [row["batch_id"] for row in batches.take(_MOST_NAMED_BATCHES + 1)]
         if len(named) <= _MOST_NAMED_BATCHES:
             return self.read(named)
-        return self.read().join(lookup_side(batches), "batch_id", "left_semi")
+        # So many names make a slow pattern, so the whole zone is listed and then pruned.
+        names = ",".join(f"'{name}'" for (name,) in batches.selectExpr(BATCH_NAME).collect())
+        landed = csv_reader(self.spark, schema_of(RAW_TRANSACTION, batch=TEXT)).load(self.path)
+        return _as_landed(landed.where(f"batch IN ({names})").drop("batch"))
+
+
+def _as_landed(rows: DataFrame) -> DataFrame:
+    """CSV reads empty text as null, but a batch id is never null."""
+    return rows.fillna({"batch_id": ""})

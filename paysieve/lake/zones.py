@@ -1,15 +1,16 @@
 """The screening job and the lake zones that it fills.
 
-Each run appends one folder, `run=N`, to every zone for which it has rows, and then its batch
-report. The report decides what counts: a batch's rows are those of the last run that reported it.
-So a rerun replaces a batch in all zones at once, also where a side has become empty, and a run
-that fails changes nothing. Files grow with the run instead of staying as small as one batch, and
-earlier verdicts remain available for audit.
+A zone is plain Parquet in folders `run=N/landing_day=D`. A run adds its folders and then its batch
+report, which commits it: a batch's rows are those of the last run that reported it. So a run that
+fails changes nothing for a `Snapshot`. After the commit, the run takes its batches out of the earlier
+folders that held them, so that any Parquet reader sees each row once. Folders that another process
+wrote are not deleted but kept under `replaced`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.execution import cached, checkpoint, concurrently
+from paysieve.execution import checkpoint, concurrently, scratch_scope
 from paysieve.lake.raw_zone import RawZone
+from paysieve.lake.runs import Batches, RunLog
 from paysieve.operators.joins import lookup_side
-from paysieve.schemas import CLEAN_TRANSACTION, LONG, RAW_TRANSACTION, TEXT, schema_of
-from paysieve.screening.cleaning import accepted, set_aside
+from paysieve.schemas import CLEAN_TRANSACTION, INT, LONG, RAW_TRANSACTION, TEXT, schema_of
+from paysieve.screening.cleaning import INVALID_TIMESTAMP, accepted, set_aside
 from paysieve.screening.reports import batch_funnel
-from paysieve.screening.rules import DEFAULT_RULES, FraudRules, assess, split, with_reason
+from paysieve.screening.rules import DEFAULT_RULES, FraudRules, assess, with_reason
 from paysieve.sources import folders
 from paysieve.sources.tables import conform
 
@@ -42,69 +44,151 @@ QUARANTINE = Zone("quarantine", schema_of(RAW_TRANSACTION, quarantine_reason=TEX
 ZONES = (PROCESSED, SUSPICIOUS, QUARANTINE)
 
 REPORTS = "batch_reports"
+REPLACED = "replaced"
 _COUNTS = ("loaded", "duplicates", "quarantined", "cleaned", "suspicious", "normal")
 _REPORT = schema_of(batch_id=TEXT, outcome=TEXT, **dict.fromkeys(_COUNTS, LONG))
 
+# The day in a batch's name as the number yyyyMMdd, or 0 if it names none.
+DAY = "landing_day"
+_LANDING_DAY = r"coalesce(try_cast(regexp_extract(batch_id, r'(\d{8})_\d{6}') AS int), 0)"
+
+# A snapshot of more runs than this finds their folders by one listing.
+_MOST_RUNS_BY_NAME = 20
+
 
 class Lake:
-    """The zones under `root`, for one writer at a time."""
+    """The zones under `root`. Several jobs may screen different batches into it at once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
         self.raw = RawZone(spark, f"{root}/raw")
+        self.runs = RunLog(spark, f"{root}/_runs")
 
     def screen(
         self, raw: DataFrame, rules: FraudRules = DEFAULT_RULES, outcomes: DataFrame | None = None
     ) -> int:
-        """Clean, label and store whole batches, and return the number of the run.
+        """Clean, label and store whole batches in place of their earlier output; return the run.
 
         `outcomes` (`batch_id`, `outcome`) lists every delivery of the run, if some were empty or
         refused and so have no rows in `raw`. They are reported with counts of 0.
         """
-        with cached(with_reason(assess(raw), rules)) as judged:
-            report = batch_funnel(raw, judged)
+        with scratch_scope(self.spark), folders.staging_folder(self.spark, self.root) as staging:
+            normal, others = _write_once(with_reason(assess(raw), rules), f"{staging}/rows")
+            report = batch_funnel(raw, others.unionByName(normal, allowMissingColumns=True))
             if outcomes is None:
                 report = report.withColumn("outcome", F.lit("ok"))
             else:
                 report = outcomes.join(report, "batch_id", "left").fillna(0, _COUNTS)
-            normal, suspicious = split(accepted(judged))
-            sides = {"processed": normal, "suspicious": suspicious, "quarantine": set_aside(judged)}
-            return self._store(sides, report)
-
-    def snapshot(self, as_of: int | None = None, after: int = 0) -> Snapshot:
-        """The zones as they are now or were after run `as_of`, without the runs up to `after`."""
-        reports = folders.finished(self.spark, f"{self.root}/{REPORTS}/run=*")
-        runs = sorted(folders.number_in(folder, "run") for folder in reports)
-        last = max(runs, default=0) if as_of is None else as_of
-        return Snapshot(self, [run for run in runs if after < run <= last])
+            sides = {SUSPICIOUS.name: accepted(others), QUARANTINE.name: set_aside(others)}
+            return self._commit(f"{staging}/rows", sides, report)
+
+    def snapshot(self, among: Iterable[int] | None = None) -> Snapshot:
+        """The zones as they are now, or only what the finished runs `among` those given added."""
+        reports = f"{self.root}/{REPORTS}/run="
+        if among is None:
+            finished = folders.finished(self.spark, f"{reports}*")
+            return Snapshot(self, sorted(folders.number_in(each, "run") for each in finished))
+        runs = [run for run in among if folders.exists(self.spark, f"{reports}{run}/_SUCCESS")]
+        return Snapshot(self, sorted(runs))
 
     def compact(self) -> int:
-        """Rewrite the current rows as one run, after which no earlier folder is needed."""
-        current = self.snapshot()
-        return self._store({zone.name: current.read(zone) for zone in ZONES}, current.report())
+        """Rewrite the current rows as one run with few files, and return its number.
+
+        Earlier runs leave the zones. No other job may screen stored batches meanwhile.
+        """
+        with scratch_scope(self.spark), folders.staging_folder(self.spark, self.root) as staging:
+            current = self.snapshot()
+            sides = {z.name: _with_day(current.read(z)).hint("rebalance", DAY) for z in ZONES}
+            run = self._commit(f"{staging}/rows", sides, current.report())
+        for earlier in current.runs:
+            folders.remove_own(self.spark, f"{self.root}/{REPORTS}/run={earlier}")
+        return run
+
+    def _commit(self, staged: str, sides: Mapping[str, DataFrame], report: DataFrame) -> int:
+        """Write `sides` beside the zones that are `staged` already, and make a run of them all."""
 
-    def _store(self, sides: Mapping[str, DataFrame], report: DataFrame) -> int:
+        def stage(zone: Zone) -> None:
+            rows = _with_day(conform(sides[zone.name], zone.schema))
+            folders.write_folder(rows, f"{staged}/zone={zone.name}", DAY)
+
+        writes = [partial(stage, zone) for zone in ZONES if zone.name in sides]
+        report, *_ = concurrently(self.spark, partial(checkpoint, report), *writes)
+        batches = Batches.of(report)
+        run = self.runs.claim(batches)
         for zone in ZONES:
+            source, target = f"{staged}/zone={zone.name}", f"{self.root}/{zone.name}/run={run}"
             folders.make_folder(self.spark, f"{self.root}/{zone.name}")
-        names = ",".join([REPORTS, *(zone.name for zone in ZONES)])
-        started = folders.matching(self.spark, f"{self.root}/{{{names}}}/run=*")
-        run = max((folders.number_in(folder, "run") for folder in started), default=0) + 1
-
-        def write(name: str, rows: DataFrame, schema: T.StructType) -> None:
-            folders.write_folder(conform(rows, schema), f"{self.root}/{name}/run={run}")
-
-        report = checkpoint(report)
-        totals = report.groupBy().sum(*[zone.counted_as for zone in ZONES]).first()
-        filled = [zone for zone, total in zip(ZONES, totals) if total]
-        writes = [partial(write, zone.name, sides[zone.name], zone.schema) for zone in filled]
-        concurrently(self.spark, *writes)
-        write(REPORTS, report, _REPORT)
+            if folders.matching(self.spark, f"{source}/{DAY}=*"):
+                folders.move(self.spark, source, target)
+                folders.note_as_own(self.spark, target)
+        folders.write_folder(conform(report, _REPORT), f"{self.root}/{REPORTS}/run={run}")
+        if earlier := self.runs.overlapping(batches, run):
+            self._retire(earlier, run, batches)
         return run
 
+    def _retire(self, earlier: range, run: int, batches: Batches) -> None:
+        """Take the batches of `run` out of the folders of `earlier` runs, day by day."""
+        zones = self.snapshot([*earlier, run])
+        unfinished = set(earlier) - set(zones.runs)
+        spent = {f"run={each}" for each in unfinished if self.runs.had(each, batches)}
+        steps = []
+        for old, day, is_day_spent, is_run_spent in zones.days_replaced_by(run):
+            folder = f"run={old}" if is_run_spent else f"run={old}/{DAY}={day}"
+            if is_day_spent:
+                spent.add(folder)
+            else:
+                staying = zones.report().where(F.col("run") == old)
+                steps += [partial(self._rewrite, zone, folder, staying, run) for zone in ZONES]
+        steps += [partial(self._withdraw, zone, folder, run) for zone in ZONES for folder in spent]
+        concurrently(self.spark, *steps)
+
+    def _rewrite(self, zone: Zone, folder: str, staying: DataFrame, by_run: int) -> None:
+        """Swap a day's folder for one that holds only the batches that are `staying`."""
+        path = f"{self.root}/{zone.name}/{folder}"
+        found = folders.matching(self.spark, path)
+        rows = folders.read_folders(self.spark, path, found, zone.schema)
+        rows = conform(rows.join(staying, "batch_id", "left_semi"), zone.schema)
+        if rows.isEmpty():
+            self._withdraw(zone, folder, by_run)
+            return
+        rewritten = f"{self.root}/_rewritten-{uuid.uuid4().hex}"
+        rows.write.parquet(rewritten)
+        self._withdraw(zone, folder, by_run)
+        folders.move(self.spark, rewritten, path)
+
+    def _withdraw(self, zone: Zone, folder: str, by_run: int) -> None:
+        archived_as = f"{self.root}/{REPLACED}/by_run={by_run}/{zone.name}/{folder}"
+        folders.withdraw(self.spark, f"{self.root}/{zone.name}/{folder}", archived_as)
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(DAY, F.expr(_LANDING_DAY))
+
+
+def _write_once(judged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store all judged rows in one pass, and return the normal ones and the few others.
+
+    The normal rows' files are final. One write has one schema, so the others carry their verdict
+    inside a text column until they are copied to their own zones.
+    """
+    carried = schema_of(user_agent=TEXT, suspicion_reason=TEXT, **{INVALID_TIMESTAMP: TEXT})
+    is_normal = f"suspicion_reason IS NULL AND {INVALID_TIMESTAMP} IS NULL"
+    routing = {
+        "user_agent": f"IF({is_normal}, user_agent, to_json(struct({', '.join(carried.names)})))",
+        "zone": f"IF({is_normal}, '{PROCESSED.name}', 'others')",
+        DAY: f"IF({is_normal}, {_LANDING_DAY}, 0)",
+    }
+    routed = judged.withColumns({name: F.expr(sql) for name, sql in routing.items()})
+    schema = schema_of(CLEAN_TRANSACTION, zone=TEXT, **{DAY: INT})
+    folders.write_folder(conform(routed, schema), folder, "zone", DAY)
+    stored = folders.read_folders(judged.sparkSession, folder, [folder], schema)
+    others = stored.where("zone = 'others'").withColumn("own", F.from_json("user_agent", carried))
+    return stored.where("zone <> 'others'"), others.drop("user_agent").select("*", "own.*")
+
 
 class Snapshot:
-    """A consistent view of all zones after a given list of finished runs."""
+    """A view of all zones after some finished runs. It is valid until its batches are replaced."""
 
     def __init__(self, lake: Lake, runs: list[int]) -> None:
         self._spark = lake.spark
@@ -113,15 +197,14 @@ class Snapshot:
 
     def report(self) -> DataFrame:
         """Each batch's outcome and row counts, and the `run` that screened it last."""
-        return self._reports.where("NOT replaced").drop("replaced")
+        return self._reports.where("run = last_run").drop("last_run")
 
     def read(self, zone: Zone, skip_files: Collection[str] = ()) -> DataFrame:
         """The current rows of one zone, without those in `skip_files`."""
-        rows = self._read(zone.name, zone.schema, self._live_runs, skip_files)
-        if any(self._live_runs.values()):
-            replaced = self._reports.where(F.col("replaced") & F.col("run").isin(*self._live_runs))
-            replaced = lookup_side(replaced.select("batch_id", "run"))
-            rows = rows.join(replaced, ["batch_id", "run"], "left_anti")
+        rows = self._read(zone.name, zone.schema, skip_files)
+        # Replaced rows are still there if their successor died between commit and clean-up.
+        if self._replaced is not None:
+            rows = rows.join(self._replaced, ["batch_id", "run"], "left_anti")
         return rows.selectExpr(*zone.schema.names)
 
     def screened(self) -> DataFrame:
@@ -137,30 +220,37 @@ class Snapshot:
 
     def unreadable_files(self, zone: Zone) -> list[str]:
         """The zone's damaged files. Finding them takes a full scan."""
-        current = self._folders(zone.name, self._live_runs)
-        return folders.unreadable_files(self._spark, current, zone.schema)
+        return folders.unreadable_files(self._spark, self._folders(zone.name), zone.schema)
+
+    def days_replaced_by(self, run: int) -> list[tuple[int, int, bool, bool]]:
+        """Each earlier run and day with a batch of `run`, and whether the day or run is spent."""
+        return (
+            _with_day(self._reports.where(F.col("run") < run))
+            .groupBy("run", DAY)
+            .agg(F.expr(f"bool_or(last_run = {run}) hit"), F.expr("bool_and(last_run > run) spent"))
+            .withColumn("all_spent", F.expr("bool_and(spent) OVER (PARTITION BY run)"))
+            .where("hit")
+            .drop("hit")
+            .collect()
+        )
 
     @cached_property
     def _reports(self) -> DataFrame:
-        reports = self._read(REPORTS, _REPORT, set(self.runs))
-        last_run = F.max("run").over(Window.partitionBy("batch_id"))
-        replaced = F.col("run") < last_run if len(self.runs) > 1 else F.lit(False)
-        return reports.withColumn("replaced", replaced)
+        by_batch = Window.partitionBy("batch_id")
+        last_run = F.max("run").over(by_batch) if len(self.runs) > 1 else F.col("run")
+        return self._read(REPORTS, _REPORT).withColumn("last_run", last_run)
 
     @cached_property
-    def _live_runs(self) -> dict[int, int]:
-        """The runs that still own a batch, each with its number of replaced batches."""
-        if len(self.runs) <= 1:
-            return dict.fromkeys(self.runs, 0)
-        per_run = self._reports.groupBy("run").agg(F.count_if("replaced"), F.count("*"))
-        return {run: replaced for run, replaced, total in per_run.collect() if replaced < total}
-
-    def _folders(self, name: str, runs: Collection[int]) -> list[str]:
-        stored = folders.matching(self._spark, f"{self._root}/{name}/run=*")
-        return [folder for folder in stored if folders.number_in(folder, "run") in runs]
-
-    def _read(
-        self, name: str, schema: T.StructType, runs: Collection[int], skip: Collection[str] = ()
-    ) -> DataFrame:
+    def _replaced(self) -> DataFrame | None:
+        replaced = self._reports.where("run < last_run").select("batch_id", "run")
+        return None if len(self.runs) < 2 or replaced.isEmpty() else lookup_side(replaced)
+
+    def _folders(self, name: str) -> list[str]:
+        runs, zone = set(self.runs), f"{self._root}/{name}"
+        patterns = runs if len(runs) <= _MOST_RUNS_BY_NAME else ["*"]
+        found = [f for run in patterns for f in folders.matching(self._spark, f"{zone}/run={run}")]
+        return [folder for folder in found if folders.number_in(folder, "run") in runs]
+
+    def _read(self, name: str, schema: T.StructType, skip: Collection[str] = ()) -> DataFrame:
         root, numbered = f"{self._root}/{name}", schema_of(schema, run=LONG)
-        return folders.read_folders(self._spark, root, self._folders(name, runs), numbered, skip)
+        return folders.read_folders(self._spark, root, self._folders(name), numbered, skip)

@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.execution import cached, checkpoint, concurrently
+from paysieve.execution import concurrently, scratch_scope, written
+from paysieve.functions.dates import parse_timestamp
 from paysieve.lake import deliveries
 from paysieve.lake.zones import PROCESSED, QUARANTINE, SUSPICIOUS, Lake
-from paysieve.operators.dedup import first_per_key
+from paysieve.operators.joins import lookup_side
 from paysieve.schemas import ARRIVAL_ORDER
-from paysieve.screening.cleaning import standardize
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules
-from paysieve.sources import delivered_csv
-from paysieve.warehouse.constraints import loadable
-from paysieve.warehouse.integrity import IntegrityError, verify
+from paysieve.sources.delivered_csv import CsvFiles, as_raw_batches
+from paysieve.warehouse.constraints import IS_LOADABLE
+from paysieve.warehouse.integrity import IntegrityError
 from paysieve.warehouse.load import load_processed_zone, load_rows
 from paysieve.warehouse.model import FACTS
 from paysieve.warehouse.store import Warehouse
@@ -24,30 +24,34 @@ from paysieve.warehouse.store import Warehouse
 PROCESSED_FILES = "processed_*.csv"
 
 
-def row_fates(landed: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """What became of each landed row, judged by the furthest stored stage that holds it."""
-    zones = lake.snapshot()
-    processed = zones.read(PROCESSED)
-    first_loadable = first_per_key(loadable(processed), FACTS.natural_key, ARRIVAL_ORDER)
-    stages = {
-        "duplicate": landed,
-        "bad_timestamp": zones.read(QUARANTINE),
-        "suspicious": zones.read(SUSPICIOUS),
-        "rejected": processed,
-        "already_loaded": loadable(processed),
-        "loaded": first_loadable.join(warehouse.read(FACTS), "transaction_id", "left_semi"),
-    }
+def row_fates(landed: DataFrame, lake: Lake) -> DataFrame:
+    """What became of each landed row. Every zone is read once, and its rows carry their fate."""
+    zones, identity = lake.snapshot(), [*ARRIVAL_ORDER, "transaction_id"]
+    processed = written(zones.read(PROCESSED).selectExpr(*identity, f"{IS_LOADABLE} is_loadable"))
+    repeated = (
+        processed.where("is_loadable")
+        .groupBy("transaction_id")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("earliest"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    in_warehouse = """CASE
+        WHEN NOT is_loadable THEN 'rejected'
+        WHEN (batch_id, row_seq) > earliest THEN 'already_loaded'
+        ELSE 'loaded'
+    END"""
     sightings = [
-        rows.selectExpr(*ARRIVAL_ORDER, "transaction_id", f"{stage} AS stage")
-        for stage, rows in enumerate(stages.values())
+        (landed, "string(NULL)"),
+        (zones.read(QUARANTINE), "'bad_timestamp'"),
+        (zones.read(SUSPICIOUS), "'suspicious'"),
+        (processed.join(lookup_side(repeated), "transaction_id", "left"), in_warehouse),
     ]
+    fated = [rows.selectExpr(*identity, f"{fate} AS fate") for rows, fate in sightings]
     return (
-        reduce(DataFrame.unionByName, sightings)
-        .groupBy(*ARRIVAL_ORDER, "transaction_id")
-        .agg(F.min("stage").alias("first_stage"), F.max("stage").alias("last_stage"))
-        .where("first_stage = 0")
-        .withColumn("fate", F.get(F.lit(list(stages)), "last_stage"))
-        .drop("first_stage", "last_stage")
+        reduce(DataFrame.union, fated)
+        .groupBy(*identity)
+        .agg(F.expr("coalesce(max(fate), 'duplicate') fate"), F.expr("any(fate IS NULL) is_landed"))
+        .where("is_landed")
+        .drop("is_landed")
     )
 
 
@@ -63,7 +67,7 @@ def reconcile(raw: DataFrame, fates: DataFrame, lake: Lake, warehouse: Warehouse
     )
     balanced = stored.join(zones.report(), stored.columns, "left_semi")
     unbalanced = delivered.join(balanced, delivered.columns, "left_anti")
-    due = loadable(zones.read(PROCESSED))
+    due = fates.where("fate IN ('loaded', 'already_loaded')")
     unloaded = due.join(warehouse.read(FACTS), "transaction_id", "left_anti")
     batches, rows = concurrently(lake.spark, unbalanced.count, unloaded.count)
     if batches or rows:
@@ -75,24 +79,28 @@ def run_pipeline(
 ) -> DataFrame:
     """Land `raw`, screen it from the raw zone, load the warehouse, and return each row's fate."""
     lake.raw.land(raw)
-    with cached(lake.raw.read_batches_of(raw)) as landed:
+    with scratch_scope(lake.spark) as keep:
+        landed = written(lake.raw.read_batches_of(raw))
         lake.screen(landed, rules)
         load_processed_zone(lake, warehouse)
-        fates = checkpoint(row_fates(landed, lake, warehouse))
-    reconcile(raw, fates, lake, warehouse)
+        fates = keep(row_fates(landed, lake))
+        reconcile(raw, fates, lake, warehouse)
     return fates
 
 
 def load_processed_files(
-    files: DataFrame, warehouse: Warehouse, pattern: str = PROCESSED_FILES
+    files: CsvFiles, warehouse: Warehouse, keep_arrival_order: bool = True
 ) -> DataFrame:
     """Load CSV files of rows that were screened elsewhere, and return each file's outcome.
 
-    Files count in the order of their names. A faulty file is skipped whole and stops no other.
+    Values are typed but not cleaned. A faulty file is skipped whole and stops no other. Rows count
+    in the order of their files' names and of their records, unless `keep_arrival_order` is set and
+    they state their own `batch_id` and `row_seq`, as those of `export_zones` do.
     """
-    headed = delivered_csv.with_headers(files, pattern)
-    with cached(delivered_csv.split_records(headed)) as records:
-        outcomes = checkpoint(deliveries.file_outcomes(headed, records))
-        load_rows(standardize(deliveries.sound_batches(records, outcomes)), warehouse)
-    verify(warehouse)
+    with scratch_scope(warehouse.spark) as keep:
+        records = written(files.records)
+        outcomes = keep(deliveries.file_outcomes(files.headers, records))
+        rows = as_raw_batches(deliveries.sound_records(records, outcomes), keep_arrival_order)
+        timed = rows.withColumn("timestamp", parse_timestamp("timestamp"))
+        load_rows(timed, warehouse, verified=True)
     return outcomes

@@ -6,6 +6,7 @@ or from scratch. The result shows that the stored tables came out right.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,21 +16,33 @@ from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint, scratch_folder
 from paysieve.lake.deliveries import screen_files
+from paysieve.lake.exports import export_zones
 from paysieve.lake.zones import Lake
+from paysieve.plans import maintenance, pipeline
 from paysieve.plans.inputs import loaded_warehouse, screened_lake
-from paysieve.plans.pipeline import run_pipeline
 from paysieve.screening.cleaning import clean
+from paysieve.screening.rules import screen, split
+from paysieve.sources.delivered_csv import CsvFiles, from_contents, from_folder
 from paysieve.sources.jdbc import session_database
 from paysieve.sources.tables import read_raw, read_table
+from paysieve.streaming.inbox import consecutive_parts
 from paysieve.warehouse import audit, model, reports, status
-from paysieve.warehouse.load import load_processed_zone
+from paysieve.warehouse.load import load_new_runs, load_processed_zone, load_rows
 from paysieve.warehouse.publish import PublishedStar
+from paysieve.warehouse.release import release_cleared
 from paysieve.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Where the rehearsals that take several runs divide their input.
 CUTOVER_BATCH = "20260101"
 CUTOVER_HOUR = 2026010100
 
+_MEMBER_COLUMNS = (
+    *("full_timestamp", "user_id", "country", "device_type", "merchant_id", "category"),
+    *("payment_method", "payment_provider"),
+)
+
 
 def _before_and_after(raw: DataFrame, cutover: str) -> list[DataFrame]:
     return [raw.where(F.col("batch_id") < cutover), raw.where(F.col("batch_id") >= cutover)]
@@ -48,7 +61,7 @@ def _catalogued_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
 def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw row after the whole pipeline, so that none goes missing unnoticed."""
     lake, warehouse = Lake(spark, scratch_folder(spark)), Warehouse(spark, scratch_folder(spark))
-    return run_pipeline(read_raw(spark, data_dir), lake, warehouse)
+    return pipeline.run_pipeline(read_raw(spark, data_dir), lake, warehouse)
 
 
 def load_warehouse_incremental(
@@ -97,12 +110,84 @@ def rebuild_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star tables' sizes, counted in SQL, after delivered CSV files went all the way in."""
     lake = Lake(spark, scratch_folder(spark))
-    screen_files(read_table(spark, data_dir, "landing_files"), lake)
+    screen_files(from_contents(read_table(spark, data_dir, "landing_files")), lake)
     with _catalogued_warehouse(spark) as warehouse:
         load_processed_zone(lake, warehouse)
         return audit.catalog_listing(warehouse)
 
 
+def _facts_from(files: CsvFiles, keep_arrival_order: bool) -> DataFrame:
+    spark = files.headers.sparkSession
+    warehouse = Warehouse(spark, scratch_folder(spark))
+    outcomes = pipeline.load_processed_files(files, warehouse, keep_arrival_order)
+    for file_name, outcome in outcomes.where("outcome <> 'ok'").toLocalIterator():
+        log.warning("skipped %s: %s", file_name, outcome)
+    return reports.facts_with(warehouse, *model.DIMENSIONS)
+
+
+def load_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and their members after loading the CSV files that another site screened."""
+    files = from_contents(read_table(spark, data_dir, "processed_files"), pipeline.PROCESSED_FILES)
+    keys = [dimension.key for dimension in model.KEYED_DIMENSIONS]
+    facts = _facts_from(files, keep_arrival_order=False)
+    return facts.select(*model.FACTS.schema.names, *_MEMBER_COLUMNS).drop(*keys)
+
+
+def hand_over_csv_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a warehouse that got nothing from the lake but its exported CSV files."""
+    folder = scratch_folder(spark)
+    export_zones(screened_lake(spark, data_dir), folder)
+    files = from_folder(spark, folder, pipeline.PROCESSED_FILES)
+    shown = ["transaction_id", "time_key", "amount", "status", "response_code", "response_message"]
+    return _facts_from(files, keep_arrival_order=True).select(*shown, *_MEMBER_COLUMNS)
+
+
+def release_cleared_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each flagged row when those that analysts cleared were loaded after all."""
+    lake, warehouse = screened_lake(spark, data_dir), Warehouse(spark, scratch_folder(spark))
+    load_processed_zone(lake, warehouse)
+    return release_cleared(lake, warehouse, read_table(spark, data_dir, "fraud_reviews"))
+
+
+def compact_storage(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Each zone's and table's files and rows before and after compacting several runs' output."""
+    lake, warehouse = Lake(spark, scratch_folder(spark)), Warehouse(spark, scratch_folder(spark))
+    for arrivals in consecutive_parts(read_raw(spark, data_dir), "batch_id", runs):
+        lake.screen(arrivals)
+        load_new_runs(lake, warehouse)
+    return maintenance.compact(lake, warehouse)
+
+
+def reset_published_database(
+    spark: SparkSession, data_dir: str, cutover: str = CUTOVER_BATCH
+) -> DataFrame:
+    """A database's row counts around the reset that lets it take a rebuilt warehouse."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, scratch_folder(spark))
+    with session_database(spark) as database:
+        if database.table_names() & {table.name for table in model.STAR}:
+            raise RuntimeError("this rehearsal drops the star tables; give it an empty database")
+        published, counts = PublishedStar(database), {table: [] for table in model.STAR}
+
+        def count_rows() -> None:
+            for table in model.STAR:
+                counts[table].append(f"{published.count(table)}L")
+
+        load_rows(split(screen(_before_and_after(raw, cutover)[1])).normal, warehouse)
+        published.publish(warehouse)
+        count_rows()
+        warehouse.recreate()
+        load_rows(split(screen(raw)).normal, warehouse)
+        published.reset()
+        count_rows()
+        published.publish(warehouse)
+        count_rows()
+        differences = checkpoint(published.differences(warehouse))
+    rows = ", ".join(f"('{table.name}', {', '.join(found)})" for table, found in counts.items())
+    names = ["table_name", "rows_before", "rows_after_reset", "rows_after_publish"]
+    counted = spark.sql(f"VALUES {rows}").toDF(*names)
+    return counted.join(differences, "table_name", "left").fillna(0)
+
+
 def publish_to_database(
     spark: SparkSession, data_dir: str, cutover: int = CUTOVER_HOUR
 ) -> DataFrame:

@@ -172,6 +172,7 @@ PAYMENT_METHOD = schema_of(
 INPUT_TABLES = {
     "raw_transactions": RAW_TRANSACTION,
     "landing_files": LANDING_FILE,
+    "processed_files": LANDING_FILE,
     "alert_messages": ALERT_MESSAGE,
     "fraud_reviews": FRAUD_REVIEW,
     "user_accounts": USER_ACCOUNT,

@@ -11,6 +11,8 @@ MAX_GROUP_ROWS = "spark.paysieve.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.paysieve.maxBroadcastBytes"
 STATE_PARTITIONS = "spark.paysieve.statePartitions"
 
+_LISTING_JOB_FOLDERS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +29,11 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    if is_local(spark) and _LISTING_JOB_FOLDERS not in merged:
+        # On one machine, a job that lists day folders in parallel only adds its start-up time.
+        spark.conf.set(_LISTING_JOB_FOLDERS, 10_000)
+    return spark
 
 
 @contextmanager

@@ -2,19 +2,26 @@
 
 Spark's CSV reader binds one column order to all files and does not number records. Delivered files
 reorder, add and lose columns, and their record order decides which duplicate is kept. They are
-therefore split with two regular expressions and bound by header name, all in Spark SQL.
+therefore split with regular expressions and bound by header name, all in Spark SQL.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.execution import written
 from paysieve.functions.dates import parse_timestamp
 from paysieve.functions.logic import first_match
-from paysieve.schemas import FLAG, TRANSACTION, TRANSACTION_COLUMNS
-from paysieve.sources.folders import make_folder, matching
+from paysieve.operators.joins import lookup_side
+from paysieve.operators.sequences import Latest, Total, look_back
+from paysieve.schemas import ARRIVAL_ORDER, FLAG, TRANSACTION, TRANSACTION_COLUMNS
+from paysieve.sources.folders import matching
 
 TRANSACTION_FILES = "transactions_*.csv"
 
@@ -25,23 +32,97 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 # A record starts anywhere but at a leading byte-order mark, an empty line or the end of the file.
 _RECORD = r"(?!\A\x{FEFF}|\r?\n|\z)" + f"{_FIELD}(?:,{_FIELD})*+"
 
+# A line that starts within a quoted field is read as if that field's quote stood before it.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
+_ENDS_WITHIN_QUOTES = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
+
+_BOUND_COLUMNS = (*TRANSACTION_COLUMNS, *ARRIVAL_ORDER)
+
+
+class CsvFiles(NamedTuple):
+    """Delivered files, taken apart.
+
+    `headers` has each `file_name` with its `header` and `header_ok`: whether that names every
+    transaction column exactly once. `records` has the records of the files with such a header, with
+    their fields as text. `row_seq` counts a file's records from 1, and `is_ragged` marks one with
+    another number of fields than its header, whose columns mean nothing. `stated_batch_id` and
+    `stated_row_seq` are those columns of the file, if it has them.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+
+
+def from_contents(files: DataFrame, pattern: str = TRANSACTION_FILES) -> CsvFiles:
+    """The rows of a table of `file_name` and `content` whose name matches `pattern`.
+
+    Records are spread over the cluster before their fields are taken apart.
+    """
+    like = pattern.translate(str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_"}))
+    named = files.where(F.col("file_name").like(like))
+    headed = _with_header(named, F.regexp_extract("content", _RECORD, 0))
+    records = (
+        _with_places(headed, "content")
+        .select("*", F.posexplode(_split(F.col("content"), _RECORD, 0)).alias("row_seq", "record"))
+        .drop("content")
+        .repartition("file_name", F.expr("row_seq div 1000"))
+    )
+    return CsvFiles(headed.select("file_name", "header", "header_ok"), _bound(records))
+
+
+def from_folder(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> CsvFiles:
+    """The files in `folder` that match `pattern`, empty ones too; none if it does not exist."""
+    return from_paths(spark, matching(spark, f"{_literally(folder)}/{pattern}"))
+
 
-def read_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> DataFrame:
-    """`file_name` and `content` of the non-empty files in `folder` that match `pattern`."""
-    if not matching(spark, folder):
-        return spark.sql("SELECT '' AS file_name, '' AS content WHERE false")
-    return _named(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
+def from_paths(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
+    """Files with different names. They are read by lines, so many tasks share a large one."""
+    names = F.split(F.lit("/".join(path.rpartition("/")[2] for path in paths)), "/")
+    listed = spark.range(1).select(F.explode(F.array_remove(names, "")).alias("file_name"))
+    if not paths:
+        return from_contents(listed.withColumn("content", F.lit("")))
+    records = written(_joined_lines(spark.read.text([*map(_literally, paths)], lineSep="\n")))
+    firsts = listed.join(records.where("row_seq = 0"), "file_name", "left")
+    headed = _with_header(firsts, F.coalesce("record", F.lit("")))
+    records = records.join(lookup_side(_with_places(headed)), "file_name")
+    return CsvFiles(headed.select("file_name", "header", "header_ok"), _bound(records))
 
 
-def stream_files(spark: SparkSession, folder: str, pattern: str = TRANSACTION_FILES) -> DataFrame:
-    """The same as a stream. A file must be complete by the time its name matches."""
-    make_folder(spark, folder)
-    return _named(spark.readStream.text(folder, wholetext=True, pathGlobFilter=pattern))
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _named(files: DataFrame) -> DataFrame:
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return files.selectExpr(name, "value AS content")
+def _joined_lines(text: DataFrame) -> DataFrame:
+    """The `file_name`, `row_seq` and `record` that the lines of text files make up.
+
+    A line ends inside quotes or outside either way, or keeps or flips the state that it starts in.
+    That state thus follows from the last line of the first kind and the flips since.
+    """
+    ends_within = F.col("line").rlike(_ENDS_WITHIN_QUOTES)
+    stays_within = F.concat(F.lit('"'), "line").rlike(_ENDS_WITHIN_QUOTES)
+    lines = text.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+    ).withColumns({"ends_within": ends_within, "stays_within": stays_within})
+    settled = "IF(ends_within = stays_within, int(ends_within) + flips, NULL)"
+    begins = "(coalesce(settled, 0) + flips) % 2 = 0"
+    is_blank = f"{begins} AND line IN ('', '\\r')"
+    scanned = look_back(
+        lines,
+        ["file_name"],
+        ["block", "place"],
+        {"flips": Total(F.expr("int(ends_within AND NOT stays_within)"))},
+        {"settled": Latest(F.expr(settled))},
+        {"begun": Total(F.expr(f"int({begins} AND NOT ({is_blank}))"))},
+    )
+    whole = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n')"
+    return (
+        scanned.where(f"NOT ({is_blank})")
+        .groupBy("file_name", F.expr(f"begun + int({begins}) - 1 AS row_seq"))
+        .agg(F.regexp_replace(F.expr(whole), r"\r\z", "").alias("record"))
+    )
 
 
 def _split(text: Column, pattern: str, group: int) -> Column:
@@ -58,55 +139,43 @@ def _fields(record: Column) -> Column:
     return F.transform(_split(F.concat(F.lit(","), record), f",({_FIELD})", 1), _value)
 
 
-def with_headers(files: DataFrame, pattern: str = TRANSACTION_FILES) -> DataFrame:
-    """The files whose name matches `pattern`, with their `header` and whether it is usable.
-
-    A header is usable if it names each transaction column exactly once.
-    """
-    like = pattern.translate(str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_"}))
+def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
     expected = F.lit(list(TRANSACTION_COLUMNS))
     known = F.filter("header", lambda name: F.array_contains(expected, name))
-    return (
-        files.where(F.col("file_name").like(like))
-        .withColumn("header", _fields(F.regexp_extract("content", _RECORD, 0)))
-        .withColumn("header_ok", F.sort_array(known) == F.sort_array(expected))
-    )
+    headed = files.withColumn("header", _fields(first_record))
+    return headed.withColumn("header_ok", F.sort_array(known) == F.sort_array(expected))
 
 
-def split_records(headed: DataFrame) -> DataFrame:
-    """One row per record of the files with a usable header, its fields bound to their columns.
+def _with_places(headed: DataFrame, *kept: str) -> DataFrame:
+    """The files with a usable header, its `width`, and the `places` of the bound columns in it."""
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in _BOUND_COLUMNS)
+    shape = ["size(header) AS width", f"array({places}) AS places"]
+    return headed.where("header_ok").selectExpr("file_name", *kept, *shape)
 
-    `row_seq` counts a file's records from 1. `is_ragged` marks a record with another number of
-    fields than its header; its columns mean nothing. The records are spread over the cluster before
-    their fields are taken apart, so that one large file does not hold up one task.
-    """
-    places = ", ".join(f"int(array_position(header, '{name}'))" for name in TRANSACTION_COLUMNS)
-    records = (
-        headed.where("header_ok")
-        .selectExpr("file_name", "content", "size(header) AS width", f"array({places}) AS places")
-        .select("*", F.posexplode(_split(F.col("content"), _RECORD, 0)).alias("row_seq", "record"))
-        .where("row_seq > 0")
-        .drop("content")
-        .repartition("file_name", F.expr("row_seq div 1000"))
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    return records.selectExpr(
+
+def _bound(records: DataFrame) -> DataFrame:
+    value = {name: f"get(fields, places[{i}])" for i, name in enumerate(_BOUND_COLUMNS)}
+    has_batch = f"places[{_BOUND_COLUMNS.index('batch_id')}] >= 0"
+    split = records.where("row_seq > 0").withColumn("fields", _fields(F.col("record")))
+    return split.selectExpr(
         "file_name",
         "bigint(row_seq) AS row_seq",
         "size(fields) <> width AS is_ragged",
         "IF(size(fields) <> width, record, NULL) AS ragged_text",
-        *[f"get(fields, places[{i}] - 1) AS {name}" for i, name in enumerate(TRANSACTION_COLUMNS)],
+        *[f"{value[name]} AS {name}" for name in TRANSACTION_COLUMNS],
+        f"IF({has_batch}, coalesce({value['batch_id']}, ''), NULL) AS stated_batch_id",
+        f"try_cast({value['row_seq']} AS bigint) AS stated_row_seq",
     )
 
 
 def well_formed(records: DataFrame) -> DataFrame:
     """`file_name`, `row_seq` and the transaction columns, as text, of the unragged records."""
-    return records.where("NOT is_ragged").drop("is_ragged", "ragged_text")
+    return records.where("NOT is_ragged").select("file_name", "row_seq", *TRANSACTION_COLUMNS)
 
 
-def refused(headed: DataFrame, records: DataFrame) -> DataFrame:
+def refused(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Unusable headers, as record 0, and ragged records, each with its `reason` and `text`."""
-    headers = headed.where("NOT header_ok").selectExpr(
+    unusable = headers.where("NOT header_ok").selectExpr(
         "file_name",
         "0L AS row_seq",
         "'bad_header' AS reason",
@@ -115,7 +184,7 @@ def refused(headed: DataFrame, records: DataFrame) -> DataFrame:
     ragged = records.where("is_ragged").selectExpr(
         "file_name", "row_seq", "'bad_record' AS reason", "ragged_text AS text"
     )
-    return headers.unionByName(ragged)
+    return unusable.unionByName(ragged)
 
 
 def _number(field: T.StructField) -> str:
@@ -141,12 +210,18 @@ def first_bad_value() -> Column:
     return first_match([(bad_time, "timestamp"), *bad_numbers])
 
 
-def as_raw_batches(records: DataFrame) -> DataFrame:
+def as_raw_batches(records: DataFrame, keep_arrival_order: bool = False) -> DataFrame:
     """Text records as raw transactions, each file being one batch.
 
+    With `keep_arrival_order`, a record that states its own batch and place keeps them instead.
     A flag is false if it reads `False` in any case, and true for any other text.
     """
     flags = {f.name: f"lower({f.name}) <> 'false'" for f in TRANSACTION if f.dataType == FLAG}
     converted = {**_NUMBERS, **flags}
     typed = [f"{converted.get(name, name)} AS {name}" for name in TRANSACTION_COLUMNS]
-    return records.selectExpr(*typed, "file_name AS batch_id", "row_seq")
+    stated = f"{keep_arrival_order} AND stated_batch_id IS NOT NULL AND stated_row_seq IS NOT NULL"
+    return records.selectExpr(
+        *typed,
+        f"IF({stated}, stated_batch_id, file_name) AS batch_id",
+        f"IF({stated}, stated_row_seq, row_seq) AS row_seq",
+    )

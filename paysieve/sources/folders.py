@@ -3,12 +3,17 @@
 Jobs write each increment to a folder of its own, such as `run=3`, and readers take only folders
 that hold Spark's `_SUCCESS` marker. A job that dies halfway therefore leaves nothing visible, on
 any file system that Hadoop supports.
+
+A folder is only ever deleted by the process that made it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -19,10 +24,16 @@ from pyspark.sql.types import StructType
 
 from paysieve.sources.tables import no_rows
 
+_MADE_HERE: set[str] = set()
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, name)
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `location`, and `location` as one of its paths."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -41,7 +52,119 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob `pattern`."""
     file_system, path = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    if not (found := file_system.globStatus(path)):
+        return []
+    # Joined in the JVM, any number of paths cross over to Python in one call.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def highest_number(spark: SparkSession, folder: str) -> int:
+    """The last of the files 1, 2, 3, ... in `folder`, or 0, by bisection instead of a listing."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}")
+
+    limit = 1
+    while not is_missing(limit):
+        limit *= 2
+    return bisect_left(range(limit), True, limit // 2 + 1, key=is_missing) - 1
+
+
+def create_file(spark: SparkSession, location: str, text: str = "") -> bool:
+    """Write a small file unless it exists. Of several jobs that try at once, one gets True."""
+    file_system, path = hadoop_path(spark, location)
+    if file_system.getScheme() == "file":
+        # Hadoop's local file system would look and create in two steps.
+        file_system.mkdirs(path.getParent())
+        try:
+            with open(file_system.pathToFile(path).getPath(), "x", encoding="utf-8") as file:
+                file.write(text)
+        except FileExistsError:
+            return False
+        return True
+    try:
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+    except Py4JJavaError:
+        if not file_system.exists(path):
+            raise
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a `target` whose parent exists. This need not be atomic."""
+    file_system, path = hadoop_path(spark, source)
+    if not file_system.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def note_as_own(spark: SparkSession, location: str) -> None:
+    """Record that this process has just made `location`, which allows `remove_own` on it."""
+    _MADE_HERE.add(absolute(spark, location))
+
+
+def remove_own(spark: SparkSession, location: str) -> bool:
+    """Delete `location` if this process made it, and tell whether it did."""
+    location = absolute(spark, location)
+    if location not in _MADE_HERE:
+        return False
+    file_system, path = hadoop_path(spark, location)
+    file_system.delete(path, True)
+    within = [each for each in list(_MADE_HERE) if each.startswith(f"{location}/")]
+    _MADE_HERE.difference_update([location, *within])
+    return True
+
+
+def withdraw(spark: SparkSession, location: str, archived_as: str) -> None:
+    """Take superseded output, if there is any, out of readers' sight.
+
+    What this process made is deleted. Anything else is kept whole at the new path `archived_as`.
+    """
+    if not remove_own(spark, location) and exists(spark, location):
+        make_folder(spark, archived_as.rpartition("/")[0])
+        move(spark, location, archived_as)
+
+
+def make_own_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` if it is missing, in which case it belongs to this process."""
+    if not exists(spark, folder):
+        make_folder(spark, folder)
+        note_as_own(spark, folder)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder for the length of the block, on the file system of `parent`."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    make_own_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
 
 
 def finished(spark: SparkSession, pattern: str) -> list[str]:
@@ -51,13 +174,20 @@ def finished(spark: SparkSession, pattern: str) -> list[str]:
 
 def number_in(folder: str, label: str) -> int:
     """The number in the last `<label>=<number>` step of a folder's path."""
-    return int(re.findall(rf"/{label}=(\d+)", folder)[-1])
+    return int(re.findall(rf"/{label}=(-?\d+)", folder)[-1])
 
 
-def write_folder(rows: DataFrame, folder: str) -> None:
-    """Write `rows` as Parquet and mark the folder as finished."""
+def write_folder(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write `rows` as Parquet to a new folder and mark it as finished."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(folder)
+    marked.parquet(folder, partitionBy=list(partition_by))
+    note_as_own(rows.sparkSession, folder)
+
+
+def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Make `rows` the content of the partitions that they fall into, and leave all others."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 
 def read_folders(
@@ -81,14 +211,18 @@ def unreadable_files(spark: SparkSession, folders: Sequence[str], schema: Struct
     """The Parquet files in `folders` that lack a footer or yield fewer rows than it promises."""
     if not folders:
         return []
-    lenient = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*folders)
+    reader = spark.read.schema(schema).options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+    lenient = reader.parquet(*folders)
     by_file = lenient.withColumn("_file", F.input_file_name()).groupBy("_file")
     # A bare count reads only the footers, whereas hashing every column decodes every page.
-    promised = dict(by_file.count().collect())
-    decoded = by_file.agg(F.count("*"), F.max(F.xxhash64(*schema.names))).collect()
-    sound = {file for file, rows, _ in decoded if rows == promised[file]}
-    rowless = sorted(set(lenient.inputFiles()) - set(promised))
-    return sorted([*set(promised) - sound, *_without_footer(spark, rowless)])
+    decoded = by_file.agg(F.count("*").alias("rows"), F.max(F.xxhash64(*schema.names)))
+    names = F.array_remove(F.split(F.lit(" ".join(lenient.inputFiles())), " "), "")
+    listed = spark.range(1).select(F.explode(names).alias("_file"))
+    files = listed.join(by_file.count(), "_file", "left").join(decoded, "_file", "left")
+    doubtful = files.where("count IS NULL OR rows IS DISTINCT FROM count").collect()
+    rowless = sorted(file for file, promised, *_ in doubtful if promised is None)
+    short = [file for file, promised, *_ in doubtful if promised is not None]
+    return sorted([*short, *_without_footer(spark, rowless)])
 
 
 def _without_footer(spark: SparkSession, files: list[str]) -> list[str]:
@@ -96,7 +230,7 @@ def _without_footer(spark: SparkSession, files: list[str]) -> list[str]:
     if not files:
         return []
     try:
-        spark.read.parquet(*map(unquote, files), mergeSchema=True)
+        spark.read.parquet(*map(unquote, files), mergeSchema=True, recursiveFileLookup=True)
         return []
     except Py4JJavaError:
         if len(files) == 1:

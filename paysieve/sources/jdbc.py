@@ -17,6 +17,9 @@ JDBC_SETTINGS = "spark.paysieve.jdbc"
 
 _DERBY_DATABASE_DROPPED = "08006"
 
+# The kinds of database that tell texts apart by trailing spaces and by case, by their JDBC name.
+_EXACT_TEXT = ("postgresql", "oracle", "sqlite", "duckdb", "h2")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -28,6 +31,18 @@ class Database:
     max_connections: int = 8
     batch_size: int = 10_000
 
+    @property
+    def compares_text_exactly(self) -> bool:
+        """Whether a text column alone can be a key here."""
+        return self.url.split(":")[1] in _EXACT_TEXT
+
+    def numbers(self, query: str) -> list[int]:
+        """The first row of a query for whole numbers, with 0 for null."""
+        with closing(self._connect()) as connection:
+            found = connection.createStatement().executeQuery(query)
+            found.next()
+            return [found.getLong(i + 1) for i in range(found.getMetaData().getColumnCount())]
+
     def execute(self, statement: str) -> int:
         """Run one statement as a transaction of its own and return the rows it changed."""
         with closing(self._connect()) as connection:
@@ -54,7 +69,8 @@ class Database:
     def read(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """A table, with one task for each of the `predicates`, which must partition it."""
         predicates = None if predicates is None else list(predicates)
-        options = {**self.properties, "fetchsize": str(self.batch_size)}
+        reading = {"fetchsize": str(self.batch_size), "preferTimestampNTZ": "true"}
+        options = {**self.properties, **reading}
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -100,11 +116,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 def configured_database(spark: SparkSession) -> Database | None:
-    """The database named by `spark.paysieve.jdbc.url`, `.user`, `.password` and `.driver`."""
+    """The database named by `spark.paysieve.jdbc.url`, `.user`, `.password` and `.driver`.
+
+    `.maxConnections` limits the tasks that read or write at once.
+    """
     names = ("url", "user", "password", "driver")
     settings = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in names}
     given = {name: value for name, value in settings.items() if value is not None}
-    return Database(spark, given.pop("url"), given) if "url" in given else None
+    connections = int(spark.conf.get(f"{JDBC_SETTINGS}.maxConnections", "8"))
+    return Database(spark, given.pop("url"), given, connections) if "url" in given else None
 
 
 def session_database(spark: SparkSession) -> AbstractContextManager[Database]:

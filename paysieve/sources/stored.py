@@ -1,50 +1,53 @@
 """Parquet tables that grow or change between runs without a file being rewritten in place.
 
-A table lives in `<path>/version=V/part=N/attempt=A`. Appending adds a part to the newest version;
-replacing starts a new version. Of each part, the last finished attempt counts. Earlier versions
-stay until the owner of the storage expires them. Each table has one writer at a time.
+Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysieve.functions.dates import seconds
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.joins import join_on
 from paysieve.schemas import FLAG, LONG, schema_of
-from paysieve.sources.folders import (
-    finished,
-    hadoop_path,
-    matching,
-    number_in,
-    read_folders,
-    write_folder,
-)
-from paysieve.sources.tables import conform
+from paysieve.sources import folders
+from paysieve.sources.folders import finished, matching, number_in, read_folders, write_folder
+from paysieve.sources.tables import conform, no_rows
+
+_ROWS_PER_TASK = 2_000_000
+_FEWEST_TASKS = 8
+
+
+def _numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
+    return [number_in(each, label) for each in matching(spark, f"{folder}/{label}=*")]
 
 
 class StoredTable:
     """A table whose appends and replacements become visible whole or not at all.
 
-    Streams pass their micro-batch number as `part`, which makes a retry take the place of its
-    first attempt, and read `before` that number to see the table as the micro-batch found it.
+    It lives in `<path>/version=V/part=N`. Appending adds a part to the newest version, and
+    replacing starts a new version. With `day`, SQL for a whole number, each part is partitioned
+    into folders `day=D` whose files are sorted by the table's first column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._day = day
 
-    def location(self, before: int | None = None) -> str | None:
+    def location(self) -> str | None:
         """The folder of the current version: the newest whose first part is finished."""
-        for version in sorted(self._numbers(self.path, "version"), reverse=True):
+        for version in sorted(_numbers(self.spark, self.path, "version"), reverse=True):
             folder = f"{self.path}/version={version}"
-            is_earlier = before is None or version < before
-            if is_earlier and finished(self.spark, f"{folder}/part={version}/attempt=*"):
+            if finished(self.spark, f"{folder}/part={version}"):
                 return folder
         return None
 
@@ -52,58 +55,85 @@ class StoredTable:
         """Whether the table was ever written, with or without rows."""
         return self.location() is not None
 
-    def folders(self, before: int | None = None) -> list[str]:
+    def folders(self) -> list[str]:
         """The finished parts of the current version, oldest first."""
-        location = self.location(before)
-        found = finished(self.spark, f"{location}/part=*/attempt=*") if location else []
-        by_attempt = sorted(found, key=lambda folder: number_in(folder, "attempt"))
-        latest = {number_in(folder, "part"): folder for folder in by_attempt}
-        return [latest[part] for part in sorted(latest) if before is None or part < before]
-
-    def size_in_bytes(self) -> int:
-        """The space that the current version takes."""
         location = self.location()
-        if location is None:
-            return 0
-        file_system, path = hadoop_path(self.spark, location)
-        return file_system.getContentSummary(path).getLength()
-
-    def read(self, before: int | None = None, with_part: bool = False) -> DataFrame:
-        """The table's rows; none if it does not exist. `with_part` adds their part number."""
-        schema = schema_of(self.schema, part=LONG) if with_part else self.schema
-        return read_folders(self.spark, self.path, self.folders(before), schema)
-
-    def append(self, rows: DataFrame, part: int | None = None) -> DataFrame:
-        """Add `rows` and return them as stored."""
-        return self._write(rows, part, into=self.location(before=part))
-
-    def replace(self, rows: DataFrame, part: int | None = None) -> DataFrame:
+        found = finished(self.spark, f"{location}/part=*") if location else []
+        return sorted(found, key=lambda folder: number_in(folder, "part"))
+
+    def read(
+        self, parts: Sequence[str] | None = None, days: Container[int] | None = None
+    ) -> DataFrame:
+        """The rows of all or some of the `folders`, of all or some days. Opens no other file."""
+        parts = self.folders() if parts is None else parts
+        if days is not None:
+            by_day = [each for part in parts for each in matching(self.spark, f"{part}/day=*")]
+            parts = [folder for folder in by_day if number_in(folder, "day") in days]
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
+        """Add `rows` and return them as stored. Their rough `row_count` sizes the tasks."""
+        return self._write(rows, row_count, into=self.location())
+
+    def replace(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
         """Make `rows`, which may be computed from this table, its whole content."""
-        return self._write(rows, part, into=None)
-
-    def _write(self, rows: DataFrame, part: int | None, into: str | None) -> DataFrame:
-        number = self._unused_part() if part is None else part
+        return self._write(rows, row_count, into=None)
+
+    def start_empty(self) -> None:
+        """Replace the content by a file that holds only the schema."""
+        part, nothing = self._new_part(into=None), no_rows(self.spark, self.schema)
+        write_folder(nothing, f"{part}/day=0" if self._day else part)
+        folders.create_file(self.spark, f"{part}/_SUCCESS")
+
+    def expire(self) -> list[str]:
+        """Delete the earlier versions that this process started, and return the other ones."""
+        current = number_in(self.location() or "/version=0", "version")
+        earlier = [each for each in _numbers(self.spark, self.path, "version") if each < current]
+        versions = [f"{self.path}/version={version}" for version in earlier]
+        return [folder for folder in versions if not folders.remove_own(self.spark, folder)]
+
+    def _write(self, rows: DataFrame, row_count: int, into: str | None) -> DataFrame:
+        part, rows = self._new_part(into), conform(rows, self.schema)
+        if self._day:
+            rows, order = rows.withColumn("day", F.expr(self._day)), ["day", self.schema.names[0]]
+            # Ranges split a large day over several tasks, but finding them costs a pass.
+            if row_count > _ROWS_PER_TASK:
+                rows = rows.repartitionByRange(_FEWEST_TASKS + row_count // _ROWS_PER_TASK, *order)
+            else:
+                rows = rows.repartition(_FEWEST_TASKS, "day")
+            write_folder(rows.sortWithinPartitions(*order), part, "day")
+        else:
+            write_folder(rows, part)
+        return self.read([part])
+
+    def _new_part(self, into: str | None) -> str:
+        """A folder numbered above every part so far. A version is named after its first part."""
+        location = into or self.location()
+        parts = _numbers(self.spark, location, "part") if location else []
+        number = max([*_numbers(self.spark, self.path, "version"), *parts], default=-1) + 1
         version = into or f"{self.path}/version={number}"
-        attempt = max(self._numbers(f"{version}/part={number}", "attempt"), default=0) + 1
-        folder = f"{version}/part={number}/attempt={attempt}"
-        write_folder(conform(rows, self.schema), folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        folders.make_own_folder(self.spark, version)
+        return f"{version}/part={number}"
 
-    def _unused_part(self) -> int:
-        """A number above every part that was started. A version is named after its first part."""
-        location = self.location()
-        parts = self._numbers(location, "part") if location else []
-        return max([*self._numbers(self.path, "version"), *parts], default=-1) + 1
 
-    def _numbers(self, folder: str, label: str) -> list[int]:
-        return [number_in(each, label) for each in matching(self.spark, f"{folder}/{label}=*")]
+def days_of(rows: DataFrame, time: str, margin_seconds: int = 0) -> set[int]:
+    """The days of an `EventLog` that lie within a margin of any `time` of `rows`."""
+    moment, margin = F.col(time).cast("timestamp_ntz"), seconds(margin_seconds)
+    ends = [F.unix_date(end.cast("date")) for end in (moment - margin, moment + margin)]
+    days = F.coalesce(F.sequence(*ends), F.array(F.lit(0)))
+    return {day for (day,) in rows.select(F.explode(days)).distinct().collect()}
 
 
 class EventLog:
-    """Rows that a stream appends in every micro-batch and reads back by ranges of `time`.
+    """Rows that a stream appends in every micro-batch and reads back by the day of their `time`.
 
-    After `rewrite_after` micro-batches the log is written out again in order of time, which bounds
-    the folders that a read lists and lets it skip whole files.
+    Micro-batch N writes `recent/fold=F/part=N/attempt=A`, and its last finished attempt counts.
+    Each `fold_parts` of them are copied once to `daily/log_day=D/fold=F`, sorted by `order` and
+    thinned by `condense`, and history is never written again. A read of some days thus opens a
+    bounded number of recent parts and the files of those days, however old the stream is. Days
+    count from 1970; without a time it is 0.
     """
 
     def __init__(
@@ -111,30 +141,80 @@ class EventLog:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        time: str,
-        rewrite_after: int = 5_000,
+        time: str | None,
+        order: Sequence[str] = (),
+        fold_parts: int = 60,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        self._table = StoredTable(spark, path, schema)
-        self._order = list(dict.fromkeys([time, *schema.names]))
-        self._rewrite_after = rewrite_after
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._numbered = schema_of(schema, part=LONG, fold=LONG)
+        self._day = f"coalesce(unix_date(date({time})), 0)" if time else "0"
+        self._order = order
+        self._fold_parts = fold_parts
+        self._condense = condense
+
+    def read(
+        self, before: int | None = None, days: Container[int] | None = None, with_part: bool = False
+    ) -> DataFrame:
+        """All rows, or those of the micro-batches `before` a given one.
+
+        With `days`, rows of other days may be left out. `with_part` adds their micro-batch.
+        """
+        open_fold, daily = self._open_fold(), f"{self._path}/daily"
+        found = matching(self._spark, f"{daily}/log_day=*")
+        wanted = [each for each in found if days is None or number_in(each, "log_day") in days]
+        folded = read_folders(self._spark, daily, wanted, self._numbered)
+        rows = folded.where(F.col("fold") < open_fold).union(self._recent(open_fold))
+        rows = rows if before is None else rows.where(F.col("part") < before)
+        return rows.drop("fold") if with_part else rows.drop("fold", "part")
+
+    def previous(self, part: int) -> DataFrame:
+        """The rows of the micro-batch just before `part`, which is the current one."""
+        return self._recent((part - 1) // self._fold_parts, part - 1).drop("fold", "part")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the micro-batches `before` a given one."""
-        return self._table.read(before)
+    def append(self, rows: DataFrame, part: int | None = None) -> DataFrame:
+        """Add the rows of a micro-batch, by default of the next one, and return them as stored."""
+        open_fold = self._open_fold()
+        if part is None:
+            started = _numbers(self._spark, self._fold_folder(open_fold), "part")
+            part = max(started, default=open_fold * self._fold_parts - 1) + 1
+        fold = part // self._fold_parts
+        for full in range(open_fold, fold):
+            self._fold(full)
+        folders.make_own_folder(self._spark, self._fold_folder(fold))
+        attempts = f"{self._fold_folder(fold)}/part={part}"
+        attempt = max(_numbers(self._spark, attempts, "attempt"), default=0) + 1
+        write_folder(conform(rows, self._schema), f"{attempts}/attempt={attempt}")
+        return self._spark.read.schema(self._schema).parquet(f"{attempts}/attempt={attempt}")
+
+    def _open_fold(self) -> int:
+        return folders.highest_number(self._spark, f"{self._path}/_folded")
+
+    def _fold_folder(self, fold: int) -> str:
+        return f"{self._path}/recent/fold={fold}"
+
+    def _recent(self, fold: int, part: int | str = "*") -> DataFrame:
+        found = finished(self._spark, f"{self._fold_folder(fold)}/part={part}/attempt=*")
+        by_attempt = sorted(found, key=lambda folder: number_in(folder, "attempt"))
+        latest = list({number_in(folder, "part"): folder for folder in by_attempt}.values())
+        return read_folders(self._spark, f"{self._path}/recent", latest, self._numbered)
 
-    def append(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """Add the rows of a micro-batch and return them as stored."""
-        location = self._table.location(before=epoch)
-        if location and epoch - number_in(location, "version") > self._rewrite_after:
-            self._table.replace(self.read(before=epoch).orderBy(*self._order), part=epoch - 1)
-        return self._table.append(rows, epoch)
+    def _fold(self, fold: int) -> None:
+        """Copy a full fold to the daily folders. It stays one fold longer, for reads under way."""
+        rows = self._condense(self._recent(fold)).withColumn("log_day", F.expr(self._day))
+        layout = ["log_day", "fold"]
+        rows = rows.hint("rebalance", "log_day").sortWithinPartitions(*layout, *self._order)
+        folders.replace_partitions(rows, f"{self._path}/daily", *layout)
+        folders.create_file(self._spark, f"{self._path}/_folded/{fold + 1}")
+        folders.remove_own(self._spark, self._fold_folder(fold - 1))
 
 
 class KeyedTable:
-    """A table with one row per key, kept up to date by storing only the rows that change.
+    """A table with one row per key, kept as an `EventLog` of the rows that change.
 
-    After `rewrite_after` changes the table is written out whole, so a read never has to merge
-    more parts than that.
+    `time` may name a key column that holds a date or timestamp, by whose day the log is laid out.
     """
 
     def __init__(
@@ -143,19 +223,32 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        rewrite_after: int = 100,
+        time: str | None = None,
+        fold_parts: int = 60,
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
-        self._rewrite_after = rewrite_after
-        self._changes = StoredTable(spark, path, schema_of(schema, is_removal=FLAG))
+        self._time = time
+        change = schema_of(schema, is_removal=FLAG)
+        self._changes = EventLog(spark, path, change, time, keys, fold_parts, self._latest)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. `only`, a table of some key columns, selects among them early."""
-        changes = self._changes.read(before, with_part=True)
+    def read(
+        self,
+        before: int | None = None,
+        only: DataFrame | None = None,
+        days: Container[int] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those that the micro-batch `before` found.
+
+        `only`, a table of some key columns, selects among them early. If it has the `time` column,
+        or `days` are given, the files of other days are not opened and their rows may be missing.
+        """
+        if only is not None and self._time in only.columns:
+            days = days_of(only, self._time)
+        changes = self._changes.read(before, days, with_part=True)
         if only is not None:
             changes = join_on(changes, only.distinct(), only.columns, "left_semi")
-        return self._latest(changes).drop("is_removal")
+        return self._latest(changes).where("NOT is_removal").drop("is_removal", "part")
 
     def upsert(
         self, rows: DataFrame, part: int | None = None, remove: DataFrame | None = None
@@ -165,14 +258,7 @@ class KeyedTable:
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        earlier = self._changes.folders(before=part)
-        if len(earlier) < self._rewrite_after:
-            self._changes.append(changes, part)
-            return
-        newest = changes.withColumn("part", F.lit(number_in(earlier[-1], "part") + 1))
-        merged = self._changes.read(part, with_part=True).unionByName(newest)
-        self._changes.replace(self._latest(merged), part)
+        self._changes.append(changes, part)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        latest = first_per_key(changes, self.keys, [F.desc("part"), "is_removal"])
-        return latest.where("NOT is_removal").drop("part")
+        return first_per_key(changes, self.keys, [F.desc("part"), "is_removal"])

@@ -2,6 +2,7 @@
 
 Each package keeps its statements in a `sql` folder, one file per result. A file may open with
 `-- uses: a, b as c` to read the results of other files as tables, under their own or another name.
+The first table of a name counts, also for the files that follow it.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _steps(file: str, name: str) -> dict[str, str]:
-    """The SQL of `file` and of all it uses, by table name, each after what it reads."""
+def _add_steps(file: str, name: str, steps: dict[str, str]) -> None:
+    """Add the SQL of `file` and of all it uses, by table name, each after what it reads."""
+    if name in steps:
+        return
     body = _FILES[file].read_text(encoding="utf-8")
-    steps: dict[str, str] = {}
     if header := re.match(r"-- uses: (.+)", body):
         for used in header.group(1).split(", "):
             used_file, _, alias = used.partition(" as ")
-            steps |= _steps(used_file, alias or used_file)
-    return steps | {name: body}
+            _add_steps(used_file, alias or used_file, steps)
+    steps[name] = body
 
 
 def names() -> list[str]:
@@ -30,5 +32,7 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for the result `name`, over the input tables only."""
-    steps = ",\n".join(f"{table} AS (\n{body})" for table, body in _steps(name, name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps: dict[str, str] = {}
+    _add_steps(name, name, steps)
+    tables = ",\n".join(f"{table} AS (\n{body})" for table, body in steps.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

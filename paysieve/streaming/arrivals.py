@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysieve.functions.dates import seconds
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import INT, schema_of
 from paysieve.sources.stored import EventLog
@@ -50,7 +49,7 @@ class ArrivalLog:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str], time: str
     ) -> None:
-        self._entries = EventLog(spark, path, schema_of(schema, weight=INT), time)
+        self._entries = EventLog(spark, path, schema_of(schema, weight=INT), time, ["user_id"])
         self._columns = schema.names
         self._order = order
 
@@ -65,18 +64,11 @@ class ArrivalLog:
             changes = changes.unionByName(outdated.withColumn("weight", F.lit(-1)))
         return self._entries.append(changes, epoch)
 
-    def entries(self) -> DataFrame:
-        """All stored changes. Filter them first, then pass them to `standing`."""
-        return self._entries.read()
+    def entries(self, days: Container[int] | None = None) -> DataFrame:
+        """The stored changes, at least those of `days`. Filter them, then call `standing`."""
+        return self._entries.read(days=days)
 
     def standing(self, entries: DataFrame) -> DataFrame:
         """The rows among `entries` that have not been withdrawn."""
         net = entries.groupBy(*self._columns).agg(F.sum("weight").alias("weight"))
         return net.where("weight > 0").drop("weight")
-
-
-def time_span(rows: DataFrame, time: str, margin_seconds: int = 0) -> list[Column]:
-    """The first and last `time`, widened by a margin, as literals that let a scan skip files."""
-    margin = seconds(margin_seconds)
-    ends = rows.agg((F.min(time) - margin).cast("string"), (F.max(time) + margin).cast("string"))
-    return [F.lit(end).cast("timestamp_ntz") for end in ends.first()]

@@ -1,12 +1,12 @@
 """Streams that treat each arriving batch as the batch jobs do: screen it, load it, or alert on it.
 
-Deduplication and the frequency rule look at one batch only, so batches must arrive whole. How
-many of them share a micro-batch makes no difference.
+Deduplication and the frequency rule look at one batch only, so a batch must come within one
+delivery. How many of them share a micro-batch makes no difference.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from paysieve.lake.zones import Lake
 from paysieve.operators.keys import with_new_keys
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules, screen, split
+from paysieve.sources import folders
+from paysieve.sources.delivered_csv import TRANSACTION_FILES, from_paths
 from paysieve.streaming.inbox import Inbox
 from paysieve.streaming.kafka import KafkaTopic
 from paysieve.streaming.messages import encode_alerts
@@ -27,6 +29,8 @@ from paysieve.warehouse.store import Warehouse
 # Each micro-batch numbers its messages within a range of this size.
 _POSITIONS_PER_EPOCH = 2**40
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class ContinuousScreening:
@@ -35,8 +39,8 @@ class ContinuousScreening:
     lake: Lake
     rules: FraudRules = DEFAULT_RULES
 
-    def start(self, batches: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        return start_job(batches, self.handle, f"{self.lake.root}/_progress", schedule)
+    def start(self, inbox: Inbox, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        return inbox.start_on_deliveries(self.handle, f"{self.lake.root}/_progress", schedule)
 
     def handle(self, raw: DataFrame, epoch: int) -> None:
         self.lake.screen(raw, self.rules)
@@ -44,30 +48,54 @@ class ContinuousScreening:
 
 @dataclass(frozen=True)
 class ContinuousFileScreening:
-    """Screen a stream of delivered CSV files into the lake, each file as one batch."""
+    """Screen the CSV files that appear in `folder` into the lake, each file as one batch.
+
+    A file must be complete by the time its name matches `pattern`.
+    """
 
     lake: Lake
+    folder: str
+    pattern: str = TRANSACTION_FILES
     rules: FraudRules = DEFAULT_RULES
+    _inspected: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def start(self, files: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        return start_job(files, self.handle, f"{self.lake.root}/_file_progress", schedule)
+    def start(self, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        folders.make_folder(self.lake.spark, self.folder)
+        reader = self.lake.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        paths = reader.load(self.folder, pathGlobFilter=self.pattern).select("path")
+        return start_job(paths, self.handle, f"{self.lake.root}/_file_progress", schedule)
 
-    def handle(self, files: DataFrame, epoch: int) -> None:
-        screen_files(files, self.lake, self.rules, pattern="*")
+    def handle(self, paths: DataFrame, epoch: int) -> None:
+        files = [*(path for (path,) in paths.collect()), *self._new_empty_files()]
+        screen_files(from_paths(self.lake.spark, files), self.lake, self.rules)
+
+    def _new_empty_files(self) -> list[str]:
+        """An empty file sets off a micro-batch but is not among its rows."""
+        spark = self.lake.spark
+        new = set(folders.matching(spark, f"{self.folder}/{self.pattern}")) - self._inspected
+        self._inspected.update(new)
+        found = {file: folders.hadoop_path(spark, file) for file in new}
+        return [file for file, (fs, path) in found.items() if not fs.getFileStatus(path).getLen()]
 
 
 @dataclass(frozen=True)
 class ContinuousLoading:
-    """Screen batches and load their normal rows. A retried batch finds nothing absent."""
+    """Screen batches and load their normal rows. A retried batch finds nothing absent.
+
+    Every `compact_every` micro-batches, the tables that have become fragmented are compacted.
+    """
 
     warehouse: Warehouse
     rules: FraudRules = DEFAULT_RULES
+    compact_every: int = 60
 
-    def start(self, batches: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        return start_job(batches, self.handle, f"{self.warehouse.root}/_progress", schedule)
+    def start(self, inbox: Inbox, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        return inbox.start_on_deliveries(self.handle, f"{self.warehouse.root}/_progress", schedule)
 
     def handle(self, raw: DataFrame, epoch: int) -> None:
         load_rows(split(screen(raw, self.rules)).normal, self.warehouse)
+        if (epoch + 1) % self.compact_every == 0:
+            self.warehouse.compact(only_fragmented=True)
 
 
 @dataclass(frozen=True)
@@ -81,8 +109,8 @@ class AlertPublisher:
     progress: str
     rules: FraudRules = DEFAULT_RULES
 
-    def start(self, batches: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        return start_job(batches, self.handle, self.progress, schedule)
+    def start(self, inbox: Inbox, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        return inbox.start_on_deliveries(self.handle, self.progress, schedule)
 
     def handle(self, raw: DataFrame, epoch: int) -> None:
         messages = encode_alerts(split(screen(raw, self.rules)).suspicious)

@@ -8,6 +8,8 @@ close enough merge. A micro-batch thus costs as much as its alerts and the cases
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,8 +76,9 @@ class AlertCases(AlertSubscriber):
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800) -> None:
         super().__init__(spark, folder)
-        self.cases = KeyedTable(spark, f"{folder}/cases", _CASE, _CASE_KEY)
-        self._spans = KeyedTable(spark, f"{folder}/spans", _SPAN, [*_CASE_KEY, "suspicion_reason"])
+        self.cases = KeyedTable(spark, f"{folder}/cases", _CASE, _CASE_KEY, "opened_at")
+        span_key = [*_CASE_KEY, "last_alert_at", "suspicion_reason"]
+        self._spans = KeyedTable(spark, f"{folder}/spans", _SPAN, span_key, "last_alert_at")
         self._gap_seconds = gap_seconds
 
     def update(self, changes: DataFrame, epoch: int) -> None:
@@ -83,7 +86,11 @@ class AlertCases(AlertSubscriber):
             (F.min("published_at") - seconds(self._gap_seconds)).alias("reach"),
             F.expr("bool_or(weight < 0) AS has_withdrawal"),
         )
-        stored = self._spans.read(before=epoch, only=touched.select("user_id"))
+        first_day, any_withdrawal = touched.selectExpr(
+            f"coalesce(unix_date(date(min(reach))), {sys.maxsize})", "bool_or(has_withdrawal)"
+        ).first()
+        days = None if any_withdrawal else range(first_day, sys.maxsize)
+        stored = self._spans.read(before=epoch, only=touched.select("user_id"), days=days)
         reopened = checkpoint(
             stored.join(touched, "user_id").where("has_withdrawal OR last_alert_at >= reach")
         )
@@ -91,7 +98,7 @@ class AlertCases(AlertSubscriber):
 
         # A span cannot give an alert back, so after a withdrawal its user starts from the log.
         restarted = touched.where("has_withdrawal")
-        if not changes.where("weight < 0").isEmpty():
+        if any_withdrawal:
             alerts = self.log.standing(self.log.entries().join(restarted, "user_id", "left_semi"))
             spans = spans.join(restarted, "user_id", "left_anti").unionByName(_as_spans(alerts))
 

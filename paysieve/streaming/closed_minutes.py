@@ -1,42 +1,74 @@
 """Per-minute fraud figures that are final when they are emitted, with bounded state.
 
-Spark's watermark closes minutes but drops late rows without a trace. A gate in front of it
-therefore keeps the same clock and diverts whatever the watermark could drop. The two stages are
-separate streams, joined by a folder of admitted alerts.
+Spark's watermark follows the latest time it has seen. One message from a producer whose clock is
+hours ahead would close hours of minutes, and on a quiet topic it would never close the last ones.
+This job therefore keeps a clock of its own, and the totals of the open minutes beside it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+import time
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.execution import checkpoint, concurrently
-from paysieve.functions.dates import floor_time, seconds
+from paysieve.functions.dates import floor_time
 from paysieve.functions.logic import holds
 from paysieve.functions.money import money_sum
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import LONG, MONEY_TOTAL, TEXT, TIME, schema_of
-from paysieve.sources.stored import StoredTable
-from paysieve.streaming.arrivals import time_span
-from paysieve.streaming.inbox import Inbox
+from paysieve.sources.stored import EventLog
 from paysieve.streaming.messages import ALERT, decode_alerts
-from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
+from paysieve.streaming.runner import EVERY_MINUTE, Schedule, Source, start_job
+
+_DAY_SECONDS = 24 * 3600
+_MINUTE = schema_of(minute_start=TIME, alerts=LONG, total_amount=MONEY_TOTAL)
+_SIGHTING = schema_of(transaction_id=TEXT, seen_at=TIME)
+_CLOCK = schema_of(reading=LONG, stamps=T.ArrayType(LONG), set_at=LONG)
+
+
+class Clock(NamedTuple):
+    """The publishing time that the topic has reached, in seconds since 1970. It never goes back.
+
+    `stamps` are the times of the last alerts, and `set_at` is the real time of the last change.
+    """
+
+    reading: int | None = None
+    stamps: Sequence[int] = ()
+    set_at: int | None = None
+
+    def after_alerts(self, stamps: Sequence[int], quorum: int, now: int) -> Clock:
+        """Advance to the time that `quorum` of the last `2 * quorum - 1` alerts have reached."""
+        stamps = [*self.stamps, *stamps][1 - 2 * quorum :]
+        agreed = sorted(stamps)[-quorum] if len(stamps) >= quorum else None
+        return Clock(self._towards(agreed, now), stamps, now)
 
-# How often the gate rewrites its memory of transactions without the old ones.
-FORGET_EVERY_EPOCHS = 60
+    def after_silence(self, idle_seconds: int, now: int) -> Clock:
+        """Once the topic has been quiet for `idle_seconds`, advance with the real time."""
+        if not self.stamps or now - self.set_at < idle_seconds:
+            return self
+        start = min(self.stamps) if self.reading is None else self.reading
+        return Clock(self._towards(start + now - self.set_at, now), self.stamps, now)
 
-# Watermarks need instants. These two convert as if in UTC, whatever the session's zone.
-_AS_INSTANT = """timestamp_micros(bigint(
-    cast(published_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000
-))"""
-_WINDOW_START = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '1' SECOND * unix_seconds(window.start)"
+    def _towards(self, target: int | None, now: int) -> int | None:
+        if target is None:
+            return self.reading
+        return min(target, now) if self.reading is None else max(self.reading, min(target, now))
 
 
 class ClosedMinuteMetrics:
-    """Emit a minute once alerts published `delay_seconds` after its end have been seen.
+    """Emit a minute once the topic's `Clock` is `delay_seconds` past its end.
 
-    Repeats of a transaction are recognized for at least `memory_seconds` of publishing time.
+    An alert for a minute that has closed goes to `late`. One from the future waits in its minute
+    and moves nothing. A transaction is recognized as a repeat for `memory_seconds` of that clock.
+    `now` gives the real time, in seconds since 1970 as the producers count them.
     """
 
     def __init__(
@@ -44,69 +76,68 @@ class ClosedMinuteMetrics:
         spark: SparkSession,
         folder: str,
         delay_seconds: int = 120,
-        memory_seconds: int = 24 * 3600,
+        memory_seconds: int = _DAY_SECONDS,
+        quorum: int = 5,
+        idle_seconds: int = 120,
+        now: Callable[[], float] = time.time,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.delay_seconds = delay_seconds
         self.memory_seconds = memory_seconds
-        minute = schema_of(minute_start=TIME, alerts=LONG, total_amount=MONEY_TOTAL)
-        self.minutes = StoredTable(spark, f"{folder}/minutes", minute)
-        self.late = StoredTable(spark, f"{folder}/late_alerts", ALERT)
-        self._admitted = Inbox(spark, f"{folder}/admitted", ALERT)
-        sighting = schema_of(transaction_id=TEXT, clock=TIME)
-        self._seen = StoredTable(spark, f"{folder}/seen", sighting)
-
-    def start_gate(self, messages: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        """Drop repeats, divert late alerts and admit the others."""
-        return start_job(messages, self.gate, f"{self.folder}/_gate_progress", schedule)
-
-    def gate(self, messages: DataFrame, epoch: int) -> None:
-        seen = self._seen.read(before=epoch)
-        _, clock = time_span(seen, "clock")
-        alerts = checkpoint(decode_alerts(messages).select(*ALERT.names, "is_valid"))
-        new = checkpoint(
-            first_per_key(alerts.where("is_valid"), ["transaction_id"], ["message_id"])
-            .join(seen, "transaction_id", "left_anti")
-            .select(*ALERT.names, F.greatest("published_at", clock).alias("clock"))
-        )
-        is_late = holds(F.col("published_at") < floor_time(clock - seconds(self.delay_seconds), 60))
-
-        def remember() -> None:
-            if epoch % FORGET_EVERY_EPOCHS:
-                self._seen.append(new, epoch)
-            else:
-                recent = seen.where(F.col("clock") >= clock - seconds(self.memory_seconds))
-                self._seen.replace(new.select(*seen.columns).union(recent), epoch)
-
-        concurrently(
-            self.spark,
-            remember,
-            lambda: self.late.append(new.where(is_late), epoch),
-            lambda: self._admitted.deliver(new.where(~is_late), f"{epoch:09d}"),
-        )
-
-    def start_counting(self, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        """Total the admitted alerts per minute, and store each minute when it closes."""
-        closed = (
-            self._admitted.stream()
-            .withColumn("instant", F.expr(_AS_INSTANT))
-            .withWatermark("instant", f"{self.delay_seconds} seconds")
-            .groupBy(F.window("instant", "1 minute"))
-            .agg(F.count("*").alias("alerts"), money_sum("amount").alias("total_amount"))
-            .withColumn("minute_start", F.expr(_WINDOW_START))
+        self.quorum = quorum
+        self.idle_seconds = idle_seconds
+        self.now = now
+        self.minutes = EventLog(spark, f"{folder}/minutes", _MINUTE, "minute_start")
+        self.late = EventLog(spark, f"{folder}/late_alerts", ALERT, "published_at")
+        self._seen = EventLog(spark, f"{folder}/seen", _SIGHTING, "seen_at")
+        self._open = EventLog(spark, f"{folder}/open_minutes", _MINUTE, "minute_start")
+        self._clocks = EventLog(spark, f"{folder}/clock", _CLOCK, time=None)
+
+    def start(self, topic: Source, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        """Follow `topic`. An empty message on each trigger keeps the job going if it is quiet."""
+        ticker = self.spark.readStream.format("rate-micro-batch")
+        ticks = ticker.load(rowsPerBatch=1, numPartitions=1)
+        messages = topic.stream().unionByName(ticks.select(), allowMissingColumns=True)
+        return start_job(messages, self.handle, f"{self.folder}/_progress", schedule)
+
+    def handle(self, messages: DataFrame, epoch: int) -> None:
+        before = Clock(*self._clocks.previous(epoch).first() or ())
+        new = self._new_alerts(messages, before, epoch)
+        latest = new.orderBy(F.desc("message_id")).select(_seconds("published_at"))
+        if stamps := [stamp for (stamp,) in reversed(latest.take(2 * self.quorum))]:
+            after = before.after_alerts(stamps, self.quorum, int(self.now()))
+        else:
+            after = before.after_silence(self.idle_seconds, int(self.now()))
+
+        timely = new.where(~self._is_closed(before))
+        minutes = checkpoint(
+            timely.selectExpr("minute_start", "1L AS alerts", "amount AS total_amount")
+            .unionByName(self._open.previous(epoch))
+            .groupBy("minute_start")
+            .agg(F.sum("alerts").alias("alerts"), money_sum("total_amount").alias("total_amount"))
         )
-        progress = f"{self.folder}/_counting_progress"
-        return start_job(closed, self.minutes.append, progress, schedule, output_mode="append")
+        state = [F.lit(after.reading), F.lit(list(after.stamps)), F.lit(after.set_at)]
+        seen_at = F.greatest("published_at", _time(before.reading))
+        writes = {
+            self.minutes: minutes.where(self._is_closed(after)),
+            self._open: minutes.where(~self._is_closed(after)),
+            self.late: new.where(self._is_closed(before)),
+            self._seen: new.withColumn("seen_at", seen_at),
+            self._clocks: self.spark.range(1, numPartitions=1).select(*state).toDF(*_CLOCK.names),
+        }
+        appends = [partial(log.append, rows, epoch) for log, rows in writes.items()]
+        concurrently(self.spark, *appends)
 
     def read(self) -> DataFrame:
         """Every alert by its minute: as emitted, as diverted, or pending in a minute still open."""
+        (last,) = self._clocks.read(with_part=True).agg(F.max("part")).first()
+        pending = self._open.previous((last or 0) + 1).selectExpr("minute_start", "alerts pending")
         minute = floor_time("published_at", 60).alias("minute_start")
-        admitted = self._admitted.read().select(minute, F.lit(1).alias("admitted"))
         late = self.late.read().select(minute, F.lit(1).alias("late"), "amount")
         return (
             self.minutes.read()
-            .unionByName(admitted, allowMissingColumns=True)
+            .unionByName(pending, allowMissingColumns=True)
             .unionByName(late, allowMissingColumns=True)
             .groupBy("minute_start")
             .agg(
@@ -114,6 +145,31 @@ class ClosedMinuteMetrics:
                 money_sum("total_amount").alias("total_amount"),
                 F.count("late").alias("late_alerts"),
                 money_sum("amount").alias("late_amount"),
-                (F.count("admitted") - F.zeroifnull(F.sum("alerts"))).alias("pending_alerts"),
+                F.zeroifnull(F.sum("pending")).alias("pending_alerts"),
             )
         )
+
+    def _new_alerts(self, messages: DataFrame, clock: Clock, epoch: int) -> DataFrame:
+        """The first valid message of each transaction that is not remembered, with its minute."""
+        if clock.reading is None:
+            remembered = self._seen.read(before=epoch)
+        else:
+            horizon = clock.reading - self.memory_seconds
+            recent = self._seen.read(epoch, days=range(horizon // _DAY_SECONDS, sys.maxsize))
+            remembered = recent.where(F.col("seen_at") >= _time(horizon))
+        alerts = checkpoint(decode_alerts(messages).select(*ALERT.names, "is_valid"))
+        firsts = first_per_key(alerts.where("is_valid"), ["transaction_id"], ["message_id"])
+        new = firsts.join(remembered, "transaction_id", "left_anti")
+        return checkpoint(new.withColumn("minute_start", floor_time("published_at", 60)))
+
+    def _is_closed(self, clock: Clock) -> Column:
+        return holds(_seconds("minute_start") + 60 + self.delay_seconds <= F.lit(clock.reading))
+
+
+# These two convert as if in UTC, whatever the session's zone.
+def _seconds(moment: str) -> Column:
+    return F.expr(f"bigint({moment} - TIMESTAMP_NTZ '1970-01-01')")
+
+
+def _time(seconds: int | None) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '1' SECOND") * F.lit(seconds)

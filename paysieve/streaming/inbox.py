@@ -2,68 +2,108 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paysieve.execution import concurrently, scratch_folder
-from paysieve.sources.folders import hadoop_path, make_folder, matching, write_folder
-from paysieve.sources.tables import conform
-from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_jobs
+from paysieve.sources import folders
+from paysieve.sources.tables import conform, no_rows
+from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_jobs, start_job
 
+_MOST_DELIVERIES_AT_ONCE = 200
 _SAMPLED_VALUES = 256
 
 
 class Inbox:
-    """Deliveries of Parquet files that streams see whole.
+    """Deliveries of Parquet files that no stream sees before they are complete.
 
-    A delivery is written by many tasks under a hidden name and then renamed, so the file system
-    must rename folders atomically, as HDFS and hierarchical object stores do.
+    Pieces are uploaded to `incoming`. Completing a delivery moves its files to `files` one by one,
+    and then puts a marker that names them into `markers`. That needs nothing of the file system but
+    that a single file appears whole, so it works on an object store.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        make_folder(spark, path)
+        for folder in ("files", "markers"):
+            folders.make_folder(spark, f"{path}/{folder}")
 
     def deliver(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add `rows` as one delivery, unless one of that `name` is there already."""
-        if name is None or not matching(self.spark, self._folder(name)):
-            self.release(self.stage(rows), name)
-
-    def stage(self, rows: DataFrame) -> str:
-        """Write a delivery that readers do not see yet. A missing column is an error."""
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        write_folder(conform(rows, self.schema), staged)
-        return staged
-
-    def release(self, staged: str, name: str | None = None) -> None:
-        """Make a staged delivery visible."""
-        file_system, source = hadoop_path(self.spark, staged)
-        _, target = hadoop_path(self.spark, self._folder(name or uuid.uuid4().hex))
-        if not file_system.rename(source, target):
-            raise OSError(f"could not rename {staged} to {target}")
+        """Add `rows` as one whole delivery, unless one of that `name` was completed already."""
+        name = name or uuid.uuid4().hex
+        if not any(folders.exists(self.spark, each) for each in self._manifests(name)):
+            self.upload(rows, F.lit(name))
+        self.complete(name)
+
+    def upload(self, rows: DataFrame, name: Column, piece: str = "whole") -> None:
+        """Store each row in a piece of the open delivery `name`, replacing a piece sent before.
+
+        Names consist of letters, digits, `_`, `.` and `-`. A missing column is an error.
+        """
+        pieces = conform(rows, self.schema).withColumns({"delivery": name, "piece": F.lit(piece)})
+        folders.replace_partitions(pieces, f"{self.path}/incoming", "delivery", "piece")
+
+    def complete(self, name: str) -> None:
+        """Release all pieces of a delivery. After a failure, calling this again finishes it."""
+        manifest, marker = self._manifests(name)
+        if folders.exists(self.spark, marker):
+            return
+        folders.create_file(self.spark, manifest)
+        target = f"{self.path}/files/delivery-{name}"
+        folders.make_folder(self.spark, target)
+        for file in folders.matching(self.spark, f"{self._incoming(name)}/piece=*/*.parquet"):
+            # A stream passes over files that are much older than those it has seen.
+            file_system, path = folders.hadoop_path(self.spark, file)
+            file_system.setTimes(path, time.time_ns() // 10**6, -1)
+            folders.move(self.spark, file, f"{target}/{path.getName()}")
+        files = folders.matching(self.spark, f"{target}/*.parquet")
+        names = ["/".join(file.split("/")[-2:]) for file in files]
+        folders.write_text(self.spark, manifest, "\n".join(names))
+        folders.move(self.spark, manifest, marker)
 
     def stream(self) -> DataFrame:
-        """The deliveries as a stream; each micro-batch takes all that are new."""
+        """The rows of completed deliveries. One delivery may spread over several micro-batches."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(f"{self.path}/files", recursiveFileLookup=True)
+
+    def start_on_deliveries(
+        self, handle: Callable[[DataFrame, int], object], progress: str, schedule: Schedule
+    ) -> StreamingQuery:
+        """Like `start_job`, but each micro-batch holds a bounded number of whole deliveries."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", _MOST_DELIVERIES_AT_ONCE)
+
+        def handle_files(markers: DataFrame, epoch: int) -> None:
+            handle(self._named_by(markers), epoch)
+
+        return start_job(reader.text(f"{self.path}/markers"), handle_files, progress, schedule)
 
     def read(self) -> DataFrame:
-        """All deliveries so far, as a table."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        """All completed deliveries so far, as a table."""
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.path}/files", recursiveFileLookup=True)
+
+    def _named_by(self, markers: DataFrame) -> DataFrame:
+        if files := [f"{self.path}/files/{name}" for (name,) in markers.collect()]:
+            return self.spark.read.schema(self.schema).parquet(*files)
+        return no_rows(self.spark, self.schema)
+
+    def _incoming(self, name: str) -> str:
+        return f"{self.path}/incoming/delivery={name}"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/delivery-{name}"
+    def _manifests(self, name: str) -> tuple[str, str]:
+        """Where a delivery's list of files is while they move, and once they have."""
+        return f"{self._incoming(name)}/_manifest", f"{self.path}/markers/delivery-{name}"
 
 
-def _consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+def consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Up to `parts` ranges of a never-null `column`, with borders taken from a sample of it."""
     value = F.col(column)
     draw = F.xxhash64(value)
@@ -82,20 +122,19 @@ def _consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFra
 def replay(
     rows: DataFrame,
     order: str,
-    start: Callable[[DataFrame, Schedule], StreamingQuery],
+    start: Callable[[Inbox, Schedule], StreamingQuery],
     deliveries: int = 2,
-    after_each: Callable[[], object] | None = None,
-) -> None:
+) -> Inbox:
     """Feed a whole table to a streaming job in ascending `order`, to backfill or rehearse it.
 
     Rows that are equal in `order` arrive together. The job is stopped after each delivery and
-    started again from its checkpoint for the next.
+    started again from its checkpoint for the next. Returns the inbox that fed it.
     """
     spark = rows.sparkSession
     inbox = Inbox(spark, scratch_folder(spark), rows.schema)
-    parts = _consecutive_parts(rows, order, deliveries)
-    for staged in concurrently(spark, *[partial(inbox.stage, part) for part in parts]):
-        inbox.release(staged)
-        await_jobs(start(inbox.stream(), UNTIL_CAUGHT_UP))
-        if after_each:
-            after_each()
+    parts = dict(enumerate(consecutive_parts(rows, order, deliveries)))
+    concurrently(spark, *[partial(inbox.upload, part, F.lit(n)) for n, part in parts.items()])
+    for number in parts:
+        inbox.complete(str(number))
+        await_jobs(start(inbox, UNTIL_CAUGHT_UP))
+    return inbox

@@ -42,6 +42,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# The parser refuses numbers of over a thousand digits. Cut to 300, one is still too large.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|(\d{300})\d++'
+
 
 def encode_alerts(suspicious: DataFrame) -> DataFrame:
     """One message per suspicious row: its source, its topic, its user as key, and the payload."""
@@ -65,8 +68,8 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     """
     # Spark's parser ignores whatever follows the first value. Only a lone, complete value
     # parses both inside an object and as the sole element of an array.
-    enveloped = F.concat(F.lit('{"alert":'), "payload", F.lit("}"))
-    is_complete = "_json.malformed IS NULL AND json_array_length(concat('[', payload, ']')) = 1"
+    enveloped = F.concat(F.lit('{"alert":'), "_text", F.lit("}"))
+    is_complete = "_json.malformed IS NULL AND json_array_length(concat('[', _text, ']')) = 1"
     fields = {
         "transaction_id": _field("transaction_id", "STRING", "string"),
         "suspicion_reason": _field("suspicion_reason", "STRING", "string"),
@@ -75,9 +78,10 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         "payment_time": parse_timestamp(_field("timestamp", "STRING", "string")),
     }
     return (
-        messages.withColumn("_json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+        messages.withColumn("_text", F.regexp_replace("payload", _STRING_OR_LONG_NUMBER, "$1$2"))
+        .withColumn("_json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
         .withColumn("_is_complete", F.expr(is_complete))
         .withColumns(fields)
         .withColumn("is_valid", F.isnotnull("transaction_id") & F.isnotnull("suspicion_reason"))
-        .drop("_json", "_is_complete")
+        .drop("_text", "_json", "_is_complete")
     )

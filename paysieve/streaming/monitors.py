@@ -5,7 +5,7 @@ Each keeps its progress and its tables in a folder of its own. `COLUMNS` names t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ from paysieve.schemas import (
     subset_of,
 )
 from paysieve.screening.cleaning import standardize
-from paysieve.sources.stored import EventLog, KeyedTable
-from paysieve.streaming.arrivals import ArrivalLog, distinct_arrivals, first_arrivals, time_span
-from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
+from paysieve.sources.stored import EventLog, KeyedTable, days_of
+from paysieve.streaming.arrivals import ArrivalLog, distinct_arrivals, first_arrivals
+from paysieve.streaming.runner import EVERY_MINUTE, Schedule, Source, start_job
 
-_DAY_SECONDS = 24 * 3600
+
+def _standardized(inbox: Source, columns: Sequence[str]) -> DataFrame:
+    return standardize(inbox.stream().select(*columns))
 
 
 class VelocityMonitor:
@@ -52,11 +54,12 @@ class VelocityMonitor:
         self._more_than = more_than
         self._periods = F.window("timestamp", period, slide)
         schema = schema_of(user_id=LONG, period_start=TIME, transactions=LONG)
-        self.flagged = KeyedTable(spark, f"{folder}/flagged", schema, ["user_id", "period_start"])
+        keys = ["user_id", "period_start"]
+        self.flagged = KeyedTable(spark, f"{folder}/flagged", schema, keys, "period_start")
 
-    def start(self, raw: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+    def start(self, inbox: Source, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
         sightings = (
-            standardize(raw.select(*self.COLUMNS))
+            _standardized(inbox, self.COLUMNS)
             .dropna()
             .select("user_id", self._periods["start"].alias("period_start"), "transaction_id")
         )
@@ -89,21 +92,20 @@ class RecoveryMonitor:
         self.folder = folder
         self._within_seconds = within_seconds
         attempt = subset_of(CLEAN_TRANSACTION, self.COLUMNS)
-        self._attempts = EventLog(spark, f"{folder}/attempts", attempt, time="timestamp")
+        self._attempts = EventLog(spark, f"{folder}/attempts", attempt, "timestamp", ["user_id"])
         decline = schema_of(transaction_id=TEXT, user_id=LONG, merchant_id=LONG, declined_at=TIME)
         pair = schema_of(decline, approved_id=TEXT, approved_at=TIME)
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", pair, decline.names)
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", pair, decline.names, "declined_at")
 
-    def start(self, raw: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        attempts = standardize(raw.select(*self.COLUMNS)).dropna()
+    def start(self, inbox: Source, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        attempts = _standardized(inbox, self.COLUMNS).dropna()
         decided = attempts.where("status IN ('approved', 'declined')")
         return start_job(decided, self.handle, f"{self.folder}/_progress", schedule)
 
     def handle(self, attempts: DataFrame, epoch: int) -> None:
         new = self._attempts.append(attempts, epoch)
-        span = time_span(new, "timestamp", 2 * self._within_seconds)
         slot = F.floor(second_number("timestamp") / self._within_seconds)
-        stored = self._attempts.read().where(F.col("timestamp").between(*span))
+        stored = self._attempts.read(days=days_of(new, "timestamp", 4 * self._within_seconds))
 
         def near(status: str, anchors: DataFrame, slot_offset: int) -> DataFrame:
             slots = anchors.select(
@@ -143,10 +145,10 @@ class DailyLimitMonitor:
             total_amount=MONEY_TOTAL,
             crossing_id=TEXT,
         )
-        self.breaches = KeyedTable(spark, f"{folder}/breaches", breach, ["user_id", "day"])
+        self.breaches = KeyedTable(spark, f"{folder}/breaches", breach, ["user_id", "day"], "day")
 
-    def start(self, raw: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        rows = standardize(raw.select(*self.COLUMNS)).where("transaction_id IS NOT NULL")
+    def start(self, inbox: Source, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        rows = _standardized(inbox, self.COLUMNS).where("transaction_id IS NOT NULL")
         arrivals = first_arrivals(rows, ["transaction_id"], ARRIVAL_ORDER)
         return start_job(arrivals, self.handle, f"{self.folder}/_progress", schedule)
 
@@ -154,8 +156,7 @@ class DailyLimitMonitor:
         """Check again each user and day that the new payments touch."""
         changes = _spending(self._log.record(checkpoint(arrivals), epoch))
         touched = lookup_side(changes.select(*self.breaches.keys).distinct())
-        span = time_span(changes, "timestamp", _DAY_SECONDS)
-        entries = _spending(self._log.entries()).where(F.col("timestamp").between(*span))
+        entries = _spending(self._log.entries(days_of(changes, "day")))
         payments = self._log.standing(entries.join(touched, self.breaches.keys, "left_semi"))
         earlier = self.breaches.read(before=epoch, only=touched)
         self.breaches.upsert(limit_breaches(payments, self._read_accounts()), epoch, remove=earlier)

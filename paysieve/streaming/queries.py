@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+import time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.execution import scratch_folder
-from paysieve.lake.zones import Lake
+from paysieve.execution import scratch_folder, written
+from paysieve.lake.raw_zone import BATCH_NAME
+from paysieve.lake.zones import ZONES, Lake
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.sources.tables import read_raw, read_table
 from paysieve.streaming import subscribers
@@ -61,6 +64,37 @@ def stream_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_alerts(topic.read()).selectExpr(*ARRIVAL_ORDER, "topic", "payload", *decoded)
 
 
+def _stored_per_batch(batches: DataFrame, lake: Lake, topic: Inbox) -> DataFrame:
+    zones = lake.snapshot()
+    stores = {zone.counted_as: zones.read(zone) for zone in ZONES} | {"alerts": topic.read()}
+    found = [rows.selectExpr("batch_id", f"'{name}' AS store") for name, rows in stores.items()]
+    everything = reduce(DataFrame.union, found, batches.selectExpr("batch_id", "'' AS store"))
+    counts = [F.count_if(F.col("store") == name).alias(name) for name in stores]
+    return everything.groupBy("batch_id").agg(*counts)
+
+
+def stream_object_store_inbox(
+    spark: SparkSession, data_dir: str, cutover: str = "20260101"
+) -> DataFrame:
+    """Each batch's stored rows and alerts while some deliveries are half uploaded, and after."""
+    raw = read_raw(spark, data_dir)
+    batches = written(raw.selectExpr("batch_id", f"{BATCH_NAME} AS name").distinct())
+    lake = Lake(spark, scratch_folder(spark))
+    inbox = Inbox(spark, scratch_folder(spark), raw.schema)
+    topic = Inbox(spark, scratch_folder(spark), PUBLISHED_MESSAGE)
+    jobs = [ContinuousScreening(lake), AlertPublisher(topic, progress=scratch_folder(spark))]
+    inbox.upload(raw.where("row_seq % 2 <> 0"), F.expr(BATCH_NAME), "odd")
+    phases = []
+    for is_due in (F.col("batch_id") < cutover, F.col("batch_id") >= cutover):
+        inbox.upload(raw.where(is_due).where("row_seq % 2 = 0"), F.expr(BATCH_NAME), "even")
+        for (name,) in batches.where(is_due).select("name").toLocalIterator():
+            inbox.complete(name)
+        await_jobs(*[job.start(inbox, UNTIL_CAUGHT_UP) for job in jobs])
+        stored = _stored_per_batch(batches, lake, topic)
+        phases.append(written(stored.select(F.lit(len(phases) + 1).alias("phase"), "*")))
+    return reduce(DataFrame.union, phases)
+
+
 def stream_alert_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a subscriber raised, one per transaction despite redeliveries."""
     return _subscribed(data_dir, subscribers.AlertSubscriber(spark, scratch_folder(spark)))
@@ -85,15 +119,13 @@ def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final alert totals per minute, beside the alerts that came too late or are still pending."""
-    metrics = ClosedMinuteMetrics(spark, scratch_folder(spark))
-    replay(
-        read_table(spark, data_dir, "alert_messages"),
-        "message_id",
-        metrics.start_gate,
-        deliveries=3,
-        after_each=lambda: await_jobs(metrics.start_counting(UNTIL_CAUGHT_UP)),
-    )
-    return metrics.read()
+    folder = scratch_folder(spark)
+    messages = read_table(spark, data_dir, "alert_messages")
+    topic = replay(messages, "message_id", ClosedMinuteMetrics(spark, folder).start, deliveries=5)
+    # The topic then stays quiet for an hour, which closes its last minutes.
+    later = ClosedMinuteMetrics(spark, folder, now=lambda: time.time() + 3600)
+    await_jobs(later.start(topic, UNTIL_CAUGHT_UP))
+    return later.read()
 
 
 def stream_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

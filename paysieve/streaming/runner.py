@@ -6,10 +6,12 @@ import signal
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paysieve.execution import scratch_scope
 from paysieve.session import state_partitions, temporary_settings
 
 # Jobs that drop nothing for lateness keep their keys for good, so state lives on disk. They chain
@@ -23,10 +25,20 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# A key that repeats within one field of a message should cost that field, not the message.
+_JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # A stream copies the session's settings as it starts; they are restored straight afterwards.
 _STARTING = threading.Lock()
 
 
+class Source(Protocol):
+    """Where a job gets its rows: an inbox, or a topic in a folder or on Kafka."""
+
+    def stream(self) -> DataFrame:
+        """The rows, as they arrive."""
+
+
 @dataclass(frozen=True)
 class Schedule:
     """How often a job looks for input. Without an interval it takes what is there and stops."""
@@ -52,12 +64,18 @@ def start_job(
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to `handle`, recording progress in the given folder.
 
-    After a failure the last micro-batch comes again with the same number and rows.
+    After a failure the last micro-batch comes again with the same number and rows. Scratch tables
+    and checkpoints that `handle` makes end with their micro-batch.
     """
     spark = stream.sparkSession
+
+    def handle_in_scope(rows: DataFrame, epoch: int) -> None:
+        with scratch_scope(spark):
+            handle(rows, epoch)
+
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": state_partitions(spark)}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**schedule.trigger())
-    with _STARTING, temporary_settings(spark, settings):
+    writer = stream.writeStream.foreachBatch(handle_in_scope).trigger(**schedule.trigger())
+    with _STARTING, temporary_settings(spark, settings | _JSON_SETTINGS):
         return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 

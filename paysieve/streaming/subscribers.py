@@ -16,10 +16,10 @@ from paysieve.execution import checkpoint, concurrently
 from paysieve.functions.dates import floor_time
 from paysieve.functions.money import money_sum
 from paysieve.schemas import ALERT_MESSAGE, LONG, MONEY_TOTAL, TEXT, TIME, schema_of
-from paysieve.sources.stored import KeyedTable, StoredTable
+from paysieve.sources.stored import EventLog, KeyedTable
 from paysieve.streaming.arrivals import ArrivalLog, first_arrivals
 from paysieve.streaming.messages import ALERT, decode_alerts
-from paysieve.streaming.runner import EVERY_MINUTE, Schedule, start_job
+from paysieve.streaming.runner import EVERY_MINUTE, Schedule, Source, start_job
 
 
 class AlertSubscriber:
@@ -32,10 +32,10 @@ class AlertSubscriber:
         self.spark = spark
         self.folder = folder
         self.log = ArrivalLog(spark, f"{folder}/alerts", ALERT, ["message_id"], time="published_at")
-        self.dead_letters = StoredTable(spark, f"{folder}/dead_letters", ALERT_MESSAGE)
+        self.dead_letters = EventLog(spark, f"{folder}/dead_letters", ALERT_MESSAGE, "published_at")
 
-    def start(self, messages: DataFrame, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
-        decoded = decode_alerts(messages).selectExpr(
+    def start(self, topic: Source, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
+        decoded = decode_alerts(topic.stream()).selectExpr(
             *ALERT.names,
             "IF(is_valid, NULL, message_id) AS invalid_id",
             "IF(is_valid, NULL, payload) AS payload",
@@ -62,7 +62,10 @@ class AlertSubscriber:
 
 
 class AlertTotals(AlertSubscriber):
-    """Keep the number and amount of alerts per group. `classify` adds the group's columns."""
+    """Keep the number and amount of alerts per group. `classify` adds the group's columns.
+
+    The first of them is a time. A micro-batch reads the stored totals of the days that it touches.
+    """
 
     def __init__(
         self,
@@ -73,24 +76,20 @@ class AlertTotals(AlertSubscriber):
     ) -> None:
         super().__init__(spark, folder)
         schema = schema_of(group, alerts=LONG, total_amount=MONEY_TOTAL)
-        self.totals = KeyedTable(spark, f"{folder}/totals", schema, group.names)
+        self.totals = KeyedTable(spark, f"{folder}/totals", schema, group.names, group.names[0])
         self._classify = classify
 
     def update(self, changes: DataFrame, epoch: int) -> None:
         keys = self.totals.keys
         added = self._classify(changes).selectExpr(
-            *keys, "weight AS alerts", "weight * amount AS total_amount", "true AS touched"
+            *keys, "weight AS alerts", "weight * amount AS total_amount"
         )
         totals = (
-            added.unionByName(self.totals.read(before=epoch), allowMissingColumns=True)
+            added.unionByName(self.totals.read(before=epoch, only=added.select(*keys)))
             .groupBy(*keys)
-            .agg(
-                F.sum("alerts").alias("alerts"),
-                money_sum("total_amount").alias("total_amount"),
-                F.bool_or("touched").alias("touched"),
-            )
+            .agg(F.sum("alerts").alias("alerts"), money_sum("total_amount").alias("total_amount"))
         )
-        self.totals.upsert(totals.where("touched"), epoch)
+        self.totals.upsert(totals, epoch)
 
     def read(self) -> DataFrame:
         return self.totals.read().where("alerts > 0")

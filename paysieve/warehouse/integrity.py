@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.schemas import TEXT
 from paysieve.warehouse.model import DIMENSIONS, FACTS, STAR, Table
 from paysieve.warehouse.store import Warehouse
 
@@ -15,32 +17,40 @@ class IntegrityError(RuntimeError):
     """Stored tables contradict each other or their input."""
 
 
-def _key_uses(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Every key value that a row of `table` holds as its own or refers to."""
+def _key_uses(table: Table, rows: DataFrame) -> DataFrame:
+    """Every key value that a row holds as its own or refers to, as a `number` or as `text`."""
     own = dict.fromkeys([(table.key,), table.natural_key], True)
     foreign = {(dimension.key,): False for dimension in DIMENSIONS if table is FACTS}
     uses = []
     for columns, is_own in (own | foreign).items():
         name = ", ".join(columns)
-        value = f"string({name})" if len(columns) == 1 else f"to_json(array({name}))"
+        if len(columns) > 1:
+            value = f"bigint(NULL), to_json(array({name}))"
+        elif table.schema[name].dataType == TEXT:
+            value = f"bigint(NULL), {name}"
+        else:
+            value = f"bigint({name}), string(NULL)"
         uses.append(f"'{name}', {value}, {is_own}")
-    stacked = f"stack({len(uses)}, {', '.join(uses)}) AS (key, value, is_own)"
-    return warehouse.read(table).selectExpr(stacked)
+    return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (key, number, text, is_own)")
 
 
-def key_faults(warehouse: Warehouse) -> DataFrame:
+def key_faults(warehouse: Warehouse, among: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """Key values that are null, held by several rows, or referred to but held by none.
 
-    All keys of all tables are counted in a single aggregation.
+    `among` narrows the audit to some facts and the members that they can refer to. All keys of all
+    tables are counted in a single aggregation.
     """
-    uses = reduce(DataFrame.unionByName, [_key_uses(warehouse, table) for table in STAR])
-    counted = uses.groupBy("key", "value").agg(
+    tables = among or {table: warehouse.read(table) for table in STAR}
+    uses = reduce(DataFrame.union, [_key_uses(table, rows) for table, rows in tables.items()])
+    counted = uses.groupBy("key", "number", "text").agg(
         F.count_if("is_own").alias("holders"), F.expr("count_if(NOT is_own) AS references")
     )
-    return counted.where("holders <> 1 OR value IS NULL")
+    value = "coalesce(string(number), text) AS value"
+    faults = counted.selectExpr("key", value, "holders", "references")
+    return faults.where("holders <> 1 OR value IS NULL")
 
 
-def verify(warehouse: Warehouse) -> None:
+def verify(warehouse: Warehouse, among: Mapping[Table, DataFrame] | None = None) -> None:
     """Raise `IntegrityError`, with a few examples, if `key_faults` finds anything."""
-    if examples := key_faults(warehouse).orderBy("key", "value").take(5):
+    if examples := key_faults(warehouse, among).orderBy("key", "value").take(5):
         raise IntegrityError(f"broken keys in {warehouse.root}, for example {examples}")

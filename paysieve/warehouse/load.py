@@ -7,27 +7,28 @@ safe, and is also the whole repair for a load that stopped halfway.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
+import operator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.execution import cached, concurrently
+from paysieve.execution import concurrently, scratch_scope, written
 from paysieve.functions.dates import time_key
 from paysieve.lake.zones import PROCESSED, Lake, Snapshot
 from paysieve.operators.dedup import first_per_key
-from paysieve.operators.joins import join_on
+from paysieve.operators.joins import file_bytes, join_on
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.session import max_broadcast_bytes
-from paysieve.warehouse.constraints import IS_LOADABLE, violations
+from paysieve.warehouse.constraints import loadable, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
 from paysieve.warehouse.model import (
     DIM_TIME,
+    DIMENSIONS,
     FACTS,
     KEYED_DIMENSIONS,
     LOADED_RUN,
@@ -40,9 +41,11 @@ from paysieve.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 _STORED_COLUMNS = [f.name for table in STAR for f in table.fields if f.name in TRANSACTION_COLUMNS]
+_COLUMNS = [*ARRIVAL_ORDER, "timestamp", *_STORED_COLUMNS]
 
 # A table with this many stored bytes for each incoming row dwarfs the increment.
 _DWARFING_BYTES_PER_ROW = 200
+_MOST_ID_STEMS = 64
 
 
 @dataclass
@@ -55,81 +58,91 @@ class LoadReport:
 
 
 class _Load:
-    """One load of cached normal rows, which carry an `is_loadable` flag."""
+    """One load of normal rows that are cheap to read again. Each table scans its own columns."""
 
     def __init__(self, rows: DataFrame, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._loadable = rows.where("is_loadable")
-        self._refused = rows.where("NOT is_loadable")
-        self.row_count, _ = concurrently(warehouse.spark, rows.count, warehouse.create)
+        self._rows = rows
+        self._loadable = loadable(rows)
+        # Decoding all values now makes a damaged file fail before any table has rows from it.
+        counted = rows.agg(F.count("*"), F.max(F.hash(*_COLUMNS)))
+        (self.row_count, _), _ = concurrently(warehouse.spark, counted.first, warehouse.create)
 
-    def run(self, stop_after: Table = FACTS) -> dict[str, int]:
+    def run(self, stop_after: Table = FACTS, verified: bool = False) -> dict[str, int]:
         tables = [REJECTS, *STAR[: STAR.index(stop_after) + 1]]
         if not self.row_count:
             return {table.name: 0 for table in tables}
         independent = [partial(self._insert, table) for table in tables if table is not FACTS]
         counts = concurrently(self._warehouse.spark, *independent)
         if FACTS in tables:
-            counts.append(self._insert_facts())
+            counts.append(self._insert_facts(verified))
         return {table.name: count for table, count in zip(tables, counts)}
 
     def _insert(self, table: Table) -> int:
         if table is REJECTS:
-            return self._warehouse.insert_absent(table, violations(self._refused))
+            return self._warehouse.insert_absent(table, violations(self._rows))
         candidates = members(table, self._loadable)
         return self._warehouse.insert_absent(table, candidates, self._relevant(table))
 
-    def _insert_facts(self) -> int:
+    def _insert_facts(self, verified: bool) -> int:
         """Store the first row of each new id, with keys from the stored dimensions.
 
         Spark broadcasts a dimension whose files are small. For a larger one, adaptive execution
         splits the partition of a dominant user or merchant.
         """
+        dimensions = {each: self._relevant(each) for each in DIMENSIONS}
         firsts = first_per_key(self._loadable, FACTS.natural_key, ARRIVAL_ORDER)
         facts = self._warehouse.absent(FACTS, firsts, self._relevant(FACTS))
         for each in KEYED_DIMENSIONS:
-            keys = self._relevant(each).select(each.key, *each.natural_key)
+            keys = dimensions[each].select(each.key, *each.natural_key)
             facts = join_on(facts, keys, each.natural_key, "left", each.nullable)
         facts = facts.withColumn("time_key", time_key("timestamp"))
-        return self._warehouse.append(FACTS, facts.sortWithinPartitions("time_key")).count()
+        added = self._warehouse.append(FACTS, facts, self.row_count)
+        if (count := added.count()) and verified:
+            verify(self._warehouse, among={**dimensions, FACTS: added})
+        return count
 
     def _relevant(self, table: Table) -> DataFrame:
         """The stored rows to compare with.
 
         A small increment picks them out by a broadcast of its own keys, whose length the
-        constraints bound. A table that dwarfs it is then scanned but not shuffled.
+        constraints bound. A table that dwarfs it is then not shuffled, and of the facts only
+        those files are scanned whose range of ids comes near a new id.
         """
-        stored = self._warehouse.stored(table)
-        is_small = self.row_count * table.max_key_bytes <= max_broadcast_bytes(stored.spark)
-        is_dwarfed = stored.size_in_bytes() > self.row_count * _DWARFING_BYTES_PER_ROW
+        stored = self._warehouse.stored(table).read()
+        is_small = self.row_count * table.max_key_bytes <= max_broadcast_bytes(stored.sparkSession)
+        is_dwarfed = self.row_count * _DWARFING_BYTES_PER_ROW < file_bytes(stored) < math.inf
         if table is DIM_TIME or not (is_small and is_dwarfed):
-            return stored.read()
+            return stored
+        if table is FACTS:
+            stored = stored.where(self._near_a_new_id())
         wanted = F.broadcast(self._loadable.select(*table.natural_key).distinct())
-        return join_on(stored.read(), wanted, table.natural_key, "left_semi", table.nullable)
+        return join_on(stored, wanted, table.natural_key, "left_semi", table.nullable)
 
+    def _near_a_new_id(self) -> Column:
+        """A filter that Parquet can apply to whole files. Ids are given out in sequence."""
+        stem = "left(transaction_id, length(transaction_id) - 3)"
+        stems = self._loadable.selectExpr(stem).distinct().take(_MOST_ID_STEMS + 1)
+        tests = [F.col("transaction_id").startswith(stem) for (stem,) in stems]
+        return reduce(operator.or_, tests, F.lit(len(stems) > _MOST_ID_STEMS))
 
-@contextmanager
-def _prepared(normal: DataFrame, warehouse: Warehouse) -> Iterator[_Load]:
-    columns = [*ARRIVAL_ORDER, "timestamp", *_STORED_COLUMNS, f"{IS_LOADABLE} AS is_loadable"]
-    with cached(normal.selectExpr(*columns)) as rows:
-        yield _Load(rows, warehouse)
 
+def load_rows(normal: DataFrame, warehouse: Warehouse, verified: bool = False) -> LoadReport:
+    """Load clean, normal rows. Those that break a constraint are listed in `rejected_rows`.
 
-def load_rows(normal: DataFrame, warehouse: Warehouse) -> LoadReport:
-    """Load clean, normal rows. Those that break a constraint are listed in `rejected_rows`."""
-    with _prepared(normal, warehouse) as load:
-        return LoadReport(load.run())
+    If `verified`, the keys of the new facts and of their dimensions are audited afterwards.
+    """
+    with scratch_scope(warehouse.spark):
+        return LoadReport(_Load(written(normal.select(*_COLUMNS)), warehouse).run(FACTS, verified))
 
 
 def load_processed_zone(lake: Lake, warehouse: Warehouse, stop_after: Table = FACTS) -> LoadReport:
-    """Load the lake's whole processed zone, then verify the warehouse's keys.
+    """Load the lake's whole processed zone, and verify the keys of the facts that are new.
 
     A damaged file is reported and skipped whole. `stop_after` ends the load after that table.
     """
-    report = _load_readable_files(lake.snapshot(), warehouse, stop_after)
-    if stop_after is FACTS:
-        verify(warehouse)
-    return report
+    with scratch_scope(lake.spark):
+        return _load_readable_files(lake.snapshot(), warehouse, stop_after)
 
 
 def load_new_runs(lake: Lake, warehouse: Warehouse) -> LoadReport:
@@ -137,11 +150,16 @@ def load_new_runs(lake: Lake, warehouse: Warehouse) -> LoadReport:
 
     The warehouse remembers one position, so it can follow one lake this way.
     """
-    (loaded,) = warehouse.read(LOADED_RUN).groupBy().max("run").first()
-    zones = lake.snapshot(after=loaded or 0)
-    report = _load_readable_files(zones, warehouse, stop_after=FACTS)
+    *awaited, loaded = sorted(run for (run,) in warehouse.read(LOADED_RUN).collect()) or [0]
+    due = [*awaited, *range(loaded + 1, lake.runs.last() + 1)]
+    with scratch_scope(lake.spark):
+        zones = lake.snapshot(among=due)
+        report = _load_readable_files(zones, warehouse, stop_after=FACTS)
     if zones.runs and not report.unread_rows:
-        warehouse.replace(LOADED_RUN, warehouse.spark.sql(f"SELECT {zones.runs[-1]} AS run"))
+        loaded = max(loaded, zones.runs[-1])
+        position = [run for run in set(due) - set(zones.runs) if run < loaded] + [loaded]
+        warehouse.replace(LOADED_RUN, lake.spark.sql("SELECT explode(?) AS run", [position]))
+        warehouse.stored(LOADED_RUN).expire()
     return report
 
 
@@ -149,14 +167,14 @@ def _load_readable_files(zones: Snapshot, warehouse: Warehouse, stop_after: Tabl
     """Search for damaged files only if the zone fails to yield the rows that its reports count."""
     expected = zones.reported_rows(PROCESSED)
     try:
-        with _prepared(zones.read(PROCESSED), warehouse) as load:
-            if load.row_count == expected:
-                return LoadReport(load.run(stop_after))
+        load = _Load(zones.read(PROCESSED), warehouse)
+        if load.row_count == expected:
+            return LoadReport(load.run(stop_after, verified=True))
     except Py4JJavaError as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
     damaged = zones.unreadable_files(PROCESSED)
-    with _prepared(zones.read(PROCESSED, skip_files=damaged), warehouse) as load:
-        unread = expected - load.row_count
-        log.error("%d processed rows cannot be read; damaged files: %s", unread, damaged)
-        return LoadReport(load.run(stop_after), damaged, unread)
+    load = _Load(zones.read(PROCESSED, skip_files=damaged), warehouse)
+    unread = expected - load.row_count
+    log.error("%d processed rows cannot be read; damaged files: %s", unread, damaged)
+    return LoadReport(load.run(stop_after, verified=True), damaged, unread)

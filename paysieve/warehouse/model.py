@@ -144,5 +144,5 @@ REJECTS = Table(
     natural_key=("batch_id", "row_seq", "column_name"),
 )
 
-# The last run of the lake that has been loaded whole.
+# The last run of the lake that has been loaded whole, and the earlier ones that were unfinished.
 LOADED_RUN = Table("loaded_run", (Field("run", LONG, required=True),), natural_key=("run",))

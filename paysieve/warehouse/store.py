@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from copy import copy
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.execution import checkpoint, concurrently
-from paysieve.operators.joins import join_on
+from paysieve.operators.joins import file_bytes, join_on
 from paysieve.operators.keys import with_new_keys
 from paysieve.sources.folders import absolute
 from paysieve.sources.stored import StoredTable
-from paysieve.sources.tables import no_rows
 from paysieve.warehouse.model import FACTS, LOADED_RUN, REJECTS, STAR, Table
 
+# A table is fragmented if it has more parts than this and they average less than a fair file.
+_FEW_PARTS, _FAIR_PART_BYTES = 50, 32 * 2**20
+
 
 class Warehouse:
     """Parquet tables under `root`, for one writer at a time.
@@ -25,14 +29,22 @@ class Warehouse:
         self.spark = spark
         self.root = absolute(spark, root)
         self.database = database
+        self._days: range | None = None
 
     def stored(self, table: Table) -> StoredTable:
-        """The storage behind `table`."""
-        return StoredTable(self.spark, f"{self.root}/{table.name}", table.schema)
+        """The storage behind `table`. Facts are partitioned by day, as the number yyyyMMdd."""
+        day = "time_key div 100" if table is FACTS else None
+        return StoredTable(self.spark, f"{self.root}/{table.name}", table.schema, day)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of `table` as of now. Later loads do not change the result."""
-        return self.stored(table).read()
+        return self.stored(table).read(days=self._days if table is FACTS else None)
+
+    def during(self, first: date, last: date) -> Warehouse:
+        """A view for reports, which reads only the facts of these days and those between."""
+        view = copy(self)
+        view._days = range(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}") + 1)
+        return view
 
     def sql_name(self, table: Table) -> str:
         """The name of `table` in Spark's catalog."""
@@ -41,7 +53,7 @@ class Warehouse:
     def create(self) -> None:
         """Create the tables that are missing, empty and with their declared types."""
         missing = [table for table in STAR if not self.stored(table).exists()]
-        concurrently(self.spark, *[partial(self._start_empty, table) for table in missing])
+        concurrently(self.spark, *[self.stored(table).start_empty for table in missing])
         if self.database:
             location = _quoted(f"{self.root}/catalog")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
@@ -55,10 +67,10 @@ class Warehouse:
         """
         for record_of_loads in (LOADED_RUN, REJECTS):
             if self.stored(record_of_loads).exists():
-                self._start_empty(record_of_loads)
+                self.stored(record_of_loads).start_empty()
         for table in reversed(STAR):
             self._unregister(table)
-            self._start_empty(table)
+            self.stored(table).start_empty()
         self.create()
 
     def absent(
@@ -87,28 +99,40 @@ class Warehouse:
         (highest,) = self.read(table).groupBy().max(table.key).first()
         return with_new_keys(members, table.key, table.natural_key, count, highest or 0)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to `table` in one step, and return them as stored."""
-        added = self.stored(table).append(rows)
+    def append(self, table: Table, rows: DataFrame, row_count: int = 0) -> DataFrame:
+        """Add up to about `row_count` `rows` to `table` in one step, and return them as stored."""
+        added = self.stored(table).append(rows, row_count)
         if self.database and table in STAR:
             self.spark.catalog.refreshTable(self.sql_name(table))
         return added
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, row_count: int = 0) -> None:
         """Make `rows` the whole content of `table`, in one step."""
-        self.stored(table).replace(rows)
+        self.stored(table).replace(rows, row_count)
         if self.database and table in STAR:
             self._unregister(table)
             self._register(table)
 
-    def compact(self) -> None:
-        """Rewrite the small files that many loads leave, with the facts in order of time."""
-        for table in STAR:
-            order = ["time_key", "transaction_id"] if table is FACTS else [table.key]
-            self.replace(table, self.read(table).orderBy(*order))
+    def compact(self, only_fragmented: bool = False) -> list[str]:
+        """Rewrite each table as one part, and return the superseded folders that remain.
+
+        Those are the versions that another process started; they are safe to delete. Compacting
+        `only_fragmented` tables on a schedule costs a constant amount per load.
+        """
 
-    def _start_empty(self, table: Table) -> None:
-        self.stored(table).replace(no_rows(self.spark, table.schema))
+        def rewrite(table: Table) -> list[str]:
+            stored = self.stored(table)
+            parts, rows = len(stored.folders()), stored.read()
+            fair_parts = max(_FEW_PARTS, file_bytes(rows) / _FAIR_PART_BYTES)
+            tolerated = fair_parts if only_fragmented else 1
+            if parts > tolerated and table is FACTS:
+                self.replace(table, rows, rows.count())
+            elif parts > tolerated:
+                self.replace(table, rows.orderBy(*table.natural_key))
+            return stored.expire()
+
+        rewrites = [partial(rewrite, table) for table in (*STAR, REJECTS, LOADED_RUN)]
+        return [folder for remaining in concurrently(self.spark, *rewrites) for folder in remaining]
 
     def _register(self, table: Table) -> None:
         self.spark.sql(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from paysieve.session import (
     STATE_PARTITIONS,
     temporary_settings,
 )
+from paysieve.sources import folders, stored
 from paysieve.warehouse.store import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -29,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config(STATE_PARTITIONS, "3")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -57,6 +59,27 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def new_process(monkeypatch) -> Callable[[], None]:
+    """Call it to make the library forget which folders it has made, as after a restart."""
+    return lambda: monkeypatch.setattr(folders, "_MADE_HERE", set())
+
+
+@pytest.fixture
+def listings(monkeypatch) -> list[str]:
+    """Every path that the library gets from listing a folder."""
+    found, matching = [], folders.matching
+
+    def note_and_match(spark: SparkSession, pattern: str) -> list[str]:
+        paths = matching(spark, pattern)
+        found.extend(paths)
+        return paths
+
+    for module in (folders, stored):
+        monkeypatch.setattr(module, "matching", note_and_match)
+    return found
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"))

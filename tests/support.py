@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+from paysieve.execution import shared_root
 from paysieve.schemas import INPUT_TABLES, RAW_TRANSACTION, TRANSACTION_COLUMNS
 from paysieve.sql_checks import statement
 
@@ -56,6 +57,12 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def checkpoints_of(spark: SparkSession) -> set[Path]:
+    """The checkpoints that the session has on disk."""
+    shared_root(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 def raw_records(changes: Iterable[Record]) -> list[dict[str, Any]]:
     """Ordinary raw rows, each with an id, user and place of its own, altered by `changes`."""
     return [

@@ -10,13 +10,15 @@ import pytest
 
 from paysieve.catalog import all_queries
 from paysieve.cli import main
-from paysieve.schemas import RAW_TRANSACTION
 from paysieve.session import temporary_settings
 from paysieve.sources.jdbc import JDBC_SETTINGS, embedded_database
+from paysieve.sources.tables import read_raw
 from paysieve.streaming import runner, subscribers
-from paysieve.warehouse.model import FACTS
+from paysieve.warehouse.model import DIMENSIONS, FACTS, KEYED_DIMENSIONS
+from paysieve.warehouse.reports import facts_with
 from paysieve.warehouse.status import payment_states
-from tests.support import column, csv_text, frame, raw_records, sample_dir, tuples, write_tables
+from paysieve.warehouse.store import Warehouse
+from tests.support import column, csv_text, raw_records, sample_dir, tuples, write_tables
 
 ROWS = raw_records([{}, {"amount": 1500}, {"amount": 2500}])
 
@@ -49,11 +51,14 @@ def test_batches_go_from_landing_to_the_database(spark, data_dir, lake, warehous
     relative = os.path.relpath(warehouse.root.removeprefix("file:"))
     assert run("load", "--lake", lake.root, "--warehouse", relative, "--database", "dw") == 0
     assert spark.sql("SELECT count(*) FROM dw.fact_transactions").first()[0] == 2
+    assert run("audit-keys", "--warehouse", warehouse.root) == 0
+    assert run("revenue", "--warehouse", warehouse.root, "--month", "2025-12") == 0
     assert run("merge-companies", "--data", data_dir, "--warehouse", warehouse.root) == 0
     assert run("merge-states", "--input", raw, "--warehouse", warehouse.root) == 0
     assert payment_states(warehouse).read().count() == 3
     with embedded_database(spark) as database:
         with temporary_settings(spark, {f"{JDBC_SETTINGS}.url": database.url}):
+            assert run("reset-database") == 0
             assert run("publish", "--warehouse", warehouse.root) == 0
         assert database.read(FACTS.name).count() == 2
     assert run("setup", "--drop", "--warehouse", warehouse.root, "--database", "dw") == 0
@@ -63,10 +68,14 @@ def test_batches_go_from_landing_to_the_database(spark, data_dir, lake, warehous
 def test_csv_files_are_screened_or_loaded_straight_from_a_folder(tmp_path, lake, warehouse):
     files = tmp_path / "files"
     files.mkdir()
-    for name in ("transactions_a b+c.csv", "processed_1.csv"):
+    for name in ("transactions_a b+[c].csv", "processed_1.csv"):
         (files / name).write_text(csv_text(ROWS))
+    (files / "transactions_empty.csv").touch()
     assert run("screen-files", "--files", files, "--lake", lake.root) == 0
-    assert tuples(lake.snapshot().report(), "batch_id", "normal") == [("transactions_a b+c.csv", 1)]
+    assert tuples(lake.snapshot().report(), "batch_id", "outcome", "normal") == [
+        ("transactions_a b+[c].csv", "ok", 1),
+        ("transactions_empty.csv", "bad_header", 0),
+    ]
 
     (files / "processed_2.csv").write_text("not,a,header")
     assert run("load-files", "--files", files, "--warehouse", warehouse.root) == 1
@@ -86,13 +95,14 @@ def test_streams_go_from_the_inbox_to_the_minute_totals(spark, data_dir, tmp_pat
 def test_a_stream_of_csv_files_screens_each_file_once(tmp_path, lake):
     files = tmp_path / "files"
     files.mkdir()
-    for name in ("transactions_1.csv", "transactions_2.csv"):
-        (files / name).write_text(csv_text(ROWS))
+    for name in ("transactions_1.csv", "transactions_2 b.csv", "transactions_empty.csv"):
+        (files / name).write_text("" if "empty" in name else csv_text(ROWS))
         (files / f"{name}.tmp").write_text("half a file")
         assert run("stream-screen-files", "--files", files, "--lake", lake.root, "--once") == 0
     assert tuples(lake.snapshot().report(), "batch_id", "run", "suspicious") == [
         ("transactions_1.csv", 1, 2),
-        ("transactions_2.csv", 2, 2),
+        ("transactions_2 b.csv", 2, 2),
+        ("transactions_empty.csv", 3, 0),
     ]
 
 
@@ -117,9 +127,19 @@ def test_a_saved_model_scores_in_a_later_run(spark, data_dir, tmp_path):
     assert ordinary < min(large)
 
 
-def test_an_exported_zone_loads_into_another_warehouse(spark, tmp_path, lake, warehouse):
-    lake.screen(frame(spark, RAW_TRANSACTION, ROWS))
-    assert run("export-zones", "--lake", lake.root, "--output", tmp_path) == 0
-    exported = ["--files", tmp_path / "processed.csv", "--pattern", "*.csv"]
-    assert run("load-files", *exported, "--warehouse", warehouse.root) == 0
-    assert tuples(warehouse.read(FACTS), "time_key", "response_code") == [(2025120112, "00")]
+def test_an_exported_zone_gives_the_warehouse_of_a_direct_load(spark, tmp_path, lake, warehouse):
+    # The raw zone makes empty text null, which is the one change that CSV brings.
+    lake.raw.land(read_raw(spark, sample_dir("sf0.01")))
+    lake.screen(lake.raw.read())
+    direct, files = Warehouse(spark, str(tmp_path / "direct")), tmp_path / "files"
+    assert run("load", "--lake", lake.root, "--warehouse", direct.root) == 0
+    assert run("export-zones", "--lake", lake.root, "--output", files) == 0
+    (files / "processed_0.csv").write_text("not,a,header")
+    assert run("load-files", "--files", files, "--warehouse", warehouse.root) == 1
+
+    def without_key_numbers(store: Warehouse) -> list[set]:
+        tables = [*map(store.read, DIMENSIONS), facts_with(store, *DIMENSIONS)]
+        keys = [dimension.key for dimension in KEYED_DIMENSIONS]
+        return [set(tuples(rows.drop(*keys))) for rows in tables]
+
+    assert without_key_numbers(warehouse) == without_key_numbers(direct)

@@ -11,9 +11,10 @@ from fnmatch import fnmatchcase
 import pytest
 
 from paysieve.lake import deliveries, queries
-from paysieve.plans.queries import csv_files_to_warehouse
+from paysieve.plans.queries import csv_files_to_warehouse, load_processed_files
 from paysieve.schemas import FLAG, INT, LANDING_FILE, LONG, TRANSACTION, TRANSACTION_COLUMNS
-from paysieve.sources import delivered_csv
+from paysieve.session import temporary_settings
+from paysieve.sources.delivered_csv import from_contents, from_folder
 from paysieve.sources.tables import read_table
 from tests.awkward_data import HOSTILE_TEXT
 from tests.support import csv_text, expected, frame, raw_records, sample_dir, tuples, write_tables
@@ -47,7 +48,8 @@ def test_the_sample_files_are_read_as_python_reads_them(spark):
     assert Counter(tuples(queries.ingest_csv_files(spark, folder))) == wanted
 
 
-def test_hostile_files_are_read_as_python_reads_them(spark, lake):
+@pytest.mark.usefixtures("either_plan")
+def test_hostile_files_are_read_as_python_reads_them(spark, lake, tmp_path):
     dice = random.Random(5)
     texts = [*HOSTILE_TEXT, *("".join(dice.choices('",\r\n\\ a', k=4)) for _ in range(99))]
     contents = {"long": csv_text(raw_records([{"user_agent": '"a",' * 30_000}]))}
@@ -60,10 +62,17 @@ def test_hostile_files_are_read_as_python_reads_them(spark, lake):
         start, end = dice.choice(["", "\ufeff", "\n"]), dice.choice(["", line_end])
         contents[f"n{number}"] = start + text.removesuffix(line_end) + end
     files = files_of(spark, **contents)
-    records = Counter(tuples(deliveries.ingest_files(files, lake)))
+    records = Counter(tuples(deliveries.ingest_files(from_contents(files), lake)))
     assert records == parsed_by_python(files)
     assert records.total() == 151
 
+    for name, content in contents.items():
+        (tmp_path / f"transactions_{name}.csv").write_bytes(content.encode())
+    # Splits this small cut through records and quoted fields.
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        from_disk = deliveries.ingest_files(from_folder(spark, str(tmp_path)), lake)
+    assert Counter(tuples(from_disk)) == records
+
 
 def test_bad_headers_and_ragged_records_are_quarantined_once(spark, lake):
     good = csv_text(raw_records([{}])).splitlines()[1]
@@ -76,7 +85,7 @@ def test_bad_headers_and_ragged_records_are_quarantined_once(spark, lake):
         unclosed=f'{HEADER}\n"never closed',
     )
     for _ in range(2):
-        records = deliveries.ingest_files(files, lake)
+        records = deliveries.ingest_files(from_contents(files), lake)
     assert tuples(records, "file_name", "row_seq") == [("transactions_ragged.csv", 3)]
     assert tuples(deliveries.refused_records(lake).read(), "file_name", "row_seq", "reason") == [
         ("transactions_empty.csv", 0, "bad_header"),
@@ -94,8 +103,8 @@ def test_other_names_are_ignored_and_no_match_is_no_error(spark, tmp_path):
     folder = write_tables(tmp_path, landing_files=files)
     assert queries.ingest_csv_files(spark, folder).isEmpty()
     assert queries.screen_csv_files(spark, folder).isEmpty()
-    assert delivered_csv.read_files(spark, folder).isEmpty()
-    assert delivered_csv.read_files(spark, f"{folder}/absent").isEmpty()
+    assert from_folder(spark, folder).headers.isEmpty()
+    assert from_folder(spark, f"{folder}/absent").records.isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -109,7 +118,7 @@ def test_other_names_are_ignored_and_no_match_is_no_error(spark, tmp_path):
 )
 def test_values_must_fit_their_type_exactly(spark, name, good, bad):
     content = csv_text(raw_records({name: value} for value in good + bad))
-    faults = deliveries.file_faults(files_of(spark, values=content))
+    faults = deliveries.file_faults(from_contents(files_of(spark, values=content)))
     assert tuples(faults, "row_seq", "reason", "text") == [
         (len(good) + place, "bad_value", name) for place in range(1, len(bad) + 1)
     ]
@@ -126,7 +135,7 @@ def test_a_bad_file_fails_whole_and_stops_no_other(spark, lake):
     sound = csv_text(raw_records(rows))
     files = files_of(spark, a=sound, b=spoiled, c=spoiled + "1", d=HEADER, e="")
     for _ in range(2):
-        deliveries.screen_files(files, lake)
+        deliveries.screen_files(from_contents(files), lake)
     zones = lake.snapshot()
     assert tuples(zones.report(), "batch_id", "outcome", "loaded", "cleaned", "suspicious") == [
         ("transactions_a.csv", "ok", 4, 3, 2),
@@ -142,6 +151,23 @@ def test_a_bad_file_fails_whole_and_stops_no_other(spark, lake):
     ]
 
 
+def test_processed_files_are_loaded_uncleaned_and_in_the_order_of_their_names(spark, tmp_path):
+    as_sent = {"status": "Approved ", "amount": -5000, "is_international": None, "country": "mx"}
+    contents = {
+        "processed_0.csv": csv_text(raw_records([{"country": "PE"}, {"amount": "x"}])),
+        "processed_2.csv": csv_text(raw_records([{"user_id": 2, "country": "BR"}, {}])),
+        "processed_1.csv": csv_text(raw_records([as_sent, {"amount": None}])),
+        "PROCESSED_3.csv": csv_text(raw_records([{}, {}, {}])),
+        "processed_4.csv": "",
+    }
+    files = [{"file_name": name, "content": content} for name, content in contents.items()]
+    facts = load_processed_files(spark, write_tables(tmp_path, processed_files=files))
+    assert tuples(facts, "transaction_id", *as_sent) == [
+        ("TXN00000001", "Approved ", -5000, None, "mx"),
+        ("TXN00000002", "approved", 10, False, "BR"),
+    ]
+
+
 def test_the_sample_files_are_screened_and_loaded_like_raw_batches(spark, tmp_path):
     folder = sample_dir("sf0.01")
     failed = {row.file_name for row in queries.csv_file_faults(spark, folder).collect()}

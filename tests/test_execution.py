@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from paysieve.execution import checkpoint, concurrently, scratch_folder, shared_root
+from paysieve.execution import (
+    checkpoint,
+    concurrently,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+    written,
+)
+from tests.support import checkpoints_of
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
@@ -35,6 +44,16 @@ def test_scratch_folders_are_new_and_checkpoints_are_stored(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
 
 
+def test_a_scope_leaves_only_the_results_that_it_keeps(spark):
+    before = checkpoints_of(spark)
+    with scratch_scope(spark) as keep:
+        table = written(spark.range(3))
+        (rows,) = concurrently(spark, lambda: checkpoint(table))
+        result = keep(rows)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in table.inputFiles())
+    assert checkpoints_of(spark) <= before and result.count() == 3
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     ended = []
 

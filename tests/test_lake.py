@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from paysieve.lake import exports
-from paysieve.lake.zones import PROCESSED, QUARANTINE, REPORTS, SUSPICIOUS
+from paysieve.execution import concurrently
+from paysieve.lake import exports, raw_zone
+from paysieve.lake.zones import PROCESSED, QUARANTINE, REPORTS, SUSPICIOUS, ZONES, Lake
 from paysieve.screening.rules import FraudRules
 from paysieve.sources import folders
 from tests.awkward_data import HOSTILE_TEXT
@@ -27,6 +30,17 @@ def zones_of(snapshot) -> list[tuple]:
     return tuples(snapshot.screened(), "row_seq", "zone")
 
 
+def plain_readers_agree(lake) -> bool:
+    """Whether every zone, read as ordinary Parquet, holds exactly the current rows."""
+
+    def plain(zone) -> list[tuple]:
+        rows = lake.spark.read.schema(zone.schema).parquet(f"{lake.root}/{zone.name}")
+        return tuples(rows, *zone.schema.names)
+
+    zones = lake.snapshot()
+    return all(plain(zone) == tuples(zones.read(zone)) for zone in ZONES)
+
+
 def test_any_text_survives_the_raw_zone(spark, lake):
     # Random strings of the characters that CSV treats specially.
     dice = random.Random(3)
@@ -56,6 +70,15 @@ def test_one_batch_is_read_without_opening_the_others_and_headers_are_checked(sp
         lake.raw.read().collect()
 
 
+def test_very_many_batches_are_picked_by_their_folders(spark, lake, monkeypatch):
+    monkeypatch.setattr(raw_zone, "_MOST_NAMED_BATCHES", 1)
+    raw = raw_frame(spark, {"batch_id": "007"}, {"batch_id": "b/é"}, {"batch_id": "other"})
+    lake.raw.land(raw)
+    # Corrupted on purpose: a read that opened this batch would fail.
+    Path(lake.raw.path, "batch=other", "broken.csv").write_text("no,header\n1,2")
+    assert column(lake.raw.read_batches_of(raw.where("row_seq < 3")), "batch_id") == ["007", "b/é"]
+
+
 def test_screening_fills_the_zones_and_reports_each_batch(spark, lake):
     lake.screen(raw_frame(spark, *TWO_BATCHES))
     zones = lake.snapshot()
@@ -75,18 +98,23 @@ def test_an_empty_side_gets_a_zone_but_no_data(spark, lake):
     assert list(Path(lake.root, SUSPICIOUS.name).iterdir()) == []
 
 
-def test_a_rerun_replaces_its_batches_in_every_zone(spark, lake):
-    raw = raw_frame(spark, *TWO_BATCHES)
-    first = lake.screen(raw)
+@pytest.mark.parametrize("other_batch", ["b", "20260102_000000"])
+def test_a_rerun_replaces_its_batches_in_every_zone(spark, lake, new_process, other_batch):
+    raw = raw_frame(spark, *TWO_BATCHES).replace("b", other_batch, "batch_id")
+    lake.screen(raw)
+    first_files = {file.name for file in Path(lake.root).rglob("*.parquet")}
+    new_process()
     lake.screen(raw.where("batch_id = 'a'"), FraudRules(amount_threshold=2000))
     rescreened = [(1, "processed"), (2, "processed"), (5, "suspicious")]
     assert zones_of(lake.snapshot()) == rescreened
     assert lake.snapshot().read(QUARANTINE).count() == 1
-    assert (2, "suspicious") in zones_of(lake.snapshot(as_of=first))
+    assert plain_readers_agree(lake)
 
     compacted = lake.compact()
     assert zones_of(lake.snapshot()) == rescreened
     assert all(f"run={compacted}" in file for file in lake.snapshot().screened().inputFiles())
+    assert plain_readers_agree(lake)
+    assert first_files <= {file.name for file in Path(lake.root).rglob("*.parquet")}
 
 
 def test_a_run_that_dies_before_its_report_changes_nothing(spark, lake, monkeypatch):
@@ -94,10 +122,10 @@ def test_a_run_that_dies_before_its_report_changes_nothing(spark, lake, monkeypa
     lake.screen(raw)
     write_folder = folders.write_folder
 
-    def fail_on_the_report(rows, folder):
+    def fail_on_the_report(rows, folder, *partition_by):
         if REPORTS in folder:
             raise OSError("storage went away")
-        write_folder(rows, folder)
+        write_folder(rows, folder, *partition_by)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
         patch.setattr(folders, "write_folder", fail_on_the_report)
@@ -105,12 +133,48 @@ def test_a_run_that_dies_before_its_report_changes_nothing(spark, lake, monkeypa
     assert zones_of(lake.snapshot()) == [(1, "suspicious")]
     lake.screen(raw, FraudRules(amount_threshold=2000))
     assert zones_of(lake.snapshot()) == [(1, "processed")]
+    assert plain_readers_agree(lake)
 
 
-def test_a_second_export_replaces_the_first(spark, lake, tmp_path):
-    folder = str(tmp_path / "export")
-    exports.export_tables(spark, {PROCESSED.name: raw_frame(spark, {}, {}, {})}, folder)
-    lake.screen(raw_frame(spark, *TWO_BATCHES))
-    exported = exports.export_zones(lake, folder)
-    for zone in (PROCESSED, SUSPICIOUS):
-        assert tuples(exported[zone.name]) == tuples(lake.snapshot().read(zone))
+def test_a_run_that_dies_before_its_clean_up_has_replaced_its_batches(spark, lake, monkeypatch):
+    raw = raw_frame(spark, {"amount": 1500})
+    lake.screen(raw)
+    monkeypatch.setattr(Lake, "_retire", lambda *_: None)
+    lake.screen(raw, FraudRules(amount_threshold=2000))
+    assert zones_of(lake.snapshot()) == [(1, "processed")]
+
+
+def test_two_jobs_on_one_lake_get_different_runs(spark, lake):
+    jobs = [partial(lake.screen, raw_frame(spark, {"batch_id": name})) for name in "abc"]
+    assert sorted(concurrently(spark, *jobs)) == [1, 2, 3]
+    assert lake.snapshot().read(PROCESSED).count() == 3 and plain_readers_agree(lake)
+
+
+def test_a_run_of_new_batches_lists_no_earlier_run(spark, lake, listings):
+    for day in range(1, 4):
+        assert lake.screen(raw_frame(spark, {"batch_id": f"2026010{day}_120000"})) == day
+    assert listings and not any("/run=" in path for path in listings)
+    assert Path(lake.root, PROCESSED.name, "run=3", "landing_day=20260103").is_dir()
+
+
+def test_a_second_export_of_a_table_replaces_the_first(spark, tmp_path):
+    for rows in (raw_frame(spark, {}, {}, {}), raw_frame(spark, {"amount": 7})):
+        exported = exports.export_tables(spark, {"rows": rows}, str(tmp_path))
+    assert tuples(exported["rows"]) == tuples(rows)
+
+
+def test_a_second_export_of_a_batch_replaces_its_files(spark, lake, tmp_path, new_process):
+    def exported() -> dict[str, list[str]]:
+        exports.export_zones(lake, str(tmp_path / "export"))
+        files = (tmp_path / "export").glob("*.csv")
+        tables = {file.name: csv.DictReader(file.read_text().splitlines()) for file in files}
+        return {name: [row["row_seq"] for row in rows] for name, rows in tables.items()}
+
+    raw = raw_frame(spark, *TWO_BATCHES)
+    lake.screen(raw)
+    first = {"processed_a.csv": ["1"], "suspicious_a.csv": ["2"], "suspicious_b.csv": ["5"]}
+    assert exported() == first
+    new_process()
+    lake.screen(raw.where("batch_id = 'a'"), FraudRules(amount_threshold=2000))
+    assert exported() == {"processed_a.csv": ["1", "2"], "suspicious_b.csv": ["5"]}
+    assert {file.name for file in (tmp_path / "export").glob("_replaced/*/*.csv")} == set(first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from paysieve.operators.graph import connected_components, nearest_sources
 from paysieve.operators.keys import with_new_keys
 from paysieve.operators.sampling import exact_share
 from paysieve.operators.sequences import Latest, Total, look_back
-from paysieve.schemas import LONG, TEXT, schema_of
+from paysieve.schemas import DATE, LONG, TEXT, schema_of
 from paysieve.sources.stored import EventLog, KeyedTable
 from tests.support import frame, tuples
 
@@ -94,9 +95,9 @@ def test_a_share_is_exact_however_far_the_search_narrows(spark, share, wanted):
     assert tuples(rows.where(narrowed)) == picked
 
 
-def test_a_keyed_table_follows_upserts_removals_and_retries_through_rewrites(spark, tmp_path):
+def test_a_keyed_table_follows_upserts_removals_and_retries_through_folds(spark, tmp_path):
     schema = schema_of(key=TEXT, value=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], rewrite_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_parts=2)
 
     def rows(entries):
         return frame(spark, schema, [{"key": key, "value": entries[key]} for key in entries])
@@ -109,14 +110,26 @@ def test_a_keyed_table_follows_upserts_removals_and_retries_through_rewrites(spa
             table.upsert(rows(upserts), part, remove=rows(dict.fromkeys(removals)))
         wanted = {key: value for key, value in wanted.items() if key not in set(removals)} | upserts
     assert dict(tuples(table.read())) == wanted
-    assert all("version=2" in file for file in table.read().inputFiles())
+    assert not any("recent/fold=0" in file for file in table.read().inputFiles())
 
 
-def test_an_event_log_keeps_every_row_once_through_rewrites_and_retries(spark, tmp_path):
-    log = EventLog(spark, str(tmp_path), schema_of(time=LONG), "time", rewrite_after=2)
+def test_an_event_log_keeps_every_row_once_through_folds_and_retries(spark, tmp_path):
+    log = EventLog(spark, str(tmp_path), schema_of(time=LONG), time=None, fold_parts=2)
     for epoch in range(5):
         for _ in range(2):
             assert tuples(log.append(numbers(spark, "time", [(epoch,)]), epoch)) == [(epoch,)]
             assert tuples(log.read(before=epoch)) == [(time,) for time in range(epoch)]
     assert log.read().count() == 5
-    assert all("version=2" in file for file in log.read().inputFiles())
+    assert sorted(folder.name for folder in (tmp_path / "recent").iterdir()) == ["fold=1", "fold=2"]
+
+
+def test_reading_one_day_opens_no_more_files_as_a_table_ages(spark, tmp_path):
+    schema = schema_of(day=DATE, value=LONG)
+    table, opened = KeyedTable(spark, str(tmp_path), schema, ["day"], "day", fold_parts=2), []
+    for epoch in range(10):
+        today = {"day": date(2026, 1, 2 + epoch), "value": epoch}
+        table.upsert(frame(spark, schema, [today]), epoch)
+        yesterday = frame(spark, schema, [{"day": date(2026, 1, 1 + epoch)}]).select("day")
+        opened.append(len(table.read(only=yesterday).inputFiles()))
+    assert tuples(table.read(only=yesterday), "value") == [(8,)]
+    assert opened[2:4] == opened[8:] and table.read().count() == 10

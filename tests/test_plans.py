@@ -8,9 +8,14 @@ import pytest
 
 from paysieve.catalog import queries_of
 from paysieve.operators.joins import lookup_side
+from paysieve.plans.inputs import loaded_warehouse
+from paysieve.screening import frequency
 from paysieve.screening import queries as screening
-from paysieve.session import MAX_BROADCAST_BYTES, temporary_settings
-from tests.support import sample_dir
+from paysieve.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, temporary_settings
+from paysieve.sources.tables import read_table
+from paysieve.warehouse.model import DIM_MERCHANTS
+from paysieve.warehouse.reports import facts_with
+from tests.support import column, raw_frame, sample_dir
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -45,6 +50,36 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, plan_of, rows, text_le
         assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
 
 
+def test_a_small_table_on_disk_is_broadcast_without_being_copied(spark, plan_of):
+    catalog = read_table(spark, sample_dir("sf0.001"), "provider_catalog")
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(catalog.join(lookup_side(catalog), "payment_provider"))
+    assert "BroadcastExchange" in plan and "ExistingRDD" not in plan
+
+
+def test_the_join_of_the_largest_merchant_is_split(spark, plan_of):
+    warehouse = loaded_warehouse(spark, sample_dir("sf0.01"))
+    # At this size the merchant's tenth of the facts is a few kilobytes instead of terabytes.
+    in_miniature = {
+        "spark.sql.shuffle.partitions": 100,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with temporary_settings(spark, NO_AUTOMATIC_BROADCAST | in_miniature):
+        facts = facts_with(warehouse, DIM_MERCHANTS)
+        facts.collect()
+        assert "skew=true" in plan_of(facts)
+
+
+def test_too_many_large_batches_to_name_are_all_split(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(frequency, "_MOST_LISTED_BATCHES", 1)
+    raw = raw_frame(spark, *[{"batch_id": name, "user_id": 1} for name in "aababab"])
+    with temporary_settings(spark, {MAX_GROUP_ROWS: 2}):
+        counted = frequency.with_user_frequency(raw)
+    assert "Union" not in plan_of(counted)
+    assert column(counted, frequency.USER_FREQUENCY) == [4, 4, 3, 4, 3, 4, 3]
+
+
 @pytest.mark.parametrize("area", ["screening", "quality", "registers", "finance", "traffic"])
 def test_no_report_uses_python_all_pairs_or_a_shuffle_on_few_values(spark, plan_of, area):
     with temporary_settings(spark, NO_AUTOMATIC_BROADCAST):

@@ -8,19 +8,21 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paysieve.schemas import ALERT_MESSAGE, RAW_TRANSACTION, TRANSACTION_COLUMNS, USER_ACCOUNT
 from paysieve.screening.rules import screen
 from paysieve.session import temporary_settings
-from paysieve.streaming import batches, closed_minutes, kafka, monitors, queries, subscribers
+from paysieve.sources import folders
+from paysieve.streaming import batches, kafka, monitors, queries, subscribers
 from paysieve.streaming.cases import AlertCases
-from paysieve.streaming.closed_minutes import ClosedMinuteMetrics
+from paysieve.streaming.closed_minutes import Clock, ClosedMinuteMetrics
 from paysieve.streaming.inbox import Inbox, replay
 from paysieve.streaming.messages import PUBLISHED_MESSAGE, decode_alerts, encode_alerts
 from paysieve.streaming.runner import UNTIL_CAUGHT_UP, Schedule, await_jobs, start_job
 from paysieve.warehouse.model import DIM_USERS
 from paysieve.warehouse.reports import facts_with
-from tests.support import column, expected, frame, raw_frame, sample_dir, tuples
+from tests.support import checkpoints_of, column, expected, frame, raw_frame, sample_dir, tuples
 
 NOON = datetime(2026, 1, 25, 12)
 
@@ -51,10 +53,10 @@ def feed(spark, tmp_path, monkeypatch):
     that the restart has to handle them a second time.
     """
 
-    def deliver_and_run(job, rows, crash=False, start="start", handler="handle"):
+    def deliver_and_run(job, rows, crash=False):
         inbox = Inbox(spark, str(tmp_path / "inbox"), rows.schema)
         inbox.deliver(rows)
-        handle = getattr(type(job), handler)
+        handle = type(job).handle
 
         def handle_and_die(*arguments):
             handle(*arguments)
@@ -62,10 +64,10 @@ def feed(spark, tmp_path, monkeypatch):
 
         if crash:
             with monkeypatch.context() as patch:
-                patch.setattr(type(job), handler, handle_and_die)
+                patch.setattr(type(job), "handle", handle_and_die)
                 with pytest.raises(StreamingQueryException, match="power cut"):
-                    await_jobs(getattr(job, start)(inbox.stream(), UNTIL_CAUGHT_UP))
-        await_jobs(getattr(job, start)(inbox.stream(), UNTIL_CAUGHT_UP))
+                    await_jobs(job.start(inbox, UNTIL_CAUGHT_UP))
+        await_jobs(job.start(inbox, UNTIL_CAUGHT_UP))
 
     return deliver_and_run
 
@@ -76,8 +78,8 @@ def test_a_replay_brings_batches_whole_in_order_and_once(spark, folder):
     def note(rows, epoch):
         seen.append(column(rows, "batch_id"))
 
-    def start(stream, schedule):
-        return start_job(stream, note, folder, schedule)
+    def start(inbox, schedule):
+        return start_job(inbox.stream(), note, folder, schedule)
 
     replay(raw_frame(spark, *[{"batch_id": name} for name in "cabcaa"]), "batch_id", start, 5)
     assert seen == [["a"] * 3, ["b"], ["c"] * 2]
@@ -86,8 +88,8 @@ def test_a_replay_brings_batches_whole_in_order_and_once(spark, folder):
 def test_a_running_job_picks_up_new_batches_and_stops_cleanly(spark, lake, folder):
     assert Schedule().trigger() == {"processingTime": "60 seconds"}
     inbox = Inbox(spark, folder, RAW_TRANSACTION)
-    job = batches.ContinuousScreening(lake).start(inbox.stream(), Schedule(0.2))
-    inbox.stage(raw_frame(spark, {"batch_id": "still being written"}))
+    job = batches.ContinuousScreening(lake).start(inbox, Schedule(0.2))
+    inbox.upload(raw_frame(spark, {"batch_id": "still being written"}), F.lit("open"))
     inbox.deliver(raw_frame(spark, {"batch_id": "whole"}))
     job.processAllAvailable()
     job.stop()
@@ -95,9 +97,34 @@ def test_a_running_job_picks_up_new_batches_and_stops_cleanly(spark, lake, folde
     assert tuples(lake.snapshot().screened(), "batch_id") == [("whole",)]
 
 
-def test_a_retried_batch_is_screened_once(spark, lake, feed):
+def test_a_delivery_in_pieces_is_screened_whole_once_it_is_marked(spark, lake, folder, monkeypatch):
+    inbox, job = Inbox(spark, folder, RAW_TRANSACTION), batches.ContinuousScreening(lake)
+    burst, move = raw_frame(spark, *[{"user_id": 1}] * 6).coalesce(1), folders.move
+    for piece in ("0", "1", "1"):
+        inbox.upload(burst.where(f"row_seq % 2 = {piece}"), F.lit("burst"), piece)
+    assert inbox.read().isEmpty()
+
+    def move_one_file(*arguments):
+        move(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", move_one_file)
+        inbox.complete("burst")
+    await_jobs(job.start(inbox, UNTIL_CAUGHT_UP))
+    assert lake.snapshot().screened().isEmpty()
+    inbox.complete("burst")
+    await_jobs(job.start(inbox, UNTIL_CAUGHT_UP))
+    assert column(lake.snapshot().screened(), "zone") == ["suspicious"] * 6
+
+
+def test_a_retried_batch_is_screened_once_and_leaves_no_scratch(spark, lake, feed):
+    before = checkpoints_of(spark)
     feed(batches.ContinuousScreening(lake), raw_frame(spark, {}, {"amount": 2000}), crash=True)
+    assert checkpoints_of(spark) <= before
     assert column(lake.snapshot().screened(), "zone") == ["processed", "suspicious"]
+    for zone in ("processed", "suspicious"):
+        assert spark.read.parquet(f"{lake.root}/{zone}").count() == 1
 
 
 def test_a_retried_batch_is_loaded_once(spark, warehouse, feed):
@@ -119,7 +146,7 @@ def test_alerts_are_published_once_and_reach_a_subscriber(spark, tmp_path, folde
     assert second["amount"] == 5
 
     subscriber = subscribers.AlertSubscriber(spark, folder)
-    await_jobs(subscriber.start(Inbox(spark, topic.path, ALERT_MESSAGE).stream(), UNTIL_CAUGHT_UP))
+    await_jobs(subscriber.start(Inbox(spark, topic.path, ALERT_MESSAGE), UNTIL_CAUGHT_UP))
     assert tuples(subscriber.read(), "transaction_id", "amount", "suspicion_reason") == [
         ("A", 10, "Múltiples intentos fallidos")
     ]
@@ -159,6 +186,15 @@ def test_only_one_complete_json_object_is_a_valid_message(spark):
     assert decoded[0].suspicion_reason == "café"
 
 
+def test_an_unusable_field_does_not_spoil_its_message(spark, folder, feed):
+    subscriber, digits = subscribers.AlertSubscriber(spark, folder), "9" * 1_200
+    odd = message(1, digits, 0, amount="AMOUNT", currency="CURRENCY")
+    payload = odd["payload"].replace('"AMOUNT"', digits).replace('"CURRENCY"', '{"a": 1, "a": 2}')
+    feed(subscriber, messages(spark, {**odd, "payload": payload}))
+    (alert,) = subscriber.read().collect()
+    assert (alert.transaction_id, alert.amount, alert.currency) == (digits, None, None)
+
+
 def test_totals_ignore_repeats_and_follow_the_lowest_position(spark, folder, feed):
     totals = subscribers.minute_totals(spark, folder)
     garbled = {**message(7, "C", 0), "payload": "ping"}
@@ -183,11 +219,10 @@ def test_a_late_alert_joins_two_cases_and_its_withdrawal_parts_them(spark, folde
 
 
 def test_a_closed_minute_is_emitted_once_and_later_alerts_are_diverted(spark, folder, feed):
-    metrics = ClosedMinuteMetrics(spark, folder, delay_seconds=120)
+    metrics = ClosedMinuteMetrics(spark, folder, delay_seconds=120, quorum=1, now=lambda: 2e9)
 
     def publish(*records, crash=False):
-        feed(metrics, messages(spark, *records), crash, start="start_gate", handler="gate")
-        await_jobs(metrics.start_counting(UNTIL_CAUGHT_UP))
+        feed(metrics, messages(spark, *records), crash)
 
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         publish(message(1, "A", 0.1), message(2, "B", 1.1), message(3, "C", 3.5))
@@ -199,12 +234,38 @@ def test_a_closed_minute_is_emitted_once_and_later_alerts_are_diverted(spark, fo
     assert column(metrics.read(), "pending_alerts", "minute_start") == [0, 0, 1, 1]
 
 
-def test_the_gate_forgets_transactions_beyond_its_memory(spark, folder, monkeypatch):
-    monkeypatch.setattr(closed_minutes, "FORGET_EVERY_EPOCHS", 1)
-    metrics = ClosedMinuteMetrics(spark, folder, memory_seconds=3600)
-    metrics.gate(messages(spark, message(1, "old", 0), message(2, "recent", 61)), epoch=0)
-    metrics.gate(messages(spark, message(3, "new", 90)), epoch=1)
-    metrics.gate(messages(spark, message(1, "old", 0), message(2, "recent", 61)), epoch=2)
+def test_a_message_from_the_future_diverts_no_alert_that_is_on_time(spark, folder):
+    metrics = ClosedMinuteMetrics(spark, folder)
+    metrics.handle(messages(spark, message(0, "ahead", 180)), epoch=0)
+    for epoch in range(1, 7):
+        on_time = [message(n, str(n), n / 4) for n in range(10 * epoch, 10 * epoch + 10)]
+        straggler = [message(99, "late", 3)] * (epoch == 6)
+        metrics.handle(messages(spark, *on_time, *straggler), epoch)
+    assert tuples(metrics.late.read(), "transaction_id") == [("late",)]
+    assert column(metrics.minutes.read(), "alerts", "minute_start") == [2, *[4] * 11]
+
+
+def test_the_clock_never_passes_the_real_time_or_goes_back():
+    assert Clock().after_alerts([500] * 9, quorum=5, now=100).reading == 100
+    assert Clock(reading=90).after_alerts([10] * 9, quorum=5, now=100).reading == 90
+
+
+def test_the_last_minute_of_a_quiet_topic_is_emitted(spark, folder, tmp_path):
+    topic = Inbox(spark, str(tmp_path / "topic"), ALERT_MESSAGE)
+    topic.deliver(messages(spark, message(1, "A", 0.5)))
+    for waited, emitted in ((0, []), (100, []), (150, [(NOON, 1, 1)])):
+        metrics = ClosedMinuteMetrics(spark, folder, now=lambda waited=waited: 2e9 + waited)
+        await_jobs(metrics.start(topic, UNTIL_CAUGHT_UP))
+        assert tuples(metrics.minutes.read()) == emitted
+
+
+@pytest.mark.parametrize("first_epoch", [0, 59])
+def test_transactions_are_forgotten_by_their_age_alone(spark, folder, first_epoch):
+    metrics = ClosedMinuteMetrics(spark, folder, memory_seconds=3600, quorum=1)
+    twice = messages(spark, message(1, "old", 0), message(2, "recent", 61))
+    between = messages(spark, message(3, "new", 90))
+    for epoch, rows in enumerate([twice, between, twice], first_epoch):
+        metrics.handle(rows, epoch)
     assert tuples(metrics.late.read(), "transaction_id") == [("old",)]
 
 
@@ -216,6 +277,7 @@ def test_closed_minutes_account_for_every_alert(spark, awkward_dir, empty_dir):
             for row in expected("stream_fraud_per_minute", data_dir).to_pylist()
         }
         assert sum(m.pending_alerts > 0 for m in minutes) <= 3
+        assert not any(m.alerts and m.pending_alerts for m in minutes)
 
 
 def test_velocity_counts_different_ids_across_batches(spark, folder, feed):

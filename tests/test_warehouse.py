@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from paysieve.lake.zones import PROCESSED
-from paysieve.plans import pipeline
-from paysieve.schemas import COMPANY
+from paysieve.lake.zones import PROCESSED, REPORTS
+from paysieve.plans import maintenance, pipeline
+from paysieve.schemas import COMPANY, FRAUD_REVIEW
 from paysieve.screening.cleaning import clean
 from paysieve.screening.rules import FraudRules
 from paysieve.warehouse import audit, integrity, reports, status
@@ -25,6 +25,7 @@ from paysieve.warehouse.model import (
     REJECTS,
     STAR,
 )
+from paysieve.warehouse.release import release_cleared
 from paysieve.warehouse.store import Warehouse
 from tests.support import column, frame, raw_frame, tuples
 
@@ -85,6 +86,73 @@ def test_a_load_of_new_runs_reads_no_earlier_run_until_a_reset(spark, lake, ware
     assert set(load_new_runs(lake, warehouse).inserted.values()) == {0}
 
 
+def test_a_run_that_finishes_after_a_later_one_is_still_loaded(spark, lake, warehouse):
+    for name in "AB":
+        lake.screen(raw_frame(spark, {"batch_id": name, "transaction_id": name}))
+    marker = Path(lake.root, REPORTS, "run=1", "_SUCCESS")
+    marker.unlink()
+    assert load_new_runs(lake, warehouse).inserted[FACTS.name] == 1
+    marker.touch()
+    assert load_new_runs(lake, warehouse).inserted[FACTS.name] == 1
+
+
+def test_a_report_on_one_month_opens_only_that_months_facts(warehouse):
+    days = ["2025-11-30", "2025-12-01", "2025-12-31", "2026-01-01"]
+    load(warehouse, *[{"timestamp": f"{day} 23:59:59"} for day in days])
+    report = reports.revenue_rollup(warehouse.during(date(2025, 12, 1), date(2025, 12, 31)))
+    opened = {Path(file).parent.name for file in report.inputFiles() if FACTS.name in file}
+    assert opened == {"day=20251201", "day=20251231"}
+    assert report.where("level = 0").first().facts == 2
+
+
+def test_only_a_load_that_adds_facts_audits_keys(spark, lake, warehouse):
+    lake.screen(raw_frame(spark, {}))
+    load_processed_zone(lake, warehouse)
+    warehouse.append(DIM_USERS, warehouse.read(DIM_USERS))
+    assert set(load_processed_zone(lake, warehouse).inserted.values()) == {0}
+    lake.screen(raw_frame(spark, {"batch_id": "later", "transaction_id": "new"}))
+    with pytest.raises(integrity.IntegrityError):
+        load_processed_zone(lake, warehouse)
+
+
+def test_cleared_rows_are_released_once(spark, lake, warehouse):
+    cases = [("A", {}, "released"), ("A", {}, "already_loaded"), ("B", {}, "fraud")]
+    cases += [("C", {"user_id": None}, "rejected"), ("D", {}, "undecided"), (None, {}, "undecided")]
+    flagged = [
+        {"transaction_id": name, "batch_id": str(n), "amount": 5000 + n, **change}
+        for n, (name, change, _) in enumerate(cases)
+    ]
+    verdicts = [("A", True), ("A", False), ("A", None), ("B", True), ("C", False), ("D", None)]
+    reviews = [
+        dict(review_id=n, transaction_id=name, reviewed_at=datetime(2026, 1, 1), is_fraud=is_fraud)
+        for n, (name, is_fraud) in enumerate(verdicts)
+    ]
+    lake.screen(raw_frame(spark, *flagged))
+    outcomes = release_cleared(lake, warehouse, frame(spark, FRAUD_REVIEW, reviews))
+    assert column(outcomes, "outcome") == [outcome for *_, outcome in cases]
+    again = release_cleared(lake, warehouse, frame(spark, FRAUD_REVIEW, reviews))
+    assert "released" not in column(again, "outcome")
+    assert tuples(warehouse.read(FACTS), "transaction_id", "amount") == [("A", 5000)]
+    assert tuples(warehouse.read(REJECTS), "transaction_id") == [("C",)]
+
+
+def test_compaction_merges_files_and_deletes_only_its_own(spark, lake, warehouse, new_process):
+    for minute in range(3):
+        batch = {"batch_id": f"20260101_120{minute}00", "transaction_id": str(minute)}
+        lake.screen(raw_frame(spark, batch))
+        load_new_runs(lake, warehouse)
+    report = {row.storage: row for row in maintenance.compact(lake, warehouse).collect()}
+    assert all(row.unchanged for row in report.values())
+    for root, name in ((lake.root, PROCESSED.name), (warehouse.root, FACTS.name)):
+        assert report[name].files_before >= 3 and report[name].rows_after == 3
+        assert len(list(Path(root.removeprefix("file:"), name).rglob("*.parquet"))) == 1
+
+    new_process()
+    superseded = warehouse.stored(FACTS).location()
+    load(warehouse, {})
+    assert warehouse.compact() == [superseded] and Path(superseded.removeprefix("file:")).is_dir()
+
+
 def test_rows_that_break_a_constraint_are_listed_and_leave_no_trace(warehouse):
     load(
         warehouse,
@@ -106,7 +174,8 @@ def test_rows_that_break_a_constraint_are_listed_and_leave_no_trace(warehouse):
 def test_an_empty_zone_leaves_five_empty_tables(lake, warehouse):
     assert set(load_processed_zone(lake, warehouse).inserted.values()) == {0}
     for table in STAR:
-        stored = warehouse.spark.read.parquet(*warehouse.stored(table).folders())
+        parts = warehouse.stored(table).folders()
+        stored = warehouse.spark.read.parquet(*parts, recursiveFileLookup=True)
         assert (stored.schema, stored.count()) == (table.schema, 0)
 
 
@@ -134,7 +203,7 @@ DAMAGE = {
 def test_an_unreadable_file_is_reported_and_stops_no_other(spark, lake, warehouse, damage):
     lake.screen(raw_frame(spark, {"batch_id": "a", "transaction_id": "lost"}))
     lake.screen(raw_frame(spark, {"batch_id": "b", "transaction_id": "safe"}))
-    files = Path(lake.root, PROCESSED.name, "run=1").glob("*.parquet")
+    files = Path(lake.root, PROCESSED.name, "run=1").rglob("*.parquet")
     (file,) = [each for each in files if pq.read_metadata(each).num_rows]
     file.write_bytes(DAMAGE[damage](file.read_bytes()))
     file.with_name(f".{file.name}.crc").unlink()
