@@ -30,7 +30,7 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffle_into_shards(docs, shards=16).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

@@ -65,8 +65,7 @@ def test_empty_tables_give_no_rows(spark, folders, name):
 def test_shards_carry_each_text_and_differ_by_one_row_at_most(spark, folders):
     rows = queries.sharding(spark, folders["odd"]).orderBy("doc_id").collect()
     assert [(row.size, row.text_crc32) for row in rows] == [
-        (1, None) if text is None else (len(text.encode()) + 1, zlib.crc32(text.encode()))
-        for text in TEXTS
+        (len(data) + 1, zlib.crc32(data)) for data in [(text or "").encode() for text in TEXTS]
     ]
     sizes = Counter(row.shard for row in rows)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) == 1
