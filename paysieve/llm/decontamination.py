@@ -92,7 +92,7 @@ def decontaminate(
     )
     rest = F.when(F.size("spans") > 0, F.array_join(between_spans, "")).otherwise(F.col("row.text"))
     found = found.withColumn("bytes", F.col("row.text").cast("binary"))
-    return found.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
+    return found.select(F.inline(F.array(F.col("row").withField("text", rest))))
 
 
 def _findings(

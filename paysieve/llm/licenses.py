@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,13 +127,12 @@ def _tokenized(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str
 
 def _places(phrase: list[str], label: str) -> Column:
     """Where `phrase` stands in the array `words`. Only texts with all its words are walked."""
-    has_all = F.lit(True)
-    for word in phrase:
-        has_all &= F.array_contains("words", word)
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda start: F.slice("words", start + 1, len(phrase)) == F.lit(phrase),
-    )
+
+    def stands_at(start: Column) -> Column:
+        return reduce(and_, [F.get("words", start + i) == word for i, word in enumerate(phrase)])
+
+    has_all = reduce(and_, [F.array_contains("words", word) for word in phrase])
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), stands_at)
     found = F.transform(
         starts, lambda at: F.struct(at.cast("long").alias("word"), F.lit(label).alias("label"))
     )

@@ -51,7 +51,8 @@ def remove_boilerplate(
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), at), i -> lines[i])")
     row = F.col("row").withField("text", F.coalesce(F.array_join(kept, "\n"), "row.text"))
     row = row.withField("lines_removed", F.coalesce(F.array_size("at"), F.lit(0)))
-    return rows.select(row.alias("row")).select("row.*")
+    # The generator keeps a later filter from splitting the text anew for every line.
+    return rows.select(F.inline(F.array(row)))
 
 
 def widespread_lines(

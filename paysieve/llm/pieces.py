@@ -37,6 +37,7 @@ _UNKNOWN_PENALTY = 10.0
 
 _CHARACTER_BITS = 21
 _PAIR_BITS = 20
+_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -127,11 +128,12 @@ class Viterbi:
         return parts
 
     def split(
-        self, characters: np.ndarray, offsets: np.ndarray
+        self, characters: np.ndarray, offsets: np.ndarray, goes_on: bool = False
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Search the streams `characters[offsets[i]:offsets[i + 1]]`, all in step.
 
         Yields pieces as they become certain: the index of each one's last character, and its node.
+        If a single stream `goes_on` beyond these characters, its last pieces never do.
         """
         by_length = np.argsort(-np.diff(offsets))
         starts, ends = offsets[:-1][by_length], offsets[1:][by_length]
@@ -157,14 +159,15 @@ class Viterbi:
             np.maximum.at(best_piece, stream[winners], node[winners])
             last_piece[at] = best_piece
 
-            alive = np.flatnonzero((node > 0) & (at + 1 < ends[:count])[stream])
+            alive = np.flatnonzero((node > 0) & (at + 1 < ends[:count] + goes_on)[stream])
             window = [stream[alive], node[alive], score[alive], before[alive]]
             if step >= next_check:
                 meeting = self._meeting_points(last_piece, at + 1, *window[:2])
                 yield from self._path(last_piece, committed[:count], meeting)
                 committed[:count] = meeting
                 next_check = step + max(self.longest, (at - meeting).max())
-        yield from self._path(last_piece, committed, ends)
+        if not goes_on:
+            yield from self._path(last_piece, committed, ends)
 
     def _meeting_points(
         self, last_piece: np.ndarray, current: np.ndarray, stream: np.ndarray, node: np.ndarray
@@ -232,6 +235,7 @@ class _Codec:
         pairs = "".join(a + b for piece in self.ids for a, b in zip(piece, piece[1:]))
         self.within_pieces = np.zeros(2**_PAIR_BITS, bool)
         self.within_pieces[_pair_hashes(_code_points(pairs))[::2]] = True
+        self.certain_length = lru_cache(1024)(self._certain_length)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Cut the texts into words, and search each distinct word once.
@@ -244,6 +248,7 @@ class _Codec:
         is_cut = np.ones(len(characters) + 1, bool)
         is_cut[1:-1] = ~self.within_pieces[_pair_hashes(characters)]
         is_cut[text_offsets] = True
+        self._cut_long_words(characters, is_cut)
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(characters)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
@@ -251,6 +256,21 @@ class _Codec:
         offsets = ids.offsets.take(np.searchsorted(cuts, text_offsets))
         return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
+    def _cut_long_words(self, characters: np.ndarray, is_cut: np.ndarray) -> None:
+        """Also cut where the search commits. A long run repeats its stretches, so few are new."""
+        cuts = np.flatnonzero(is_cut)
+        for word in np.flatnonzero(np.diff(cuts) > 16 * _STRETCH):
+            at, length = cuts[word], 1
+            while length and at + _STRETCH < cuts[word + 1]:
+                length = self.certain_length(characters[at : at + _STRETCH].tobytes())
+                at += length
+                is_cut[at] = True
+
+    def _certain_length(self, stretch: bytes) -> int:
+        characters = np.frombuffer(stretch, np.uint32)
+        certain = self.search.split(characters, np.array([0, len(characters)]), goes_on=True)
+        return max((int(last[0]) + 1 for last, _ in certain), default=0)
+
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         offsets = offsets_of(pc.binary_length(words).to_numpy() // 4)
         characters = np.frombuffer(words.buffers()[2], np.uint32, offsets[-1])

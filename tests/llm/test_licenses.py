@@ -45,6 +45,7 @@ def test_notices_are_found_when_wrapped_or_reworded_and_the_specific_one_wins(sp
             10 / 11,
         ),
         f"{prose(1, 50_000)}.\nALL RIGHTS RESERVED": (["all-rights-reserved"], 1),
+        f"{prose(2, 300_000)} under the MIT license": (["mit"], 1),
         "All is well.\nYour rights.\nA reserved seat.": ([], 0),
         "Released under the Frobnitz License.": ([], 0),
     }

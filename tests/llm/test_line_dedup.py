@@ -36,6 +36,13 @@ def test_the_first_document_may_keep_a_line(spark):
     assert by_id(cleaned, "lines_removed") == [0, 2, 1, 0, 1, 0, 0]
 
 
+def test_a_text_of_very_many_lines_is_cleaned_whole_even_under_a_filter(spark):
+    own = "\n".join(f"line {n}" for n in range(100_000))
+    docs = frame(spark, "documents", [*PAGES, (9, f"{own}\nAccept cookies", None, "a")])
+    cleaned = remove_boilerplate(docs, min_sites=3).where("length(text) > 1000")
+    assert by_id(cleaned, "text") == [own]
+
+
 def test_a_coarse_sketch_decides_clear_cases_and_leaves_close_ones_to_exact_counts(spark):
     spreads = [20, *range(290, 311), 900]
     pages = [

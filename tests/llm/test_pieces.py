@@ -60,6 +60,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     noise = ["".join(dice.choices(runs, k=9)) for _ in range(300)]
     sample = by_id(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet"), "text")
     texts = [*ODD_TEXTS * 2, *noise, *sample[:50], prose(1, 300_000)]
+    texts += ["x" * 1_000_001, " " * 99_999, "=-" * 50_000, prose(2, 2_000).replace(" ", "")]
 
     tokenizer = Tokenizer.load(spark)
     encoded = documents(spark, texts).coalesce(2).withColumn("ids", tokenizer.encode("text"))
