@@ -51,15 +51,11 @@ def near_duplicate_groups(
     its `doc_id` is repeated or null; `component_id` is null if the whole group lacks ids. Other
     columns are ignored. `tile_sets` and `block_bytes` size the tasks and never change the result.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     with stored_steps(docs.sparkSession) as keep:
         documents = _shingle_sets(docs, shingle_words, min_percent, block_bytes)
-        linkable = documents.where("fingerprint IS NOT NULL")
-        distinct = linkable.select("fingerprint", "size", "shared").dropDuplicates(["fingerprint"])
-        sets = written(distinct.withColumn("node", F.monotonically_increasing_id()), **LARGE_VALUES)
+        sets = _distinct_sets(documents)
         groups = _connect(sets, min_percent, tile_sets)
-        grouped = _with_group(sets.select("node", "fingerprint"), groups)
+        grouped = written(_with_group(sets.drop("shared"), groups))
         return keep(_named_groups(documents, grouped))
 
 
@@ -75,6 +71,29 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     return docs.join(surplus, same_row & (F.xxhash64(docs["text"]) == surplus["text_hash"]), "anti")
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, tile_sets: int = 1000
+) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, where groups are not enough, by the rules of `near_duplicate_groups`.
+
+    Documents with equal sets are represented by their smallest id. Returns every link between
+    representatives, as `doc_a` < `doc_b` and their `similarity`, and each `doc_id`'s
+    `representative`. A group of near copies has quadratically many links.
+    """
+    with stored_steps(docs.sparkSession) as keep:
+        documents = _shingle_sets(docs, shingle_words, min_percent, BLOCK_BYTES)
+        sets = _distinct_sets(documents).withColumn("component", F.col("node"))
+        postings = _with_pivots(sets, min_percent).withColumn("component", F.col("node"))
+        candidates = written(_pairs_across_groups(postings, min_percent, tile_sets))
+        links = _with_overlap(candidates, sets, min_percent).selectExpr(
+            "least(id_a, id_b) AS doc_a",
+            "greatest(id_a, id_b) AS doc_b",
+            "overlap / (size_a + size_b - overlap) AS similarity",
+        )
+        copies = _named_groups(documents, sets).selectExpr("doc_id", "component_id representative")
+        return keep(links), keep(copies)
+
+
 def _prefix_length(size: np.ndarray, min_percent: int) -> np.ndarray:
     """Among so many of its first shingles, a set shares one with every set that it is linked to."""
     return size * (100 - min_percent) // 100 + 1
@@ -86,6 +105,8 @@ def _shingle_sets(docs: DataFrame, length: int, min_percent: int, block_bytes: i
     A shingle that occurs in one document only comes first in the order and matches nothing. Those
     are left out of `shared`, and a document whose prefix holds no others has no partner.
     """
+    if length < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     with stored_steps(docs.sparkSession) as keep:
         blocks = Blocks.of(rows, block_bytes)
@@ -97,6 +118,16 @@ def _shingle_sets(docs: DataFrame, length: int, min_percent: int, block_bytes: i
         return keep(sets, **LARGE_VALUES)
 
 
+def _distinct_sets(documents: DataFrame) -> DataFrame:
+    """Each set that can be linked, once, with a number as `node` and the `first_id` that has it."""
+    distinct = (
+        documents.where("fingerprint IS NOT NULL")
+        .groupBy("fingerprint", "size")
+        .agg(F.any_value("shared").alias("shared"), F.min("doc_id").alias("first_id"))
+    )
+    return written(distinct.withColumn("node", F.monotonically_increasing_id()), **LARGE_VALUES)
+
+
 def _distinct_shingles(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct shingles; and each set member's document and index among them."""
     document, _, hashes = Words.of(rows["text"], NON_SPACE).windows(length)
@@ -250,14 +281,20 @@ def _pairs_across_groups(postings: DataFrame, min_percent: int, tile_sets: int)
     return pairs.selectExpr("least(a.node, b.node) a", "greatest(a.node, b.node) b").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The `pairs` that are linked. `b` is joined last, where a hot pivot's rows are wide enough
-    for adaptive execution to notice and split them."""
+def _with_overlap(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The `pairs` that are linked, with each side's id and size and their `overlap`.
+
+    `b` is joined last, when a hot pivot's rows are wide enough for adaptive execution to split.
+    """
     for side in ("a", "b"):
-        named = sets.selectExpr(f"node AS {side}", f"size AS size_{side}", f"shared AS of_{side}")
-        pairs = pairs.join(named, side)
-    linked = _reaches("size(array_intersect(of_a, of_b))", min_percent, "size_a + size_b")
-    return pairs.where(linked).select("a", "b")
+        columns = [f"node {side}", f"first_id id_{side}", f"size size_{side}", f"shared of_{side}"]
+        pairs = pairs.join(sets.selectExpr(*columns), side)
+    measured = pairs.withColumn("overlap", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
+    return measured.where(_reaches("overlap", min_percent, "size_a + size_b"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    return _with_overlap(pairs, sets, min_percent).select("a", "b")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -269,8 +306,6 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _named_groups(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Give each document the smallest id among the documents whose `sets` share a `component`."""
     linkable = documents.where("fingerprint IS NOT NULL")
-    first_copies = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    sets = written(sets.join(first_copies, "fingerprint"))
     names = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = sets.join(names.hint("rebalance"), "component").select("fingerprint", "component_id")
     alone = documents.where("fingerprint IS NULL").withColumn("component_id", F.col("doc_id"))

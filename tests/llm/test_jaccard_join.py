@@ -8,7 +8,7 @@ import random
 import pytest
 
 from paysieve.llm import jaccard_join
-from paysieve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from paysieve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -60,6 +60,19 @@ def test_crowded_sets_are_grouped_as_by_all_pairs(spark, verified_pairs, min_per
     assert second and len({*first, *second}) == len(first) + len(second)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    dice = random.Random(3)
+    sets = [frozenset(dice.sample("abcdefghijkl", dice.randint(0, 10))) for _ in range(300)]
+    first = [sets.index(each) if each else n for n, each in enumerate(sets)]
+    links, copies = similar_pairs(documents(spark, map(" ".join, sets)), 1, tile_sets=9)
+    assert by_id(copies, "representative") == first
+    assert sorted(links.collect()) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(sorted(set(first)), 2)
+        if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+
+
 def test_edits_chains_and_odd_texts_are_grouped_as_by_all_pairs(spark):
     chain = itertools.accumulate(range(25), lambda was, n: edited(was, n, 2), initial=prose(0, 90))
     edits = [edited(prose(n % 5, 30 + n % 5 * 40), n, n % 7) for n in range(100, 220)]
