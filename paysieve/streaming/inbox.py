@@ -56,23 +56,21 @@ class Inbox:
         manifest, marker = self._manifests(name)
         if folders.exists(self.spark, marker):
             return
-        folders.create_file(self.spark, manifest)
-        target = f"{self.path}/files/delivery-{name}"
-        folders.make_folder(self.spark, target)
-        for file in folders.matching(self.spark, f"{self._incoming(name)}/piece=*/*.parquet"):
+        uploaded = folders.matching(self.spark, f"{self._incoming(name)}/piece=*/*.parquet")
+        sources = {"-".join(["delivery", name, *file.split("/")[-2:]]): file for file in uploaded}
+        if not folders.exists(self.spark, manifest):
+            folders.write_text(self.spark, f"{manifest}.new", "\n".join(sources))
+            folders.move(self.spark, f"{manifest}.new", manifest)
+        for file in sources.keys() & folders.read_text(self.spark, manifest).splitlines():
             # A stream passes over files that are much older than those it has seen.
-            file_system, path = folders.hadoop_path(self.spark, file)
+            file_system, path = folders.hadoop_path(self.spark, sources[file])
             file_system.setTimes(path, time.time_ns() // 10**6, -1)
-            folders.move(self.spark, file, f"{target}/{path.getName()}")
-        files = folders.matching(self.spark, f"{target}/*.parquet")
-        names = ["/".join(file.split("/")[-2:]) for file in files]
-        folders.write_text(self.spark, manifest, "\n".join(names))
+            folders.move(self.spark, sources[file], f"{self.path}/files/{file}")
         folders.move(self.spark, manifest, marker)
 
     def stream(self) -> DataFrame:
         """The rows of completed deliveries. One delivery may spread over several micro-batches."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(f"{self.path}/files", recursiveFileLookup=True)
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/files")
 
     def start_on_deliveries(
         self, handle: Callable[[DataFrame, int], object], progress: str, schedule: Schedule
@@ -87,8 +85,7 @@ class Inbox:
 
     def read(self) -> DataFrame:
         """All completed deliveries so far, as a table."""
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(f"{self.path}/files", recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/files")
 
     def _named_by(self, markers: DataFrame) -> DataFrame:
         if files := [f"{self.path}/files/{name}" for (name,) in markers.collect()]:
