@@ -49,14 +49,17 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each member of consecutive groups with these sizes: its group and its place in it."""
     group = np.repeat(np.arange(len(sizes)), sizes)
-    return group, np.arange(len(group)) - offsets_of(sizes)[group]
+    return group, np.arange(len(group)) - np.repeat(offsets_of(sizes)[:-1], sizes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MULTIPLIERS[1]
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= _MULTIPLIERS[0]
+    values ^= values >> np.uint64(27)
+    values *= _MULTIPLIERS[1]
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
@@ -89,7 +92,7 @@ class Words:
         in_word = np.frombuffer(data.translate(word_bytes), np.bool_)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         text_starts = offsets_of([len(text) + 1 for text in encoded]) + 1
-        starts, ends = edges[0::2], edges[1::2]
+        starts, ends = edges[0::2].copy(), edges[1::2].copy()
         return cls(data, starts, ends, text_starts, np.searchsorted(starts, text_starts))
 
     @property
@@ -100,13 +103,19 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
         lengths = self.ends - self.starts
-        chunk_counts = (lengths + 7) // 8
-        word, place = members(chunk_counts)
         eight_from = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        chunks = eight_from[self.starts[word] + 8 * place]
-        chunks &= _LOW_BYTES[np.minimum(lengths[word] - 8 * place, 8)]
-        placed = mix(chunks + place.view(np.uint64) * GOLDEN)
-        return mix(np.add.reduceat(placed, offsets_of(chunk_counts)[:-1]) + lengths.view(np.uint64))
+        hashes = eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes += lengths.view(np.uint64) * GOLDEN
+
+        long = np.flatnonzero(lengths > 8)
+        more_chunks = (lengths[long] - 1) // 8
+        word, place = members(more_chunks)
+        word, skipped = long[word], 8 * place + 8
+        chunks = eight_from[self.starts[word] + skipped]
+        chunks &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        placed = mix(chunks + skipped.view(np.uint64) * GOLDEN)
+        hashes[long] += np.add.reduceat(placed, offsets_of(more_chunks)[:-1])
+        return mix(hashes)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word and hash of every run of `length` words within a text.

@@ -29,7 +29,7 @@ from paysieve.llm.counting import BLOCK_BYTES, Blocks, corpus_totals
 from paysieve.llm.frames import stored_steps
 
 ROOT = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 
 
 def score_texts(
@@ -126,38 +126,38 @@ class BackoffAutomaton:
         probability, prior, mass = np.ones(1), np.ones(1), np.array([float(outcomes)])
         for length, count in enumerate(counts, 1):
             _, last, index = tokens.ngrams(length)
+            example, count, index = _in_text_order(last, count, index)
             if length == 1:
                 label = index
-            example = np.empty(len(count), np.int64)
-            example[index] = last
             context, suffix = ending_at[example - 1], ending_at[example]
             probability = (count + prior[context] * probability[suffix]) / mass[context]
-            own_states = states[-1] + 1 + np.arange(len(count))
-            target = np.where((count > 0) & (length < order), own_states, states[suffix])
-            seen = (count > 0) | (length == 1)
-            key = states[context] * labels + label[example]
+            own_states, fallback = states[-1] + 1 + np.arange(len(count)), states[0] + suffix
+            target = np.where((count > 0) & (length < order), own_states, fallback)
+            key = (states[0] + context) * labels + label[example]
+            seen = np.flatnonzero((count > 0) | (length == 1))
+            seen = seen[np.argsort(key[seen])]
             arcs.append((key[seen], target[seen], np.log10(probability[seen])))
             if length < order:
                 prior = smoothing * np.sqrt(np.maximum(count, 1))
                 mass = count + prior
-                failures.append((states[suffix], np.log10(prior / mass)))
+                failures.append((fallback, np.log10(prior / mass)))
                 ending_at[last], states = index, own_states
-        key, target, weight = map(np.concatenate, zip(*arcs))
-        by_key = np.argsort(key)
-        sorted_arcs = key[by_key], target[by_key], weight[by_key]
-        return cls(order, labels, *sorted_arcs, *map(np.concatenate, zip(*failures))), label
+        tables = map(np.concatenate, [*zip(*arcs), *zip(*failures)])
+        return cls(order, labels, *tables), label
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one label in each state, failing back until an arc takes it: new states, weights."""
         states, weights = states.copy(), np.zeros(len(states))
-        waiting = np.arange(len(states))
+        waiting = np.argsort(states)
         while len(waiting):
-            wanted = states[waiting] * self.labels + labels[waiting]
+            at = states[waiting]
+            wanted = at * self.labels + labels[waiting]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
-            found, at = self.arcs[arc] == wanted, states[waiting]
-            weights[waiting] += np.where(found, self.arc_weight[arc], self.failure_weight[at])
-            states[waiting] = np.where(found, self.arc_target[arc], self.failure_target[at])
-            waiting = waiting[~found]
+            found = self.arcs[arc] == wanted
+            taken, arc, waiting, at = waiting[found], arc[found], waiting[~found], at[~found]
+            states[taken], states[waiting] = self.arc_target[arc], self.failure_target[at]
+            weights[taken] += self.arc_weight[arc]
+            weights[waiting] += self.failure_weight[at]
         return states, weights
 
     def traverse(self, labels: np.ndarray, restarts: np.ndarray) -> np.ndarray:
@@ -177,6 +177,20 @@ class BackoffAutomaton:
         return weights.T.ravel()[: len(labels)]
 
 
+def _in_text_order(
+    last: np.ndarray, count: np.ndarray, index: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Renumber n-grams by one occurrence of each, so that neighbours lie close in memory.
+
+    Returns the last token of those occurrences, and `count` and `index` in the new numbering.
+    """
+    chosen, is_chosen = np.empty(len(count), np.int32), np.zeros(len(index), bool)
+    chosen[index] = np.arange(len(index), dtype=np.int32)
+    is_chosen[chosen] = True
+    number = np.cumsum(is_chosen, dtype=np.int32) - 1
+    return last[is_chosen], count[index[is_chosen]], number[chosen[index]]
+
+
 def _training_counts(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of all texts of a block, with their counts in its training texts."""
     tokens = Tokens.of(rows["text"])
