@@ -45,7 +45,8 @@ def remove_boilerplate(
 
     same_row = docs["doc_id"].eqNullSafe(removals["doc_id"])
     same_row &= F.xxhash64(docs["text"]) == removals["text_hash"]
-    joined = docs.join(removals, same_row, "left")
+    # The removals grow with the corpus, so they are never broadcast. Hashing spares texts a sort.
+    joined = docs.join(removals.hint("shuffle_hash"), same_row, "left")
     rows = joined.select(F.struct(docs["*"]).alias("row"), removals["at"])
     rows = rows.withColumn("lines", F.when(F.col("at").isNotNull(), F.split("row.text", "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), at), i -> lines[i])")
