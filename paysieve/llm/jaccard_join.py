@@ -67,6 +67,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, **settings)
     surplus = groups.where("NOT doc_id <=> component_id").select("doc_id", "text_hash")
+    surplus = surplus.hint("shuffle_hash")
     same_row = docs["doc_id"].eqNullSafe(surplus["doc_id"])
     return docs.join(surplus, same_row & (F.xxhash64(docs["text"]) == surplus["text_hash"]), "anti")
 
