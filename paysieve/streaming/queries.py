@@ -117,13 +117,17 @@ def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _subscribed(data_dir, AlertCases(spark, scratch_folder(spark)))
 
 
-def stream_closed_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_minute_metrics(
+    spark: SparkSession, data_dir: str, memory_seconds: int = 24 * 3600
+) -> DataFrame:
     """Final alert totals per minute, beside the alerts that came too late or are still pending."""
-    folder = scratch_folder(spark)
+    metrics = partial(
+        ClosedMinuteMetrics, spark, scratch_folder(spark), memory_seconds=memory_seconds
+    )
     messages = read_table(spark, data_dir, "alert_messages")
-    topic = replay(messages, "message_id", ClosedMinuteMetrics(spark, folder).start, deliveries=5)
-    # The topic then stays quiet for an hour, which closes its last minutes.
-    later = ClosedMinuteMetrics(spark, folder, now=lambda: time.time() + 3600)
+    topic = replay(messages, "message_id", metrics().start, deliveries=5)
+    # The topic then stays quiet for as long as the job remembers, which closes its last minutes.
+    later = metrics(now=lambda: time.time() + memory_seconds)
     await_jobs(later.start(topic, UNTIL_CAUGHT_UP))
     return later.read()
 

@@ -270,8 +270,9 @@ def test_transactions_are_forgotten_by_their_age_alone(spark, folder, first_epoc
 
 
 def test_closed_minutes_account_for_every_alert(spark, awkward_dir, empty_dir):
-    for data_dir in (sample_dir("sf0.01"), awkward_dir, empty_dir):
-        minutes = queries.stream_closed_minute_metrics(spark, data_dir).collect()
+    # The awkward messages repeat transactions months apart, so they need a longer memory.
+    for data_dir, days in ((sample_dir("sf0.01"), 1), (awkward_dir, 366), (empty_dir, 1)):
+        minutes = queries.stream_closed_minute_metrics(spark, data_dir, days * 24 * 3600).collect()
         assert {m.minute_start: m.alerts + m.late_alerts + m.pending_alerts for m in minutes} == {
             row["minute_start"]: row["alerts"]
             for row in expected("stream_fraud_per_minute", data_dir).to_pylist()
