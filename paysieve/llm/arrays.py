@@ -27,6 +27,13 @@ def slices(texts: pa.Array, max_bytes: int = 2**20) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def concatenated(parts: Iterator[pa.Array]) -> pa.Array:
+    """The results for all slices as one array. Their memory goes back to the system at once."""
+    whole = pa.concat_arrays(list(parts))
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""
     begins = np.ones(len(values), bool)

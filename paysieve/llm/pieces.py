@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from paysieve.llm.arrays import GOLDEN, offsets_of, slices
+from paysieve.llm.arrays import GOLDEN, concatenated, offsets_of, slices
 from paysieve.llm.frames import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -66,7 +66,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
             codec = _codec(model.value)
-            return pa.concat_arrays([codec.encode(texts[part]) for part in slices(texts, 2**21)])
+            return concatenated(codec.encode(texts[part]) for part in slices(texts, 2**21))
 
         return encode_pieces(text)
 
@@ -82,7 +82,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decode_pieces(lists: pa.Array) -> pa.Array:
             codec, firsts = _codec(model.value), range(0, len(lists), 256)
-            return pa.concat_arrays([codec.decode(lists.slice(first, 256)) for first in firsts])
+            return concatenated(codec.decode(lists.slice(first, 256)) for first in firsts)
 
         return decode_pieces(ids)
 
