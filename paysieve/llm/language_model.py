@@ -114,8 +114,8 @@ class BackoffAutomaton:
     @classmethod
     def build(
         cls, tokens: Tokens, counts: list[np.ndarray], outcomes: int, smoothing: float
-    ) -> tuple[BackoffAutomaton, np.ndarray]:
-        """The part of the model that `tokens` can reach, and the label of each token.
+    ) -> tuple[BackoffAutomaton, np.ndarray, np.ndarray]:
+        """The part of the model that `tokens` can reach, and each token's label and corpus count.
 
         `counts[n - 1]` has the corpus count of each key of `tokens.ngrams(n)`.
         """
@@ -128,7 +128,7 @@ class BackoffAutomaton:
             _, last, index = tokens.ngrams(length)
             example, count, index = _in_text_order(last, count, index)
             if length == 1:
-                label = index
+                label, token_count = index, count[index]
             context, suffix = ending_at[example - 1], ending_at[example]
             probability = (count + prior[context] * probability[suffix]) / mass[context]
             own_states, fallback = states[-1] + 1 + np.arange(len(count)), states[0] + suffix
@@ -143,7 +143,7 @@ class BackoffAutomaton:
                 failures.append((fallback, np.log10(prior / mass)))
                 ending_at[last], states = index, own_states
         tables = map(np.concatenate, [*zip(*arcs), *zip(*failures)])
-        return cls(order, labels, *tables), label
+        return cls(order, labels, *tables), label, token_count
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one label in each state, failing back until an arc takes it: new states, weights."""
@@ -203,9 +203,9 @@ def _score_block(
     rows: pa.Table, counts: list[np.ndarray], outcomes: int, smoothing: float
 ) -> pa.Table:
     tokens = Tokens.of(rows["text"])
-    automaton, labels = BackoffAutomaton.build(tokens, counts, outcomes, smoothing)
+    automaton, labels, token_counts = BackoffAutomaton.build(tokens, counts, outcomes, smoothing)
     scored = tokens.place > 0
-    text, count = tokens.text[scored], counts[0][labels[scored]]
+    text, count = tokens.text[scored], token_counts[scored]
     return pa.table(
         {
             "doc_id": rows["doc_id"],
