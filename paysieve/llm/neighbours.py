@@ -249,18 +249,25 @@ class _Found(NamedTuple):
         return cls(query_id[order], vec_id[order], score[order])
 
 
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """The rows with the `count` smallest ids of each vector. Its other copies lose every tie."""
+    _, kind = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kind))
+    order = order[np.union1d(run_starts(kind[order]), run_starts(ids[order]))]
+    _, rank = members(np.bincount(kind[order]))
+    return order[rank < count]
+
+
 def _nearest(
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    k: int,
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[_Found]:
     """The exact `k` nearest `vectors` of each query, a few queries at a time.
 
     A matrix product rounds differently from place to place, which would break ties at random. It
     only picks a shortlist, whose scores are then added up in one fixed order.
     """
+    contenders = _first_copies(ids, vectors, k + 1)
+    ids, vectors = ids[contenders], vectors[contenders]
     rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
     wanted = min(len(ids), k + 1 + len(ids) - len(tally(ids)[0]))
     step = max(1, 2**19 // len(ids))
