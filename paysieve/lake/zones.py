@@ -57,7 +57,7 @@ _MOST_RUNS_BY_NAME = 20
 
 
 class Lake:
-    """The zones under `root`. Several jobs may screen different batches into it at once."""
+    """The zones under `root`. Several jobs may add batches at once, but only one replace any."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
