@@ -62,14 +62,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`: the one with the smallest `doc_id`.
 
-    All columns stay. Blank texts belong to no group, so they all stay. Rows are told apart by their
-    `doc_id`, so the rows of a group that share its smallest id stay together.
+    All columns stay. Blank texts belong to no group, so they all stay. Of rows that repeat both id
+    and text one stays, while different texts that share their group's smallest id stay together.
     """
     groups = near_duplicate_groups(docs, **settings)
-    surplus = groups.where("NOT doc_id <=> component_id").select("doc_id", "text_hash")
-    surplus = surplus.hint("shuffle_hash")
-    same_row = docs["doc_id"].eqNullSafe(surplus["doc_id"])
-    return docs.join(surplus, same_row & (F.xxhash64(docs["text"]) == surplus["text_hash"]), "anti")
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        listed = rows.select("doc_id", "text_hash").hint("shuffle_hash")
+        same_text = F.xxhash64(docs["text"]) == listed["text_hash"]
+        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & same_text, how)
+
+    surplus = groups.where("NOT doc_id <=> component_id")
+    firsts = groups.where("doc_id <=> component_id AND n_shingles > 0")
+    repeated = firsts.groupBy(*groups.columns).count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return among(surplus, "anti")
+    once = among(repeated, "semi").dropDuplicates(["doc_id", "text"])
+    return among(surplus.union(repeated), "anti").union(once)
 
 
 def similar_pairs(

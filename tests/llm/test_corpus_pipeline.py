@@ -49,7 +49,7 @@ def test_stages_keep_their_columns_on_odd_rows(spark, tmp_path):
         stage(spark, docs, data_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
     # Number 4 is a copy of the repeated row 3, and 21 to 24 are nothing but boilerplate.
-    assert by_id(docs, "doc_id") == [None, 0, 1, 2, 3, 3, *range(5, len(ODD_TEXTS)), 20]
+    assert by_id(docs, "doc_id") == [None, 0, 1, 2, 3, *range(5, len(ODD_TEXTS)), 20]
     assert keeps_clashing_columns(docs)
 
 

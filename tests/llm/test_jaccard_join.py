@@ -94,7 +94,8 @@ def test_the_first_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 100)
     rows = [(None, text), (2, edited(text, 1, 1)), (3, text), (3, text)]
     rows += [(3, "own"), (4, None), (5, "")]
-    docs = with_clashing_columns(frame(spark, "documents", [*rows, (6, ""), (None, "alone")]))
+    more = [rows[1], (6, ""), (None, "alone"), (None, "alone")]
+    docs = with_clashing_columns(frame(spark, "documents", [*rows, *more]))
     kept = drop_near_duplicates(docs)
     assert by_id(kept, "doc_id", "text") == [(None, "alone"), rows[1], *rows[4:], (6, "")]
     assert kept.columns == docs.columns and keeps_clashing_columns(kept)
