@@ -2,9 +2,9 @@
 
 A zone is plain Parquet in folders `run=N/landing_day=D`. A run adds its folders and then its batch
 report, which commits it: a batch's rows are those of the last run that reported it. So a run that
-fails changes nothing for a `Snapshot`. After the commit, the run takes its batches out of the earlier
-folders that held them, so that any Parquet reader sees each row once. Folders that another process
-wrote are not deleted but kept under `replaced`.
+fails changes nothing for a `Snapshot`. After the commit, the run takes its batches out of the
+earlier folders that held them, so that any Parquet reader sees each row once. Folders that another
+process wrote are not deleted but kept under `replaced`.
 """
 
 from __future__ import annotations
