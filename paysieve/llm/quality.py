@@ -8,7 +8,6 @@ them, and the rest are compiled into one column expression. Scoring needs no Pyt
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -71,7 +70,7 @@ class RuleEnsemble:
     def probability(self) -> Column:
         """The model as an expression over columns named like the `STATISTICS`."""
         terms = [rule.indicator() * weight for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-_sum([F.lit(self.intercept), *terms])))
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`: 1 from a score of 0.5 up, else 0.
@@ -124,6 +123,12 @@ def fit_rule_ensemble(
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
+def _sum(terms: list[Column]) -> Column:
+    """Added by halves, since a chain of hundreds of terms would strain the planner's stack."""
+    half = len(terms) // 2
+    return _sum(terms[:half]) + _sum(terms[half:]) if half else terms[0]
+
+
 def _with_statistics(docs: DataFrame) -> DataFrame:
     """Each row as the struct `row`, beside the statistics of its text.
 
@@ -148,16 +153,19 @@ def _forest_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> lis
         numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed
     ).fit(_as_features(examples, [F.col(name) for name in STATISTICS]))
     roots = [tree._call_java("rootNode") for tree in forest.trees]
-    return sorted({rule for root in roots for rule in _paths(root, Rule(()))})
+    return sorted({rule for root in roots for rule in _paths(root, [])})
 
 
-def _paths(node: JavaObject, reached_by: Rule) -> Iterator[Rule]:
-    """The rule that leads to each node below `node`."""
+def _paths(node: JavaObject, above: list[Condition]) -> Iterator[Rule]:
+    """For each node below `node`, the rule of its whole path and that of the last two steps.
+
+    The shorter one frees a useful pair of splits from a chance split that came before it.
+    """
     if node.numDescendants() == 0:
         return
     split = node.split()
     name = list(STATISTICS)[split.featureIndex()]
     for child, sign in ((node.leftChild(), "<="), (node.rightChild(), ">")):
-        rule = reached_by.narrowed((name, sign, split.threshold()))
-        yield rule
-        yield from _paths(child, rule)
+        path = [*above, (name, sign, split.threshold())]
+        yield from (reduce(Rule.narrowed, steps, Rule(())) for steps in (path, path[-2:]))
+        yield from _paths(child, path)
