@@ -20,9 +20,11 @@ from paysieve.execution import scratch_scope, shared_root
 from paysieve.session import temporary_settings
 from paysieve.sources.folders import hadoop_path
 
-# Once a step is stored, its shuffle files are dead weight as large as the corpus.
 _STEP_SETTINGS = {
+    # Once a step is stored, its shuffle files are dead weight as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default a hot key stays in one task if its join feeds an aggregate on the same key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -31,7 +33,7 @@ _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
-    """A `scratch_scope` in which every stored step also gives up its shuffle files at once."""
+    """A `scratch_scope` whose steps split skewed joins and give up their shuffle files at once."""
     with temporary_settings(spark, _STEP_SETTINGS), scratch_scope(spark) as keep:
         yield keep
 
