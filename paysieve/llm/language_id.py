@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import GOLDEN, run_starts, slices, tally
@@ -52,6 +52,26 @@ class LanguageClassifier:
     log_likelihoods: np.ndarray
     hasher: NgramHasher
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write one Parquet row per language to a `location` that does not exist yet."""
+        rows = {
+            "language": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_likelihoods": pa.array(list(self.log_likelihoods), pa.list_(pa.float32())),
+            "longest": np.full(len(self.languages), self.hasher.longest),
+            "bits": np.full(len(self.languages), self.hasher.bits),
+        }
+        spark.createDataFrame(pa.table(rows)).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> LanguageClassifier:
+        """The model that `save` wrote."""
+        rows = spark.read.parquet(location).toArrow().sort_by("language")
+        settings = rows.select(["longest", "bits"]).to_pylist()
+        hasher = NgramHasher(**settings[0]) if settings else NgramHasher()
+        matrix = pc.list_flatten(rows["log_likelihoods"]).to_numpy().reshape(-1, 2**hasher.bits)
+        return cls(rows["language"].to_pylist(), rows["log_prior"].to_numpy(), matrix, hasher)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, the likeliest language of the whole `text`, and its probability `score`.
 

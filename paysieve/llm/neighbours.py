@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import written
@@ -62,6 +62,33 @@ class VectorIndex:
     dimensions: int
     router: Router | None
 
+    def save(self, location: str) -> None:
+        """Write the index as Parquet to a new `location`, where it outlives the application.
+
+        The centroids come last, so an index whose postings were cut short cannot be loaded.
+        """
+        spark = self.postings.sparkSession
+        self.postings.sortWithinPartitions("list_id").write.parquet(f"{location}/postings")
+        lists = literal_table(spark, [], "list_id long")
+        if self.router is not None:
+            graph = self.router.graph
+            columns = {"centroid": list(graph.centroids), "edges": list(graph.edges)}
+            nodes = pa.table({"list_id": np.arange(len(graph.edges)), **columns})
+            lists = spark.createDataFrame(nodes).withColumn("radius", F.lit(self.router.radius))
+        lists.write.parquet(f"{location}/centroids")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> VectorIndex:
+        """The index that `save` wrote. Only its centroids are read into memory."""
+        ship_library(spark)
+        postings = spark.read.parquet(f"{location}/postings")
+        lists = spark.read.parquet(f"{location}/centroids").toArrow().sort_by("list_id")
+        if not len(lists):
+            return cls(postings, 0, None)
+        graph = CentroidGraph(_matrix(lists["centroid"]), _matrix(lists["edges"]))
+        router = Router(graph, lists["radius"][0].as_py())
+        return cls(postings, graph.centroids.shape[1] - 1, router)
+
     def search(
         self,
         queries: DataFrame,

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from paysieve.llm import queries
-from paysieve.llm.language_id import NgramHasher, fit_language_classifier
+from paysieve.llm.language_id import LanguageClassifier, NgramHasher, fit_language_classifier
 from tests.llm.corpus import (
     by_id,
     documents,
@@ -70,3 +70,12 @@ def test_ties_go_to_the_first_language_and_no_training_gives_no_language(spark):
     assert by_id(untrained.identify(twins), "lang_pred") == ["und"] * 2
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_language_classifier(twins, max_languages=1)
+
+
+@pytest.mark.parametrize("examples", [EXAMPLES, []])
+def test_a_saved_model_predicts_the_same(spark, tmp_path, examples):
+    model = fit_language_classifier(frame(spark, "documents", examples), hasher=NgramHasher(2, 9))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageClassifier.load(spark, str(tmp_path / "model"))
+    docs = documents(spark, ["ab", "Éc", None]).coalesce(1)
+    assert loaded.identify(docs).collect() == model.identify(docs).collect()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paysieve.llm.centroids import CentroidGraph
-from paysieve.llm.neighbours import build_index
+from paysieve.llm.neighbours import VectorIndex, build_index
 from tests.llm.corpus import frame, with_clashing_columns
 
 
@@ -82,3 +82,13 @@ def test_a_lone_vector_and_no_queries_give_no_rows(spark):
     rows = frame(spark, "embeddings", [(0, [1.0])])
     index = build_index(rows)
     assert index.search(rows, k=3).isEmpty() and index.search(rows.where("false"), k=3).isEmpty()
+
+
+@pytest.mark.parametrize("count", [200, 0])
+def test_a_saved_index_finds_the_same(spark, tmp_path, count):
+    vectors = made_up_vectors("mixed norms", count)
+    rows = frame(spark, "embeddings", enumerate(vectors.tolist())).coalesce(1)
+    index = build_index(rows)
+    index.save(str(tmp_path / "index"))
+    found = per_query(VectorIndex.load(spark, str(tmp_path / "index")).search(rows, k=3))
+    assert found == per_query(index.search(rows, k=3)) and len(found) == count
