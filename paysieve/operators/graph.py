@@ -5,7 +5,6 @@ Every iteration is stored in shared space, which keeps plans short and outlives
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -54,23 +53,43 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 15)
     """`node`, `distance` and `source` for each node within reach of a source.
 
     `edges` (`a`, `b`) are undirected and `sources` (`node`, `source`) names the starting nodes.
-    Among equally near sources the smallest wins. Each step follows two edges from the nodes that
-    have just improved. A search that outlasts `plain_steps` is on long chains, and goes on with
-    shortcuts along them.
+    Among equally near sources the smallest wins. Each step follows two edges from the newest ring
+    of nodes. They lead back no further than the ring before it, so older rings are not read again.
+    A search that outlasts `plain_steps` is on long chains, and goes on with shortcuts along them.
     """
     arcs = written(_both_ways(edges.withColumn("length", F.lit(1))))
-    best = checkpoint(sources.selectExpr("node", "0 AS distance", "source", "true AS improved"))
-    for step in itertools.count():
-        frontier = best.where("improved")
-        if frontier.isEmpty():
+    starts = sources.selectExpr("node", "0 AS distance", "source", "true AS improved")
+    rings = [written(_nearest(starts))]
+    while not rings[-1].isEmpty():
+        if len(rings) > plain_steps:
+            settled = reduce(DataFrame.union, rings[:-1], starts.limit(0))
+            rings[-1] = _along_shortcuts(rings[-1], written(_without(arcs, settled)))
             break
-        if step == plain_steps:
-            arcs = written(_with_shortcuts(arcs))
-        # Without a shuffle after the aggregate, adaptive execution could not split a hub's join.
-        one_edge_on = _nearest(_extended(frontier, arcs)).hint("rebalance")
-        known = best.withColumn("improved", F.lit(False))
-        best = checkpoint(_nearest(known.union(one_edge_on).union(_extended(one_edge_on, arcs))))
-    return best.drop("improved")
+        recent = reduce(DataFrame.union, rings[-2:])
+        rings.append(written(_advanced(recent, rings[-1], arcs).where("improved")))
+    return reduce(DataFrame.union, rings).drop("improved")
+
+
+def _advanced(known: DataFrame, frontier: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The `known` paths, `improved` where one or two arcs from the `frontier` give a better one."""
+    # Without a shuffle after the aggregate, adaptive execution could not split a hub's join.
+    one_edge_on = _nearest(_extended(frontier, arcs)).hint("rebalance")
+    known = known.withColumn("improved", F.lit(False))
+    return _nearest(known.union(one_edge_on).union(_extended(one_edge_on, arcs)))
+
+
+def _along_shortcuts(best: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Continue the paths `best` to all that `arcs` reach. Here a first find need not be final."""
+    arcs = written(_with_shortcuts(arcs))
+    while not (frontier := best.where("improved")).isEmpty():
+        best = checkpoint(_advanced(best, frontier, arcs))
+    return best
+
+
+def _without(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    kept = arcs.join(nodes, "node", "left_anti")
+    kept = kept.join(nodes.selectExpr("node AS neighbour"), "neighbour", "left_anti")
+    return kept.select(*arcs.columns)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -114,9 +133,7 @@ def _with_shortcuts(arcs: DataFrame) -> DataFrame:
         )
         levels.append(_both_ways(bridges))
         arcs = checkpoint(
-            arcs.union(levels[-1])
-            .join(removed, "node", "left_anti")
-            .join(removed.selectExpr("node AS neighbour"), "neighbour", "left_anti")
+            _without(arcs.union(levels[-1]), removed)
             .groupBy("node", "neighbour")
             .agg(F.min("length").alias("length"))
         )

@@ -8,6 +8,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.execution import written
+from paysieve.operators import graph
 from paysieve.operators.graph import connected_components, nearest_sources
 from paysieve.operators.keys import with_new_keys
 from paysieve.operators.sampling import exact_share
@@ -75,7 +77,16 @@ def test_nearest_sources_equal_a_breadth_first_search_along_long_chains(spark):
 
     reached = nearest_sources(numbers(spark, "a b", edges), sources, plain_steps=2).collect()
     assert {node: (distance, source) for node, distance, source in reached} == wanted
-    assert wanted[50] == (50, 3)
+    assert len(reached) == len(wanted) and wanted[50] == (50, 3)
+
+
+def test_a_search_without_shortcuts_stores_each_reached_node_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "written", lambda rows: stored.append(written(rows)) or stored[-1])
+    cycle = numbers(spark, "a b", [(node, (node + 1) % 13) for node in range(13)])
+    reached = nearest_sources(cycle, numbers(spark, "node source", [(0, 8), (0, 5)]))
+    assert sorted(map(tuple, reached.collect())) == [(n, min(n, 13 - n), 5) for n in range(13)]
+    assert sum(rows.count() for rows in stored if "distance" in rows.columns) == 13
 
 
 @pytest.mark.usefixtures("either_plan")
