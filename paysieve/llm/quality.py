@@ -8,18 +8,22 @@ them, and the rest are compiled into one column expression. Scoring needs no Pyt
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, gt, le
+from typing import TypeVar
 
+import numpy as np
 from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import scratch_scope, written
 from paysieve.llm.frames import bounded_sample
+from paysieve.llm.lasso import fit_lasso
 
 # Each statistic in SQL, over a text, its non-empty `words` and its non-blank `lines`.
 STATISTICS = {
@@ -39,6 +43,9 @@ STATISTICS = {
 
 # A statistic, ">" or "<=", and a threshold.
 Condition = tuple[str, str, float]
+Values = TypeVar("Values", Column, np.ndarray)
+
+_COMPARISONS = {">": gt, "<=": le}
 
 
 @dataclass(frozen=True, order=True)
@@ -48,16 +55,17 @@ class Rule:
     conditions: tuple[Condition, ...]
 
     def __str__(self) -> str:
-        return " AND ".join(f"{name} {sign} {bound!r}D" for name, sign, bound in self.conditions)
+        return " AND ".join(f"{name} {sign} {bound:.4g}" for name, sign, bound in self.conditions)
 
     def narrowed(self, condition: Condition) -> Rule:
         """This rule with one more condition, which replaces a looser one of its kind."""
         others = [known for known in self.conditions if known[:2] != condition[:2]]
         return Rule(tuple(sorted([*others, condition])))
 
-    def indicator(self) -> Column:
-        """1.0 where the rule holds, and 0.0 elsewhere."""
-        return F.expr(str(self)).cast("double")
+    def holds(self, statistics: Mapping[str, Values]) -> Values:
+        """Where all conditions are true, given each statistic as a column or as an array."""
+        met = [_COMPARISONS[sign](statistics[name], bound) for name, sign, bound in self.conditions]
+        return reduce(and_, met)
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,8 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The model as an expression over columns named like the `STATISTICS`."""
-        terms = [rule.indicator() * weight for rule, weight in self.weights.items()]
+        columns = {name: F.col(name) for name in STATISTICS}
+        terms = [rule.holds(columns).cast("int") * weight for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-_sum([F.lit(self.intercept), *terms])))
 
     def classify(self, docs: DataFrame) -> DataFrame:
@@ -101,9 +110,9 @@ def fit_rule_ensemble(
     """Learn the 0 or 1 in column `label` of `labels` from the texts with the same `doc_id`.
 
     At most `max_examples` labels are used, chosen by a hash of their id, and only they are
-    broadcast. Other label values, nulls and labels without a document are ignored; a repeated label
-    counts again. Without examples of both classes the model gives every text their smoothed share
-    of ones, which is 0.5 if there are none at all.
+    broadcast and have their statistics collected. Other label values, nulls and labels without a
+    document are ignored; a repeated label counts again. Without examples of both classes the model
+    gives every text their smoothed share of ones, which is 0.5 if there are none at all.
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable.select("doc_id", F.col(label).cast("double").alias("label"))
@@ -113,14 +122,15 @@ def fit_rule_ensemble(
     with scratch_scope(docs.sparkSession):
         # One file in a fixed order makes the fit independent of the input's partitioning.
         examples = written(measured.orderBy(*measured.columns).limit(max_examples))
-        count, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        collected = examples.toArrow()
+        values = {name: collected[name].to_numpy() for name in ("label", *STATISTICS)}
+        count, ones = len(collected), int(values["label"].sum())
         rules = _forest_rules(examples, trees, depth, seed) if 0 < ones < count else []
-        if not rules:
-            return RuleEnsemble(math.log((ones + 1) / (count - ones + 1)), {})
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=40)
-        fitted = lasso.fit(_as_features(examples, [rule.indicator() for rule in rules]))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+    if not rules:
+        return RuleEnsemble(math.log((ones + 1) / (count - ones + 1)), {})
+    holding = np.column_stack([rule.holds(values) for rule in rules])
+    intercept, weights = fit_lasso(holding, values["label"] == 1, penalty)
+    return RuleEnsemble(intercept, {rules[at]: weights.item(at) for at in np.flatnonzero(weights)})
 
 
 def _sum(terms: list[Column]) -> Column:
@@ -144,14 +154,10 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
     return parts.select("row", F.inline(F.array(F.struct(*statistics))))
 
 
-def _as_features(examples: DataFrame, columns: list[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*columns)).alias("features"))
-
-
 def _forest_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed
-    ).fit(_as_features(examples, [F.col(name) for name in STATISTICS]))
+    ).fit(examples.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
     roots = [tree._call_java("rootNode") for tree in forest.trees]
     return sorted({rule for root in roots for rule in _paths(root, [])})
 
