@@ -7,6 +7,7 @@ them, and the rest are compiled into one column expression. Scoring needs no Pyt
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -18,12 +19,13 @@ import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import scratch_scope, written
 from paysieve.llm.frames import bounded_sample
 from paysieve.llm.lasso import fit_lasso
+from paysieve.sources.folders import create_file, read_text
 
 # Each statistic in SQL, over a text, its non-empty `words` and its non-blank `lines`.
 STATISTICS = {
@@ -75,6 +77,22 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model as readable JSON to a file `location` that does not exist yet."""
+        rules = [{"if": rule.conditions, "weight": weight} for rule, weight in self.weights.items()]
+        content = json.dumps({"intercept": self.intercept, "rules": rules}, indent=1)
+        if not create_file(spark, location, content):
+            raise FileExistsError(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> RuleEnsemble:
+        """The model that `save` wrote."""
+        if not (content := read_text(spark, location)):
+            raise FileNotFoundError(location)
+        saved = json.loads(content)
+        weights = {Rule(tuple(map(tuple, rule["if"]))): rule["weight"] for rule in saved["rules"]}
+        return cls(saved["intercept"], weights)
+
     def probability(self) -> Column:
         """The model as an expression over columns named like the `STATISTICS`."""
         columns = {name: F.col(name) for name in STATISTICS}

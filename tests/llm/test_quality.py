@@ -64,3 +64,14 @@ def test_filtering_measures_each_text_once_and_in_the_jvm(spark):
     many = {SHOUTING.narrowed(("capitals", ">", n / 10)): -1.0 for n in range(9)}
     plan = RuleEnsemble(1.0, many).accepted(docs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("{Lu}") == 1 and "Python" not in plan and "Exchange" not in plan
+
+
+def test_a_saved_model_comes_back_exactly_and_is_never_overwritten(spark, tmp_path):
+    model = RuleEnsemble(0.1, {SHOUTING.narrowed(("digits", "<=", 1 / 3)): -2 / 7, SHOUTING: 1.0})
+    location = str(tmp_path / "models" / "quality.json")
+    with pytest.raises(FileNotFoundError):
+        RuleEnsemble.load(spark, location)
+    model.save(spark, location)
+    with pytest.raises(FileExistsError):
+        MODEL.save(spark, location)
+    assert RuleEnsemble.load(spark, location) == model
