@@ -89,13 +89,18 @@ def score(payments: DataFrame, model: DataFrame) -> DataFrame:
     counts = lookup_side(model)
     modes = lookup_side(counts.groupBy(*_CONTEXT).agg(F.max("count").alias("commonest")))
     rarity = f"(zeroifnull(commonest) + {_PRIOR_COUNT}) / (zeroifnull(count) + {_PRIOR_COUNT})"
+    # One number stands for a surprise and its trait. Spark keeps the largest number in a hash
+    # table, whereas for the largest struct it would sort all traits of all payments.
+    names = sorted(TRAITS)
+    place = F.array_position(F.lit(names), F.col("trait")) - 1
+    strongest = F.max(F.when(F.col("surprise") > 0, F.col("surprise") * len(names) + place))
     return (
         join_on(join_on(_observed(payments), counts, _CELL, "left"), modes, _CONTEXT, "left")
         .withColumn("surprise", F.expr(f"floor({_UNITS} * ln({rarity}))"))
         .groupBy("transaction_id")
         .agg(
             F.expr(f"sum(surprise) / {_UNITS} AS anomaly_score"),
-            F.expr("max(IF(surprise > 0, struct(surprise, trait), NULL)).trait AS main_trait"),
+            F.get(F.lit(names), (strongest % len(names)).cast("int")).alias("main_trait"),
         )
     )
 

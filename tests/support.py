@@ -63,6 +63,10 @@ def checkpoints_of(spark: SparkSession) -> set[Path]:
     return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def raw_records(changes: Iterable[Record]) -> list[dict[str, Any]]:
     """Ordinary raw rows, each with an id, user and place of its own, altered by `changes`."""
     return [
