@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.execution import concurrently
@@ -50,14 +51,11 @@ def export_zones(lake: Lake, folder: str, batch_ids: Collection[str] | None = No
 
     def export(zone: Zone, staging: str) -> None:
         rows = zones.read(zone).where(wanted).withColumn("batch", F.expr(BATCH_NAME))
-        rows = rows.repartition("batch").sortWithinPartitions("batch", "row_seq")
-        csv_writer(rows).save(staging, partitionBy="batch", maxRecordsPerFile=0)
-        files = folders.matching(spark, f"{staging}/*/*.csv")
-        staged = {file.split("/")[-2]: file for file in files}
+        staged = _file_per_batch(rows, staging)
         for name in names:
             file = f"{zone.name}_{name}.csv"
             folders.withdraw(spark, f"{folder}/{file}", f"{archive}/{file}")
-            if source := staged.get(f"batch={name}"):
+            if source := staged.get(name):
                 folders.move(spark, source, f"{folder}/{file}")
                 folders.note_as_own(spark, f"{folder}/{file}")
 
@@ -66,6 +64,31 @@ def export_zones(lake: Lake, folder: str, batch_ids: Collection[str] | None = No
         concurrently(spark, *[partial(export, zone, f"{staging}/{zone.name}") for zone in sides])
 
 
+def _file_per_batch(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write each `batch` as one CSV file under `folder`, and return the files by batch.
+
+    Screening stores most batches in one piece, so only those that several tasks read are shuffled.
+    """
+
+    def write(batches: DataFrame, path: str) -> list[tuple[str, str]]:
+        writer = csv_writer(batches.sortWithinPartitions("batch", "row_seq"))
+        writer.save(path, partitionBy="batch", maxRecordsPerFile=0, quoteAll=False)
+        files = folders.matching(rows.sparkSession, f"{path}/*/*.csv")
+        return [(file.split("/")[-2].removeprefix("batch="), file) for file in files]
+
+    def is_among(names: Collection[str]) -> Column:
+        return F.expr(f"batch IN ({', '.join(map(repr, names))})" if names else "false")
+
+    readers = rows.select("batch_id", F.spark_partition_id()).distinct().groupBy("batch_id").count()
+    scattered = {name for (name,) in readers.where("count > 1").selectExpr(BATCH_NAME).collect()}
+    files = write(rows.where(~is_among(scattered)), f"{folder}/whole")
+    # The files may be dealt out differently from one scan to the next, as executors come and go.
+    scattered |= {name for name, pieces in Counter(name for name, _ in files).items() if pieces > 1}
+    if scattered:
+        files += write(rows.where(is_among(scattered)).repartition("batch"), f"{folder}/gathered")
+    return dict(files)
+
+
 def _cells(name: str, table: DataFrame) -> DataFrame:
     """One row per value, and a weightless one per column so that empty tables are listed too."""
     as_text = table.selectExpr(*[f"string(`{c}`) AS `{c}`" for c in table.columns], "1 AS rows")

@@ -15,6 +15,7 @@ from paysieve.operators.joins import lookup_side
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.screening.rules import DEFAULT_RULES, FraudRules
 from paysieve.sources.delivered_csv import CsvFiles, as_raw_batches
+from paysieve.sources.folders import ENCODING
 from paysieve.warehouse.constraints import IS_LOADABLE
 from paysieve.warehouse.integrity import IntegrityError
 from paysieve.warehouse.load import load_processed_zone, load_rows
@@ -98,7 +99,7 @@ def load_processed_files(
     they state their own `batch_id` and `row_seq`, as those of `export_zones` do.
     """
     with scratch_scope(warehouse.spark) as keep:
-        records = written(files.records)
+        records = written(files.records, **ENCODING)
         outcomes = keep(deliveries.file_outcomes(files.headers, records))
         rows = as_raw_batches(deliveries.sound_records(records, outcomes), keep_arrival_order)
         timed = rows.withColumn("timestamp", parse_timestamp("timestamp"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.execution import written
+from paysieve.execution import checkpoint, written
 from paysieve.functions.dates import parse_timestamp
 from paysieve.functions.logic import first_match
 from paysieve.operators.joins import lookup_side
@@ -38,6 +38,9 @@ _ENDS_WITHIN_QUOTES = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
 
 _BOUND_COLUMNS = (*TRANSACTION_COLUMNS, *ARRIVAL_ORDER)
 
+# So many consecutive lines are numbered from one summary.
+_STRETCH_LINES = 1024
+
 
 class CsvFiles(NamedTuple):
     """Delivered files, taken apart.
@@ -81,9 +84,9 @@ def from_paths(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
     listed = spark.range(1).select(F.explode(F.array_remove(names, "")).alias("file_name"))
     if not paths:
         return from_contents(listed.withColumn("content", F.lit("")))
-    records = written(_joined_lines(spark.read.text([*map(_literally, paths)], lineSep="\n")))
+    records = _joined_lines(spark.read.text([*map(_literally, paths)], lineSep="\n"))
     firsts = listed.join(records.where("row_seq = 0"), "file_name", "left")
-    headed = _with_header(firsts, F.coalesce("record", F.lit("")))
+    headed = checkpoint(_with_header(firsts, F.coalesce("record", F.lit(""))))
     records = records.join(lookup_side(_with_places(headed)), "file_name")
     return CsvFiles(headed.select("file_name", "header", "header_ok"), _bound(records))
 
@@ -95,8 +98,7 @@ def _literally(path: str) -> str:
 def _joined_lines(text: DataFrame) -> DataFrame:
     """The `file_name`, `row_seq` and `record` that the lines of text files make up.
 
-    A line ends inside quotes or outside either way, or keeps or flips the state that it starts in.
-    That state thus follows from the last line of the first kind and the flips since.
+    Lines are numbered where they lie. Only the text of records that span lines is shuffled.
     """
     ends_within = F.col("line").rlike(_ENDS_WITHIN_QUOTES)
     stays_within = F.concat(F.lit('"'), "line").rlike(_ENDS_WITHIN_QUOTES)
@@ -105,10 +107,33 @@ def _joined_lines(text: DataFrame) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS line",
+        "value IN ('', '\\r') AS is_empty",
     ).withColumns({"ends_within": ends_within, "stays_within": stays_within})
+    lines = written(lines, compression="zstd")
+    lines = lines.withColumn("stretch", F.expr(f"place div {_STRETCH_LINES}"))
+    unnumbered = "size(filter(concat(continuing, blank), earlier -> earlier <= place))"
+    numbered = (
+        lines.join(lookup_side(_stretches(lines.drop("line"))), ["file_name", "block", "stretch"])
+        .where("NOT array_contains(blank, place)")
+        .withColumn("row_seq", F.expr(f"begun + place - first_place - {unnumbered}"))
+    )
+    is_piece = F.expr("ends_within OR array_contains(continuing, place)")
+    whole = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n') AS line"
+    joined = written(numbered.where(is_piece).groupBy("file_name", "row_seq").agg(F.expr(whole)))
+    records = numbered.where(~is_piece).select(*joined.columns).union(joined)
+    record = r"IF(endswith(line, '\r'), regexp_replace(line, r'\r\z', ''), line) AS record"
+    return records.selectExpr("file_name", "row_seq", record)
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Per stretch of lines: the records `begun` before it, and the places that begin none.
+
+    A line ends inside quotes or outside either way, or keeps or flips the state that it starts in.
+    That state thus follows from the last line of the first kind and the flips since.
+    """
     settled = "IF(ends_within = stays_within, int(ends_within) + flips, NULL)"
     begins = "(coalesce(settled, 0) + flips) % 2 = 0"
-    is_blank = f"{begins} AND line IN ('', '\\r')"
+    is_blank = f"{begins} AND is_empty"
     scanned = look_back(
         lines,
         ["file_name"],
@@ -117,11 +142,11 @@ def _joined_lines(text: DataFrame) -> DataFrame:
         {"settled": Latest(F.expr(settled))},
         {"begun": Total(F.expr(f"int({begins} AND NOT ({is_blank}))"))},
     )
-    whole = "array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n')"
-    return (
-        scanned.where(f"NOT ({is_blank})")
-        .groupBy("file_name", F.expr(f"begun + int({begins}) - 1 AS row_seq"))
-        .agg(F.regexp_replace(F.expr(whole), r"\r\z", "").alias("record"))
+    return scanned.groupBy("file_name", "block", "stretch").agg(
+        F.expr("min(place) AS first_place"),
+        F.expr("min(begun) AS begun"),
+        F.expr(f"collect_list(IF({begins}, NULL, place)) AS continuing"),
+        F.expr(f"collect_list(IF({is_blank}, place, NULL)) AS blank"),
     )
 
 

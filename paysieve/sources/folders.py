@@ -24,6 +24,10 @@ from pyspark.sql.types import StructType
 
 from paysieve.sources.tables import no_rows
 
+# Parquet options for transactions. A dictionary of values that hardly repeat only costs time.
+_VARIED = "transaction_id row_seq timestamp user_id ip_address amount net_amount".split()
+ENCODING = {"compression": "zstd"} | {f"parquet.enable.dictionary#{c}": "false" for c in _VARIED}
+
 _MADE_HERE: set[str] = set()
 
 
@@ -180,13 +184,13 @@ def number_in(folder: str, label: str) -> int:
 def write_folder(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write `rows` as Parquet to a new folder and mark it as finished."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(folder, partitionBy=list(partition_by))
+    marked.options(**ENCODING).parquet(folder, partitionBy=list(partition_by))
     note_as_own(rows.sparkSession, folder)
 
 
 def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Make `rows` the content of the partitions that they fall into, and leave all others."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.options(**ENCODING, partitionOverwriteMode="dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 

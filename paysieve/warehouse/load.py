@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from paysieve.execution import concurrently, scratch_scope, written
 from paysieve.functions.dates import time_key
 from paysieve.lake.zones import PROCESSED, Lake, Snapshot
-from paysieve.operators.dedup import first_per_key
 from paysieve.operators.joins import file_bytes, join_on
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.session import max_broadcast_bytes
+from paysieve.sources.folders import ENCODING
 from paysieve.warehouse.constraints import loadable, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
@@ -91,8 +91,8 @@ class _Load:
         splits the partition of a dominant user or merchant.
         """
         dimensions = {each: self._relevant(each) for each in DIMENSIONS}
-        firsts = first_per_key(self._loadable, FACTS.natural_key, ARRIVAL_ORDER)
-        facts = self._warehouse.absent(FACTS, firsts, self._relevant(FACTS))
+        known = self._relevant(FACTS)
+        facts = self._warehouse.first_absent(FACTS, self._loadable, ARRIVAL_ORDER, known)
         for each in KEYED_DIMENSIONS:
             keys = dimensions[each].select(each.key, *each.natural_key)
             facts = join_on(facts, keys, each.natural_key, "left", each.nullable)
@@ -133,7 +133,8 @@ def load_rows(normal: DataFrame, warehouse: Warehouse, verified: bool = False) -
     If `verified`, the keys of the new facts and of their dimensions are audited afterwards.
     """
     with scratch_scope(warehouse.spark):
-        return LoadReport(_Load(written(normal.select(*_COLUMNS)), warehouse).run(FACTS, verified))
+        rows = written(normal.select(*_COLUMNS), **ENCODING)
+        return LoadReport(_Load(rows, warehouse).run(FACTS, verified))
 
 
 def load_processed_zone(lake: Lake, warehouse: Warehouse, stop_after: Table = FACTS) -> LoadReport:

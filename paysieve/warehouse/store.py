@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from copy import copy
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint, concurrently
+from paysieve.operators.dedup import first_per_key
 from paysieve.operators.joins import file_bytes, join_on
 from paysieve.operators.keys import with_new_keys
+from paysieve.session import max_broadcast_bytes
 from paysieve.sources.folders import absolute
 from paysieve.sources.stored import StoredTable
 from paysieve.warehouse.model import FACTS, LOADED_RUN, REJECTS, STAR, Table
@@ -18,6 +22,8 @@ from paysieve.warehouse.model import FACTS, LOADED_RUN, REJECTS, STAR, Table
 # A table is fragmented if it has more parts than this and they average less than a fair file.
 _FEW_PARTS, _FAIR_PART_BYTES = 50, 32 * 2**20
 
+_HASH_ROW_BYTES = 16
+
 
 class Warehouse:
     """Parquet tables under `root`, for one writer at a time.
@@ -83,6 +89,30 @@ class Warehouse:
         stored_keys = (self.read(table) if known is None else known).select(*table.natural_key)
         return join_on(candidates, stored_keys, table.natural_key, "left_anti", table.nullable)
 
+    def first_absent(
+        self, table: Table, rows: DataFrame, order: Sequence[str], known: DataFrame
+    ) -> DataFrame:
+        """The first row in `order` of each natural key that is not among the `known` rows.
+
+        A row whose key's hash occurs nowhere else is new and has no rival. Where the
+        other hashes are few enough to broadcast, only their rows are sorted and shuffled.
+        """
+
+        def ranked(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+            return self.absent(table, first_per_key(candidates, table.natural_key, order), stored)
+
+        key_hash = F.xxhash64(*table.natural_key)
+        hashes = rows.select(key_hash.alias("_hash")).union(known.select(key_hash))
+        contested = checkpoint(hashes.groupBy("_hash").count().where("count > 1").drop("count"))
+        if contested.count() * _HASH_ROW_BYTES > max_broadcast_bytes(self.spark):
+            return ranked(rows, known)
+
+        def by_hash(side: DataFrame, how: str) -> DataFrame:
+            return side.join(F.broadcast(contested), key_hash == F.col("_hash"), how)
+
+        winners = ranked(by_hash(rows, "left_semi"), by_hash(known, "left_semi"))
+        return by_hash(rows, "left_anti").unionByName(winners)
+
     def insert_absent(
         self, table: Table, candidates: DataFrame, known: DataFrame | None = None
     ) -> int:

@@ -80,6 +80,23 @@ def listings(monkeypatch) -> list[str]:
     return found
 
 
+@pytest.fixture
+def calls_of(monkeypatch) -> Callable[..., list]:
+    """Watch a function of a module or object. The list fills with a `note` of each call."""
+
+    def watch(owner: object, name: str, note: Callable = lambda *arguments: arguments) -> list:
+        calls, function = [], getattr(owner, name)
+
+        def note_and_call(*arguments, **options):
+            calls.append(note(*arguments))
+            return function(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, note_and_call)
+        return calls
+
+    return watch
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"))
