@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +68,10 @@ class Inbox:
             folders.move(self.spark, sources[file], f"{self.path}/files/{file}")
         folders.move(self.spark, manifest, marker)
 
+    def complete_all(self, names: Iterable[str]) -> None:
+        """Complete deliveries side by side, and so in any order. Each waits on the file system."""
+        concurrently(self.spark, *[partial(self.complete, name) for name in set(names)])
+
     def stream(self) -> DataFrame:
         """The rows of completed deliveries. One delivery may spread over several micro-batches."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/files")

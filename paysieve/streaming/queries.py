@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.execution import scratch_folder, written
+from paysieve.execution import concurrently, scratch_folder, written
 from paysieve.lake.raw_zone import BATCH_NAME
 from paysieve.lake.zones import ZONES, Lake
 from paysieve.schemas import ARRIVAL_ORDER
@@ -83,12 +83,13 @@ def stream_object_store_inbox(
     inbox = Inbox(spark, scratch_folder(spark), raw.schema)
     topic = Inbox(spark, scratch_folder(spark), PUBLISHED_MESSAGE)
     jobs = [ContinuousScreening(lake), AlertPublisher(topic, progress=scratch_folder(spark))]
-    inbox.upload(raw.where("row_seq % 2 <> 0"), F.expr(BATCH_NAME), "odd")
+    odd, even = raw.where("row_seq % 2 <> 0"), raw.where("row_seq % 2 = 0")
+    delivery = F.expr(BATCH_NAME)
     phases = []
     for is_due in (F.col("batch_id") < cutover, F.col("batch_id") >= cutover):
-        inbox.upload(raw.where(is_due).where("row_seq % 2 = 0"), F.expr(BATCH_NAME), "even")
-        for (name,) in batches.where(is_due).select("name").toLocalIterator():
-            inbox.complete(name)
+        uploads = [] if phases else [partial(inbox.upload, odd, delivery, "odd")]
+        concurrently(spark, *uploads, partial(inbox.upload, even.where(is_due), delivery, "even"))
+        inbox.complete_all(name for _, name in batches.where(is_due).toLocalIterator())
         await_jobs(*[job.start(inbox, UNTIL_CAUGHT_UP) for job in jobs])
         stored = _stored_per_batch(batches, lake, topic)
         phases.append(written(stored.select(F.lit(len(phases) + 1).alias("phase"), "*")))
