@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from paysieve.execution import scratch_scope, written
+from paysieve.execution import concurrently, scratch_scope, written
+from paysieve.functions.checksums import row_hash
 from paysieve.lake.zones import ZONES, Lake
 from paysieve.warehouse.model import REJECTS, STAR
 from paysieve.warehouse.store import Warehouse
@@ -22,7 +23,7 @@ def inventory(lake: Lake, warehouse: Warehouse) -> DataFrame:
             f"'{name}' AS storage",
             f"{len(rows.inputFiles())}L AS files",
             "count(*) AS rows",
-            "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28, 0))) AS checksum",
+            f"sum(CAST({row_hash(rows.columns)} AS decimal(28, 0))) AS checksum",
         )
         for name, rows in stored.items()
     ]
@@ -33,8 +34,7 @@ def compact(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge the small files of all zones and tables, and compare each with what it was."""
     with scratch_scope(lake.spark) as keep:
         before = written(inventory(lake, warehouse)).alias("before")
-        lake.compact()
-        warehouse.compact()
+        concurrently(lake.spark, lake.compact, warehouse.compact)
         both = before.join(inventory(lake, warehouse).alias("after"), "storage")
         return keep(
             both.selectExpr(
