@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,33 +24,39 @@ from paysieve.warehouse.store import Warehouse
 
 PROCESSED_FILES = "processed_*.csv"
 
+# Fates are merged as their places in this list: the largest text could only be found by sorting.
+_FATES = ["duplicate", "already_loaded", "bad_timestamp", "loaded", "rejected", "suspicious"]
+
 
 def row_fates(landed: DataFrame, lake: Lake) -> DataFrame:
     """What became of each landed row. Every zone is read once, and its rows carry their fate."""
     zones, identity = lake.snapshot(), [*ARRIVAL_ORDER, "transaction_id"]
     processed = written(zones.read(PROCESSED).selectExpr(*identity, f"{IS_LOADABLE} is_loadable"))
+    # Counting hashes needs no sort, and leaves only the ids that may repeat to be put in order.
+    hashed = processed.where("is_loadable").withColumn("id_hash", F.xxhash64("transaction_id"))
+    shared = hashed.groupBy("id_hash").count().where("count > 1").select("id_hash")
     repeated = (
-        processed.where("is_loadable")
+        hashed.join(lookup_side(shared), "id_hash", "left_semi")
         .groupBy("transaction_id")
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("earliest"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    in_warehouse = """CASE
-        WHEN NOT is_loadable THEN 'rejected'
-        WHEN (batch_id, row_seq) > earliest THEN 'already_loaded'
-        ELSE 'loaded'
+    in_warehouse = f"""CASE
+        WHEN NOT is_loadable THEN {_FATES.index("rejected")}
+        WHEN (batch_id, row_seq) > earliest THEN {_FATES.index("already_loaded")}
+        ELSE {_FATES.index("loaded")}
     END"""
     sightings = [
-        (landed, "string(NULL)"),
-        (zones.read(QUARANTINE), "'bad_timestamp'"),
-        (zones.read(SUSPICIOUS), "'suspicious'"),
+        (landed, _FATES.index("duplicate")),
+        (zones.read(QUARANTINE), _FATES.index("bad_timestamp")),
+        (zones.read(SUSPICIOUS), _FATES.index("suspicious")),
         (processed.join(lookup_side(repeated), "transaction_id", "left"), in_warehouse),
     ]
     fated = [rows.selectExpr(*identity, f"{fate} AS fate") for rows, fate in sightings]
     return (
         reduce(DataFrame.union, fated)
         .groupBy(*identity)
-        .agg(F.expr("coalesce(max(fate), 'duplicate') fate"), F.expr("any(fate IS NULL) is_landed"))
+        .agg(F.get(F.lit(_FATES), F.max("fate")).alias("fate"), F.expr("any(fate = 0) is_landed"))
         .where("is_landed")
         .drop("is_landed")
     )
@@ -81,10 +87,10 @@ def run_pipeline(
     """Land `raw`, screen it from the raw zone, load the warehouse, and return each row's fate."""
     lake.raw.land(raw)
     with scratch_scope(lake.spark) as keep:
-        landed = written(lake.raw.read_batches_of(raw))
+        landed = written(lake.raw.read_batches_of(raw), **ENCODING)
         lake.screen(landed, rules)
-        load_processed_zone(lake, warehouse)
-        fates = keep(row_fates(landed, lake))
+        load = partial(load_processed_zone, lake, warehouse)
+        _, fates = concurrently(lake.spark, load, lambda: keep(row_fates(landed, lake)))
         reconcile(raw, fates, lake, warehouse)
     return fates
 
