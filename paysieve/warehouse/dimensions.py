@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.execution import checkpoint
-from paysieve.functions.dates import calendar_parts, time_key
+from paysieve.functions.dates import calendar_parts, second_number, time_key
 from paysieve.operators.dedup import first_per_key
 from paysieve.schemas import ARRIVAL_ORDER
 from paysieve.warehouse import model
@@ -15,7 +15,11 @@ from paysieve.warehouse.store import Warehouse
 
 
 def _hours(rows: DataFrame) -> DataFrame:
-    keyed = rows.withColumn("time_key", time_key("timestamp"))
+    # Each batch's first row of an hour is found without sorting, and leaves few rows to rank.
+    per_batch = rows.groupBy("batch_id", F.floor(second_number("timestamp") / 3600)).agg(
+        F.min("row_seq").alias("row_seq"), F.min_by("timestamp", "row_seq").alias("timestamp")
+    )
+    keyed = per_batch.withColumn("time_key", time_key("timestamp"))
     first = first_per_key(keyed, ["time_key"], ARRIVAL_ORDER)
     hours = first.selectExpr("time_key", "timestamp AS full_timestamp")
     return hours.withColumns(calendar_parts("full_timestamp"))

@@ -11,6 +11,7 @@ import math
 import operator
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from paysieve.operators.joins import file_bytes, join_on, lookup_side
 from paysieve.schemas import ARRIVAL_ORDER, TRANSACTION_COLUMNS
 from paysieve.session import max_broadcast_bytes
 from paysieve.sources.folders import ENCODING
-from paysieve.warehouse.constraints import loadable, violations
+from paysieve.warehouse.constraints import CONSTRAINTS, loadable, violations
 from paysieve.warehouse.dimensions import members
 from paysieve.warehouse.integrity import verify
 from paysieve.warehouse.model import (
@@ -60,7 +61,7 @@ class LoadReport:
 class _Load:
     """One load of normal rows that are cheap to read again.
 
-    Each table scans its own columns.
+    Each table scans its own columns, and those of the constraints that some row breaks.
     `revisiting` says that whole batches among the rows may have been loaded before.
     """
 
@@ -68,10 +69,13 @@ class _Load:
         self._warehouse = warehouse
         self._rows = rows
         self._revisiting = revisiting
-        self._loadable = loadable(rows)
         # Decoding all values now makes a damaged file fail before any table has rows from it.
-        counted = rows.agg(F.count("*"), F.max(F.hash(*_COLUMNS)))
-        (self.row_count, _), _ = concurrently(warehouse.spark, counted.first, warehouse.create)
+        checks = [F.expr(f"any({each.broken})") for each in CONSTRAINTS]
+        counted = rows.agg(F.count("*"), F.max(F.hash(*_COLUMNS)), *checks)
+        found, _ = concurrently(warehouse.spark, counted.first, warehouse.create)
+        self.row_count, _, *is_broken = found
+        self._broken = list(compress(CONSTRAINTS, is_broken))
+        self._loadable = loadable(rows, self._broken)
 
     def run(self, stop_after: Table = FACTS, verified: bool = False) -> dict[str, int]:
         tables = [REJECTS, *STAR[: STAR.index(stop_after) + 1]]
@@ -84,8 +88,10 @@ class _Load:
         return {table.name: count for table, count in zip(tables, counts)}
 
     def _insert(self, table: Table) -> int:
+        if table is REJECTS and not self._broken:
+            return 0
         if table is REJECTS:
-            return self._warehouse.insert_absent(table, violations(self._rows))
+            return self._warehouse.insert_absent(table, violations(self._rows, self._broken))
         candidates = members(table, self._loadable)
         return self._warehouse.insert_absent(table, candidates, self._relevant(table))
 
