@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,10 @@ from paysieve.session import max_group_rows
 USER_FREQUENCY = "user_frequency"
 
 _MOST_LISTED_BATCHES = 1_000
+_ROWS_PER_TASK = 100_000
+
+# Spark sorts fast by the first eight bytes of the first key, and those of batch ids are alike.
+_USER_IN_BATCH = "shiftleft(xxhash64(batch_id), 32) ^ user_id, batch_id, user_id"
 
 
 def with_user_frequency(
@@ -30,8 +35,8 @@ def with_user_frequency(
     limit = max_group_rows(rows.sparkSession)
 
     def whole(batches: DataFrame) -> DataFrame:
-        frequency = F.expr(f"count_if({counted}) OVER (PARTITION BY batch_id, user_id)")
-        return prepare(batches.repartition("batch_id")).withColumn(USER_FREQUENCY, frequency)
+        frequency = F.expr(f"count_if({counted}) OVER (PARTITION BY {_USER_IN_BATCH})")
+        return prepare(_dealt_by_batch(batches)).withColumn(USER_FREQUENCY, frequency)
 
     def split(batches: DataFrame) -> DataFrame:
         return _counted_by_stretch(prepare(batches), counted, limit)
@@ -46,6 +51,19 @@ def with_user_frequency(
     return whole(rows.where(~is_large)).unionByName(split(rows.where(is_large)))
 
 
+def _dealt_by_batch(rows: DataFrame) -> DataFrame:
+    """Bring each batch together, in a number of tasks that follows the number of rows.
+
+    Adaptive execution sizes tasks by compressed bytes, and these rows unpack to many times that in
+    each of the sorts that follow. It is left to decide only where there is less than a task a core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(rows.count() / (_ROWS_PER_TASK * cores))
+    if waves > 1:
+        return rows.repartition(waves * cores, "batch_id")
+    return rows.repartition("batch_id")
+
+
 def _counted_by_stretch(rows: DataFrame, counted: str, stretch_rows: int) -> DataFrame:
     """Count and join by stretches of `row_seq`, which bounds the rows under any one key."""
     keys = ["batch_id", "user_id", "_stretch"]
